@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fairlead.functions.text import flag
 from fairlead.functions.times import duration
 from fairlead.operators.frames import literal_frame, union_all
-from fairlead.operators.skew import busy_keys, look_back
+from fairlead.operators.skew import busy_members, look_back
 from fairlead.sources.filters import keyed
 
 CREDIT_WINDOW = timedelta(days=7)
@@ -41,7 +41,7 @@ def last_click(
         moments,
         "member_id",
         ["time"],
-        busy_keys(events, "member_id"),
+        busy_members(registrations, messages),
         maxima={"earlier_click": F.col("click")},
     )
     latest = F.coalesce("click", "earlier_click")
@@ -92,7 +92,7 @@ def topic_transitions(registrations: DataFrame, messages: DataFrame) -> DataFram
         union_all([touches.distinct(), signups]),
         "member_id",
         ["time", "topic"],
-        busy_keys(touches, "member_id"),
+        busy_members(messages),
         maxima={"previous": F.struct("time", "topic"), "has_registered": F.isnull("topic")},
     )
     return (

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import flag
 from fairlead.functions.times import duration, month_start, seconds_between
-from fairlead.operators.frames import stack, union_all
-from fairlead.operators.skew import busy_keys, look_back, salted_join
+from fairlead.operators.frames import stack
+from fairlead.operators.skew import busy_members, look_back, salted_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Tables
+from fairlead.sources.schemas import ACTIVITY_TABLES
 
 # Each kind of action with its table, its time column, and the flag that a row must have, if any.
 # Clicks have no time of their own, so they are dated by the send.
@@ -42,12 +43,11 @@ def actions(tables: Tables, *kinds: str) -> DataFrame:
 
 def member_timelines(tables: Tables) -> DataFrame:
     """Each member's distinct actions, numbered in time, with the seconds since the one before."""
-    everything = actions(tables)
     steps = look_back(
-        everything.distinct(),
+        actions(tables).distinct(),
         "member_id",
         ["acted_at", "kind"],
-        busy_keys(everything, "member_id"),
+        _busiest(tables),
         sums={"earlier_steps": F.lit(1)},
         maxima={"previous_at": F.col("acted_at")},
     )
@@ -62,7 +62,7 @@ def member_timelines(tables: Tables) -> DataFrame:
 
 def signup_funnel(tables: Tables, engaged_within: timedelta = ENGAGED_WITHIN) -> DataFrame:
     """Per acquisition source: accounts that go on to register, then attend, then click or chat."""
-    busy = busy_keys(actions(tables), "member_id")
+    busy = _busiest(tables)
 
     def advance(accounts: DataFrame, stage: str, kinds: list[str], in_time: Column) -> DataFrame:
         """Add the time of the earliest action that takes each account to the stage."""
@@ -95,15 +95,15 @@ def cohort_retention(tables: Tables) -> DataFrame:
         .where("created_at IS NOT NULL")
         .select("member_id", month_start("created_at").alias("cohort_month"))
     )
-    # One row per member and month, so the calendar bounds even the busiest member.
-    active = actions(tables).select("member_id", month_start("acted_at").alias("month")).distinct()
-    # An account's own row has no month. These rows add up to the size of the cohort.
-    months = union_all([cohorts, active]).withColumn(
-        "cohort_month", F.max("cohort_month").over(Window.partitionBy("member_id"))
-    )
+    # The calendar bounds the set of months, even for the busiest member.
+    months = F.collect_set(month_start("acted_at")).alias("months")
+    active = actions(tables).groupBy("member_id").agg(months)
+    # Every account also gets a row without a month. These add up to the size of the cohort.
+    month = F.expr("explode(array_append(coalesce(months, array()), date(NULL)))")
     size = F.max(F.expr("IF(months_since IS NULL, active_members, NULL)"))
     return (
-        months.where("cohort_month IS NOT NULL")
+        cohorts.join(active, "member_id", "left")
+        .withColumn("month", month)
         .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
         .agg(F.count("*").alias("active_members"))
         .withColumn("cohort_size", size.over(Window.partitionBy("cohort_month")))
@@ -116,3 +116,7 @@ def cohort_retention(tables: Tables) -> DataFrame:
             "active_members / cohort_size AS retention",
         )
     )
+
+
+def _busiest(tables: Tables) -> list[str]:
+    return busy_members(*(tables[name] for name in ACTIVITY_TABLES))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.functions.text import entry_labels, flag
+from fairlead.functions.text import answered, entries, entry_label, flag
 from fairlead.operators.ranking import top_k
 from fairlead.sources.filters import keyed
 
@@ -23,8 +23,13 @@ def fair_visits(registrations: DataFrame) -> DataFrame:
 
 def interest_demand(registrations: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` study fields that most registrants of each fair named, and how many came."""
-    interest = F.explode(entry_labels("field_interests")).alias("interest")
-    named = _at_fairs(registrations).select("event_code", "member_id", interest).distinct()
+    named = (
+        _at_fairs(registrations)
+        .withColumn("entry", F.explode(entries("field_interests")))
+        .select("event_code", "member_id", entry_label("entry").alias("interest"))
+        .where(answered("interest"))
+        .distinct()
+    )
     visits = fair_visits(registrations)
     demand = (
         named.join(visits, ["event_code", "member_id"])

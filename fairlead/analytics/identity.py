@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import folded, non_empty
 from fairlead.operators.components import connected_components
-from fairlead.operators.frames import union_all
 from fairlead.operators.ranking import top_k
 from fairlead.operators.skew import busy_keys, salted_join
 from fairlead.storage.folders import checkpoint
@@ -40,7 +39,8 @@ def near_duplicate_emails(accounts: DataFrame) -> DataFrame:
 
     Every address is hashed once whole and once without each of its characters. A replacement
     shows as the same hash at the same gap, and a deletion as a hash equal to a whole address.
-    Only true matches and hash collisions meet in the joins, and the edit distance settles those.
+    Addresses are distinct, so the alphabet and their length bound how many can share a hash. The
+    join passes only true matches and hash collisions, and the edit distance settles those.
     """
     addresses = checkpoint(
         accounts.select("member_id", folded("email").alias("email"))
@@ -49,16 +49,17 @@ def near_duplicate_emails(accounts: DataFrame) -> DataFrame:
         .agg(F.min("member_id").alias("member_id"))
         .withColumn("address", F.monotonically_increasing_id())
     )
-    shortened = addresses.selectExpr(
-        "address", "email", "explode(sequence(1, length(email))) AS gap"
-    ).selectExpr("address", "gap", "xxhash64(overlay(email, '', gap, 1)) AS text")
-
-    gapped = shortened.selectExpr("address", "xxhash64(text, gap) AS pattern").hint("merge")
-    replaced = gapped.toDF("a", "pattern").join(gapped.toDF("b", "pattern"), "pattern")
-    whole = addresses.selectExpr("address AS b", "xxhash64(email) AS text")
-    deleted = shortened.selectExpr("address AS a", "text").join(whole.hint("merge"), "text")
-
-    candidates = union_all([replaced.where("a < b").select("a", "b"), deleted.select("a", "b")])
+    variant = "xxhash64(IF(gap = 0, email, overlay(email, '', gap, 1))) AS variant"
+    variants = (
+        addresses.selectExpr("*", "explode(sequence(0, length(email))) AS gap")
+        .selectExpr(variant, "address", "gap")
+        .hint("merge")
+    )
+    candidates = (
+        variants.toDF("variant", "a", "gap_a")
+        .join(variants.toDF("variant", "b", "gap_b"), "variant")
+        .where("IF(gap_a = gap_b, a < b, gap_a = 0)")
+    )
     return (
         candidates.join(addresses.toDF("email_a", "id_a", "a"), "a")
         .join(addresses.toDF("email_b", "id_b", "b"), "b")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairlead.functions.text import flag
 from fairlead.functions.times import duration
 from fairlead.operators.frames import union_all
-from fairlead.operators.skew import busy_keys, look_back, salted_join
+from fairlead.operators.skew import busy_members, look_back, salted_join
 from fairlead.reports.activity import typed_campaigns
 from fairlead.sources.filters import in_season, keyed, with_member_key
 from fairlead.sources.schemas import MESSAGE_REACTIONS
@@ -54,20 +54,23 @@ def contact_pressure(messages: DataFrame, window: timedelta = PRESSURE_WINDOW) -
     running sum. A sliding frame would instead recount the whole window for every send.
     """
     sends = keyed(messages.select("member_id", "message_id", "sent_at").dropna())
+    busy = busy_members(messages)
+    is_busy = F.col("member_id").isin(busy)
+    # All steps for an ordinary member fit in one task, and so need a single shuffle.
+    peaks = _peak_loads(sends.where(~is_busy).repartition("member_id"), window, busy=[])
+    return peaks.unionByName(_peak_loads(sends.where(is_busy), window, busy)) if busy else peaks
+
+
+def _peak_loads(sends: DataFrame, window: timedelta, busy: list[str]) -> DataFrame:
     bursts = sends.distinct().groupBy("member_id", "sent_at").agg(F.count("*").alias("sent"))
     changes = bursts.withColumn("expires_at", F.col("sent_at") + duration(window)).selectExpr(
         "member_id", "stack(2, sent_at, sent, expires_at, -sent) AS (changed_at, change)"
     )
     # At equal times the negative change sorts first: a send one whole window ago has expired.
-    loads = look_back(
-        changes,
-        "member_id",
-        ["changed_at", "change"],
-        busy_keys(sends, "member_id"),
-        sums={"load_before": F.col("change")},
-    )
+    order = ["changed_at", "change"]
     return (
-        loads.where("change > 0")
+        look_back(changes, "member_id", order, busy, sums={"load_before": F.col("change")})
+        .where("change > 0")
         .groupBy("member_id")
         .agg(
             F.expr("sum(change) AS sends"),
@@ -77,18 +80,23 @@ def contact_pressure(messages: DataFrame, window: timedelta = PRESSURE_WINDOW) -
     )
 
 
-def unsubscribed_leads(leads: DataFrame, messages: DataFrame) -> DataFrame:
-    """Leads who unsubscribed from a message: since when, and how many messages followed."""
-    unsubscribed = (
+def first_unsubscribes(messages: DataFrame) -> DataFrame:
+    """Per member who ever unsubscribed: how many rows say so, and the earliest of their times."""
+    return (
         keyed(messages.where(flag("unsubscribed")))
         .groupBy("member_id")
-        .agg(F.min("sent_at").alias("unsubscribed_at"))
+        .agg(F.count("*").alias("unsubscribes"), F.min("sent_at").alias("unsubscribed_at"))
     )
+
+
+def unsubscribed_leads(leads: DataFrame, messages: DataFrame) -> DataFrame:
+    """Leads who unsubscribed from a message: since when, and how many messages followed."""
+    unsubscribed = first_unsubscribes(messages).drop("unsubscribes")
     affected = leads.select("member_id", "lead_class").join(unsubscribed, "member_id")
     mail = keyed(messages.select("member_id", "message_id", "sent_at"))
     later = F.expr("IF(sent_at > unsubscribed_at, message_id, NULL)")
     return (
-        salted_join(mail, affected, ["member_id"], busy_keys(mail, "member_id"))
+        salted_join(mail, affected, ["member_id"], busy_members(messages))
         .groupBy(*affected.columns)
         .agg(F.count_distinct(later).alias("later_messages"))
     )

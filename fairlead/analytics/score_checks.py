@@ -1,4 +1,4 @@
-"""Whether the classes predict response, and how much they depend on the weights."""
+"""Whether the classes predict response, and how stable they are over weeks and weights."""
 
 from __future__ import annotations
 
@@ -45,6 +45,23 @@ def response_by_class(responses: DataFrame) -> DataFrame:
     )
 
 
+def class_transitions(history: DataFrame, clocks: Sequence[datetime]) -> DataFrame:
+    """Per clock after the first: how many members have moved from each class to each other.
+
+    A null class means that the member was not a lead. ``clocks`` must be in order.
+    """
+    schedule = F.array(*map(instant, clocks))
+    next_clock = F.get(schedule, F.array_position(schedule, F.col("as_of")).cast("int"))
+    before = history.select(next_clock.alias("as_of"), "member_id", F.expr("lead_class old_class"))
+    after = history.selectExpr("as_of", "member_id", "lead_class new_class")
+    return (
+        before.join(after, ["as_of", "member_id"], "full")
+        .where(F.col("as_of") > instant(clocks[0]))
+        .groupBy("as_of", "old_class", "new_class")
+        .agg(F.count("*").alias("members"))
+    )
+
+
 def class_moves(leads: DataFrame, scenarios: Mapping[str, Weights], rules: ScoreRules) -> DataFrame:
     """How many ranked leads go from each class to each other under each set of weights."""
     rescored = {

@@ -102,3 +102,9 @@ class Settings:
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:
             raise ValueError(f"as_of must be a UTC time without a zone, got {self.as_of}")
+
+
+def season_of(time: datetime) -> str:
+    """The season that a time falls in. Seasons follow the school year, from September."""
+    first_year = time.year if time.month >= 9 else time.year - 1
+    return f"{first_year % 100:02d}/{(first_year + 1) % 100:02d}"

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fairlead.functions.reuse import reusable
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -24,6 +26,9 @@ UNANSWERED = "(Vide)"
 ENTRY_SEPARATOR = ";"
 DETAIL_SEPARATOR = "¤"
 
+# Digits are tried first only because they are the usual key and the quickest to match.
+_KEY = rf"(?Us)^\s*+(?:{'|'.join(PRINTED_NULLS)}|([0-9]++|.*?))(?:\.0)?\s*+\z"
+
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -45,25 +50,19 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def clean_key(column: str) -> Column:
-    """The key in an id column: stripped and without one trailing ``.0``; null if there is none.
+def clean_key(raw_id: Column | str) -> Column:
+    """The key in an id: stripped and without one trailing ``.0``; null if there is none.
 
     Ids pass through tools that turn them into floats, so `` 42.0 `` is the key ``42``.
-
-    This runs on every row of the largest tables. Trimming by a character set is several times
-    dearer than the rest, so ids that start and end in visible ASCII skip it.
     """
-    no_key = ", ".join(f"'{text}', '{text}.0'" for text in ("", *PRINTED_NULLS))
+    return non_empty(F.regexp_extract(raw_id, _KEY, 1))
 
-    def key_of(text: str) -> str:
-        return f"""CASE WHEN {text} IN ({no_key}) THEN NULL
-                        WHEN endswith({text}, '.0') THEN substr({text}, 1, length({text}) - 2)
-                        ELSE {text} END"""
 
-    raw = f"`{column}`"
-    stripped = f"btrim({raw}, '{WHITE_SPACE}')"
-    unpadded = f"{raw} BETWEEN '!' AND '~' AND substr({raw}, -1) BETWEEN '!' AND '~'"
-    return F.expr(f"IF({unpadded}, {key_of(raw)}, {key_of(stripped)})")
+@reusable
+def has_key(column: str) -> Column:
+    """Whether the id in a column has a key. One that starts with a digit needs no closer look."""
+    starts_with_digit = F.ascii(column).between(ord("0"), ord("9"))
+    return F.isnotnull(column) & (starts_with_digit | clean_key(column).isNotNull())
 
 
 def flag(text: Column | str) -> Column:
@@ -81,10 +80,14 @@ def entry_label(entry: Column | str) -> Column:
     return strip(F.substring_index(entry, DETAIL_SEPARATOR, 1))
 
 
-def entry_labels(packed: Column | str) -> Column:
-    """The distinct labels in a packed list, without empty and unanswered entries."""
-    labels = F.transform(F.split(packed, ENTRY_SEPARATOR), entry_label)
-    return F.array_except(labels, F.lit(["", UNANSWERED]))
+def entries(packed: Column | str) -> Column:
+    """The entries of a packed list, as an array."""
+    return F.split(packed, ENTRY_SEPARATOR)
+
+
+def answered(label: Column | str) -> Column:
+    """Whether a label is neither empty nor the mark of an unanswered field; null for null."""
+    return ~as_column(label).isin("", UNANSWERED)
 
 
 def mentions(text: Column | str, keywords: Iterable[str]) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import as_column
 
-Clock = datetime | Column
+#: A fixed time, or the name of a column that holds one per row.
+Clock = datetime | str
 
 SECONDS_PER_DAY = 86_400
 
@@ -30,10 +31,10 @@ _SLASH_NOTATIONS = {
 
 
 def instant(clock: Clock) -> Column:
-    """A fixed time as a zone-less literal. A column, such as one clock per row, passes through."""
+    """The clock as a column. Unlike ``lit``, this gives a fixed time no zone."""
     if isinstance(clock, datetime):
         return F.expr(f"TIMESTAMP_NTZ '{clock.isoformat(sep=' ')}'")
-    return clock
+    return F.col(clock)
 
 
 def duration(length: timedelta) -> Column:

@@ -1,7 +1,7 @@
 """Stored tables of accounts, messages and per-member totals, into which batches are merged.
 
-Each merge reduces its batch to one row per key, combines that with the stored row, and writes
-only what changed. A replayed batch is ignored, and a stop leaves the previous table readable.
+Each merge reduces its batch to one row per key and writes only the keys that change. A replayed
+batch is ignored, and a stop leaves the previous table readable.
 """
 
 from __future__ import annotations
@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlead.config import Settings
-from fairlead.functions.text import clean_key, flag
+from fairlead.functions.text import flag, has_key
 from fairlead.operators.frames import union_all
-from fairlead.scoring.accounts import ACCOUNT_TYPE, account_versions, with_account_columns
+from fairlead.scoring.accounts import (
+    ACCOUNT_TYPE,
+    account_versions,
+    labelled_accounts,
+    with_account_columns,
+)
 from fairlead.scoring.leads import assess
-from fairlead.scoring.profiles import profiles_from_totals, with_account
+from fairlead.scoring.profiles import finish_profiles, side_by_side
 from fairlead.scoring.totals import ACTIVITY_TOTALS_SCHEMA, merge_totals, merged_activity
 from fairlead.sources.filters import with_member_key
 from fairlead.sources.readers import Tables
@@ -41,9 +46,9 @@ class AccountStore:
         """Merge a batch of member rows, setting those without a key aside."""
         if self._table.has_applied(batch):
             return
-        _set_aside(members.where(clean_key("member_id").isNull()), self.unkeyed_folder, batch)
+        _set_aside(members.where(~has_key("member_id")), self.unkeyed_folder, batch)
         changes = (
-            _beside_stored(merge_totals(account_versions(members)), self._table)
+            _beside(merge_totals(account_versions(members)), self._table.read(), "member_id")
             .where("stored IS NULL OR account < stored.account")
             .withColumns(
                 {
@@ -94,7 +99,10 @@ class MessageStore:
         if self._table.has_applied(batch):
             return
         _set_aside(messages.where("message_id IS NULL"), self.unkeyed_folder, batch)
-        merged = _beside_stored(merge_message_rows(messages), self._table).withColumns(
+        # Ids tend to rise with time, so the batch's range keeps most of history out of the shuffle.
+        id_range = messages.agg(F.min("message_id"), F.max("message_id")).first()
+        stored = self._table.read().where(F.col("message_id").between(*id_range))
+        merged = _beside(merge_message_rows(messages), stored, "message_id").withColumns(
             {
                 **{name: F.least(name, f"stored.{name}") for name in MESSAGE_FACTS},
                 **{name: F.greatest(name, f"stored.{name}") for name in MESSAGE_REACTIONS},
@@ -130,8 +138,9 @@ class TotalsStore:
         self._table = KeyedTable(
             spark,
             folders.child(folder, name),
-            f"{ACTIVITY_TOTALS_SCHEMA}, last_batch int",
+            ACTIVITY_TOTALS_SCHEMA,
             keys=["member_id"],
+            combine=merge_totals,
         )
 
     def merge(self, activity: Tables, batch: int) -> None:
@@ -140,20 +149,17 @@ class TotalsStore:
 
     def add(self, arrived: DataFrame, batch: int) -> None:
         """Fold in a batch that is already in the form of totals, merged or not."""
-        arrived = arrived.withColumn("last_batch", F.lit(batch))
-        totals = merge_totals(union_all([self._table.read(), arrived]))
-        self._table.upsert(totals.where(F.col("last_batch") == batch), batch)
+        self._table.upsert(merge_totals(arrived), batch)
 
     def scored_profiles(self, tables: Tables) -> DataFrame:
         """The assessed profiles, given the members and the dimensions in ``tables``."""
-        totals = with_account(self._table.read().drop("last_batch"), tables["members"])
-        return assess(profiles_from_totals(totals, tables), self.settings)
+        members = side_by_side(self._table.read(), labelled_accounts(tables))
+        return assess(finish_profiles(members), self.settings)
 
 
-def _beside_stored(arrived: DataFrame, table: KeyedTable) -> DataFrame:
+def _beside(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add each key's stored row as the struct ``stored``, which is null for a new key."""
-    stored = table.read().select(*table.keys, F.struct("*").alias("stored"))
-    return arrived.join(stored.hint("merge"), table.keys, "left")
+    return arrived.join(stored.selectExpr(key, "struct(*) AS stored").hint("merge"), key, "left")
 
 
 def _set_aside(rows: DataFrame, folder: str, batch: int) -> None:

@@ -30,16 +30,22 @@ PROBABILITY_DECIMALS = 6
 def fit(cases: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
     """Learn the boolean ``label``. Text and boolean features are categories; null is absence.
 
-    One featureless case of each outcome serves as a prior, so that a fit exists even without
-    cases or with only one outcome. ``cases`` is read several times and should be checkpointed.
+    Equal cases are counted first and fitted as one weighted example. With coarse features the
+    iterations then cost the same however many cases there are. One featureless case of each outcome
+    serves as a prior, so that a fit exists even without cases or with only one outcome.
     """
-    prior = literal_frame(cases.sparkSession, [(0.0,), (1.0,)], "label double").coalesce(1)
-    examples = union_all([cases.select(F.expr(f"double({label}) AS label"), *features), prior])
+    prior = literal_frame(cases.sparkSession, [(False,), (True,)], f"{label} boolean")
+    examples = folders.checkpoint(
+        union_all([cases.select(label, *features), prior])
+        .groupBy(F.col(label).cast("double").alias("label"), *features)
+        .count()
+    )
+    (total,) = examples.agg(F.sum("count")).first()
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
     regression = LogisticRegression(
-        regParam=SHRINKAGE / examples.count(), standardization=False, maxIter=40, tol=1e-5
+        weightCol="count", regParam=SHRINKAGE / total, standardization=False, maxIter=50, tol=1e-5
     )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 

@@ -67,8 +67,8 @@ def train_and_predict(
 
 
 def _earlier_log_rate(reaction: str) -> Column:
-    """The member's rate before this period, starting out from one in ten."""
+    """The log of the member's rate so far, starting out from one in ten, in quarter steps."""
     member = Window.partitionBy("member_id").orderBy("period")
     earlier = member.rowsBetween(Window.unboundedPreceding, -1)
     reactions, sent = (F.zeroifnull(F.sum(name).over(earlier)) for name in (reaction, "sent"))
-    return F.log((reactions + 1) / (sent + 10))
+    return F.rint(F.log((reactions + 1) / (sent + 10)) * 4) / 4

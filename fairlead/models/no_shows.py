@@ -48,7 +48,10 @@ def visit_cases(tables: Tables, training_season: str) -> DataFrame:
         clean_key("level_id").alias("level_id"),
         F.isnotnull("phone").alias("has_phone"),
     )
-    history = {"missed_before": missed / record, "came_before": came / record}
+    history = {
+        "missed_before": F.round(missed / record, 1),
+        "came_before": F.round(came / record, 1),
+    }
     return visits.withColumns(history).join(accounts, "member_id", "left")
 
 

@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.functions.text import UNANSWERED, entry_labels
+from fairlead.functions.text import answered, entries, entry_label
 from fairlead.models.classifier import PROBABILITY_DECIMALS
-from fairlead.scoring.accounts import current_accounts, with_labels
+from fairlead.scoring.accounts import labelled_accounts
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Tables
 from fairlead.sources.sampling import hash_bucket
@@ -59,15 +59,16 @@ def infer_domains(tables: Tables) -> DataFrame:
 
 def _registrants(tables: Tables) -> DataFrame:
     """Each registrant's known field and hashed interests. One named first counts apart."""
-    named = keyed(tables["registrations"]).select(
-        "member_id", F.posexplode_outer(entry_labels("field_interests")).alias("place", "interest")
+    named = (
+        keyed(tables["registrations"])
+        .select("member_id", F.posexplode_outer(entries("field_interests")).alias("place", "entry"))
+        .withColumn("interest", entry_label("entry"))
     )
-    bucket = F.expr(f"IF(place >= 0, pmod(hash(interest, place = 0), {INTEREST_BUCKETS}), NULL)")
-    interests = named.groupBy("member_id").agg(F.collect_set(bucket).alias("interests"))
-    known = (
-        with_labels(current_accounts(tables["members"]), tables)
-        .where(~F.col("domain").isin("", UNANSWERED))
-        .selectExpr("member_id", "domain AS known_domain")
+    bucket = F.pmod(F.hash("interest", F.col("place") == 0), F.lit(INTEREST_BUCKETS))
+    interests = named.groupBy("member_id").agg(
+        F.collect_set(F.when(answered("interest"), bucket)).alias("interests")
     )
+    known = labelled_accounts(tables).where(answered("domain"))
+    known = known.selectExpr("member_id", "domain AS known_domain")
     for_training = F.isnotnull("known_domain") & (hash_bucket("member_id") >= HELD_OUT_PERCENT)
     return interests.join(known, "member_id", "left").withColumn("for_training", for_training)

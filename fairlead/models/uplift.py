@@ -67,6 +67,9 @@ def miss_cases(tables: Tables, settings: Settings) -> DataFrame:
     def occurs(kind: str, first_day: int, last_day: int) -> Column:
         return F.zeroifnull(F.sum(kind).over(days.rangeBetween(first_day, last_day))) > 0
 
+    def magnitude_so_far(kind: str) -> Column:
+        return F.floor(F.log2(F.sum(kind).over(days) + 1))
+
     is_settled = F.date_add("day", horizon) < F.lit(settings.as_of.date())
     latest_miss = F.max(F.expr("IF(miss > 0, day, NULL)")).over(Window.partitionBy("member_id"))
     misses = (
@@ -74,7 +77,7 @@ def miss_cases(tables: Tables, settings: Settings) -> DataFrame:
         .withColumn("day_number", F.unix_date("day"))
         .withColumns(
             {
-                **{f"past_{kind}": F.log1p(F.sum(kind).over(days)) for kind in _KINDS},
+                **{f"past_{kind}": magnitude_so_far(kind) for kind in _KINDS},
                 "followed_up": occurs("message", 1, FOLLOW_UP_DAYS),
                 "returned": F.when(is_settled, occurs("attendance", FOLLOW_UP_DAYS + 1, horizon)),
                 "is_latest": F.col("day") == latest_miss,

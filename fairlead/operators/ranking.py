@@ -46,8 +46,8 @@ def number_rows(
         [(partition, *ranking, origin, sizes[ranking]) for partition, ranking, origin in origins],
         runs.schema,
     )
-    return ordered.join(F.broadcast(offsets), ["_partition", *by]).select(
-        *rows.columns, F.expr("_sequence - _origin + 1 AS position"), "population"
+    return ordered.join(F.broadcast(offsets), ["_partition", *by]).selectExpr(
+        *rows.columns, "_sequence - _origin + 1 AS position", "population"
     )
 
 

@@ -12,7 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fairlead.functions.text import clean_key
 from fairlead.functions.times import time_slot
+from fairlead.operators.frames import union_all
+from fairlead.storage.folders import checkpoint
 
 MAX_BUSY_KEYS = 1_000
 MIN_BUSY_ROWS = 100_000
@@ -20,14 +23,19 @@ PROBE_SHARE = 0.001
 SALTS = 1_024
 
 
-def busy_keys(rows: DataFrame, key: str) -> list:
+def busy_keys(rows: DataFrame, key: Column | str) -> list:
     """The keys with enough rows to hold up a task, estimated in one scan of the key column.
 
     There are at most ``MAX_BUSY_KEYS``; a key beyond these has under a thousandth of the rows.
     """
-    counts = rows.select(key).sample(PROBE_SHARE, seed=0).dropna().groupBy(key).count()
-    busiest = counts.where(F.col("count") >= MIN_BUSY_ROWS * PROBE_SHARE).orderBy(F.desc("count"))
-    return [row[key] for row in busiest.take(MAX_BUSY_KEYS)]
+    probe = rows.sample(PROBE_SHARE, seed=0).select(key).toDF("key").dropna()
+    busy = probe.groupBy("key").count().where(F.col("count") >= MIN_BUSY_ROWS * PROBE_SHARE)
+    return [row.key for row in busy.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)]
+
+
+def busy_members(*tables: DataFrame) -> list[str]:
+    """The busy member keys of some raw source tables, taken together."""
+    return busy_keys(union_all(rows.select("member_id") for rows in tables), clean_key("member_id"))
 
 
 def salted_join(
@@ -90,7 +98,8 @@ def look_back(
         return rows.withColumns(earlier(Window.partitionBy(key).orderBy(*order)))
 
     is_busy = F.col(key).isin(list(busy))
-    rows = rows.withColumn("_hour", F.when(is_busy, time_slot(order[0], hours=1)).otherwise(0))
+    hour = F.when(is_busy, time_slot(order[0], hours=1)).otherwise(0)
+    rows = checkpoint(rows.withColumn("_hour", hour))
     carried = (
         rows.where(is_busy)
         .groupBy(key, "_hour")

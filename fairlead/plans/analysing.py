@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlead.analytics import attribution, behaviour, fairs, identity, mailings, score_checks
 from fairlead.analytics.raking import raking_weights
 from fairlead.config import Settings, Weights
-from fairlead.plans.defaults import SETTINGS, WEIGHT_SCENARIOS
+from fairlead.plans.defaults import HISTORY_WEEKS, SETTINGS, WEIGHT_SCENARIOS
 from fairlead.plans.inputs import Origin, ranked_leads, scored
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.history import leads_at, weekly_clocks
@@ -97,6 +97,15 @@ def score_backtest(
     return score_checks.response_by_class(responses)
 
 
+def class_transitions(
+    spark: SparkSession, source: Origin, settings: Settings = SETTINGS, weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """Count the moves between classes from week to week, to show how fast a sold list ages."""
+    clocks = weekly_clocks(settings.as_of, weeks)
+    history = leads_at(load_tables(spark, source, SCORING_TABLES), clocks, settings)
+    return score_checks.class_transitions(history, clocks)
+
+
 def weight_sensitivity(
     spark: SparkSession,
     source: Origin,

@@ -20,7 +20,7 @@ from fairlead.models import (
 )
 from fairlead.plans.defaults import CLICK_TRAINING_END, NO_SHOW_TRAINING_SEASON, SETTINGS
 from fairlead.plans.inputs import Origin, output_folder, unranked_leads
-from fairlead.scoring.accounts import current_accounts, with_labels
+from fairlead.scoring.accounts import labelled_accounts
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.scoring.history import scored_at
 from fairlead.scoring.scores import SUB_SCORES
@@ -68,9 +68,8 @@ def lookalike_audience(
 ) -> DataFrame:
     """Score how much each account resembles those who opted in to finance offers."""
     tables = load_tables(spark, source, ["members", *DIMENSIONS])
-    accounts = with_labels(current_accounts(tables["members"]), tables)
-    judged = with_eligibility(accounts, settings.as_of, settings.contact)
-    return lookalikes.lookalike_audience(judged)
+    accounts = with_eligibility(labelled_accounts(tables), settings.as_of, settings.contact)
+    return lookalikes.lookalike_audience(accounts)
 
 
 def missing_domain_model(spark: SparkSession, source: Origin) -> DataFrame:

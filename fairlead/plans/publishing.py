@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairlead.analytics.identity import shared_contact_groups
 from fairlead.config import Settings
 from fairlead.plans.defaults import EXPORTED_SELECTIONS, SETTINGS
 from fairlead.plans.inputs import Origin, output_folder, ranked_leads
-from fairlead.products import audiences, feeds, files
+from fairlead.products import audiences, feeds, files, sales_lists
 from fairlead.products.fair_reports import publish_fair_reports
 from fairlead.products.files import LEAD_FILE, SCORED_FILE
 from fairlead.products.scoring_run import run_scoring
 from fairlead.reports import dashboard
 from fairlead.reports.leads import DISPLAY_COLUMNS
 from fairlead.reports.selections import Selections
+from fairlead.scoring.accounts import current_accounts
+from fairlead.scoring.classes import with_classes
 from fairlead.scoring.leads import rank_leads, rank_profiles, scored_profiles
 from fairlead.sources.readers import load_tables
 from fairlead.sources.schemas import PROFILE_TABLES, SCORING_TABLES
@@ -47,7 +50,7 @@ def dashboard_report(
     tables = load_tables(spark, source, [*SCORING_TABLES, "campaigns"])
     unranked = [name for name in DISPLAY_COLUMNS if name != "lead_class"]
     scored = checkpoint(scored_profiles(tables, settings).select(*unranked, "eligible"))
-    leads = rank_leads(scored, settings, [*DISPLAY_COLUMNS, "lead_order"])
+    leads = with_classes(scored.where("eligible"), settings.scoring)
     folder = output_folder(spark, out)
     dashboard.write_document(dashboard.build_document(tables, scored, leads, settings), folder)
     return dashboard.figures(dashboard.read_document(spark, folder))
@@ -84,6 +87,25 @@ def no_show_recovery(
     return feeds.no_show_recovery(ranked_leads(spark, source, settings, feeds.FEED_COLUMNS))
 
 
+def sellable_leads(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
+    """List one lead per person, leaving out anyone who unsubscribed under any of their accounts."""
+    tables = load_tables(spark, source, SCORING_TABLES)
+    leads = rank_leads(scored_profiles(tables, settings), settings, sales_lists.LEAD_COLUMNS)
+    groups = shared_contact_groups(current_accounts(tables["members"]))
+    return sales_lists.sellable_leads(leads, groups, tables["messages"])
+
+
+def coming_of_age(
+    spark: SparkSession,
+    source: Origin,
+    settings: Settings = SETTINGS,
+    days: int = sales_lists.LOOK_AHEAD_DAYS,
+) -> DataFrame:
+    """Count, by day and life moment, the consenting minors who will soon become leads."""
+    scored = scored_profiles(load_tables(spark, source, SCORING_TABLES), settings)
+    return sales_lists.coming_of_age(scored, settings, days)
+
+
 def fair_no_show_report(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:

@@ -39,8 +39,7 @@ def dimension_lookup(spark: SparkSession, source: Origin) -> DataFrame:
 def resolve_members(spark: SparkSession, source: Origin) -> DataFrame:
     """Pick the current version of each account, and turn its dimension ids into labels."""
     tables = load_tables(spark, source, ["members", *DIMENSIONS])
-    current = accounts.current_accounts(tables["members"])
-    return accounts.with_labels(current, tables).select(*_ACCOUNT_COLUMNS)
+    return accounts.labelled_accounts(tables).select(*_ACCOUNT_COLUMNS)
 
 
 def registration_rollup(spark: SparkSession, source: Origin) -> DataFrame:

@@ -29,7 +29,7 @@ class PublishedFile:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Replace the file with these rows, in their order."""
-        write_csv(rows.select(*self.columns), folders.child(folder, self.name))
+        write_csv(rows.selectExpr(*self.columns), folders.child(folder, self.name))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The file by column name, with its types. Empty text comes back as null."""

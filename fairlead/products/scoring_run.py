@@ -10,7 +10,8 @@ from fairlead.config import Settings
 from fairlead.products.files import LEAD_FILE, SCORED_FILE
 from fairlead.reports import dashboard, population
 from fairlead.reports.leads import activation_summary, top_leads
-from fairlead.scoring.leads import rank_leads, rank_profiles, scored_profiles
+from fairlead.scoring.classes import with_classes
+from fairlead.scoring.leads import rank_profiles, scored_profiles
 from fairlead.scoring.scores import SCORES
 from fairlead.session import concurrently
 from fairlead.sources.readers import Tables
@@ -29,9 +30,9 @@ def run_scoring(tables: Tables, settings: Settings, folder: str) -> dict[str, li
     Returns:
         The run's short reports by name, which are also logged.
     """
-    columns = [*SCORED_FILE.columns, *LEAD_FILE.columns, "adult", "active", "eligible"]
-    scored = rank_profiles(scored_profiles(tables, settings), settings, list(dict.fromkeys(columns)))
-    leads = rank_leads(scored, settings, [*LEAD_FILE.columns, "lead_order"])
+    columns = sorted({*SCORED_FILE.columns, *LEAD_FILE.columns, "adult", "active", "eligible"})
+    scored = rank_profiles(scored_profiles(tables, settings), settings, columns)
+    leads = with_classes(scored.where("eligible").selectExpr(*LEAD_FILE.columns), settings.scoring)
     spark = scored.sparkSession
 
     def publish_dashboard() -> None:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlead.functions.reuse import reusable
 from fairlead.functions.text import clean_key, flag, strip
 from fairlead.scoring.totals import merge_totals
 from fairlead.sources.filters import keyed
@@ -17,7 +18,6 @@ TOPIC_OPT_INS = ("optin_finance", "optin_housing", "optin_coaching")
 CONTACT_COLUMNS = ("birth_date", "email", "phone")
 
 _RAW_FIELDS = [c for c in SCHEMAS["members"].columns_of_type("string") if c != "member_id"]
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 ACCOUNT_TYPE = f"""struct<
     undated: boolean, before_epoch: interval day to second, consents: boolean,
@@ -30,29 +30,12 @@ def account_versions(members: DataFrame) -> DataFrame:
     The latest ``created_at`` wins. On a tie the version without consent wins, so that doubt never
     makes someone contactable. The raw values settle the rest, so row order never matters.
     """
-    account = F.struct(
-        F.expr("created_at IS NULL AS undated"),
-        F.expr(f"{_EPOCH} - created_at AS before_epoch"),
-        flag(strip("consent")).alias("consents"),
-        *_RAW_FIELDS,
-        "created_at",
-    )
-    return keyed(members).select("member_id", "loaded_at", account.alias("account"))
+    return keyed(members).select("member_id", "loaded_at", _packed_account())
 
 
 def with_account_columns(rows: DataFrame) -> DataFrame:
     """Unpack the ``account`` struct. Flags become booleans, null only without an account."""
-    has_account = F.isnotnull("consents")
-    return (
-        rows.select("*", "account.*")
-        .withColumns(
-            {
-                "consent": F.col("consents"),
-                **{name: F.when(has_account, flag(name)) for name in TOPIC_OPT_INS},
-            }
-        )
-        .drop("account", "undated", "before_epoch", "consents")
-    )
+    return rows.withColumns(_unpacked_account()).drop("account")
 
 
 def current_accounts(members: DataFrame) -> DataFrame:
@@ -81,3 +64,28 @@ def with_labels(accounts: DataFrame, tables: Tables) -> DataFrame:
             labels = dimension_labels(tables[table]).selectExpr(f"id {key}", f"label {column}")
             accounts = accounts.withColumn(key, clean_key(key)).join(labels, key, "left").drop(key)
     return accounts
+
+
+def labelled_accounts(tables: Tables) -> DataFrame:
+    """The current accounts, with the labels of those dimensions that ``tables`` holds."""
+    return with_labels(current_accounts(tables["members"]), tables)
+
+
+@reusable
+def _packed_account() -> Column:
+    return F.struct(
+        F.expr("created_at IS NULL AS undated"),
+        F.expr("TIMESTAMP_NTZ '1970-01-01' - created_at AS before_epoch"),
+        flag(strip("consent")).alias("consents"),
+        *_RAW_FIELDS,
+        "created_at",
+    ).alias("account")
+
+
+@reusable
+def _unpacked_account() -> dict[str, Column]:
+    return {
+        **{name: F.expr(f"account.{name}") for name in ("created_at", *_RAW_FIELDS)},
+        **{name: F.when(F.isnotnull("account"), flag(f"account.{name}")) for name in TOPIC_OPT_INS},
+        "consent": F.col("account.consents"),
+    }

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlead.config import ScoreRules
+from fairlead.functions.reuse import reusable
 from fairlead.operators.ranking import number_rows
 
 CLASSES = ("A", "B", "C")
@@ -22,22 +23,13 @@ def with_classes(scored: DataFrame, rules: ScoreRules, by: Sequence[str] = ()) -
     """Rank the rows exactly and cut the ranking into classes. The result is sorted best first.
 
     Adds ``lead_order`` (1 is the best), ``score_rank`` (1 is the worst) and ``lead_class``. Equal
-    scores can land on both sides of a cut. Ranking checkpoints its input, so select the columns
-    that are needed beforehand.
+    scores can land on both sides of a cut. The input is read twice and is best a checkpoint.
 
     Args:
         by: Columns that separate a handful of rankings, such as weeks or scenarios.
     """
-    end_of_c, end_of_b = _last_ranks("population", rules)
-    rank = F.expr("population - position + 1")
-    lead_class = F.when(rank <= end_of_c, "C").when(rank <= end_of_b, "B").otherwise("A")
-    return (
-        number_rows(scored, best_first(), by)
-        .withColumns(
-            {"lead_order": F.col("position"), "score_rank": rank, "lead_class": lead_class}
-        )
-        .drop("position", "population")
-    )
+    numbered = number_rows(scored, best_first(), by)
+    return numbered.withColumns(_ranking_columns(rules)).drop("position", "population")
 
 
 def class_sizes(population: str, rules: ScoreRules) -> dict[str, Column]:
@@ -64,6 +56,17 @@ def with_classes_by_cuts(scored: DataFrame, cut_b: float | None, cut_a: float |
     )
 
 
+@reusable
+def _ranking_columns(rules: ScoreRules) -> dict[str, Column]:
+    end_of_c, end_of_b = _last_ranks("population", rules)
+    rank = F.expr("population - position + 1")
+    return {
+        "lead_order": F.col("position"),
+        "score_rank": rank,
+        "lead_class": F.when(rank <= end_of_c, "C").when(rank <= end_of_b, "B").otherwise("A"),
+    }
+
+
 def _last_ranks(population: str, rules: ScoreRules) -> list[Column]:
     """For each cut, the highest rank r with 100 * (r - 1) <= cut * (population - 1)."""
     return [

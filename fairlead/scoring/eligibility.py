@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlead.config import ContactRules
+from fairlead.functions.reuse import reusable
 from fairlead.functions.text import strip
 from fairlead.functions.times import Clock, elapsed_days, parse_time
 
@@ -21,15 +22,18 @@ def with_eligibility(accounts: DataFrame, as_of: Clock, rules: ContactRules) ->
     The three flags are never null. A profile without an account has no consent, and so is never
     eligible. Unsubscribing from a mailing plays no part here.
     """
+    return accounts.withColumns(_verdicts(as_of, rules))
+
+
+@reusable
+def _verdicts(as_of: Clock, rules: ContactRules) -> dict[str, Column]:
     days_old = elapsed_days(parse_time("birth_date"), as_of)
     adult = F.coalesce(days_old >= rules.adult_days, F.lit(rules.allow_unknown_age))
     passing = (rules.active_status, *(UNKNOWN_STATUSES if rules.allow_unknown_status else ()))
     active = F.coalesce(strip("status"), F.lit("")).isin(*passing)
-    return accounts.withColumns(
-        {
-            "adult": adult,
-            "active": active,
-            "eligible": F.col("consent").eqNullSafe(True) & active & adult,
-            "estimated_age": (days_old / DAYS_PER_YEAR).cast("bigint"),
-        }
-    )
+    return {
+        "adult": adult,
+        "active": active,
+        "eligible": F.col("consent").eqNullSafe(True) & active & adult,
+        "estimated_age": (days_old / DAYS_PER_YEAR).cast("bigint"),
+    }

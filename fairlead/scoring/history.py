@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fairlead.config import Settings
 from fairlead.functions.times import instant
 from fairlead.operators.frames import union_all
-from fairlead.scoring.accounts import account_versions
+from fairlead.scoring.accounts import account_versions, with_account_columns, with_labels
 from fairlead.scoring.leads import assess, rank_leads
-from fairlead.scoring.profiles import profiles_from_totals
+from fairlead.scoring.profiles import finish_profiles
 from fairlead.scoring.scores import SCORES
 from fairlead.scoring.totals import activity_totals, merge_totals, running_totals
 from fairlead.session import concurrently
@@ -62,8 +62,9 @@ def scored_at(tables: Tables, clocks: Sequence[datetime], settings: Settings) ->
         F.expr("first_clock + 1"),
         F.expr("last_clock - first_clock + 1"),
     )
-    profiles = profiles_from_totals(states, tables).withColumn("as_of", F.explode(valid_at))
-    return assess(profiles.drop("first_clock", "last_clock"), settings, F.col("as_of"))
+    profiles = finish_profiles(with_labels(with_account_columns(states), tables))
+    at_clocks = profiles.withColumn("as_of", F.explode(valid_at)).drop("first_clock", "last_clock")
+    return assess(at_clocks, settings, as_of="as_of")
 
 
 def leads_at(tables: Tables, clocks: Sequence[datetime], settings: Settings) -> DataFrame:

@@ -14,6 +14,7 @@ from fairlead.scoring.profiles import build_profiles
 from fairlead.scoring.scores import with_scores
 from fairlead.scoring.segments import life_moment, recency_bucket
 from fairlead.sources.readers import Tables
+from fairlead.storage.folders import checkpoint
 
 _RANKING_COLUMNS = ("lead_order", "score_rank", "lead_class")
 
@@ -45,7 +46,9 @@ def rank_profiles(
     """
     needed = dict.fromkeys([*by, "member_id", "composite_score", *columns])
     carried = [name for name in needed if name not in _RANKING_COLUMNS]
-    return with_classes(scored.select(*carried), settings.scoring, by).select(*columns)
+    # A sort samples its input before reading it, which would run the profile joins twice.
+    unranked = checkpoint(scored.selectExpr(*carried))
+    return with_classes(unranked, settings.scoring, by).selectExpr(*columns)
 
 
 def rank_leads(

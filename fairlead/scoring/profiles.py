@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlead.functions.reuse import reusable
 from fairlead.functions.text import PRINTED_NULLS, UNANSWERED, entry_label, first_entry, non_empty
-from fairlead.scoring.accounts import account_versions, with_account_columns, with_labels
+from fairlead.scoring.accounts import labelled_accounts
 from fairlead.scoring.totals import activity_totals, merge_totals, with_registration_columns
 from fairlead.sources.readers import Tables
 
@@ -20,13 +21,6 @@ PROFILE_COLUMNS = (
     "chatbot_sessions", "last_chat_at", "last_interaction_at", "level", "level_label",
 )
 
-_WITHOUT_ACTIVITY = {
-    "emails_received": 0,
-    "email_opened": False,
-    "email_clicked": False,
-    "chatbot_sessions": 0,
-}
-
 
 def build_profiles(tables: Tables, season: str) -> DataFrame:
     """A profile for everyone with a keyed registration, with or without an account.
@@ -35,36 +29,24 @@ def build_profiles(tables: Tables, season: str) -> DataFrame:
     from multiplying counts, and the joins reuse the one shuffle that each table needs.
     """
     registrations, messages, chats = map(merge_totals, activity_totals(tables, season))
-    totals = _attach(_attach(with_account(registrations, tables["members"]), messages), chats)
-    return profiles_from_totals(totals, tables)
+    return finish_profiles(side_by_side(registrations, labelled_accounts(tables), messages, chats))
 
 
-def with_account(totals: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the winning ``account`` struct to rows that hold one member each."""
-    return _attach(totals, merge_totals(account_versions(members)))
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Left-join tables of one row per member. All grow with the members, so none is broadcast."""
+    for other in others:
+        first = first.join(other.hint("merge"), "member_id", "left")
+    return first
 
 
-def profiles_from_totals(totals: DataFrame, dimensions: Tables) -> DataFrame:
-    """Finish merged activity totals and accounts into profiles, for those who have registered.
+def finish_profiles(members: DataFrame) -> DataFrame:
+    """Turn merged activity totals beside labelled accounts into the profiles of the registrants.
 
     The account's study level is preferred to the one given at a registration. Merely being sent
     a message counts as an interaction.
     """
-    registrants = with_registration_columns(totals.where("event_registrations IS NOT NULL"))
-    return (
-        with_labels(with_account_columns(registrants), dimensions)
-        .fillna(_WITHOUT_ACTIVITY)
-        .withColumns(
-            {
-                "last_interaction_at": F.greatest(
-                    "last_registration_at", "last_sent_at", "last_chat_at", "created_at"
-                ),
-                "level": F.coalesce(non_empty("level"), "registration_level"),
-            }
-        )
-        .withColumn("level_label", level_label("level"))
-        .drop("registration_level")
-    )
+    registrants = with_registration_columns(members.where("event_registrations IS NOT NULL"))
+    return registrants.withColumns(_profile_columns()).drop("registration_level")
 
 
 def level_label(level: Column | str) -> Column:
@@ -73,6 +55,14 @@ def level_label(level: Column | str) -> Column:
     return F.when(~label.isin(*PRINTED_NULLS, UNANSWERED), label).otherwise("")
 
 
-def _attach(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """Both sides grow with the members and are partitioned alike, so neither is broadcast."""
-    return totals.join(more.hint("merge"), "member_id", "left")
+@reusable
+def _profile_columns() -> dict[str, Column]:
+    level = F.coalesce(non_empty("level"), "registration_level")
+    times = ("last_registration_at", "last_sent_at", "last_chat_at", "created_at")
+    return {
+        **{name: F.zeroifnull(name) for name in ("emails_received", "chatbot_sessions")},
+        **{name: F.coalesce(name, F.lit(False)) for name in ("email_opened", "email_clicked")},
+        "last_interaction_at": F.greatest(*times),
+        "level": level,
+        "level_label": level_label(level),
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairlead.config import ScoreRules, Weights
 from fairlead.functions.numbers import as_score, round_even
+from fairlead.functions.reuse import reusable
 from fairlead.functions.times import Clock, elapsed_days
 
 SUB_SCORES = ("score_freshness", "score_intent", "score_completeness")
@@ -24,12 +25,14 @@ def with_scores(profiles: DataFrame, as_of: Clock, rules: ScoreRules) -> DataFra
     ).withColumn("composite_score", composite(rules.weights))
 
 
+@reusable
 def freshness(as_of: Clock, rules: ScoreRules) -> Column:
     """How recent the last interaction is: 100 today, decaying exponentially by the day."""
     days = F.coalesce(elapsed_days("last_interaction_at", as_of), F.lit(rules.days_if_undated))
     return as_score(F.exp(days * -rules.daily_decay) * 100)
 
 
+@reusable
 def intent(rules: ScoreRules) -> Column:
     """How much the member has done. The curve flattens, so that no one signal runs away."""
     points = sum(
@@ -39,6 +42,7 @@ def intent(rules: ScoreRules) -> Column:
     return as_score(F.tanh(points / rules.intent_scale) * 100)
 
 
+@reusable
 def completeness(rules: ScoreRules) -> Column:
     """How much of the profile is filled in.
 
@@ -57,6 +61,7 @@ def completeness(rules: ScoreRules) -> Column:
     )
 
 
+@reusable
 def composite(weights: Weights) -> Column:
     """The weighted sum of the rounded sub-scores, to two decimals."""
     return round_even(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fairlead.functions.reuse import reusable
 from fairlead.functions.text import mentions
 from fairlead.functions.times import Clock, elapsed_days
 
@@ -39,6 +40,7 @@ RECENCY_BUCKETS = {
 OLDEST_BUCKET = "365d+"
 
 
+@reusable
 def life_moment() -> Column:
     """The first life moment that fits a profile. Declared interests come before inferred ones."""
     is_choosing = (F.col("chatbot_sessions") > 0) | mentions("level_label", SCHOOL_LEVELS)
@@ -51,6 +53,7 @@ def life_moment() -> Column:
     )
 
 
+@reusable
 def recency_bucket(as_of: Clock) -> Column:
     """The bucket of the last interaction: the oldest if undated, none if it lies in the future."""
     days = elapsed_days("last_interaction_at", as_of)

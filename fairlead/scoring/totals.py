@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from fairlead.functions.reuse import reusable
 from fairlead.functions.text import ENTRY_SEPARATOR, flag, non_empty
 from fairlead.operators.frames import union_all
 from fairlead.sources.filters import in_season, keyed
@@ -43,13 +44,12 @@ _MERGE: dict[str, Callable[[str], Column]] = {
     "chatbot_sessions": F.sum,
     "last_chat_at": F.max,
     "account": F.min,
-    "last_batch": F.max,
 }
 
 
 def merge_totals(totals: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
     """Merge whichever totals the rows hold into one row per member, or per group of ``by``."""
-    merged = [_MERGE[name](name).alias(name) for name in totals.columns if name in _MERGE]
+    merged = [_merged(name) for name in totals.columns if name in _MERGE]
     return _flatten_seasons(totals.groupBy(*by).agg(*merged))
 
 
@@ -64,38 +64,42 @@ def registration_totals(registrations: DataFrame) -> DataFrame:
     level = F.coalesce(non_empty("level"), non_empty("group_level"))
     return (
         keyed(registrations)
-        .withColumn("registration_level", level)
-        .select(
+        .withColumns({"registration_level": level, "showed_up": flag("showed_up")})
+        .selectExpr(
             "member_id",
             "loaded_at",
-            _one_if(F.isnotnull("registration_id")).alias("event_registrations"),
-            _one_if(flag("showed_up")).alias("events_attended"),
-            F.col("registered_at").alias("last_registration_at"),
-            F.array("season").alias("seasons"),
-            *(_in_registration_order(name) for name in FIRST_VALUES),
+            "bigint(registration_id IS NOT NULL) AS event_registrations",
+            "bigint(showed_up) AS events_attended",
+            "registered_at AS last_registration_at",
+            "array(season) AS seasons",
+            *map(_in_registration_order, FIRST_VALUES),
         )
     )
 
 
 def message_totals(messages: DataFrame, season: str) -> DataFrame:
     """The totals of each keyed message of the season."""
-    return keyed(in_season(messages, season)).select(
-        "member_id",
-        "loaded_at",
-        _one_if(F.isnotnull("message_id")).alias("emails_received"),
-        flag("opened").alias("email_opened"),
-        flag("clicked").alias("email_clicked"),
-        F.col("sent_at").alias("last_sent_at"),
+    return (
+        keyed(in_season(messages, season))
+        .withColumns({"opened": flag("opened"), "clicked": flag("clicked")})
+        .selectExpr(
+            "member_id",
+            "loaded_at",
+            "bigint(message_id IS NOT NULL) AS emails_received",
+            "opened AS email_opened",
+            "clicked AS email_clicked",
+            "sent_at AS last_sent_at",
+        )
     )
 
 
 def chat_totals(chats: DataFrame) -> DataFrame:
     """The totals of each keyed assistant session, whatever its status."""
-    return keyed(chats).select(
+    return keyed(chats).selectExpr(
         "member_id",
         "loaded_at",
-        _one_if(F.isnotnull("chat_id")).alias("chatbot_sessions"),
-        F.col("last_message_at").alias("last_chat_at"),
+        "bigint(chat_id IS NOT NULL) AS chatbot_sessions",
+        "last_message_at AS last_chat_at",
     )
 
 
@@ -115,13 +119,21 @@ def merged_activity(tables: Tables, season: str) -> DataFrame:
 
 def with_registration_columns(totals: DataFrame) -> DataFrame:
     """Turn merged registration totals into plain values, and mark who never attended."""
-    return totals.withColumns(
-        {
-            "seasons": F.array_join(F.sort_array("seasons"), ENTRY_SEPARATOR),
-            **{name: F.col(f"{name}.value") for name in FIRST_VALUES},
-            "no_show": F.expr("event_registrations > 0 AND events_attended = 0"),
-        }
-    )
+    return totals.withColumns(_registration_columns())
+
+
+@reusable
+def _registration_columns() -> dict[str, Column]:
+    return {
+        "seasons": F.array_join(F.sort_array("seasons"), ENTRY_SEPARATOR),
+        **{name: F.col(f"{name}.value") for name in FIRST_VALUES},
+        "no_show": F.expr("event_registrations > 0 AND events_attended = 0"),
+    }
+
+
+@reusable
+def _merged(total: str) -> Column:
+    return _MERGE[total](total).alias(total)
 
 
 def _flatten_seasons(merged: DataFrame) -> DataFrame:
@@ -130,14 +142,7 @@ def _flatten_seasons(merged: DataFrame) -> DataFrame:
     return merged.withColumn("seasons", F.array_distinct(F.flatten("seasons")))
 
 
-def _one_if(condition: Column) -> Column:
-    return condition.cast("bigint")
-
-
-def _in_registration_order(name: str) -> Column:
+def _in_registration_order(name: str) -> str:
     """The column as a struct whose minimum is its first value; rows without an id come last."""
-    return F.expr(
-        f"""IF({name} IS NULL, NULL,
-               struct(registration_id IS NULL AS unnumbered, registration_id, {name} AS value)
-            ) AS {name}"""
-    )
+    ordered = f"struct(registration_id IS NULL AS unnumbered, registration_id, {name} AS value)"
+    return f"IF({name} IS NULL, NULL, {ordered}) AS {name}"

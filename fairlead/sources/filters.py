@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.functions.text import clean_key
+from fairlead.functions.text import clean_key, has_key
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import DIMENSIONS
 
@@ -17,7 +17,7 @@ def with_member_key(rows: DataFrame) -> DataFrame:
 
 def keyed(rows: DataFrame) -> DataFrame:
     """The rows that belong to a member, with the clean key in ``member_id``."""
-    return with_member_key(rows).where("member_id IS NOT NULL")
+    return with_member_key(rows.where(has_key("member_id")))
 
 
 def in_season(rows: DataFrame, season: str) -> DataFrame:
@@ -27,7 +27,7 @@ def in_season(rows: DataFrame, season: str) -> DataFrame:
 
 def apply_source_filters(tables: Tables, season: str) -> dict[str, DataFrame]:
     """Cut the nine tables down to the rows that profiles are built from, values unchanged."""
-    has_member = clean_key("member_id").isNotNull()
+    has_member = has_key("member_id")
     return {
         "registrations": tables["registrations"].where(has_member),
         "members": tables["members"],

@@ -89,7 +89,8 @@ class CsvFolder(Source):
         for layout, files in csv_files.files_by_layout(spark, location).items():
             cells = self._renamed(csv_files.read_cells(spark, layout, files), table)
             cells = select_available(cells, SCHEMAS[table].types)
-            parts.append(cells.withColumns({c: csv_files.null_if_missing(c) for c in cells.columns}))
+            values = {name: csv_files.null_if_missing(name) for name in cells.columns}
+            parts.append(cells.withColumns(values))
         return parts
 
 
@@ -117,7 +118,7 @@ def load_tables(
     """
     origin = source if isinstance(source, Source) else ParquetFolder(str(source))
     opened = dict(zip(names, concurrently(spark, lambda name: origin.open(spark, name), names)))
-    problems = [problem for name in names for problem in _problems(name, opened[name])]
+    problems = [problem for name in names for problem in table_problems(name, opened[name])]
     if problems:
         raise SourceError(problems)
     return {name: union_all(conform(part, name) for part in opened[name]) for name in names}
@@ -157,7 +158,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _problems(table: str, parts: list[DataFrame]) -> list[str]:
+def table_problems(table: str, parts: list[DataFrame]) -> list[str]:
+    """What keeps the parts of a table from being loaded, in words."""
     if not parts:
         return [f"table {table} is missing"]
     everywhere = set.intersection(*(set(part.columns) for part in parts))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlead.functions.text import clean_key
 from fairlead.operators.frames import stack
 from fairlead.sources.filters import keyed
-from fairlead.sources.readers import Tables
+from fairlead.sources.readers import Source, Tables, conform, table_problems
 from fairlead.sources.schemas import KEYED_TABLES
 
 SEED = 42
@@ -50,6 +51,20 @@ def sample_members(tables: Tables, percent: int = 30, seed: int = SEED) -> dict[
     return {name: t.where(chosen) if name in KEYED_TABLES else t for name, t in tables.items()}
 
 
+@dataclass(frozen=True)
+class Sampled(Source):
+    """Another source seen through ``sample_rows`` or ``sample_members``, for any job to run on."""
+
+    source: Source
+    sampler: Callable[[Tables], Tables]
+
+    def open(self, spark: SparkSession, table: str) -> list[DataFrame]:
+        parts = self.source.open(spark, table)
+        if table_problems(table, parts):
+            return parts
+        return [self.sampler({table: conform(part, table)})[table] for part in parts]
+
+
 def rows_per_member(tables: Tables) -> DataFrame:
     """The number of rows that each member has in each of the four keyed tables."""
     keys = stack({name: keyed(tables[name].select("member_id")) for name in KEYED_TABLES}, "table")

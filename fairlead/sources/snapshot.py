@@ -64,7 +64,8 @@ def _extract(name: str, rows: DataFrame, season: str, cap: int) -> tuple[str, Da
     if name in KEYED_TABLES and candidates > cap:
         # Without this cut, every task would send its best ``cap`` rows to the one that sorts.
         enough = min(d for d in counts if sum(n for e, n in counts.items() if e <= d) >= cap)
-        kept = kept.where(digits <= enough).orderBy(priority, *rows.columns).limit(cap)
+        shortlist = rows.where((digits <= enough) & is_candidate).withColumn("_priority", priority)
+        kept = shortlist.orderBy("_priority", *rows.columns).limit(cap).drop("_priority")
     return name, kept, total, candidates
 
 
@@ -81,6 +82,6 @@ def _is_candidate(name: str, season: str) -> Column:
 
 
 def _priority(rows: DataFrame) -> Column:
-    """Lowest first. All tables favour the same sampled members, so the snapshot still joins."""
+    """Lowest first. All tables favour the same members, so the snapshot still joins."""
     owner = F.coalesce(clean_key("member_id"), rows.columns[0], F.lit(""))
-    return F.shiftleft(hash_bucket(owner), 48) + F.shiftrightunsigned(F.xxhash64(owner), 16)
+    return F.shiftrightunsigned(F.xxhash64(owner), 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,6 +38,8 @@ class KeyedTable:
         keys: The columns that identify a row. Null is a key value like any other.
         split_by: A text column each of whose values can be read alone. A batch that moves a row
             to another value must also delete it under the old one.
+        combine: Merges all rows of each key into one. With it a batch's row adds to the stored one
+            instead of replacing it, and nothing can be deleted.
     """
 
     def __init__(
@@ -47,6 +49,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         split_by: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         max_changes: int = 16,
     ) -> None:
         self.spark = spark
@@ -55,6 +58,7 @@ class KeyedTable:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.keys = list(keys)
         self._split_by = split_by
+        self._combine = combine
         self._max_changes = max_changes
         self._own = folders.OwnFolders(spark)
 
@@ -76,7 +80,7 @@ class KeyedTable:
         versions = self._versions(commits)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
-        return self._newest(versions, len(commits))
+        return self._reconciled(versions, len(commits))
 
     def read_split(self, value: str) -> DataFrame:
         """The current rows with this value in the ``split_by`` column, from their files alone."""
@@ -84,7 +88,7 @@ class KeyedTable:
         if not commits:
             return self.read()
         versions = self._versions(commits).where(F.col("split") == folder_label(F.lit(value)))
-        return self._newest(versions, len(commits))
+        return self._reconciled(versions, len(commits))
 
     def upsert(self, changes: DataFrame, batch: int, delete_if: Column | None = None) -> None:
         """Insert or update the rows, one per key, and delete the keys where ``delete_if`` holds."""
@@ -98,16 +102,16 @@ class KeyedTable:
         elif commits:
             latest = changes.withColumn("_batch", F.lit(batch))
             versions = union_all([self._versions(commits), latest])
-            self.replace(self._newest(versions, len(commits) + 1), batch)
+            self.replace(self._reconciled(versions, len(commits) + 1), batch)
         else:
-            self.replace(changes.where(~F.col("_deleted")), batch)
+            self.replace(changes.where("NOT _deleted"), batch)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make the rows the whole content of the table."""
         previous = self._current_commits()
         if previous and batch <= previous[-1].batch:
             return
-        rows = rows.select(*self.columns, F.lit(False).alias("_deleted"))
+        rows = rows.selectExpr(*self.columns, "false AS _deleted")
         folder = self._commit(rows, batch, _FULL)
         # The previous state stays, for readers that began before this batch.
         self._own.remove_all_but({folder, *(commit.folder for commit in previous)})
@@ -141,8 +145,11 @@ class KeyedTable:
             for commit in commits
         )
 
-    def _newest(self, versions: DataFrame, batches: int) -> DataFrame:
+    def _reconciled(self, versions: DataFrame, batches: int) -> DataFrame:
+        if batches > 1 and self._combine:
+            return self._combine(versions.selectExpr(*self.columns))
         if batches > 1:
-            history = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"), "_deleted")
-            versions = versions.withColumn("_age", F.row_number().over(history)).where("_age = 1")
-        return versions.where(~F.col("_deleted")).select(*self.columns)
+            history = Window.partitionBy(*self.keys).orderBy("_batch", F.desc("_deleted"))
+            successor = F.lead("_batch").over(history)
+            versions = versions.withColumn("_successor", successor).where("_successor IS NULL")
+        return versions.where("NOT _deleted").selectExpr(*self.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fairlead.functions.text import clean_key, flag
+from fairlead.functions.text import flag, has_key
 from fairlead.functions.times import week_start
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import MESSAGE_REACTIONS
@@ -52,7 +52,7 @@ class WeeklyChats(StreamJob):
         facts = {
             "sessions": F.lit(True),
             "ended": F.col("status") == "ended",
-            "identified": clean_key("member_id").isNotNull(),
+            "identified": has_key("member_id"),
         }
         weeks = count_once(
             chats.withColumn("week_start", week_start("created_at")), ["week_start"], session, facts

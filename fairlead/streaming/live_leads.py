@@ -9,7 +9,7 @@ from fairlead.config import Settings
 from fairlead.maintenance.stores import TotalsStore
 from fairlead.operators.frames import union_all
 from fairlead.reports.population import global_kpis
-from fairlead.scoring.leads import rank_leads
+from fairlead.scoring.classes import with_classes
 from fairlead.scoring.totals import activity_totals
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import ACTIVITY_TABLES
@@ -63,5 +63,5 @@ class LiveLeads(StreamJob):
         self._totals.add(arrivals, batch)
         needed = [*(name for name in self._leads.columns if name != "lead_class"), "eligible"]
         scored = checkpoint(self._totals.scored_profiles(self._static).select(*needed))
-        self._leads.replace(rank_leads(scored, self._settings, self._leads.columns), batch)
+        self._leads.replace(with_classes(scored.where("eligible"), self._settings.scoring), batch)
         self._kpis.replace(global_kpis(scored, self._settings.scoring), batch)
