@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fairlead.config import Settings
 from fairlead.functions.text import flag, has_key
-from fairlead.operators.frames import union_all
 from fairlead.scoring.accounts import (
     ACCOUNT_TYPE,
     account_versions,

@@ -2,8 +2,8 @@
 -- The keyed member rows; of any set of an account's rows, the lowest preference wins.
 SELECT
     *,
-    coalesce(lower(regexp_replace(consent, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) = 'true', false)
-        AS consents,
+    regexp_replace(consent, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS plain_consent,
+    coalesce(lower(plain_consent) = 'true', false) AS consents,
     row_number() OVER (
         PARTITION BY key
         ORDER BY

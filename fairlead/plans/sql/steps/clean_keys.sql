@@ -1,7 +1,10 @@
 -- Every raw id with its key.
 SELECT raw, CASE WHEN cut NOT IN ('', 'nan', 'None') THEN cut END AS key
 FROM (
-    SELECT raw, regexp_replace(regexp_replace(raw, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '\.0$', '') AS cut
+    SELECT
+        raw,
+        regexp_replace(raw, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS stripped,
+        regexp_replace(stripped, '\.0$', '') AS cut
     FROM (
         SELECT unnest([member_id, level_id, profile_id, domain_id, track_id]) AS raw FROM members
         UNION SELECT member_id FROM registrations

@@ -10,7 +10,8 @@ reranked AS (
         scenario, lead_class, n,
         score_freshness * freshness + score_intent * intent + score_completeness * completeness
             AS score,
-        row_number() OVER (PARTITION BY scenario ORDER BY round_even(score * 100, 0), member_id) AS r
+        row_number() OVER (PARTITION BY scenario ORDER BY round_even(score * 100, 0), member_id)
+            AS r
     FROM ranked_leads, scenarios
 )
 SELECT

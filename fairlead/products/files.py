@@ -78,7 +78,9 @@ def selection_file(name: str) -> PublishedFile:
     return replace(SELECTION_FILE, name=quote(name, safe="'") + ".csv")
 
 
-def export_selections(leads: DataFrame, selections: Selections, day: date, folder: str) -> list[str]:
+def export_selections(
+    leads: DataFrame, selections: Selections, day: date, folder: str
+) -> list[str]:
     """Write each selection that has leads as a file of its own, and return the export names.
 
     Raises:

@@ -40,7 +40,11 @@ DOCUMENT_SCHEMA = f"""
     filter_options struct<{", ".join(f"{name}: array<string>" for name in FILTERS)}>"""
 
 # Sections that map labels to counts, with what they count.
-_COUNT_SECTIONS = {"abc_distribution": "members", "life_moments": "leads", "recency_buckets": "leads"}
+_COUNT_SECTIONS = {
+    "abc_distribution": "members",
+    "life_moments": "leads",
+    "recency_buckets": "leads",
+}
 
 # Sections that list records, with the field that names a record and the fields that are figures.
 _LIST_SECTIONS = {

@@ -90,7 +90,8 @@ def region_scores(
 def facet_values(leads: DataFrame) -> DataFrame:
     """The values that each dashboard filter offers, with their ``position`` in its list."""
     found = (
-        leads.selectExpr("region AS regions", "level_label AS levels", "life_moment AS life_moments")
+        leads.select("region", "level_label", "life_moment")
+        .toDF("regions", "levels", "life_moments")
         .unpivot([], None, "facet", "value")
         .where("value NOT IN ('', 'nan')")
         .distinct()

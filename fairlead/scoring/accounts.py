@@ -14,9 +14,6 @@ from fairlead.sources.schemas import DIMENSIONS, SCHEMAS
 
 TOPIC_OPT_INS = ("optin_finance", "optin_housing", "optin_coaching")
 
-# Columns that identify a person. No published file holds them.
-CONTACT_COLUMNS = ("birth_date", "email", "phone")
-
 _RAW_FIELDS = [c for c in SCHEMAS["members"].columns_of_type("string") if c != "member_id"]
 
 ACCOUNT_TYPE = f"""struct<

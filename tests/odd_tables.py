@@ -33,6 +33,7 @@ TIME_TEXTS = [
     "5/3/2008", "13/5/2008", "2008/7/4", " 1900-01-01\t", "2031-01-01", "2008-02-30", "soon", "",
 ]
 NUMBER_TEXTS = ["120", "12.0", " 7 ", "-1", "0", "1.2e+01", "2.5", "12,0", "NaN", "1e999", ""]
+EMAILS = ["m{}@a.test", " M{}@A.test", "m{}@b.test", "none@a.test", ""]
 SEASONS = [*["25/26"] * 6, *["24/25"] * 3, "25/26 ", ""]
 STATUSES = [*["Toujours inscrit"] * 14, " Toujours inscrit\n", "nan", "", " Compte clos", "pause"]
 
@@ -81,9 +82,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             birth_date=TIME_TEXTS,
             gender=AWKWARD_TEXTS,
             acquisition_source=["web", "fair", ""],
-            email=lambda: pick(["m{}@a.test", " M{}@A.test", "m{}@b.test", "none@a.test", ""]).format(
-                rng.randrange(60)
-            ),
+            email=lambda: pick(EMAILS).format(rng.randrange(60)),
             phone=lambda: pick(["+999 {}", "999-{}", "n/a"]).format(rng.randrange(120)),
             **{
                 f"{name}_id": lambda: spelling(rng.randrange(20))

@@ -58,7 +58,9 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in values)
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> dict:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Iterable, kind: str = "string"
+) -> dict:
     """Each value with the result of an expression over the column ``x`` that holds it."""
     rows = literal_frame(spark, zip(values), f"x {kind}").repartition(1)
     return dict(rows.select("x", expression).collect())
