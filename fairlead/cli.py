@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = {name: offered[name] for name in accepted if offered.get(name) is not None}
     try:
         result = job(spark, _source(options, settings), **given)
-    except SourceError as error:
+    except (SourceError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     if options.save:

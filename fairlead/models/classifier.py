@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairlead.operators.frames import literal_frame, union_all
@@ -23,9 +23,6 @@ HASHED_FEATURES = 2**14
 # The L2 penalty on the summed loss. It tames rare values and fades as the data grows.
 SHRINKAGE = 10.0
 
-# Rounding hides the noise that the order of distributed sums leaves in the last digits.
-PROBABILITY_DECIMALS = 6
-
 
 def fit(cases: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
     """Learn the boolean ``label``. Text and boolean features are categories; null is absence.
@@ -39,6 +36,7 @@ def fit(cases: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
         union_all([cases.select(label, *features), prior])
         .groupBy(F.col(label).cast("double").alias("label"), *features)
         .count()
+        .sortWithinPartitions("label", *features)
     )
     (total,) = examples.agg(F.sum("count")).first()
     hasher = FeatureHasher(
@@ -52,13 +50,13 @@ def fit(cases: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
 
 def predict(model: PipelineModel, cases: DataFrame, name: str = "probability") -> DataFrame:
     """Add the model's chance that the label is true."""
-    chance = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_DECIMALS)
+    chance = vector_to_array(F.col("probability"))[1]
     return model.transform(cases).select(*cases.columns, chance.alias(name))
 
 
-def keep(model: PipelineModel, folder: str, name: str) -> PipelineModel:
+def keep(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> PipelineModel:
     """Save the model under a name in the folder, and return it as loaded from there."""
-    location = folders.child(folder, name)
+    location = folders.claim(spark, folders.child(folder, name))
     model.write().overwrite().save(location)
     return PipelineModel.load(location)
 

@@ -60,7 +60,7 @@ def train_and_predict(
     """Train on the earlier messages, save the model, and give the later ones a click chance."""
     cases = checkpoint(message_cases(tables, train_before, as_of))
     model = classifier.fit(cases.where("for_training"), "clicked", FEATURES)
-    saved = classifier.keep(model, folder, MODEL_NAME)
+    saved = classifier.keep(cases.sparkSession, model, folder, MODEL_NAME)
     predictions = classifier.predict(saved, cases.where("NOT for_training"))
     classifier.report_quality(MODEL_NAME, predictions, "clicked")
     return predictions.select("message_id", "member_id", "clicked", "probability")

@@ -59,7 +59,7 @@ def train_and_predict(tables: Tables, training_season: str, folder: str) -> Data
     """Train on one season, save the model, and give every other case its chance of a no-show."""
     cases = checkpoint(visit_cases(tables, training_season))
     model = classifier.fit(cases.where("for_training"), "missed", FEATURES)
-    saved = classifier.keep(model, folder, MODEL_NAME)
+    saved = classifier.keep(cases.sparkSession, model, folder, MODEL_NAME)
     predictions = classifier.predict(saved, cases.where("NOT for_training"))
 
     held_fairs = cases.where("NOT missed").select("event_code").distinct()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlead.functions.text import answered, entries, entry_label
-from fairlead.models.classifier import PROBABILITY_DECIMALS
 from fairlead.scoring.accounts import labelled_accounts
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Tables
@@ -46,7 +45,7 @@ def infer_domains(tables: Tables) -> DataFrame:
         IndexToString(inputCol="prediction", outputCol="predicted_domain", labels=labels.labels),
     ]
     model = Pipeline(stages=stages).fit(labels.transform(training))
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), PROBABILITY_DECIMALS)
+    confidence = F.array_max(vector_to_array(F.col("probability")))
     predictions = model.transform(others).select(
         "member_id", "known_domain", "predicted_domain", confidence.alias("confidence")
     )

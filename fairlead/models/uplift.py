@@ -43,7 +43,8 @@ def reengagement_uplift(tables: Tables, settings: Settings, folder: str) -> Data
     """
     cases = checkpoint(miss_cases(tables, settings))
     training = _with_treatment(cases.where("returned IS NOT NULL"), F.col("followed_up"))
-    model = classifier.keep(classifier.fit(training, "returned", FEATURES), folder, MODEL_NAME)
+    fitted = classifier.fit(training, "returned", FEATURES)
+    model = classifier.keep(cases.sparkSession, fitted, folder, MODEL_NAME)
 
     latest = cases.where("is_latest")
     for name, treated in {"chance_with": True, "chance_without": False}.items():

@@ -93,7 +93,8 @@ def build_document(
 
 def write_document(document: DataFrame, folder: str) -> None:
     """Publish the document as one line of JSON, null fields included."""
-    document.write.json(folders.child(folder, DOCUMENT), mode="overwrite", ignoreNullFields=False)
+    location = folders.claim(document.sparkSession, folders.child(folder, DOCUMENT))
+    document.write.json(location, mode="overwrite", ignoreNullFields=False)
 
 
 def read_document(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,14 +29,8 @@ MOMENT_OPT_INS = {
     "coaching": "optin_coaching",
 }
 
-# Each recency bucket with the first and last day since the last interaction that it covers.
-RECENCY_BUCKETS = {
-    "0-7d": (0, 7),
-    "8-30d": (8, 30),
-    "31-90d": (31, 90),
-    "91-365d": (91, 365),
-    "365d+": (366, 99_999),
-}
+# Each recency bucket with the most days since the last interaction that it covers.
+RECENCY_BUCKETS = {"0-7d": 7, "8-30d": 30, "31-90d": 90, "91-365d": 365, "365d+": 99_999}
 OLDEST_BUCKET = "365d+"
 
 
@@ -57,7 +51,7 @@ def life_moment() -> Column:
 def recency_bucket(as_of: Clock) -> Column:
     """The bucket of the last interaction: the oldest if undated, none if it lies in the future."""
     days = elapsed_days("last_interaction_at", as_of)
-    bucket = F.when(days.isNull(), OLDEST_BUCKET)
-    for label, (first_day, last_day) in RECENCY_BUCKETS.items():
-        bucket = bucket.when(days.between(first_day, last_day), label)
+    bucket = F.when(days.isNull(), OLDEST_BUCKET).when(days < 0, None)
+    for label, last_day in RECENCY_BUCKETS.items():
+        bucket = bucket.when(days <= last_day, label)
     return bucket

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One scoring run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so it is better not generated in one piece.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

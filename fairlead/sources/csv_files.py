@@ -52,13 +52,13 @@ def null_if_missing(column: str) -> Column:
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a job's own output folder anew. Part files in name order keep the order of the rows."""
+    """Write an output folder anew. Part files in name order keep the order of the rows."""
     rows.write.partitionBy(*partition_by).options(
         **_DIALECT,
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(folder, mode="overwrite")
+    ).csv(folders.claim(rows.sparkSession, folder), mode="overwrite")
 
 
 def write_csv_folder(tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -83,10 +83,28 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def claim(spark: SparkSession, location: str) -> str:
+    """Return a location to write an output to, once it is clear that nothing else is lost there.
+
+    A hidden receipt beside each output lets a rerun tell it from someone else's data.
+
+    Raises:
+        FileExistsError: If the location holds something that this library did not write.
+    """
+    system, path = _locate(spark, location)
+    _, receipt = _locate(spark, _receipt(location))
+    if not system.exists(receipt):
+        if system.exists(path):
+            raise FileExistsError(f"{location} was not written by fairlead and is left as it is")
+        system.createNewFile(receipt)
+    return location
+
+
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write a job's own output folder, replacing an earlier attempt, and mark it complete."""
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
-    mark_complete(rows.sparkSession, folder)
+    """Write an output folder, in place of an earlier attempt, and mark it complete."""
+    spark = rows.sparkSession
+    rows.write.partitionBy(*partition_by).parquet(claim(spark, folder), mode="overwrite")
+    mark_complete(spark, folder)
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
@@ -118,18 +136,24 @@ class OwnFolders:
 
     def make(self, folder: str) -> None:
         """Make the folder. One that is there already never counts as made here."""
-        system, path = _locate(self._spark, folder)
+        system, path = _locate(self._spark, claim(self._spark, folder))
         if not system.exists(path) and system.mkdirs(path):
             self._made.add(folder)
 
     def remove_all_but(self, needed: set[str]) -> None:
         """Remove the folders made here that are no longer needed."""
         for folder in self._made - needed:
-            system, path = _locate(self._spark, folder)
-            system.delete(path, True)
+            for location in (folder, _receipt(folder)):
+                system, path = _locate(self._spark, location)
+                system.delete(path, True)
         self._made &= needed
 
 
+def _receipt(location: str) -> str:
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.fairlead"
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,18 +12,20 @@ from fairlead.analytics.behaviour import actions
 from fairlead.functions.times import duration, time_slot
 from fairlead.sources.readers import Tables
 from fairlead.storage.folders import checkpoint
-from fairlead.streaming.job import StreamJob
+from fairlead.streaming.job import StreamJob, for_each_update
+from fairlead.streaming.sightings import new_rows
 
 QUIET_HOURS = 72
 
+_SLOT = ("member_id", "slot")
 _SPAN = "started_at timestamp_ntz, ended_at timestamp_ntz, actions bigint, registrations bigint"
 
 
 class ActivityBursts(StreamJob):
     """Keeps the table of bursts right even when a late action joins two of them into one.
 
-    The stream sums actions per member and slot of 72 hours, all of which lie in one burst. Bursts
-    are then chained from slots, of which even the busiest member has 122 a year.
+    New actions are summed per member and slot of 72 hours; a slot always lies within one burst.
+    Bursts are then chained from slots, of which even the busiest member has 122 a year.
     """
 
     streamed = ("registrations", "messages", "chats")
@@ -31,31 +33,29 @@ class ActivityBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._slots = self.table(
-            "activity_slots", f"member_id string, slot bigint, {_SPAN}", "member_id", "slot"
+            "activity_slots", f"member_id string, slot bigint, {_SPAN}", *_SLOT, combine=_join_spans
         )
         self._bursts = self.table("bursts", f"member_id string, {_SPAN}", "member_id", "started_at")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
-        slots = (
-            actions(streams)
-            .dropDuplicates()
-            .groupBy("member_id", time_slot("acted_at", QUIET_HOURS).alias("slot"))
-            .agg(
-                F.expr("min(acted_at) AS started_at"),
-                F.expr("max(acted_at) AS ended_at"),
-                F.expr("count(*) AS actions"),
-                F.expr("count_if(kind = 'registration') AS registrations"),
-            )
+        spans = new_rows(actions(streams)).withColumns(
+            {
+                "slot": time_slot("acted_at", QUIET_HOURS),
+                "started_at": F.col("acted_at"),
+                "ended_at": F.col("acted_at"),
+                "actions": F.lit(1),
+                "registrations": F.expr("int(kind = 'registration')"),
+            }
         )
-        return {"bursts": slots.writeStream.outputMode("update").foreachBatch(self._apply)}
+        return {"bursts": for_each_update(spans, self._apply, self._bursts)}
 
     def read(self) -> DataFrame:
         return self._bursts.read()
 
-    def _apply(self, updates: DataFrame, batch: int) -> None:
-        updates = checkpoint(updates)
-        self._slots.upsert(updates, batch)
-        members = updates.select("member_id").distinct()
+    def _apply(self, spans: DataFrame, batch: int) -> None:
+        additions = checkpoint(_join_spans(spans))
+        self._slots.upsert(additions, batch)
+        members = additions.select("member_id").distinct()
         current = _chain(self._slots.read(members))
         stored = self._bursts.read(members).selectExpr(*self._bursts.keys, "actions AS stored")
         # A burst only ever gains actions, so an equal count means that nothing changed.
@@ -63,17 +63,18 @@ class ActivityBursts(StreamJob):
         self._bursts.upsert(changes, batch, delete_if=F.isnull("actions"))
 
 
+def _join_spans(spans: DataFrame, by: tuple[str, ...] = _SLOT) -> DataFrame:
+    return spans.groupBy(*by).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("actions").alias("actions"),
+        F.sum("registrations").alias("registrations"),
+    )
+
+
 def _chain(slots: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("member_id").orderBy("slot")
     quiet_for = F.col("started_at") - F.lag("ended_at").over(timeline)
-    return (
-        slots.withColumn("after_pause", quiet_for > duration(timedelta(hours=QUIET_HOURS)))
-        .withColumn("burst", F.count_if("after_pause").over(timeline))
-        .groupBy("member_id", "burst")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(actions) AS actions"),
-            F.expr("sum(registrations) AS registrations"),
-        )
-    )
+    marked = slots.withColumn("after_pause", quiet_for > duration(timedelta(hours=QUIET_HOURS)))
+    numbered = marked.withColumn("burst", F.count_if("after_pause").over(timeline))
+    return _join_spans(numbered, by=("member_id", "burst"))

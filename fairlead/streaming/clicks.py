@@ -18,7 +18,8 @@ from fairlead.scoring.eligibility import with_eligibility
 from fairlead.sources.filters import in_season
 from fairlead.sources.readers import Tables
 from fairlead.storage import folders
-from fairlead.streaming.job import StreamJob
+from fairlead.streaming.job import StreamJob, for_each_update
+from fairlead.streaming.sightings import new_rows
 
 CONVERSION_HOURS = 48
 _CONVERSION_WINDOW = timedelta(hours=CONVERSION_HOURS)
@@ -36,22 +37,28 @@ class ClickAlerts(StreamJob):
         accounts = with_eligibility(current_accounts(members), settings.as_of, settings.contact)
         self._contactable = accounts.where("eligible").select("member_id", "region")
         self._season = settings.season
-        self._alerts = folders.child(folder, "click_alerts")
+        schema = "member_id string, click_day date, region string, batch bigint"
+        self._alerts = self.table("click_alerts", schema, "member_id", "click_day")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         # Resolved once at the start, or every batch would do it again.
         contactable = folders.checkpoint(self._contactable)
-        alerts = (
-            actions({"messages": in_season(streams["messages"], self._season)}, "click")
-            .select("member_id", F.to_date("acted_at").alias("click_day"))
-            .dropDuplicates()
-            .join(contactable, "member_id")
-        )
-        return {"click_alerts": alerts.writeStream.format("parquet").option("path", self._alerts)}
+
+        def raise_alerts(days: DataFrame, batch: int) -> None:
+            # Joined with no accounts, the batch would be optimised away and its state left unsaved.
+            alerts = folders.checkpoint(days).join(contactable, "member_id")
+            self._alerts.upsert(alerts.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+
+        clicks = actions({"messages": in_season(streams["messages"], self._season)}, "click")
+        click_days = new_rows(clicks.select("member_id", F.to_date("acted_at").alias("click_day")))
+        return {"click_alerts": for_each_update(click_days, raise_alerts, self._alerts)}
 
     def read(self) -> DataFrame:
-        schema = "member_id string, click_day date, region string"
-        return self.spark.read.schema(schema).parquet(self._alerts)
+        return self._alerts.read().drop("batch")
+
+    def raised_after(self, batch: int) -> DataFrame:
+        """The alerts that are new to someone who has seen this batch, each with its ``batch``."""
+        return self._alerts.read().where(F.col("batch") > batch)
 
 
 class UnconvertedClicks(StreamJob):

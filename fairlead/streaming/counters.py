@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,110 +13,105 @@ from fairlead.functions.times import week_start
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import MESSAGE_REACTIONS
 from fairlead.storage import folders
-from fairlead.storage.keyed_table import KeyedTable
-from fairlead.streaming.job import StreamJob, upserting
+from fairlead.streaming.job import StreamJob, for_each_update
+from fairlead.streaming.sightings import new_facts
 
 
-def count_once(
-    rows: DataFrame, groups: Sequence[str], identity: Sequence[str], facts: Mapping[str, Column]
-) -> DataFrame:
-    """Per group, the number of distinct things for which some row shows each fact.
+class LiveCounts(StreamJob):
+    """A table of counts per group, to which each batch adds the facts that are new in it."""
 
-    Each row is split into the facts that it shows, and a fact passes once per thing. A revision so
-    adds only what is new, whichever version comes first, and the counts never have to fall.
-    """
-    shown = F.array(*(F.when(holds, name) for name, holds in facts.items()))
-    return (
-        rows.select(*groups, *identity, F.explode(shown).alias("fact"))
-        .where("fact IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(*groups)
-        .agg(*(F.count_if(F.col("fact") == name).alias(name) for name in facts))
-    )
+    name: str
+    #: The grouping columns with their types.
+    groups: dict[str, str]
+    counts: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        columns = {**self.groups, **dict.fromkeys(self.counts, "bigint")}
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        self._totals = self.table(self.name, schema, *self.groups, combine=self._add_up)
+
+    @abstractmethod
+    def increments(self, streams: Tables) -> DataFrame:
+        """The groups, with a number or a flag to add to each count."""
+
+    def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
+        def add(increments: DataFrame, batch: int) -> None:
+            self._totals.upsert(self._add_up(increments), batch)
+
+        return {self.name: for_each_update(self.increments(streams), add, self._totals)}
+
+    def read(self) -> DataFrame:
+        return self._totals.read()
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = [F.expr(f"sum(bigint({name})) AS {name}") for name in self.counts]
+        return rows.groupBy(*self.groups).agg(*sums)
 
 
-class WeeklyChats(StreamJob):
+class WeeklyChats(LiveCounts):
     """Assistant sessions per week: all, those that ended, and those without a member."""
 
     streamed = ("chats",)
+    name = "weekly_chats"
+    groups = {"week_start": "date"}
+    counts = ("sessions", "ended", "anonymous")
 
-    @cached_property
-    def _weeks(self) -> KeyedTable:
-        schema = "week_start date, sessions bigint, ended bigint, anonymous bigint"
-        return self.table("weekly_chats", schema, "week_start")
-
-    def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
+    def increments(self, streams: Tables) -> DataFrame:
         session = ["chat_id", "created_at"]
-        chats = streams["chats"].dropna(subset=session)
         facts = {
             "sessions": F.lit(True),
             "ended": F.col("status") == "ended",
             "identified": has_key("member_id"),
         }
-        weeks = count_once(
-            chats.withColumn("week_start", week_start("created_at")), ["week_start"], session, facts
-        ).withColumn("anonymous", F.expr("sessions - identified"))
-        return {"weekly_chats": upserting(weeks, self._weeks)}
-
-    def read(self) -> DataFrame:
-        return self._weeks.read()
+        # A session that gets its member only in a later batch leaves the anonymous count again.
+        return new_facts(streams["chats"].dropna(subset=session), session, facts).withColumns(
+            {
+                "week_start": week_start("created_at"),
+                "anonymous": F.expr("int(sessions) - int(identified)"),
+            }
+        )
 
 
-class DailyEngagement(StreamJob):
+class DailyEngagement(LiveCounts):
     """Sends, opens, clicks and unsubscribes per day and service.
 
     Rows without an id or a time go to the Parquet folder ``quarantine``.
     """
 
     streamed = ("messages",)
+    name = "daily_engagement"
+    groups = {"sent_day": "date", "service": "string"}
+    counts = ("sent", *MESSAGE_REACTIONS)
 
-    @cached_property
-    def _days(self) -> KeyedTable:
-        schema = """sent_day date, service string,
-                    sent bigint, opened bigint, clicked bigint, unsubscribed bigint"""
-        return self.table("daily_engagement", schema, "sent_day", "service")
+    _USABLE = "message_id IS NOT NULL AND sent_at IS NOT NULL"
 
-    def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
-        messages = streams["messages"]
-        usable = F.expr("message_id IS NOT NULL AND sent_at IS NOT NULL")
-        days = count_once(
-            messages.where(usable).withColumn("sent_day", F.to_date("sent_at")),
-            ["sent_day", "service"],
-            ["message_id"],
+    def increments(self, streams: Tables) -> DataFrame:
+        return new_facts(
+            streams["messages"].where(self._USABLE).withColumn("sent_day", F.to_date("sent_at")),
+            [*self.groups, "message_id"],
             {"sent": F.lit(True), **{name: flag(name) for name in MESSAGE_REACTIONS}},
         )
-        quarantine = messages.where(~usable).writeStream.format("parquet")
-        return {
-            "daily_engagement": upserting(days, self._days),
-            "quarantine": quarantine.option("path", folders.child(self.folder, "quarantine")),
-        }
 
-    def read(self) -> DataFrame:
-        return self._days.read()
+    def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
+        unusable = streams["messages"].where(f"NOT ({self._USABLE})").writeStream.format("parquet")
+        quarantine = unusable.option("path", folders.child(self.folder, "quarantine"))
+        return {**super().writers(streams), "quarantine": quarantine}
 
 
-class FairArrivals(StreamJob):
+class FairArrivals(LiveCounts):
     """Footfall at each fair: the arrivals in every hour that starts on a quarter."""
 
     streamed = ("registrations",)
-
-    @cached_property
-    def _windows(self) -> KeyedTable:
-        schema = "event_code string, window_start timestamp_ntz, arrivals bigint"
-        return self.table("fair_arrivals", schema, "event_code", "window_start")
-
-    def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
-        windows = (
-            streams["registrations"]
-            .where(flag("showed_up"))
-            .select("event_code", "registration_id", "arrived_at")
-            .dropna()
-            .dropDuplicates()
-            .groupBy("event_code", F.window("arrived_at", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("arrivals"))
-            .withColumn("window_start", F.col("window.start"))
+    name = "fair_arrivals"
+    groups = {"event_code": "string", "window_start": "timestamp_ntz"}
+    counts = ("arrivals",)
+
+    def increments(self, streams: Tables) -> DataFrame:
+        arrival = ["event_code", "registration_id", "arrived_at"]
+        arrived = streams["registrations"].where(flag("showed_up")).dropna(subset=arrival)
+        return (
+            new_facts(arrived, arrival, {"arrivals": F.lit(True)})
+            .withColumn("hour", F.window("arrived_at", "1 hour", "15 minutes"))
+            .withColumn("window_start", F.col("hour.start"))
         )
-        return {"fair_arrivals": upserting(windows, self._windows)}
-
-    def read(self) -> DataFrame:
-        return self._windows.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,22 +84,24 @@ class StreamJob(ABC):
                 query.stop()
         return self.read()
 
-    def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
+    def table(self, name: str, schema: str, *keys: str, **options: object) -> KeyedTable:
         """A stored table in the job's folder."""
-        return KeyedTable(self.spark, folders.child(self.folder, name), schema, keys)
+        return KeyedTable(self.spark, folders.child(self.folder, name), schema, keys, **options)
 
 
-def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A query that writes the groups which each batch changes to a table."""
+def for_each_update(
+    aggregate: DataFrame, apply: Callable[[DataFrame, int], None], result: KeyedTable
+) -> DataStreamWriter:
+    """A query that applies each batch's updates, unless the ``result`` table has them already."""
 
-    def upsert(updates: DataFrame, batch: int) -> None:
-        if table.has_applied(batch):
+    def apply_once(updates: DataFrame, batch: int) -> None:
+        if result.has_applied(batch):
             # A replayed batch must still run, since that is what commits the stream's state.
             updates.write.format("noop").mode("append").save()
         else:
-            table.upsert(updates, batch)
+            apply(updates, batch)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    return aggregate.writeStream.outputMode("update").foreachBatch(apply_once)
 
 
 @contextmanager

@@ -77,7 +77,7 @@ def test_only_selections_with_leads_are_exported(spark, odd_folder, tmp_path):
         "nobody": Selection(region="Atlantide"),
     }
     publishing.selection_export(spark, odd_folder, out=str(tmp_path), selections=selections)
-    exports = sorted(tmp_path.iterdir())
+    exports = sorted(tmp_path.glob("*.csv"))
     assert [export.stem for export in exports] == ["leads_A_2026-05-04", "leads_all_2026-05-04"]
     for export in exports:
         assert_best_first(csv_records(export))

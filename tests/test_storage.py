@@ -62,7 +62,16 @@ def test_a_writer_removes_only_its_own_outdated_folders(spark, tmp_path):
     later_run = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch in (2, 3, 4):
         later_run.replace(rows, batch)
-    assert sorted(int(folder.stem) for folder in tmp_path.iterdir()) == [1, 3, 4]
+    assert sorted(int(folder.stem) for folder in tmp_path.glob("*.full")) == [1, 3, 4]
+
+
+def test_an_output_replaces_an_earlier_output_but_nothing_else(spark, tmp_path):
+    ours, theirs = str(tmp_path / "ours"), str(tmp_path / "theirs")
+    assert [folders.store(spark.range(size), ours).count() for size in (3, 2)] == [3, 2]
+    spark.range(5).write.parquet(theirs)
+    with pytest.raises(FileExistsError):
+        folders.store(spark.range(1), theirs)
+    assert spark.read.parquet(theirs).count() == 5
 
 
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):

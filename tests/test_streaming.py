@@ -11,11 +11,12 @@ from fairlead.plans.defaults import SETTINGS
 from fairlead.sources.readers import load_tables
 from fairlead.sources.schemas import ACTIVITY_TABLES
 from fairlead.storage import folders
+from fairlead.streaming.clicks import ClickAlerts
 from fairlead.streaming.counters import WeeklyChats
 from fairlead.streaming.job import read_streams
 from fairlead.streaming.live_leads import LiveLeads
 from tests.odd_tables import odd_tables
-from tests.support import Stop, bag, stated, write_tables
+from tests.support import Stop, bag, frame, stated, write_tables
 
 START = datetime(2026, 3, 1, 9)
 
@@ -73,6 +74,20 @@ def test_messages_without_an_id_or_a_time_are_quarantined(spark, tmp_path):
     assert bag(quarantine.select("message_id")) == bag([("b",), (None,)])
 
 
+def test_a_click_day_raises_one_alert_and_only_for_a_contactable_member(spark, tmp_path):
+    members = frame(spark, "members", [{"member_id": "1", "consent": "true"}, {"member_id": "2"}])
+    job = ClickAlerts(spark, str(tmp_path / "out"), members, SETTINGS)
+    for part, hours in enumerate([(0, 1), (2, 24)]):
+        clicks = [
+            {"member_id": member, "season": "25/26", "clicked": "true", "sent_at": hours_later(h)}
+            for member in "123"
+            for h in hours
+        ]
+        job.catch_up(write_tables(tmp_path / "in", {"messages": clicks}, f"part-{part}"))
+    assert job.read().count() == 2
+    assert bag(job.raised_after(0)) == bag([("1", hours_later(24).date(), None, 1)])
+
+
 def test_a_late_action_joins_two_bursts_even_after_a_stop(spark, tmp_path, monkeypatch):
     def bursts_after(part, *hours):
         chats = [{"member_id": "1", "created_at": hours_later(hour)} for hour in hours]
