@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import answered, entries, entry_label, flag
 from fairlead.operators.ranking import top_k
+from fairlead.operators.skew import busy_keys, salted_join
 from fairlead.sources.filters import keyed
 
 
@@ -21,6 +22,17 @@ def fair_visits(registrations: DataFrame) -> DataFrame:
     )
 
 
+def at_held_fairs(visits: DataFrame, attended: str = "attended") -> DataFrame:
+    """Leave out the fairs that nobody has attended, which are still to come.
+
+    Args:
+        visits: Rows with an ``event_code``. They are read three times and are best a checkpoint.
+        attended: The condition under which a row shows attendance.
+    """
+    held = visits.where(attended).select("event_code").distinct()
+    return salted_join(visits, held, ["event_code"], busy_keys(visits, "event_code"), "left_semi")
+
+
 def interest_demand(registrations: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` study fields that most registrants of each fair named, and how many came."""
     named = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairlead.analytics.fairs import at_held_fairs
 from fairlead.functions.text import clean_key, flag, non_empty
 from fairlead.models import classifier
 from fairlead.scoring.accounts import current_accounts
@@ -60,10 +61,9 @@ def train_and_predict(tables: Tables, training_season: str, folder: str) -> Data
     cases = checkpoint(visit_cases(tables, training_season))
     model = classifier.fit(cases.where("for_training"), "missed", FEATURES)
     saved = classifier.keep(cases.sparkSession, model, folder, MODEL_NAME)
+    settled = at_held_fairs(cases, attended="NOT missed").where("NOT for_training")
+    classifier.report_quality(MODEL_NAME, classifier.predict(saved, settled), "missed")
     predictions = classifier.predict(saved, cases.where("NOT for_training"))
-
-    held_fairs = cases.where("NOT missed").select("event_code").distinct()
-    classifier.report_quality(MODEL_NAME, predictions.join(held_fairs, "event_code"), "missed")
     return predictions.select("member_id", "event_code", "missed", "probability")
 
 

@@ -18,9 +18,10 @@ from fairlead.operators.frames import union_all
 from fairlead.storage.folders import checkpoint
 
 MAX_BUSY_KEYS = 1_000
-MIN_BUSY_ROWS = 100_000
+MIN_BUSY_ROWS = 50_000
 PROBE_SHARE = 0.001
 SALTS = 1_024
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def busy_keys(rows: DataFrame, key: Column | str) -> list:
@@ -38,13 +39,24 @@ def busy_members(*tables: DataFrame) -> list[str]:
     return busy_keys(union_all(rows.select("member_id") for rows in tables), clean_key("member_id"))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if the size of its files or its statistics allows it.
+
+    A table of larger or unknown size is left to a shuffle join, which adaptive execution turns
+    into a broadcast or splits once it has measured both sides.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def salted_join(
     many: DataFrame, one: DataFrame, on: Sequence[str], busy: Sequence, how: str = "inner"
 ) -> DataFrame:
     """Join a table with many rows per key to a table with one.
 
-    The rows of a busy key are spread by the partition they come from, which also separates exact
-    copies and is stable when a task is retried. Only their partners in ``one`` are replicated.
+    The rows of a busy or null key are spread by their values and the partition they come from,
+    which separates even exact copies and is stable when a task is retried. Only the busy rows of
+    ``one`` are replicated.
 
     Args:
         on: The join columns. ``busy`` lists values of the first.
@@ -56,7 +68,8 @@ def salted_join(
     keeps_unkeyed = how in ("left", "left_anti")
     if not busy and not keeps_unkeyed:
         return many.join(one, list(on), how)
-    salt = F.when(is_busy | key.isNull(), F.spark_partition_id() % SALTS).otherwise(0)
+    spread = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(SALTS))
+    salt = F.when(is_busy | key.isNull(), spread).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0))
     return (
         many.withColumn("_salt", salt)

@@ -10,13 +10,13 @@ from fairlead.analytics import attribution, behaviour, fairs, identity, mailings
 from fairlead.analytics.raking import raking_weights
 from fairlead.config import Settings, Weights
 from fairlead.plans.defaults import HISTORY_WEEKS, SETTINGS, WEIGHT_SCENARIOS
-from fairlead.plans.inputs import Origin, ranked_leads, scored
+from fairlead.plans.inputs import Origin, ranked_leads, scored, scoring_tables
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.history import leads_at, weekly_clocks
 from fairlead.scoring.leads import rank_leads, scored_profiles
 from fairlead.scoring.scores import SUB_SCORES
 from fairlead.sources.readers import load_table, load_tables
-from fairlead.sources.schemas import ACTIVITY_TABLES, KEYED_TABLES, SCORING_TABLES
+from fairlead.sources.schemas import ACTIVITY_TABLES, KEYED_TABLES
 
 
 def member_actions(spark: SparkSession, source: Origin) -> DataFrame:
@@ -62,7 +62,7 @@ def unsubscribe_suppression(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Find leads who unsubscribed from a message, and count the messages sent to them since."""
-    tables = load_tables(spark, source, SCORING_TABLES)
+    tables = scoring_tables(spark, source)
     leads = rank_leads(scored_profiles(tables, settings), settings, ["member_id", "lead_class"])
     return mailings.unsubscribed_leads(leads, tables["messages"])
 
@@ -91,7 +91,7 @@ def score_backtest(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, weeks: int = 4
 ) -> DataFrame:
     """Test the classes of past weeks against what their leads did in the four weeks after."""
-    tables = load_tables(spark, source, SCORING_TABLES)
+    tables = scoring_tables(spark, source)
     clocks = weekly_clocks(settings.as_of - score_checks.RESPONSE_WINDOW, weeks)
     responses = score_checks.with_response(leads_at(tables, clocks, settings), tables, clocks)
     return score_checks.response_by_class(responses)
@@ -102,7 +102,7 @@ def class_transitions(
 ) -> DataFrame:
     """Count the moves between classes from week to week, to show how fast a sold list ages."""
     clocks = weekly_clocks(settings.as_of, weeks)
-    history = leads_at(load_tables(spark, source, SCORING_TABLES), clocks, settings)
+    history = leads_at(scoring_tables(spark, source), clocks, settings)
     return score_checks.class_transitions(history, clocks)
 
 
@@ -121,4 +121,5 @@ def lead_raking_weights(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Weight the leads so that trends measured on them stand for all registrants."""
-    return raking_weights(scored(spark, source, settings))
+    unused = ["messages", "chats", "dim_domain"]
+    return raking_weights(scored(spark, source, settings, unused))

@@ -7,23 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlead.config import Settings
+from fairlead.operators.frames import literal_frame
 from fairlead.scoring.leads import rank_leads, scored_profiles
-from fairlead.sources.readers import Source, load_tables
-from fairlead.sources.schemas import SCORING_TABLES
+from fairlead.sources.readers import Source, Tables, load_tables
+from fairlead.sources.schemas import SCHEMAS, SCORING_TABLES
 from fairlead.storage.folders import scratch_folder
 
 #: A source, or the path of a Parquet folder.
 Origin = Source | str
 
 
-def scored(spark: SparkSession, source: Origin, settings: Settings) -> DataFrame:
+def scoring_tables(spark: SparkSession, source: Origin, unused: Sequence[str] = ()) -> Tables:
+    """The tables behind the scores.
+
+    Args:
+        unused: Tables on which the job's result doesn't depend. They stay empty and needn't exist.
+    """
+    needed = [name for name in SCORING_TABLES if name not in unused]
+    empty = {name: literal_frame(spark, [], SCHEMAS[name].ddl) for name in unused}
+    return load_tables(spark, source, needed) | empty
+
+
+def scored(
+    spark: SparkSession, source: Origin, settings: Settings, unused: Sequence[str] = ()
+) -> DataFrame:
     """All assessed profiles, unranked and lazy."""
-    return scored_profiles(load_tables(spark, source, SCORING_TABLES), settings)
+    return scored_profiles(scoring_tables(spark, source, unused), settings)
 
 
-def unranked_leads(spark: SparkSession, source: Origin, settings: Settings) -> DataFrame:
+def unranked_leads(
+    spark: SparkSession, source: Origin, settings: Settings, unused: Sequence[str] = ()
+) -> DataFrame:
     """The eligible profiles, for jobs that need no class and so no sort."""
-    return scored(spark, source, settings).where("eligible")
+    return scored(spark, source, settings, unused).where("eligible")
 
 
 def ranked_leads(

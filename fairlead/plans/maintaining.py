@@ -14,11 +14,11 @@ from fairlead.maintenance.batches import load_batches
 from fairlead.maintenance.purge import WorkingCopies
 from fairlead.maintenance.stores import AccountStore, MessageStore, TotalsStore
 from fairlead.plans.defaults import BATCH_BOUNDARIES, HISTORY_WEEKS, SETTINGS
-from fairlead.plans.inputs import Origin, output_folder
+from fairlead.plans.inputs import Origin, output_folder, scoring_tables
 from fairlead.products.feeds import WeeklyFeed
 from fairlead.scoring.history import ScoreHistory, leads_at, weekly_clocks
 from fairlead.sources.readers import load_table, load_tables
-from fairlead.sources.schemas import ACTIVITY_TABLES, KEYED_TABLES, SCORING_TABLES
+from fairlead.sources.schemas import ACTIVITY_TABLES, KEYED_TABLES
 
 _REFRESHED_COLUMNS = (
     "member_id", "event_registrations", "events_attended", "no_show", "emails_received",
@@ -35,7 +35,7 @@ def weekly_score_history(
     weeks: int = HISTORY_WEEKS,
 ) -> DataFrame:
     """Backfill the weekly lead rankings, each from what the warehouse held at the time."""
-    tables = load_tables(spark, source, SCORING_TABLES)
+    tables = scoring_tables(spark, source)
     clocks = weekly_clocks(settings.as_of, weeks)
     history = ScoreHistory(spark, output_folder(spark, out))
     history.backfill(tables, clocks, settings)
@@ -47,7 +47,7 @@ def weekly_feed_changes(
 ) -> DataFrame:
     """Bring last week's class A feed up to date, and list who entered, stayed and left."""
     last_week, this_week = clocks = weekly_clocks(settings.as_of, 2)
-    leads = leads_at(load_tables(spark, source, SCORING_TABLES), clocks, settings)
+    leads = leads_at(scoring_tables(spark, source), clocks, settings)
     old, new = (leads.where(F.col("as_of") == instant(clock)) for clock in clocks)
     feed = WeeklyFeed(spark, output_folder(spark, out))
     feed.start(old, last_week.date())
@@ -93,7 +93,7 @@ def incremental_profile_refresh(
     boundaries: Sequence[datetime] = BATCH_BOUNDARIES,
 ) -> DataFrame:
     """Fold activity, batch by batch, into per-member totals, and score profiles from these."""
-    tables = load_tables(spark, source, SCORING_TABLES)
+    tables = scoring_tables(spark, source)
     store = TotalsStore(spark, output_folder(spark, out), settings)
     for batch, in_batch in load_batches(boundaries).items():
         store.merge({name: tables[name].where(in_batch) for name in ACTIVITY_TABLES}, batch)

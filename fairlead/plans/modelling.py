@@ -19,13 +19,13 @@ from fairlead.models import (
     uplift,
 )
 from fairlead.plans.defaults import CLICK_TRAINING_END, NO_SHOW_TRAINING_SEASON, SETTINGS
-from fairlead.plans.inputs import Origin, output_folder, unranked_leads
+from fairlead.plans.inputs import Origin, output_folder, scoring_tables, unranked_leads
 from fairlead.scoring.accounts import labelled_accounts
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.scoring.history import scored_at
 from fairlead.scoring.scores import SUB_SCORES
 from fairlead.sources.readers import load_table, load_tables
-from fairlead.sources.schemas import DIMENSIONS, KEYED_TABLES, SCORING_TABLES
+from fairlead.sources.schemas import DIMENSIONS, KEYED_TABLES
 from fairlead.storage.folders import checkpoint
 
 
@@ -33,7 +33,7 @@ def calibrated_score_weights(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
     """Learn from the last four weeks' response how to weight the sub-scores, and save the fit."""
-    tables = load_tables(spark, source, SCORING_TABLES)
+    tables = scoring_tables(spark, source)
     clocks = [settings.as_of - RESPONSE_WINDOW]
     leads = scored_at(tables, clocks, settings).where("eligible")
     coefficients = calibration.fit_coefficients(with_response(leads, tables, clocks))

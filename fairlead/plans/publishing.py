@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlead.analytics.identity import shared_contact_groups
 from fairlead.config import Settings
 from fairlead.plans.defaults import EXPORTED_SELECTIONS, SETTINGS
-from fairlead.plans.inputs import Origin, output_folder, ranked_leads
+from fairlead.plans.inputs import Origin, output_folder, ranked_leads, scoring_tables
 from fairlead.products import audiences, feeds, files, sales_lists
 from fairlead.products.fair_reports import publish_fair_reports
 from fairlead.products.files import LEAD_FILE, SCORED_FILE
@@ -89,7 +89,7 @@ def no_show_recovery(
 
 def sellable_leads(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
     """List one lead per person, leaving out anyone who unsubscribed under any of their accounts."""
-    tables = load_tables(spark, source, SCORING_TABLES)
+    tables = scoring_tables(spark, source)
     leads = rank_leads(scored_profiles(tables, settings), settings, sales_lists.LEAD_COLUMNS)
     groups = shared_contact_groups(current_accounts(tables["members"]))
     return sales_lists.sellable_leads(leads, groups, tables["messages"])
@@ -102,7 +102,7 @@ def coming_of_age(
     days: int = sales_lists.LOOK_AHEAD_DAYS,
 ) -> DataFrame:
     """Count, by day and life moment, the consenting minors who will soon become leads."""
-    scored = scored_profiles(load_tables(spark, source, SCORING_TABLES), settings)
+    scored = scored_profiles(scoring_tables(spark, source, unused=["messages"]), settings)
     return sales_lists.coming_of_age(scored, settings, days)
 
 
@@ -110,7 +110,7 @@ def fair_no_show_report(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
     """Publish, for each fair that was held, its no-shows by level and those to re-engage."""
-    tables = load_tables(spark, source, SCORING_TABLES)
+    tables = scoring_tables(spark, source, unused=["dim_domain"])
     scored = scored_profiles(tables, settings)
     return publish_fair_reports(tables["registrations"], scored, output_folder(spark, out))
 

@@ -15,7 +15,7 @@ def profile_coverage(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Show how well profiles are filled, and how many carry each signal."""
-    return population.profile_coverage(scored(spark, source, settings))
+    return population.profile_coverage(scored(spark, source, settings, unused=["dim_level"]))
 
 
 def score_summary(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
@@ -27,7 +27,8 @@ def compliance_funnel(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Count the profiles that the consent, age and status rules exclude, by reason."""
-    return population.compliance_funnel(scored(spark, source, settings))
+    unused = ["messages", "chats", "dim_level", "dim_domain"]
+    return population.compliance_funnel(scored(spark, source, settings, unused))
 
 
 def class_distribution(
@@ -53,14 +54,15 @@ def segment_distribution(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Rank the life moments by their number of leads."""
-    return leads.segment_distribution(unranked_leads(spark, source, settings))
+    return leads.segment_distribution(unranked_leads(spark, source, settings, unused=["messages"]))
 
 
 def recency_distribution(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Show how fresh the leads are: their number in each recency bucket."""
-    return leads.recency_distribution(unranked_leads(spark, source, settings))
+    unused = ["dim_level", "dim_domain"]
+    return leads.recency_distribution(unranked_leads(spark, source, settings, unused))
 
 
 def region_scores(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
@@ -70,7 +72,7 @@ def region_scores(spark: SparkSession, source: Origin, settings: Settings = SETT
 
 def facet_values(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
     """List the values that each dashboard filter offers."""
-    return leads.facet_values(unranked_leads(spark, source, settings))
+    return leads.facet_values(unranked_leads(spark, source, settings, unused=["messages"]))
 
 
 def facet_cube(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:

@@ -91,7 +91,7 @@ def member_eligibility(
 
 def life_moments(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
     """Place every profile in one life moment, by its opt-ins, study field, level and chats."""
-    return scored(spark, source, settings).select("member_id", "life_moment")
+    return scored(spark, source, settings, unused=["messages"]).select("member_id", "life_moment")
 
 
 def activate_leads(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.analytics.fairs import fair_visits
+from fairlead.analytics.fairs import at_held_fairs, fair_visits
 from fairlead.functions.text import folder_label
 from fairlead.session import concurrently
 from fairlead.sources.csv_files import write_csv
@@ -31,12 +31,6 @@ def judge_visits(registrations: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def at_held_fairs(visits: DataFrame) -> DataFrame:
-    """Leave out fairs that nobody has attended, which are still to come."""
-    held = visits.where("attended").select("event_code").distinct()
-    return visits.join(held, "event_code", "left_semi")
-
-
 def no_show_report(visits: DataFrame) -> DataFrame:
     """Registrants, no-shows and re-engageable no-shows per fair and study level."""
     return visits.groupBy("event_code", "level_label").agg(

@@ -14,6 +14,7 @@ from fairlead.scoring.classes import with_classes
 from fairlead.scoring.leads import rank_profiles, scored_profiles
 from fairlead.scoring.scores import SCORES
 from fairlead.session import concurrently
+from fairlead.sources.filters import apply_source_filters
 from fairlead.sources.readers import Tables
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,8 @@ def run_scoring(tables: Tables, settings: Settings, folder: str) -> dict[str, li
         The run's short reports by name, which are also logged.
     """
     columns = sorted({*SCORED_FILE.columns, *LEAD_FILE.columns, "adult", "active", "eligible"})
-    scored = rank_profiles(scored_profiles(tables, settings), settings, columns)
+    profiles = scored_profiles(apply_source_filters(tables, settings.season), settings)
+    scored = rank_profiles(profiles, settings, columns)
     leads = with_classes(scored.where("eligible").selectExpr(*LEAD_FILE.columns), settings.scoring)
     spark = scored.sparkSession
 

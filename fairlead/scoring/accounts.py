@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.reuse import reusable
 from fairlead.functions.text import clean_key, flag, strip
+from fairlead.operators.skew import broadcast_if_small
 from fairlead.scoring.totals import merge_totals
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Tables
@@ -51,15 +52,13 @@ def dimension_labels(dimension: DataFrame) -> DataFrame:
 
 
 def with_labels(accounts: DataFrame, tables: Tables) -> DataFrame:
-    """Replace the id of each dimension found in ``tables`` by its label, null without a match.
-
-    The joins carry no hint: Spark broadcasts a dimension once it has checked its size.
-    """
+    """Replace the id of each dimension found in ``tables`` by its label, null without a match."""
     for table, column in DIMENSIONS.items():
         if table in tables:
             key = f"{column}_id"
             labels = dimension_labels(tables[table]).selectExpr(f"id {key}", f"label {column}")
-            accounts = accounts.withColumn(key, clean_key(key)).join(labels, key, "left").drop(key)
+            accounts = accounts.withColumn(key, clean_key(key))
+            accounts = accounts.join(broadcast_if_small(labels), key, "left").drop(key)
     return accounts
 
 

@@ -16,7 +16,6 @@ from fairlead.scoring.leads import assess, rank_leads
 from fairlead.scoring.profiles import finish_profiles
 from fairlead.scoring.scores import SCORES
 from fairlead.scoring.totals import activity_totals, merge_totals, running_totals
-from fairlead.session import concurrently
 from fairlead.sources.readers import Tables
 from fairlead.storage import folders
 
@@ -83,8 +82,7 @@ class ScoreHistory:
         self, tables: Tables, clocks: Sequence[datetime], settings: Settings
     ) -> list[datetime]:
         """Write the clocks that are not in the table yet, and return them."""
-        written = set(folders.complete_subfolders(self.spark, self.folder))
-        missing = [clock for clock in clocks if _partition(clock) not in written]
+        missing = [c for c in clocks if not folders.is_complete(self.spark, self._partition(c))]
         if missing:
             self.replace(tables, missing, settings)
         return missing
@@ -92,19 +90,27 @@ class ScoreHistory:
     def replace(self, tables: Tables, clocks: Sequence[datetime], settings: Settings) -> None:
         """Work these clocks out anew, leaving all others as they are."""
         leads = leads_at(tables, clocks, settings)
-
-        def write(clock: datetime) -> None:
-            ranking = leads.where(F.col("as_of") == instant(clock))
-            folders.write_parquet(ranking, folders.child(self.folder, _partition(clock)))
-
-        concurrently(self.spark, write, set(clocks))
+        filled = {row.as_of for row in leads.select("as_of").distinct().collect()}
+        labels = F.map_from_arrays(
+            F.array(*map(instant, clocks)), F.lit([_label(clock) for clock in clocks])
+        )
+        writer = leads.withColumn("clock", labels[F.col("as_of")]).write.partitionBy("clock")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            folders.claim(self.spark, self.folder), mode="overwrite"
+        )
+        for clock in clocks:
+            if clock not in filled:
+                leads.where("false").write.parquet(self._partition(clock), mode="overwrite")
+            folders.mark_complete(self.spark, self._partition(clock))
 
     def read(self, clocks: Sequence[datetime]) -> DataFrame:
         """The stored rankings of these clocks, from their folders alone."""
-        root = folders.glob_escape(self.folder)
-        weeks = {folders.child(root, _partition(clock)) for clock in clocks}
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*weeks)
+        partitions = {folders.glob_escape(self._partition(clock)) for clock in clocks}
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*partitions)
+
+    def _partition(self, clock: datetime) -> str:
+        return folders.child(self.folder, f"clock={_label(clock)}")
 
 
-def _partition(clock: datetime) -> str:
-    return f"clock={clock:%Y-%m-%dT%H%M%S}"
+def _label(clock: datetime) -> str:
+    return f"{clock:%Y-%m-%dT%H%M%S}"

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairlead.operators.frames import union_all
 from fairlead.session import concurrently
 from fairlead.storage import folders
 
@@ -55,6 +54,7 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     """Write an output folder anew. Part files in name order keep the order of the rows."""
     rows.write.partitionBy(*partition_by).options(
         **_DIALECT,
+        lineSep="\n",
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=RECORDS_PER_FILE,
@@ -71,8 +71,7 @@ def write_csv_folder(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 def files_by_layout(spark: SparkSession, location: str) -> dict[Layout, list[str]]:
     """The CSV file at a location, or the files in the folder there, grouped by their header."""
-    listing = spark.read.option("recursiveFileLookup", True).text(folders.glob_escape(location))
-    files = sorted(unquote(uri) for uri in listing.inputFiles())
+    files = _data_files(spark, location)
     grouped = defaultdict(list)
     for file, layout in zip(files, concurrently(spark, lambda f: _layout(spark, f), files)):
         if layout.header:
@@ -92,19 +91,31 @@ def read_cells(spark: SparkSession, layout: Layout, files: Sequence[str]) -> Dat
 
 
 def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read a published file by column name, with the types that ``schema`` gives as DDL."""
+    """Read what ``write_csv`` wrote by column name, with the types that ``schema`` gives as DDL.
+
+    The first file gives the order of the columns, and the tasks check all others against it.
+    """
+    files = _data_files(spark, location)
+    if not files:
+        raise FileNotFoundError(f"no CSV file at {location}")
+    header, line_end = _layout(spark, files[0])
     typed = [
         f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
         for field in StructType.fromDDL(schema)
     ]
-    layouts = files_by_layout(spark, location)
-    if not layouts:
-        raise FileNotFoundError(f"no CSV file with a header at {location}")
-    return union_all(
-        read_cells(spark, layout, files).selectExpr(*typed) for layout, files in layouts.items()
+    return (
+        spark.read.schema(", ".join(f"`{name}` string" for name in header))
+        .options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
+        .csv(folders.glob_escape(location))
+        .selectExpr(*typed)
     )
 
 
+def _data_files(spark: SparkSession, location: str) -> list[str]:
+    listing = spark.read.option("recursiveFileLookup", True).text(folders.glob_escape(location))
+    return sorted(unquote(uri) for uri in listing.inputFiles())
+
+
 def _layout(spark: SparkSession, file: str) -> Layout:
     start = folders.read_start(spark, file, MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
     line = io.StringIO(start, newline="").readline()

@@ -15,6 +15,7 @@ from fairlead.operators.frames import literal_frame
 from fairlead.sources.readers import Source
 from fairlead.sources.schemas import SCHEMAS
 
+# The size of each table relative to the members.
 ROWS_PER_MEMBER = {
     "members": 1.0,
     "registrations": 1.62,
@@ -22,6 +23,8 @@ ROWS_PER_MEMBER = {
     "chats": 0.43,
     "campaigns": 0.01,
 }
+
+# The share of members who have given each permission.
 OPT_IN_RATES = {
     "consent": 0.58,
     "optin_publisher": 0.72,
@@ -29,6 +32,8 @@ OPT_IN_RATES = {
     "optin_housing": 0.24,
     "optin_coaching": 0.19,
 }
+
+# Invented labels, the commonest first.
 LABELS = {
     "dim_level": ("Terminale", "Première", "Bac+1", "Licence", "Master", "Doctorat"),
     "dim_profile": ("Élève", "Proche", "Enseignant"),

@@ -57,6 +57,7 @@ class KeyedTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.keys = list(keys)
+        self._stored_schema = f"{schema}, _deleted boolean"
         self._split_by = split_by
         self._combine = combine
         self._max_changes = max_changes
@@ -119,6 +120,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> str:
         folder = folders.child(self.folder, f"{batch:012d}.{kind}")
         self._own.make(folder)
+        rows = rows.to(StructType.fromDDL(self._stored_schema))
         if self._split_by:
             rows = rows.withColumn("split", folder_label(self._split_by))
             folders.write_parquet(rows, folder, "split")
@@ -137,7 +139,7 @@ class KeyedTable:
         return commits
 
     def _versions(self, commits: list[_Commit]) -> DataFrame:
-        stored = f"{self.schema}, _deleted boolean" + (", split string" if self._split_by else "")
+        stored = self._stored_schema + (", split string" if self._split_by else "")
         return union_all(
             self.spark.read.schema(stored)
             .parquet(folders.glob_escape(commit.folder))

@@ -11,6 +11,9 @@ from fairlead.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# The optimising compiler never pays off on tables this small.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's zone, so test in one with summer time.
             "spark.sql.session.timeZone": "Europe/Paris",
-            # The optimising compiler never pays off on tables this small.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -81,10 +81,17 @@ def test_a_merge_resumes_after_a_stop(spark, odd_folder, tmp_path, monkeypatch,
 def test_history_resumes_with_the_missing_weeks(spark, odd_folder, tmp_path, monkeypatch):
     tables, history = load_tables(spark, odd_folder), ScoreHistory(spark, str(tmp_path))
     clocks = weekly_clocks(SETTINGS.as_of, 3)
+
+    def stop_in_second_week(spark, folder, mark=folders.mark_complete):
+        if folder.endswith("2026-04-27T120000"):
+            next(Path(folder).glob("part-*")).unlink()
+            raise Stop
+        mark(spark, folder)
+
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_while_writing(patch, "2026-04-27T120000")
+        patch.setattr(folders, "mark_complete", stop_in_second_week)
         history.backfill(tables, clocks, SETTINGS)
-    assert history.backfill(tables, clocks, SETTINGS) == [clocks[1]]
+    assert history.backfill(tables, clocks, SETTINGS) == clocks[1:]
     assert history.backfill(tables, clocks, SETTINGS) == []
     history.replace(tables, clocks[:1], SETTINGS)
 
@@ -92,6 +99,9 @@ def test_history_resumes_with_the_missing_weeks(spark, odd_folder, tmp_path, mon
     for wanted in (clocks, clocks[:1]):
         assert bag(history.read(wanted)) == bag(row for row in expected if row["as_of"] in wanted)
 
+    history.replace(tables | {"members": tables["members"].where("false")}, clocks[:1], SETTINGS)
+    assert bag(history.read(clocks)) == bag(row for row in expected if row["as_of"] in clocks[1:])
+
 
 @pytest.mark.parametrize("step", ["erased_keys", "chats/kept", "chats.parquet", "members.parquet"])
 def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, tmp_path, monkeypatch, step):

@@ -32,5 +32,5 @@ def test_the_season_and_the_column_list_reach_the_scan_of_messages(session, smal
 
 
 def test_a_report_reads_only_the_tables_that_it_needs(session, small_folder):
-    plan = physical_plan(reporting.compliance_funnel(session, small_folder))
+    plan = physical_plan(reporting.class_distribution(session, small_folder))
     assert set(re.findall(r"(\w+)\.parquet", plan)) == {"registrations", "members"}

@@ -85,7 +85,7 @@ def test_files_of_one_table_are_appended_by_header_name(spark, tmp_path):
 def test_every_mix_of_troublesome_characters_survives_a_csv_round_trip(spark, tmp_path):
     characters = 'ab ,"\\\r\n\t#é\0\N{BYTE ORDER MARK}'
     texts = ["".join(mix) for size in range(6) for mix in product(characters, repeat=size)]
-    folder, schema = str(tmp_path / "cells.csv"), "first string, last string"
+    folder, schema = str(tmp_path / "a, [b] 5%.csv"), "first string, last string"
     write_csv(literal_frame(spark, zip(texts, texts), schema), folder)
     assert bag(read_csv(spark, folder, schema)) == bag([text or None] * 2 for text in texts)
 
