@@ -80,9 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fairlead", description="Lead scoring and audience analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in plans.jobs().items():
-        command = commands.add_parser(
-            name, help=job.__doc__.replace("%", "%%"), description=job.__doc__
-        )
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         parameters = inspect.signature(job).parameters
         _add_source_options(command, streaming=name in plans.jobs(plans.streams))
         _add_rule_options(command)

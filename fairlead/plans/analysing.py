@@ -20,27 +20,46 @@ from fairlead.sources.schemas import ACTIVITY_TABLES, KEYED_TABLES
 
 
 def member_actions(spark: SparkSession, source: Origin) -> DataFrame:
-    """Lay out what each member did across fairs, mailings and chats as one numbered timeline."""
+    """Lay out what each member did across fairs, mailings and chats as one numbered timeline.
+
+    An action is a registration, an attendance, a click or a chat. Each comes with the seconds since
+    the one before.
+    """
     return behaviour.member_timelines(load_tables(spark, source, ACTIVITY_TABLES))
 
 
 def signup_funnel(spark: SparkSession, source: Origin) -> DataFrame:
-    """Count, per acquisition source, the accounts that register, attend and stay engaged."""
+    """Count, per acquisition source, the accounts that register, attend and stay engaged.
+
+    The stages must come in that order; staying engaged is a click or chat within 30 days of
+    attending. It shows which sources bring members worth having.
+    """
     return behaviour.signup_funnel(load_tables(spark, source, KEYED_TABLES))
 
 
 def cohort_retention(spark: SparkSession, source: Origin) -> DataFrame:
-    """Show how long members stay active, by the month in which they signed up."""
+    """Show how long members stay active, by the month in which they signed up.
+
+    One row per cohort and month since, with the share of its accounts that did anything in that
+    month.
+    """
     return behaviour.cohort_retention(load_tables(spark, source, KEYED_TABLES))
 
 
 def registration_attribution(spark: SparkSession, source: Origin) -> DataFrame:
-    """Credit each registration to the last message that its member clicked in the week before."""
+    """Credit each registration to the last message that its member clicked in the week before.
+
+    One row per member and registration time. The journey is null where no click qualifies.
+    """
     return attribution.last_click(**load_tables(spark, source, ["registrations", "messages"]))
 
 
 def topic_removal_effects(spark: SparkSession, source: Origin) -> DataFrame:
-    """Measure how much of the chance of a first registration hangs on each mailing topic."""
+    """Measure how much of the chance of a first registration hangs on each mailing topic.
+
+    Unlike last-click credit, it also values topics that come early in a member's path. One row per
+    topic.
+    """
     tables = load_tables(spark, source, ["registrations", "messages"])
     return attribution.topic_removal_effects(**tables)
 
@@ -48,49 +67,77 @@ def topic_removal_effects(spark: SparkSession, source: Origin) -> DataFrame:
 def journey_performance(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Set each journey's reach and response beside the campaign system's own figures."""
+    """Set each journey's reach and response beside the campaign system's own figures.
+
+    A message counts once however often it was delivered. A journey known to only one of the two
+    systems is listed too.
+    """
     tables = load_tables(spark, source, ["messages", "campaigns"])
     return mailings.journey_performance(**tables, season=settings.season)
 
 
 def contact_pressure(spark: SparkSession, source: Origin) -> DataFrame:
-    """Find the most messages that each member was sent within seven days, to spot over-mailing."""
+    """Find the most messages that each member was sent within seven days, to spot over-mailing.
+
+    One row per member, with all their sends, the peak, and when it was first reached.
+    """
     return mailings.contact_pressure(load_table(spark, source, "messages"))
 
 
 def unsubscribe_suppression(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Find leads who unsubscribed from a message, and count the messages sent to them since."""
+    """Find leads who unsubscribed from a message, and count the messages sent to them since.
+
+    Their accounts still show consent, so the contact rules let them through.
+    """
     tables = scoring_tables(spark, source)
     leads = rank_leads(scored_profiles(tables, settings), settings, ["member_id", "lead_class"])
     return mailings.unsubscribed_leads(leads, tables["messages"])
 
 
 def interest_demand(spark: SparkSession, source: Origin) -> DataFrame:
-    """Tell exhibitors the five study fields most asked for at each fair."""
+    """Tell exhibitors the five study fields most asked for at each fair.
+
+    Members count once per fair and field. The share is of all the fair's registrants.
+    """
     return fairs.interest_demand(load_table(spark, source, "registrations"))
 
 
 def fair_audience_overlap(spark: SparkSession, source: Origin) -> DataFrame:
-    """Find, for each fair, the five others whose registrants overlap most with its own."""
+    """Find, for each fair, the five others whose registrants overlap most with its own.
+
+    Overlap is the members that two fairs share, over the members of either. An exhibitor gains
+    little from a stand at both when it is high.
+    """
     return fairs.audience_overlap(load_table(spark, source, "registrations"))
 
 
 def shared_contact_groups(spark: SparkSession, source: Origin) -> DataFrame:
-    """Group accounts linked by shared emails or phones, so that no contact is sold twice."""
+    """Group accounts linked by shared emails or phones, so that no contact is sold twice.
+
+    One row per account, with the smallest key and the size of its group. A contact that more than
+    20 accounts hold is taken for a placeholder.
+    """
     return identity.shared_contact_groups(current_accounts(load_table(spark, source, "members")))
 
 
 def near_duplicate_emails(spark: SparkSession, source: Origin) -> DataFrame:
-    """Pair accounts whose emails differ by one typing slip, as candidates for merging."""
+    """Pair accounts whose emails differ by one typing slip, as candidates for merging.
+
+    No pair is missed. Only member keys are returned, never addresses.
+    """
     return identity.near_duplicate_emails(current_accounts(load_table(spark, source, "members")))
 
 
 def score_backtest(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, weeks: int = 4
 ) -> DataFrame:
-    """Test the classes of past weeks against what their leads did in the four weeks after."""
+    """Test the classes of past weeks against what their leads did in the four weeks after.
+
+    A lead responds by registering, clicking or chatting. Lift above 1 means that a class did better
+    than all leads together.
+    """
     tables = scoring_tables(spark, source)
     clocks = weekly_clocks(settings.as_of - score_checks.RESPONSE_WINDOW, weeks)
     responses = score_checks.with_response(leads_at(tables, clocks, settings), tables, clocks)
@@ -100,7 +147,10 @@ def score_backtest(
 def class_transitions(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, weeks: int = HISTORY_WEEKS
 ) -> DataFrame:
-    """Count the moves between classes from week to week, to show how fast a sold list ages."""
+    """Count the moves between classes from week to week, to show how fast a sold list ages.
+
+    A null class stands for not being a lead in that week.
+    """
     clocks = weekly_clocks(settings.as_of, weeks)
     history = leads_at(scoring_tables(spark, source), clocks, settings)
     return score_checks.class_transitions(history, clocks)
@@ -112,7 +162,11 @@ def weight_sensitivity(
     settings: Settings = SETTINGS,
     scenarios: Mapping[str, Weights] = WEIGHT_SCENARIOS,
 ) -> DataFrame:
-    """Count the leads that would change class under other score weights."""
+    """Count the leads that would change class under other score weights.
+
+    One row per scenario, old class and new class. Few moves mean that the exact weights matter
+    little.
+    """
     leads = ranked_leads(spark, source, settings, ["member_id", "lead_class", *SUB_SCORES])
     return score_checks.class_moves(leads, scenarios, settings.scoring)
 
@@ -120,6 +174,10 @@ def weight_sensitivity(
 def lead_raking_weights(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Weight the leads so that trends measured on them stand for all registrants."""
+    """Weight the leads so that trends measured on them stand for all registrants.
+
+    Those who consent are no random sample. The weights restore the spread of region, level and
+    acquisition source.
+    """
     unused = ["messages", "chats", "dim_domain"]
     return raking_weights(scored(spark, source, settings, unused))

@@ -17,14 +17,21 @@ from fairlead.storage.folders import checkpoint, child, store
 def approx_lead_classes(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Class leads by two estimated score cut-offs, which can be reused, instead of a ranking."""
+    """Class leads by two estimated score cut-offs, which can be reused, instead of a ranking.
+
+    Equal scores always share a class here, so class sizes are only near their shares.
+    """
     leads = unranked_leads(spark, source, settings)
     scores = checkpoint(leads.select("member_id", "composite_score"))
     return with_classes_by_cuts(scores, *approximate_cuts(scores, settings.scoring))
 
 
 def approx_journey_reach(spark: SparkSession, source: Origin, out: str | None = None) -> DataFrame:
-    """Store a member sketch per journey and month, and estimate reach at every level from them."""
+    """Store a member sketch per journey and month, and estimate reach at every level from them.
+
+    Distinct counts can't be added up, but sketches can. A null journey or month stands for all of
+    them.
+    """
     summaries = sketches.reach_sketches(load_table(spark, source, "messages"))
     stored = store(summaries, child(output_folder(spark, out), "reach_sketches"))
     return sketches.journey_reach(stored)
@@ -33,18 +40,28 @@ def approx_journey_reach(spark: SparkSession, source: Origin, out: str | None =
 def approx_topic_overlap(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Store an audience sketch per topic, and estimate who opened either or both of two topics."""
+    """Store an audience sketch per topic, and estimate who opened either or both of two topics.
+
+    Partners can so be quoted the size of a combined audience without rereading the messages.
+    """
     summaries = sketches.audience_sketches(load_table(spark, source, "messages"), settings.season)
     stored = store(summaries, child(output_folder(spark, out), "audience_sketches"))
     return sketches.topic_overlap(stored)
 
 
 def approx_hot_keys(spark: SparkSession, source: Origin) -> DataFrame:
-    """Spot shared accounts and placeholder contacts: values with a large share of their column."""
+    """Spot shared accounts and placeholder contacts: values with a large share of their column.
+
+    Every member key, email or phone with at least 0.5% of the rows is reported, with its estimated
+    count.
+    """
     tables = load_tables(spark, source, KEYED_TABLES)
     return sketches.hot_values(sketches.identifying_values(tables))
 
 
 def approx_chat_quantiles(spark: SparkSession, source: Origin) -> DataFrame:
-    """Estimate the typical and extreme length and token use of assistant sessions per month."""
+    """Estimate the typical and extreme length and token use of assistant sessions per month.
+
+    Gives the median and the 90th and 99th percentile. Negative and missing values are left out.
+    """
     return sketches.chat_quantiles(load_table(spark, source, "chats"))

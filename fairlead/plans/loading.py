@@ -19,14 +19,22 @@ from fairlead.storage.folders import child
 
 
 def warehouse_load(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Load the nine tables by name from the catalog, and count the rows that the filters keep."""
+    """Load the nine tables by name from the catalog, and count the rows that the filters keep.
+
+    One row per table, with its rows read, rows kept and distinct keys. A source that is no catalog
+    is registered as temporary views first.
+    """
     with in_catalog(spark, source) as catalog:
         tables = load_tables(spark, catalog)
         return quality.load_account(tables, apply_source_filters(tables, settings.season))
 
 
 def csv_folder_load(spark: SparkSession, source: Origin, out: str | None = None) -> DataFrame:
-    """Export the nine tables as a CSV folder, load it, and describe each text column as loaded."""
+    """Export the nine tables as a CSV folder, load it, and describe each text column as loaded.
+
+    The counts of rows, nulls, distinct values and characters show whether text came through intact.
+    Cells such as NA and nan count as missing.
+    """
     folder = child(output_folder(spark, out), "csv_export")
     write_csv_folder(load_tables(spark, source), folder)
     return quality.text_fingerprints(load_tables(spark, CsvFolder(folder)))
@@ -35,7 +43,12 @@ def csv_folder_load(spark: SparkSession, source: Origin, out: str | None = None)
 def registration_csv_ingest(
     spark: SparkSession, source: Origin, out: str | None = None
 ) -> DataFrame:
-    """Load raw registration files into one typed table, and list the outcome of every record."""
+    """Load raw registration files into one typed table, and list the outcome of every record.
+
+    Files may order their columns differently. A file with an unusable header, or a record with
+    broken quoting or the wrong number of fields, is kept aside with the reason. Loading the same
+    files again adds nothing.
+    """
     intake = registration_files.RegistrationIntake(spark, output_folder(spark, out))
     intake.ingest(load_table(spark, source, "registration_csv"))
     records = union_all([intake.loaded().withColumn("outcome", F.lit("loaded")), intake.rejected()])
@@ -49,13 +62,21 @@ def extract_snapshot(
     out: str | None = None,
     cap: int = snapshot.DEFAULT_CAP,
 ) -> DataFrame:
-    """Cut a small, repeatable CSV snapshot that the other jobs can load, and count its rows."""
+    """Cut a small, repeatable CSV snapshot that the other jobs can load, and count its rows.
+
+    It is meant for work away from the warehouse. The large tables are sampled by a hash of their
+    ids and then capped; values are unchanged, contact data included.
+    """
     folder = child(output_folder(spark, out), "snapshot")
     return snapshot.write_snapshot(spark, source, folder, settings.season, cap)
 
 
 def sample_fraction(spark: SparkSession, source: Origin) -> DataFrame:
-    """List the rows that the seeded trial sample draws from the four large tables."""
+    """List the rows that the seeded trial sample draws from the four large tables.
+
+    The sample takes 5% of registrations, 10% of members and of messages, and 1% of campaigns. The
+    same files always give the same rows.
+    """
     tables = load_tables(spark, source, list(sampling.TRIAL_FRACTIONS))
     drawn = {}
     for name, rows in sampling.sample_rows(tables).items():
@@ -65,18 +86,28 @@ def sample_fraction(spark: SparkSession, source: Origin) -> DataFrame:
 
 
 def member_hash_sample(spark: SparkSession, source: Origin) -> DataFrame:
-    """List a repeatable 30% of the members, with the rows that each brings from every table."""
+    """List a repeatable 30% of the members, with the rows that each brings from every table.
+
+    A member is in or out with all of their rows, so profiles built from the sample are exact.
+    """
     tables = load_tables(spark, source, KEYED_TABLES)
     return sampling.rows_per_member(sampling.sample_members(tables))
 
 
 def clean_member_keys(spark: SparkSession, source: Origin) -> DataFrame:
-    """Map every spelling of a member id to its clean key, and show rows that have none."""
+    """Map every spelling of a member id to its clean key, and show rows that have none.
+
+    One row per table and raw id, with its number of rows. It explains why rows do or don't join.
+    """
     return quality.key_spellings(load_tables(spark, source, KEYED_TABLES))
 
 
 def source_quality_audit(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Count repeats, missing and dangling keys, bad times and late rows in the keyed tables."""
+    """Count repeats, missing and dangling keys, bad times and late rows in the keyed tables.
+
+    One row per table, to be read before scoring. A key dangles if no account has it, and a row is
+    late if it was loaded over 48 hours after its last change.
+    """
     return quality.audit_sources(load_tables(spark, source, KEYED_TABLES), settings.as_of)

@@ -34,7 +34,11 @@ def weekly_score_history(
     out: str | None = None,
     weeks: int = HISTORY_WEEKS,
 ) -> DataFrame:
-    """Backfill the weekly lead rankings, each from what the warehouse held at the time."""
+    """Backfill the weekly lead rankings, each from what the warehouse held at the time.
+
+    Later loads never change a past week. Weeks that are already stored are kept, so the same
+    command adds each new week or resumes after a stop.
+    """
     tables = scoring_tables(spark, source)
     clocks = weekly_clocks(settings.as_of, weeks)
     history = ScoreHistory(spark, output_folder(spark, out))
@@ -45,7 +49,11 @@ def weekly_score_history(
 def weekly_feed_changes(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Bring last week's class A feed up to date, and list who entered, stayed and left."""
+    """Bring last week's class A feed up to date, and list who entered, stayed and left.
+
+    Buyers are told whether someone who left was only demoted or may no longer be contacted.
+    Applying a week twice changes nothing.
+    """
     last_week, this_week = clocks = weekly_clocks(settings.as_of, 2)
     leads = leads_at(scoring_tables(spark, source), clocks, settings)
     old, new = (leads.where(F.col("as_of") == instant(clock)) for clock in clocks)
@@ -61,7 +69,11 @@ def member_upsert(
     out: str | None = None,
     boundaries: Sequence[datetime] = BATCH_BOUNDARIES,
 ) -> DataFrame:
-    """Merge account versions, batch by batch, into a table that also shows withdrawn consent."""
+    """Merge account versions, batch by batch, into a table that also shows withdrawn consent.
+
+    This backfills an AccountStore from the batches in which the rows were loaded. Rows without a
+    key are set aside.
+    """
     members = load_table(spark, source, "members")
     store = AccountStore(spark, output_folder(spark, out))
     for batch, in_batch in load_batches(boundaries).items():
@@ -77,7 +89,11 @@ def message_upsert(
     out: str | None = None,
     boundaries: Sequence[datetime] = BATCH_BOUNDARIES,
 ) -> DataFrame:
-    """Merge redelivered and revised rows, batch by batch, into a table of one row per message."""
+    """Merge redelivered and revised rows, batch by batch, into a table of one row per message.
+
+    This backfills a MessageStore. A reaction once seen stays, so an outdated row that arrives late
+    undoes nothing.
+    """
     messages = load_table(spark, source, "messages")
     store = MessageStore(spark, output_folder(spark, out))
     for batch, in_batch in load_batches(boundaries).items():
@@ -92,7 +108,11 @@ def incremental_profile_refresh(
     out: str | None = None,
     boundaries: Sequence[datetime] = BATCH_BOUNDARIES,
 ) -> DataFrame:
-    """Fold activity, batch by batch, into per-member totals, and score profiles from these."""
+    """Fold activity, batch by batch, into per-member totals, and score profiles from these.
+
+    This backfills a TotalsStore. The result equals a full rebuild, but each batch reads only its
+    own rows.
+    """
     tables = scoring_tables(spark, source)
     store = TotalsStore(spark, output_folder(spark, out), settings)
     for batch, in_batch in load_batches(boundaries).items():
@@ -103,7 +123,11 @@ def incremental_profile_refresh(
 def purge_closed_accounts(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Erase members who closed their account from working copies, and account for the rows."""
+    """Erase members who closed their account from working copies, and account for the rows.
+
+    The source is copied once and never changed. The erased keys are recorded, and a stopped purge
+    is finished by running it again with the same clock.
+    """
     tables = load_tables(spark, source, KEYED_TABLES)
     copies = WorkingCopies(spark, output_folder(spark, out))
     copies.create(tables)

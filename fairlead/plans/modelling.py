@@ -32,7 +32,11 @@ from fairlead.storage.folders import checkpoint
 def calibrated_score_weights(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Learn from the last four weeks' response how to weight the sub-scores, and save the fit."""
+    """Learn from the last four weeks' response how to weight the sub-scores, and save the fit.
+
+    Returns the intercept and the three slopes of a logistic model. Later runs can score with
+    weights in proportion to the slopes.
+    """
     tables = scoring_tables(spark, source)
     clocks = [settings.as_of - RESPONSE_WINDOW]
     leads = scored_at(tables, clocks, settings).where("eligible")
@@ -46,7 +50,11 @@ def no_show_model(
     out: str | None = None,
     training_season: str = NO_SHOW_TRAINING_SEASON,
 ) -> DataFrame:
-    """Train and save a model of who stays away from a fair, and apply it to the other seasons."""
+    """Train and save a model of who stays away from a fair, and apply it to the other seasons.
+
+    One row per member and fair, with the chance of missing it, for choosing whom to remind. Quality
+    on fairs already held is logged.
+    """
     tables = load_tables(spark, source, ["registrations", "members"])
     return no_shows.train_and_predict(tables, training_season, output_folder(spark, out))
 
@@ -58,7 +66,11 @@ def click_propensity_model(
     out: str | None = None,
     train_before: datetime = CLICK_TRAINING_END,
 ) -> DataFrame:
-    """Train and save a model of who clicks a message, and apply it to the recent messages."""
+    """Train and save a model of who clicks a message, and apply it to the recent messages.
+
+    It learns from the journey, the topic and the member's earlier reactions. Quality on the recent
+    messages is logged.
+    """
     tables = load_tables(spark, source, ["messages", "members"])
     return clicks.train_and_predict(tables, train_before, settings.as_of, output_folder(spark, out))
 
@@ -66,14 +78,22 @@ def click_propensity_model(
 def lookalike_audience(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Score how much each account resembles those who opted in to finance offers."""
+    """Score how much each account resembles those who opted in to finance offers.
+
+    It is for choosing whom to invite to opt in. Each account is scored by a model that was trained
+    without it.
+    """
     tables = load_tables(spark, source, ["members", *DIMENSIONS])
     accounts = with_eligibility(labelled_accounts(tables), settings.as_of, settings.contact)
     return lookalikes.lookalike_audience(accounts)
 
 
 def missing_domain_model(spark: SparkSession, source: Origin) -> DataFrame:
-    """Infer the study field of registrants who left it blank, from the interests they named."""
+    """Infer the study field of registrants who left it blank, from the interests they named.
+
+    Registrants held out of training are returned too, with their known field, and the accuracy on
+    them is logged.
+    """
     tables = load_tables(spark, source, ["registrations", "members", "dim_domain"])
     return study_fields.infer_domains(tables)
 
@@ -81,7 +101,11 @@ def missing_domain_model(spark: SparkSession, source: Origin) -> DataFrame:
 def lead_personas(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Cluster the leads by their sub-scores into five personas, and save the centres."""
+    """Cluster the leads by their sub-scores into five personas, and save the centres.
+
+    Where classes order leads on one scale, personas tell kinds of leads apart, such as keen but
+    dormant ones.
+    """
     leads = checkpoint(unranked_leads(spark, source, settings).select("member_id", *SUB_SCORES))
     folder = output_folder(spark, out)
     personas.save_centres(spark, personas.find_centres(leads), folder)
@@ -91,13 +115,21 @@ def lead_personas(
 def fair_turnout_forecast(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Forecast the date, final registrations and attendance of each coming fair."""
+    """Forecast the date, final registrations and attendance of each coming fair.
+
+    Each fair is compared with its edition of the year before at the same distance from its date. An
+    earlier clock gives a backtest.
+    """
     return turnout.forecast_turnout(load_table(spark, source, "registrations"), settings.as_of)
 
 
 def reengagement_uplift(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Estimate for each no-show how much a follow-up raises the chance of a later attendance."""
+    """Estimate for each no-show how much a follow-up raises the chance of a later attendance.
+
+    It is for choosing whom to follow up. Past follow-ups were not sent at random, so the estimate
+    is only as good as the behaviour that it controls for.
+    """
     tables = load_tables(spark, source, KEYED_TABLES)
     return uplift.reengagement_uplift(tables, settings, output_folder(spark, out))

@@ -26,7 +26,11 @@ from fairlead.storage.folders import checkpoint
 def lead_scoring_run(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Publish the scored profiles, the lead file and the dashboard; return the lead file."""
+    """Publish the scored profiles, the lead file and the dashboard; return the lead file.
+
+    This is the weekly run. It writes scored_profiles.csv, leads.csv and dashboard.json, and logs
+    coverage, score statistics, exclusions and the five best leads so that a bad load shows at once.
+    """
     tables = load_tables(spark, source)
     folder = output_folder(spark, out)
     run_scoring(tables, settings, folder)
@@ -36,7 +40,11 @@ def lead_scoring_run(
 def scored_profiles_export(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Publish every scored profile for analysts, eligible or not, without contact data."""
+    """Publish every scored profile for analysts, eligible or not, without contact data.
+
+    Writes scored_profiles.csv, best first. Its classes rank all profiles, so a member's class here
+    can differ from their class as a lead.
+    """
     scored = scored_profiles(load_tables(spark, source, PROFILE_TABLES), settings)
     folder = output_folder(spark, out)
     SCORED_FILE.write(rank_profiles(scored, settings, SCORED_FILE.columns), folder)
@@ -46,7 +54,11 @@ def scored_profiles_export(
 def dashboard_report(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Publish the dashboard's JSON document, and return it as one row per figure."""
+    """Publish the dashboard's JSON document, and return it as one row per figure.
+
+    Writes dashboard.json. A figure is named by its section, its item (such as a region) and its
+    measure, which makes two runs easy to compare.
+    """
     tables = load_tables(spark, source, [*SCORING_TABLES, "campaigns"])
     unranked = [name for name in DISPLAY_COLUMNS if name != "lead_class"]
     scored = checkpoint(scored_profiles(tables, settings).select(*unranked, "eligible"))
@@ -63,7 +75,11 @@ def selection_export(
     out: str | None = None,
     selections: Selections = EXPORTED_SELECTIONS,
 ) -> DataFrame:
-    """Export each lead selection as a named CSV file for its buyer, and return the exports."""
+    """Export each lead selection as a named CSV file for its buyer, and return the exports.
+
+    A file is named after the class and region that it selects and the day. A selection without
+    leads gets no file.
+    """
     leads = ranked_leads(spark, source, settings, files.SELECTION_FILE.columns)
     folder = output_folder(spark, out)
     names = files.export_selections(leads, selections, settings.as_of.date(), folder)
@@ -73,7 +89,10 @@ def selection_export(
 def high_intent_feed(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Publish the lead file, and serve the 15 best class A leads from it."""
+    """Publish the lead file, and serve the 15 best class A leads from it.
+
+    Serving from the file means that buyers see exactly what was published.
+    """
     leads = ranked_leads(spark, source, settings, LEAD_FILE.columns)
     folder = output_folder(spark, out)
     LEAD_FILE.write(leads, folder)
@@ -83,12 +102,20 @@ def high_intent_feed(
 def no_show_recovery(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """List the 15 best leads who registered for a fair but never attended one."""
+    """List the 15 best leads who registered for a fair but never attended one.
+
+    They have shown interest and are still to be won. They keep the class that they have among all
+    leads.
+    """
     return feeds.no_show_recovery(ranked_leads(spark, source, settings, feeds.FEED_COLUMNS))
 
 
 def sellable_leads(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """List one lead per person, leaving out anyone who unsubscribed under any of their accounts."""
+    """List one lead per person, leaving out anyone who unsubscribed under any of their accounts.
+
+    Accounts that share an email or phone count as one person, who is represented by their best
+    lead.
+    """
     tables = scoring_tables(spark, source)
     leads = rank_leads(scored_profiles(tables, settings), settings, sales_lists.LEAD_COLUMNS)
     groups = shared_contact_groups(current_accounts(tables["members"]))
@@ -101,7 +128,11 @@ def coming_of_age(
     settings: Settings = SETTINGS,
     days: int = sales_lists.LOOK_AHEAD_DAYS,
 ) -> DataFrame:
-    """Count, by day and life moment, the consenting minors who will soon become leads."""
+    """Count, by day and life moment, the consenting minors who will soon become leads.
+
+    Sales can plan on this supply. Only counts are returned, as these members may not be contacted
+    yet.
+    """
     scored = scored_profiles(scoring_tables(spark, source, unused=["messages"]), settings)
     return sales_lists.coming_of_age(scored, settings, days)
 
@@ -109,7 +140,11 @@ def coming_of_age(
 def fair_no_show_report(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Publish, for each fair that was held, its no-shows by level and those to re-engage."""
+    """Publish, for each fair that was held, its no-shows by level and those to re-engage.
+
+    Each fair gets folders of its own, so that its exhibitors see nothing of other fairs. Returns
+    one row per fair and study level.
+    """
     tables = scoring_tables(spark, source, unused=["dim_domain"])
     scored = scored_profiles(tables, settings)
     return publish_fair_reports(tables["registrations"], scored, output_folder(spark, out))
@@ -118,7 +153,11 @@ def fair_no_show_report(
 def segment_audiences(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Publish the life-moment audiences for partners, each member with their consent."""
+    """Publish the life-moment audiences for partners, each member with their consent.
+
+    Finance, housing and coaching audiences hold only members who opted in to that topic. Every row
+    carries the consent flags and the time at which they were checked.
+    """
     leads = ranked_leads(spark, source, settings, audiences.AUDIENCE_COLUMNS)
     folder = output_folder(spark, out)
     audiences.write_audiences(audiences.segment_audiences(leads, settings.as_of), folder)

@@ -14,19 +14,29 @@ from fairlead.sources.readers import load_table
 def profile_coverage(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Show how well profiles are filled, and how many carry each signal."""
+    """Show how well profiles are filled, and how many carry each signal.
+
+    One row. A sudden drop in a share usually means that a source table no longer joins.
+    """
     return population.profile_coverage(scored(spark, source, settings, unused=["dim_level"]))
 
 
 def score_summary(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Give the exact mean, spread, quartiles and range of the composite score."""
+    """Give the exact mean, spread, quartiles and range of the composite score.
+
+    One row over all profiles, for watching the scores drift between runs.
+    """
     return population.score_summary(scored(spark, source, settings))
 
 
 def compliance_funnel(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Count the profiles that the consent, age and status rules exclude, by reason."""
+    """Count the profiles that the consent, age and status rules exclude, by reason.
+
+    One row; a profile counts under the first rule that it fails. It also tells how many leads
+    passed without a known age.
+    """
     unused = ["messages", "chats", "dim_level", "dim_domain"]
     return population.compliance_funnel(scored(spark, source, settings, unused))
 
@@ -34,49 +44,75 @@ def compliance_funnel(
 def class_distribution(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Give the size of each class among all profiles and among leads."""
+    """Give the size of each class among all profiles and among leads.
+
+    Always six rows, with counts and shares.
+    """
     return population.class_distribution(scored(spark, source, settings), settings.scoring)
 
 
 def global_kpis(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Give the dashboard's headline figures."""
+    """Give the dashboard's headline figures.
+
+    One row: leads in all and by class, their median score, the no-shows among them, and all scored
+    profiles.
+    """
     return population.global_kpis(scored(spark, source, settings), settings.scoring)
 
 
 def activation_summary(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Break the lead total down by class, life moment and no-show."""
+    """Break the lead total down by class, life moment and no-show.
+
+    One row per section and label, with its share of all leads.
+    """
     return leads.activation_summary(unranked_leads(spark, source, settings), settings.scoring)
 
 
 def segment_distribution(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Rank the life moments by their number of leads."""
+    """Rank the life moments by their number of leads.
+
+    It shows which partner audiences are large enough to offer.
+    """
     return leads.segment_distribution(unranked_leads(spark, source, settings, unused=["messages"]))
 
 
 def recency_distribution(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Show how fresh the leads are: their number in each recency bucket."""
+    """Show how fresh the leads are: their number in each recency bucket.
+
+    Always five rows. A lead whose last interaction is a scheduled message is in no bucket.
+    """
     unused = ["dim_level", "dim_domain"]
     return leads.recency_distribution(unranked_leads(spark, source, settings, unused))
 
 
 def region_scores(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Give the mean score in the ten regions with most leads."""
+    """Give the mean score in the ten regions with most leads.
+
+    Regions are taken as they are spelt, and need at least three leads.
+    """
     return leads.region_scores(unranked_leads(spark, source, settings))
 
 
 def facet_values(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """List the values that each dashboard filter offers."""
+    """List the values that each dashboard filter offers.
+
+    Regions, levels and life moments are those that leads have; classes and recency buckets are
+    fixed.
+    """
     return leads.facet_values(unranked_leads(spark, source, settings, unused=["messages"]))
 
 
 def facet_cube(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Precompute the headline figures for every combination of the five dashboard filters."""
+    """Precompute the headline figures for every combination of the five dashboard filters.
+
+    With it a dashboard can answer any filter by a lookup, without holding the leads.
+    """
     columns = [*leads.FACETS, "composite_score"]
     return leads.facet_cube(ranked_leads(spark, source, settings, columns))
 
@@ -84,29 +120,44 @@ def facet_cube(spark: SparkSession, source: Origin, settings: Settings = SETTING
 def display_records(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Render all leads as plain text records for the dashboard table."""
+    """Render all leads as plain text records for the dashboard table.
+
+    Missing values are empty, and flags read True or False.
+    """
     return leads.display_records(ranked_leads(spark, source, settings, leads.DISPLAY_COLUMNS))
 
 
 def noshow_by_level(spark: SparkSession, source: Origin) -> DataFrame:
-    """Give the no-show rate of the eight most common study levels, over all registrations."""
+    """Give the no-show rate of the eight most common study levels, over all registrations.
+
+    It counts rows rather than people, anonymous ones included.
+    """
     return activity.noshow_by_level(load_table(spark, source, "registrations"))
 
 
 def typed_campaigns(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Read the dates and counts of this season's campaign rows, and add their week."""
+    """Read the dates and counts of this season's campaign rows, and add their week.
+
+    No row is dropped: an unreadable date becomes null and an unreadable count 0.
+    """
     return activity.typed_campaigns(load_table(spark, source, "campaigns"), settings.season)
 
 
 def campaign_click_rate(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Give the click rate of the six services that sent most this season."""
+    """Give the click rate of the six services that sent most this season.
+
+    The rate is unique clicks per hundred sends, as the campaign system reports them.
+    """
     return activity.campaign_click_rate(load_table(spark, source, "campaigns"), settings.season)
 
 
 def weekly_chats(spark: SparkSession, source: Origin) -> DataFrame:
-    """Count assistant sessions started and ended in the latest 16 weeks that have any."""
+    """Count assistant sessions started and ended in the latest 16 weeks that have any.
+
+    Weeks run from Monday to Sunday. Anonymous and repeated rows count.
+    """
     return activity.weekly_chats(load_table(spark, source, "chats"))

@@ -31,50 +31,75 @@ _LEAD_COLUMNS = (
 
 
 def dimension_lookup(spark: SparkSession, source: Origin) -> DataFrame:
-    """Reduce the four dimensions to one label per id, and show ids with conflicting labels."""
+    """Reduce the four dimensions to one label per id, and show ids with conflicting labels.
+
+    An id with several labels gets the smallest, so that the choice never depends on row order.
+    """
     tables = load_tables(spark, source, list(DIMENSIONS))
     return stack({name: accounts.dimension_labels(tables[name]) for name in tables}, "dimension")
 
 
 def resolve_members(spark: SparkSession, source: Origin) -> DataFrame:
-    """Pick the current version of each account, and turn its dimension ids into labels."""
+    """Pick the current version of each account, and turn its dimension ids into labels.
+
+    The version created last wins as a whole. If versions tie, one without consent is preferred.
+    """
     tables = load_tables(spark, source, ["members", *DIMENSIONS])
     return accounts.labelled_accounts(tables).select(*_ACCOUNT_COLUMNS)
 
 
 def registration_rollup(spark: SparkSession, source: Origin) -> DataFrame:
-    """Sum up each member's fair registrations over all seasons."""
+    """Sum up each member's fair registrations over all seasons.
+
+    Gives the counts of registrations and attendances, the seasons, and the first level, interests
+    and city that the member gave. A no-show has registered but never attended.
+    """
     rows = totals.registration_totals(load_table(spark, source, "registrations"))
     merged = totals.merge_totals(rows)
     return totals.with_registration_columns(merged).select(*_REGISTRATION_COLUMNS)
 
 
 def message_rollup(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Sum up the messages that each member was sent this season."""
+    """Sum up the messages that each member was sent this season.
+
+    Gives their number, the latest send time, and whether any was opened or clicked.
+    """
     messages = load_table(spark, source, "messages")
     return totals.merge_totals(totals.message_totals(messages, settings.season))
 
 
 def chat_rollup(spark: SparkSession, source: Origin) -> DataFrame:
-    """Sum up each member's sessions with the guidance assistant."""
+    """Sum up each member's sessions with the guidance assistant.
+
+    Gives their number, whatever their status, and the time of the latest message.
+    """
     return totals.merge_totals(totals.chat_totals(load_table(spark, source, "chats")))
 
 
 def build_profiles(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Combine account, registrations, messages and chats into one profile per registrant."""
+    """Combine account, registrations, messages and chats into one profile per registrant.
+
+    Registrants without an account get a profile too. Members who never registered for a fair don't.
+    """
     tables = load_tables(spark, source, PROFILE_TABLES)
     return profiles.build_profiles(tables, settings.season).select(*profiles.PROFILE_COLUMNS)
 
 
 def score_profiles(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Score every profile on freshness, intent and completeness, and combine the three."""
+    """Score every profile on freshness, intent and completeness, and combine the three.
+
+    All four scores run from 0 to 100, with two decimals.
+    """
     return scored(spark, source, settings).select("member_id", *SCORES)
 
 
 def classify_profiles(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Rank all profiles exactly, from the lowest score up, and cut the ranking into classes."""
+    """Rank all profiles exactly, from the lowest score up, and cut the ranking into classes.
+
+    The lowest 55% are C, the next 30% B and the top 15% A, whether or not they may be contacted.
+    """
     columns = ["member_id", "composite_score", "score_rank", "lead_class"]
     return rank_profiles(scored(spark, source, settings), settings, columns)
 
@@ -82,7 +107,10 @@ def classify_profiles(
 def member_eligibility(
     spark: SparkSession, source: Origin, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Decide for every account whether consent, age and status allow contacting it."""
+    """Decide for every account whether consent, age and status allow contacting it.
+
+    Each of the three verdicts is returned, so that an exclusion can be explained.
+    """
     current = accounts.current_accounts(load_table(spark, source, "members"))
     return with_eligibility(current, settings.as_of, settings.contact).select(
         "member_id", "consent", "adult", "active", "eligible", "estimated_age"
@@ -90,10 +118,17 @@ def member_eligibility(
 
 
 def life_moments(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Place every profile in one life moment, by its opt-ins, study field, level and chats."""
+    """Place every profile in one life moment, by its opt-ins, study field, level and chats.
+
+    Finance comes before housing, coaching and choosing a course; the rest are undifferentiated.
+    """
     return scored(spark, source, settings, unused=["messages"]).select("member_id", "life_moment")
 
 
 def activate_leads(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
-    """Rank and class the registrants who may be contacted, with segment, age and recency."""
+    """Rank and class the registrants who may be contacted, with segment, age and recency.
+
+    This is the table that all lead products start from. Classes are cut among the leads alone, and
+    lead_order 1 is the best.
+    """
     return ranked_leads(spark, source, settings, _LEAD_COLUMNS)

@@ -21,7 +21,10 @@ def select_leads(
     settings: Settings = SETTINGS,
     selections: Selections = SELECTIONS,
 ) -> DataFrame:
-    """Filter leads by any mix of class, region, level, recency and no-show."""
+    """Filter leads by any mix of class, region, level, recency and no-show.
+
+    One row per selection and lead in it. Leads keep their overall order and class.
+    """
     leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS, "lead_order"])
     return views.select_leads(leads, selections).select(
         "selection", "member_id", "lead_order", "lead_class", "composite_score"
@@ -34,7 +37,11 @@ def selection_kpis(
     settings: Settings = SETTINGS,
     selections: Selections = SELECTIONS,
 ) -> DataFrame:
-    """Give the headline figures of each selection."""
+    """Give the headline figures of each selection.
+
+    One row per selection, even an empty one: its size, its shares of class A and of no-shows, and
+    its mean score.
+    """
     leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.kpis(leads, selections)
 
@@ -45,7 +52,10 @@ def selection_distributions(
     settings: Settings = SETTINGS,
     selections: Selections = SELECTIONS,
 ) -> DataFrame:
-    """Count each selection's leads by class, life moment and recency."""
+    """Count each selection's leads by class, life moment and recency.
+
+    Each of the three charts adds up to the size of the selection.
+    """
     leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS, "life_moment"])
     return views.distributions(leads, selections)
 
@@ -56,7 +66,10 @@ def selection_region_scores(
     settings: Settings = SETTINGS,
     selections: Selections = SELECTIONS,
 ) -> DataFrame:
-    """Give the mean score in the eight largest regions of each selection."""
+    """Give the mean score in the eight largest regions of each selection.
+
+    Placeholder regions are left out, and so are regions with a single lead.
+    """
     leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.region_scores(leads, selections)
 
@@ -67,7 +80,10 @@ def selection_noshow_by_level(
     settings: Settings = SETTINGS,
     selections: Selections = SELECTIONS,
 ) -> DataFrame:
-    """Give the share of leads who never attended, for each selection's eight commonest levels."""
+    """Give the share of leads who never attended, for each selection's eight commonest levels.
+
+    It counts people rather than registrations.
+    """
     leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.noshow_by_level(leads, selections)
 
@@ -78,7 +94,10 @@ def selection_insights(
     settings: Settings = SETTINGS,
     selections: Selections = SELECTIONS,
 ) -> DataFrame:
-    """Name the most frequent region and study level of each selection, with their figures."""
+    """Name the most frequent region and study level of each selection, with their figures.
+
+    One row per selection that has leads, for the captions above its charts.
+    """
     leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.insights(leads, selections)
 
@@ -89,6 +108,9 @@ def selection_top_leads(
     settings: Settings = SETTINGS,
     selections: Selections = SELECTIONS,
 ) -> DataFrame:
-    """List the 20 best leads of each selection."""
+    """List the 20 best leads of each selection.
+
+    These are the rows of the dashboard's table, with the three sub-scores.
+    """
     leads = ranked_leads(spark, source, settings, [*_LEAD, *SUB_SCORES, *_TRAITS])
     return views.top_leads(leads, selections)

@@ -20,30 +20,46 @@ from fairlead.streaming.live_leads import LiveLeads
 def stream_live_leads(
     spark: SparkSession, source: str, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Keep the lead table and the headline figures live as activity arrives."""
+    """Keep the lead table and the headline figures live as activity arrives.
+
+    Once all rows are consumed, the table equals that of a batch run at the same clock.
+    """
     static = load_tables(spark, source, ["members", "dim_level", "dim_domain"])
     return LiveLeads(spark, output_folder(spark, out), static, settings).catch_up(source)
 
 
 def stream_weekly_chats(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Keep weekly counts of assistant sessions, which repeat and change status in the stream."""
+    """Keep weekly counts of assistant sessions, which repeat and change status in the stream.
+
+    A session counts once, and as ended if any of its rows says so.
+    """
     return WeeklyChats(spark, output_folder(spark, out)).catch_up(source)
 
 
 def stream_daily_engagement(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Keep daily sends, opens, clicks and unsubscribes per service, counting each message once."""
+    """Keep daily sends, opens, clicks and unsubscribes per service, counting each message once.
+
+    A revised row adds its open or click without adding a send. Rows without an id or a time are
+    quarantined.
+    """
     return DailyEngagement(spark, output_folder(spark, out)).catch_up(source)
 
 
 def stream_fair_arrivals(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Keep the footfall of each fair: arrivals in the last hour, every 15 minutes."""
+    """Keep the footfall of each fair: arrivals in the last hour, every 15 minutes.
+
+    One row per fair and window with any arrival; a scan delivered twice counts once.
+    """
     return FairArrivals(spark, output_folder(spark, out)).catch_up(source)
 
 
 def stream_click_alerts(
     spark: SparkSession, source: str, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Alert sales when a contactable member clicks, at most once per member and day."""
+    """Alert sales when a contactable member clicks, at most once per member and day.
+
+    An alert names the member, the day and the region, but no contact data.
+    """
     members = load_table(spark, source, "members")
     return ClickAlerts(spark, output_folder(spark, out), members, settings).catch_up(source)
 
@@ -51,10 +67,17 @@ def stream_click_alerts(
 def stream_unconverted_clicks(
     spark: SparkSession, source: str, settings: Settings = SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Keep a follow-up list of the clicks that no registration followed within 48 hours."""
+    """Keep a follow-up list of the clicks that no registration followed within 48 hours.
+
+    A registration that arrives late takes its clicks off the list again.
+    """
     return UnconvertedClicks(spark, output_folder(spark, out), settings.as_of).catch_up(source)
 
 
 def stream_activity_bursts(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Keep each member's bursts of interest, which three quiet days separate."""
+    """Keep each member's bursts of interest, which three quiet days separate.
+
+    One row per burst, with its start, end, actions and registrations. A late action can join two
+    bursts into one.
+    """
     return ActivityBursts(spark, output_folder(spark, out)).catch_up(source)

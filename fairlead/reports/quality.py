@@ -43,16 +43,17 @@ def text_fingerprints(tables: Tables) -> DataFrame:
     Equal figures before and after a transfer show that no text was lost or altered.
     """
     columns = {name: SCHEMAS[name].columns_of_type("string") for name in tables}
-    cells = stack(
-        {name: tables[name].unpivot([], columns[name], "column_name", "value") for name in tables},
-        "table_name",
-    )
+
+    def value_counts(table: str) -> DataFrame:
+        cells = tables[table].unpivot([], columns[table], "column_name", "value")
+        return cells.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+
+    values = stack({table: value_counts(table) for table in tables}, "table_name")
     declared = literal_frame(
-        cells.sparkSession,
+        values.sparkSession,
         [(table, name) for table, names in columns.items() for name in names],
         "table_name string, column_name string",
     )
-    values = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows"))
     return (
         union_all([values, declared])
         .groupBy("table_name", "column_name")

@@ -1,7 +1,9 @@
 """The command line passes its options on to the jobs."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fairlead import plans
@@ -38,6 +40,17 @@ def test_exports_with_other_names_can_be_read(tmp_path, capsys):
     assert "2026-01-05/2026-01-11" in capsys.readouterr().out
 
 
+def test_the_example_names_load_tables_with_french_headers(spark, odd_folder, tmp_path):
+    names = Path(__file__).parents[1] / "examples" / "french_headers.json"
+    for table, headers in json.loads(names.read_text())["column_names"].items():
+        rows = pq.read_table(Path(odd_folder, f"{table}.parquet"))
+        pq.write_table(rows.rename_columns(headers), tmp_path / f"{table}.parquet")
+    saved = str(tmp_path / "result")
+    options = ["--names", str(names), "--as-of", "2026-05-04T12:00", "--save", saved]
+    main(["activate_leads", "--parquet", str(tmp_path), *options])
+    assert bag(spark.read.parquet(saved)) == bag(stated("activate_leads", odd_folder))
+
+
 def test_a_job_runs_on_sampled_demo_data(capsys):
     assert main(["noshow_by_level", "--demo", "2000", "--sample", "rows"]) == 0
     assert "Terminale" in capsys.readouterr().out
