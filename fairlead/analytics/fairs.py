@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import answered, entries, entry_label, flag
 from fairlead.operators.ranking import top_k
-from fairlead.operators.skew import busy_keys, salted_join
+from fairlead.operators.skew import busy_keys, busy_members, salted_join
 from fairlead.sources.filters import keyed
 
 
@@ -44,7 +44,7 @@ def interest_demand(registrations: DataFrame, k: int = 5) -> DataFrame:
     )
     visits = fair_visits(registrations)
     demand = (
-        named.join(visits, ["event_code", "member_id"])
+        salted_join(named, visits, ["member_id", "event_code"], busy_members(registrations))
         .groupBy("event_code", "interest")
         .agg(F.count("*").alias("members"), F.count_if("attended").alias("attendees"))
     )

@@ -12,6 +12,7 @@ from dataclasses import fields
 from datetime import datetime, timezone
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from fairlead import plans
@@ -33,22 +34,32 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fairlead").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        _run(SparkSession.getActiveSession() or build_session(), options)
+    except (AnalysisException, FileExistsError, SourceError) as error:
+        print(error, file=sys.stderr)
+        return 1
+    return 0
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = plans.jobs()[options.job]
     settings = _settings(spark, options)
     offered = {**vars(options), "settings": settings, "selections": _selections(options)}
     accepted = inspect.signature(job).parameters
     given = {name: offered[name] for name in accepted if offered.get(name) is not None}
-    try:
-        result = job(spark, _source(options, settings), **given)
-    except (SourceError, FileExistsError) as error:
-        print(error, file=sys.stderr)
-        return 1
+    result = job(spark, _source(options, settings), **given)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=40)
-    return 0
+
+
+def folder(text: str) -> str:
+    """A path or URI. An empty one usually comes from an unset shell variable."""
+    if not text:
+        raise ValueError(text)
+    return text
 
 
 def utc_time(text: str) -> datetime:
@@ -66,7 +77,7 @@ def positive(text: str) -> int:
 
 # The option for each job parameter of that name.
 _JOB_OPTIONS = {
-    "out": {"required": True, "metavar": "FOLDER", "help": "where the job keeps its outputs"},
+    "out": {"required": True, "type": folder, "help": "where the job keeps its outputs"},
     "cap": {"type": positive, "help": "the most rows per large table"},
     "weeks": {"type": positive, "help": "the number of weekly rankings"},
     "days": {"type": positive, "help": "how far to look ahead"},
@@ -91,17 +102,17 @@ def _parser() -> argparse.ArgumentParser:
             if parameter in parameters:
                 command.add_argument("--" + parameter.replace("_", "-"), **option)
         command.add_argument("--rows", type=positive, default=20, help="result rows to print")
-        command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
+        command.add_argument("--save", type=folder, help="a new folder for the whole result")
     return parser
 
 
 def _add_source_options(command: argparse.ArgumentParser, streaming: bool) -> None:
     group = command.add_argument_group("source")
     origin = group.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--parquet", metavar="FOLDER", help="a folder of <table>.parquet")
+    origin.add_argument("--parquet", type=folder, help="a folder of <table>.parquet")
     if streaming:
         return
-    origin.add_argument("--csv", metavar="FOLDER", help="a folder of <table>.csv")
+    origin.add_argument("--csv", type=folder, help="a folder of <table>.csv")
     origin.add_argument("--catalog", metavar="NAMESPACE", help="tables in a Spark catalog")
     origin.add_argument("--demo", type=positive, metavar="MEMBERS", help="invented data")
     group.add_argument("--names", type=Path, help="a JSON file of table_names and column_names")
@@ -113,7 +124,7 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
     now = datetime.now(timezone.utc).isoformat(timespec="seconds")
     group.add_argument("--as-of", type=utc_time, default=now, help="the clock (default: now)")
     group.add_argument("--season", help="such as 25/26 (default: that of the clock)")
-    group.add_argument("--weights", metavar="FOLDER", help="the --out of calibrated_score_weights")
+    group.add_argument("--weights", type=folder, help="the --out of calibrated_score_weights")
     group.add_argument("--require-age", action="store_true", help="exclude unknown birth dates")
     group.add_argument("--require-status", action="store_true", help="exclude unknown statuses")
 

@@ -44,8 +44,8 @@ def fit_coefficients(responses: DataFrame) -> DataFrame:
 
 
 def save_coefficients(coefficients: DataFrame, folder: str) -> DataFrame:
-    """Keep the fit for ``load_weights``, and return it as saved."""
-    return folders.store(coefficients, folders.child(folder, TABLE))
+    """Keep the four rows of the fit for ``load_weights``, and return them as saved."""
+    return folders.store(coefficients.coalesce(1), folders.child(folder, TABLE))
 
 
 def load_weights(spark: SparkSession, folder: str) -> Weights:

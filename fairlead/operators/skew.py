@@ -7,20 +7,25 @@ split; results are exact and the same for any choice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fairlead.functions.text import clean_key
-from fairlead.functions.times import time_slot
+from fairlead.functions.times import instant, seconds_between
 from fairlead.operators.frames import union_all
+from fairlead.session import shuffle_partitions
 from fairlead.storage.folders import checkpoint
 
 MAX_BUSY_KEYS = 1_000
 MIN_BUSY_ROWS = 50_000
 PROBE_SHARE = 0.001
-SALTS = 1_024
+PIECES_PER_PARTITION = 16
+MAX_PIECES = 4_096
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 
@@ -68,9 +73,10 @@ def salted_join(
     keeps_unkeyed = how in ("left", "left_anti")
     if not busy and not keeps_unkeyed:
         return many.join(one, list(on), how)
-    spread = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(SALTS))
+    pieces = _pieces(many)
+    spread = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(pieces))
     salt = F.when(is_busy | key.isNull(), spread).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_busy, pieces - 1).otherwise(0))
     return (
         many.withColumn("_salt", salt)
         .join(one.withColumn("_salt", F.explode(salts)), [*on, "_salt"], how)
@@ -88,8 +94,8 @@ def look_back(
 ) -> DataFrame:
     """Add sums and maxima over the earlier rows of each key's timeline.
 
-    The timeline of a busy key is cut into hours. Each hour is a window of its own, and starts
-    from the totals of the hours before it, which take one row per hour to work out.
+    The timelines of busy keys are cut into periods with about equally many rows. Each period is a
+    window of its own, and starts from the totals of those before it, which take one row each.
 
     Args:
         order: A non-null time column, then whatever tells simultaneous rows apart.
@@ -111,24 +117,40 @@ def look_back(
         return rows.withColumns(earlier(Window.partitionBy(key).orderBy(*order)))
 
     is_busy = F.col(key).isin(list(busy))
-    hour = F.when(is_busy, time_slot(order[0], hours=1)).otherwise(0)
-    rows = checkpoint(rows.withColumn("_hour", hour))
+    rows = _with_periods(checkpoint(rows), order[0], is_busy)
     carried = (
         rows.where(is_busy)
-        .groupBy(key, "_hour")
+        .groupBy(key, "_period")
         .agg(*(F.sum(n).alias(n) for n in sums), *(F.max(n).alias(n) for n in maxima))
-        .withColumns(earlier(Window.partitionBy(key).orderBy("_hour")))
-        .select(key, "_hour", F.struct(*sums, *maxima).alias("_carried"))
+        .withColumns(earlier(Window.partitionBy(key).orderBy("_period")))
+        .select(key, "_period", F.struct(*sums, *maxima).alias("_carried"))
     )
     start = F.col("_carried")
     return (
-        rows.withColumns(earlier(Window.partitionBy(key, "_hour").orderBy(*order)))
-        .join(carried, [key, "_hour"], "left")
+        rows.withColumns(earlier(Window.partitionBy(key, "_period").orderBy(*order)))
+        .join(carried, [key, "_period"], "left")
         .withColumns(
             {
                 **{name: F.col(name) + F.coalesce(start[name], F.lit(0)) for name in sums},
                 **{name: F.greatest(F.col(name), start[name]) for name in maxima},
             }
         )
-        .drop("_hour", "_carried")
+        .drop("_period", "_carried")
     )
+
+
+def _pieces(rows: DataFrame) -> int:
+    """How many pieces to cut a busy key into: enough for hashing to spread them evenly."""
+    return min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+
+
+def _with_periods(rows: DataFrame, time: str, is_busy: Column) -> DataFrame:
+    """Add ``_period``: rising with time and cut at its quantiles for busy rows, else 0."""
+    periods = _pieces(rows)
+    seconds = seconds_between(instant(datetime(1970, 1, 1)), time).cast("double")
+    timed = rows.withColumn("_seconds", F.when(is_busy, seconds).otherwise(-math.inf))
+    shares = [period / periods for period in range(1, periods)]
+    cuts = timed.where(is_busy).approxQuantile("_seconds", shares, 0.5 / periods)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    cutter = Bucketizer(splits=splits, inputCol="_seconds", outputCol="_period")
+    return cutter.transform(timed).withColumn("_period", F.expr("int(_period)")).drop("_seconds")

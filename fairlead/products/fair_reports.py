@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairlead.analytics.fairs import at_held_fairs, fair_visits
 from fairlead.functions.text import folder_label
-from fairlead.session import concurrently
+from fairlead.session import concurrently, shuffle_partitions
 from fairlead.sources.csv_files import write_csv
 from fairlead.storage import folders
 
@@ -48,7 +48,7 @@ def publish_fair_reports(registrations: DataFrame, scored: DataFrame, folder: st
         "no_show_report": report,
         "reengageable_members": visits.where("reengageable").select("event_code", "member_id"),
     }
-    writers = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writers = shuffle_partitions(visits.sparkSession)
 
     def deliver(name: str) -> None:
         rows = deliveries[name]

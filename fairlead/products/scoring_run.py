@@ -16,6 +16,7 @@ from fairlead.scoring.scores import SCORES
 from fairlead.session import concurrently
 from fairlead.sources.filters import apply_source_filters
 from fairlead.sources.readers import Tables
+from fairlead.storage import folders
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +31,18 @@ def run_scoring(tables: Tables, settings: Settings, folder: str) -> dict[str, li
 
     Returns:
         The run's short reports by name, which are also logged.
+
+    Raises:
+        FileExistsError: Before any work, if other data is in the way of an output.
     """
+    spark = tables["members"].sparkSession
+    for output in (SCORED_FILE.name, LEAD_FILE.name, dashboard.DOCUMENT):
+        folders.claim(spark, folders.child(folder, output))
+
     columns = sorted({*SCORED_FILE.columns, *LEAD_FILE.columns, "adult", "active", "eligible"})
     profiles = scored_profiles(apply_source_filters(tables, settings.season), settings)
     scored = rank_profiles(profiles, settings, columns)
     leads = with_classes(scored.where("eligible").selectExpr(*LEAD_FILE.columns), settings.scoring)
-    spark = scored.sparkSession
 
     def publish_dashboard() -> None:
         dashboard.write_document(dashboard.build_document(tables, scored, leads, settings), folder)

@@ -42,18 +42,15 @@ def scored_at(tables: Tables, clocks: Sequence[datetime], settings: Settings) ->
     loaded = F.coalesce("loaded_at", instant(clocks[0]))
     first_clock = sum((loaded > instant(clock)).cast("int") for clock in clocks)
     per_change = ["member_id", "first_clock"]
-    sources = [*activity_totals(tables, settings.season), account_versions(tables["members"])]
-    changes = union_all(
-        merge_totals(
-            totals.where(loaded <= instant(clocks[-1])).withColumn("first_clock", first_clock),
-            per_change,
-        )
-        for totals in sources
-    )
 
+    def by_change(totals: DataFrame) -> DataFrame:
+        seen = totals.where(loaded <= instant(clocks[-1])).withColumn("first_clock", first_clock)
+        return merge_totals(seen, per_change).repartition("member_id")
+
+    sources = [*activity_totals(tables, settings.season), account_versions(tables["members"])]
+    changes = merge_totals(union_all(map(by_change, sources)), per_change)
     timeline = Window.partitionBy("member_id").orderBy("first_clock")
     last_clock = F.lead("first_clock", default=len(clocks)).over(timeline) - 1
-    changes = merge_totals(changes.repartition("member_id"), per_change)
     states = running_totals(changes, timeline).withColumn("last_clock", last_clock)
 
     valid_at = F.slice(

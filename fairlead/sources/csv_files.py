@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fairlead.session import concurrently
 from fairlead.storage import folders
@@ -79,36 +79,36 @@ def files_by_layout(spark: SparkSession, location: str) -> dict[Layout, list[str
     return dict(grouped)
 
 
-def read_cells(spark: SparkSession, layout: Layout, files: Sequence[str]) -> DataFrame:
-    """The records of files with one layout, as text under their header names. Empty is null."""
-    by_position = ", ".join(f"_{index} string" for index in range(len(layout.header)))
+def read_cells(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
+    """The records of files with one layout, as text under their header names. Empty is null.
+
+    Of columns with the same name only the first keeps it.
+    """
+    folded = [name.lower() for name in layout.header]
+    names = tuple(
+        name if name and folded.index(name.lower()) == index else f"{name}_{index}"
+        for index, name in enumerate(layout.header)
+    )
     return (
-        spark.read.schema(by_position)
+        spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
         .options(**_DIALECT, multiLine=True, lineSep=layout.line_end)
-        .csv([folders.glob_escape(file) for file in files])
-        .toDF(*layout.header)
+        .csv([folders.glob_escape(location) for location in locations])
     )
 
 
 def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote by column name, with the types that ``schema`` gives as DDL.
 
-    The first file gives the order of the columns, and the tasks check all others against it.
+    All parts of one output have the same header, so only the first is looked at.
     """
     files = _data_files(spark, location)
     if not files:
         raise FileNotFoundError(f"no CSV file at {location}")
-    header, line_end = _layout(spark, files[0])
     typed = [
         f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
         for field in StructType.fromDDL(schema)
     ]
-    return (
-        spark.read.schema(", ".join(f"`{name}` string" for name in header))
-        .options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
-        .csv(folders.glob_escape(location))
-        .selectExpr(*typed)
-    )
+    return read_cells(spark, _layout(spark, files[0]), [location]).selectExpr(*typed)
 
 
 def _data_files(spark: SparkSession, location: str) -> list[str]:

@@ -23,6 +23,7 @@ from fairlead.streaming.sightings import new_rows
 
 CONVERSION_HOURS = 48
 _CONVERSION_WINDOW = timedelta(hours=CONVERSION_HOURS)
+_SLOT = ("member_id", "slot")
 
 
 class ClickAlerts(StreamJob):
@@ -75,19 +76,11 @@ class UnconvertedClicks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime) -> None:
         super().__init__(spark, folder)
         self._as_of = as_of
-        self._slots = self.table(
-            "registration_slots",
-            "member_id string, slot bigint, last_within timestamp_ntz, first_after timestamp_ntz",
-            "member_id",
-            "slot",
-        )
-        self._open_clicks = self.table(
-            "open_clicks",
-            "member_id string, slot bigint, sent_at timestamp_ntz",
-            "member_id",
-            "slot",
-            "sent_at",
-        )
+        slot = "member_id string, slot bigint"
+        bounds = f"{slot}, last_within timestamp_ntz, first_after timestamp_ntz"
+        self._slots = self.table("registration_slots", bounds, *_SLOT)
+        clicks = f"{slot}, sent_at timestamp_ntz"
+        self._open_clicks = self.table("open_clicks", clicks, *_SLOT, "sent_at")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         events = actions(streams, "click", "registration")
@@ -100,26 +93,35 @@ class UnconvertedClicks(StreamJob):
         return self._open_clicks.read().where(expired).select("member_id", "sent_at")
 
     def _apply(self, events: DataFrame, batch: int) -> None:
-        slot = self._slots.keys
         events = folders.checkpoint(events.distinct())
-        signups = events.where("kind = 'registration'").selectExpr(
+        touched = self._record_signups(events.where("kind = 'registration'"), batch)
+        self._judge_clicks(events.where("kind = 'click'"), touched, batch)
+
+    def _record_signups(self, signups: DataFrame, batch: int) -> DataFrame:
+        """Note each registration in its slot and the one before, and return these slots."""
+        bounds = signups.selectExpr(
             "member_id",
             """stack(2, slot, acted_at, NULL, slot - 1, NULL, acted_at)
                AS (slot, last_within, first_after)""",
         )
-        touched = signups.select(*slot).distinct()
+        touched = bounds.select(*_SLOT).distinct()
         merged = (
-            union_all([self._slots.read(touched), signups])
-            .groupBy(*slot)
+            union_all([self._slots.read(touched), bounds])
+            .groupBy(*_SLOT)
             .agg(F.expr("max(last_within) last_within"), F.expr("min(first_after) first_after"))
         )
         self._slots.upsert(merged, batch)
-
-        clicks = events.where("kind = 'click'").select(*slot, F.col("acted_at").alias("sent_at"))
-        pending = union_all([self._open_clicks.read(touched), clicks]).distinct()
-        relevant = self._slots.read(union_all([touched, clicks.select(*slot)]).distinct())
-        judged = salted_join(pending, relevant, slot, busy_keys(events, "member_id"), "left")
-        converted = F.expr("last_within >= sent_at") | (
-            F.expr("first_after - sent_at") <= duration(_CONVERSION_WINDOW)
+        return touched
+
+    def _judge_clicks(self, clicks: DataFrame, touched: DataFrame, batch: int) -> None:
+        """Check the new clicks, and the open ones in slots that a registration has touched."""
+        busy = busy_keys(clicks, "member_id")
+        new = clicks.select(*_SLOT, F.col("acted_at").alias("sent_at"))
+        pending = union_all([self._open_clicks.read(touched, busy), new]).distinct()
+        bounds = self._slots.read(union_all([touched, new.select(*_SLOT)]).distinct())
+        in_next_slot = F.expr("first_after - sent_at") <= duration(_CONVERSION_WINDOW)
+        self._open_clicks.upsert(
+            salted_join(pending, bounds, _SLOT, busy, "left"),
+            batch,
+            delete_if=F.expr("last_within >= sent_at") | in_next_slot,
         )
-        self._open_clicks.upsert(judged, batch, delete_if=converted)

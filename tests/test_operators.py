@@ -61,11 +61,12 @@ def test_a_salted_join_spreads_exact_copies_and_nulls(spark, key):
     assert largest_share(salted_join(copies, one, ["key"], [1], "left")) < 0.3
 
 
-@pytest.mark.parametrize("busy", [[], ["busy"], ["busy", "calm", "absent"]])
-def test_looking_back_equals_a_plain_loop(spark, busy):
+@pytest.mark.parametrize("busy", [[], ["absent"], ["busy"], ["busy", "calm"]])
+@pytest.mark.parametrize("pace", [timedelta(minutes=30), timedelta(microseconds=1)], ids=str)
+def test_looking_back_equals_a_plain_loop(spark, busy, pace):
     rng = random.Random(0)
     events = sorted(
-        (key, datetime(2026, 1, 1) + timedelta(minutes=30 * rng.randrange(200)), tie, value)
+        (key, datetime(2026, 1, 1) + pace * rng.randrange(200), tie, value)
         for tie, key in enumerate(["busy"] * 900 + ["calm"] * 20)
         for value in [rng.choice([None, *range(-5, tie)])]
     )
@@ -78,7 +79,7 @@ def test_looking_back_equals_a_plain_loop(spark, busy):
     value = F.col("value")
     result = look_back(rows, "key", ["time", "tie"], busy, {"total": value}, {"top": value})
     assert bag(result) == bag(expected)
-    assert (largest_share(result) < 0.3) == bool(busy)
+    assert (largest_share(result) < 0.3) == ("busy" in busy)
 
 
 @pytest.mark.parametrize("salted", [False, True])

@@ -69,6 +69,13 @@ def test_nothing_is_written_from_an_incomplete_source(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_nothing_is_written_if_other_data_is_in_the_way(spark, odd_folder, tmp_path):
+    (tmp_path / "leads.csv").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        publishing.lead_scoring_run(spark, odd_folder, out=str(tmp_path))
+    assert [file.read_text() for file in tmp_path.glob("[!.]*")] == ["not ours"]
+
+
 @pytest.mark.usefixtures("no_shortcuts")
 def test_only_selections_with_leads_are_exported(spark, odd_folder, tmp_path):
     selections = {

@@ -70,7 +70,7 @@ def test_files_of_one_table_are_appended_by_header_name(spark, tmp_path):
     table = tmp_path / "export [1] 50%" / "levels.csv"
     table.mkdir(parents=True)
     (table / "a.csv").write_bytes('"code",label\r\n042,"é, ""x""\r\ny"\r\n'.encode("utf-8-sig"))
-    (table / "b.csv").write_bytes(b"label,extra,code\nNA,1,42.0\nNA,1,42.0\n,,\n")
+    (table / "b.csv").write_bytes(b",label,a.b,code,label\n0,NA,,42.0,\n1,NA,,42.0,x\n,,,,\n")
     (table / "c.csv.gz").write_bytes(gzip.compress(b"code,label\n7, padded "))
     source = CsvFolder(
         str(table.parent),
