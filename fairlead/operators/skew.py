@@ -21,12 +21,17 @@ from fairlead.operators.frames import union_all
 from fairlead.session import shuffle_partitions
 from fairlead.storage.folders import checkpoint
 
-MAX_BUSY_KEYS = 1_000
+# A key is busy from this many rows on, as judged by a probe of this share of the table.
 MIN_BUSY_ROWS = 50_000
 PROBE_SHARE = 0.001
+MAX_BUSY_KEYS = 1_000
+
+# How finely a busy key is cut.
 PIECES_PER_PARTITION = 16
 MAX_PIECES = 4_096
+
 MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_KEYS = 500_000
 
 
 def busy_keys(rows: DataFrame, key: Column | str) -> list:
@@ -84,6 +89,13 @@ def salted_join(
     )
 
 
+def rows_matching(rows: DataFrame, keys: DataFrame, busy: Sequence = ()) -> DataFrame:
+    """The rows that have one of the distinct keys. For few keys they are scanned, not shuffled."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return salted_join(rows, keys, keys.columns, busy, "left_semi")
+
+
 def look_back(
     rows: DataFrame,
     key: str,

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from fairlead.functions.text import folder_label
 from fairlead.operators.frames import literal_frame, union_all
-from fairlead.operators.skew import salted_join
+from fairlead.operators.skew import rows_matching
 from fairlead.storage import folders
 
 _FULL = "full"
@@ -85,7 +85,7 @@ class KeyedTable:
             return literal_frame(self.spark, [], self.schema)
         versions = self._versions(commits)
         if matching is not None:
-            versions = salted_join(versions, matching, matching.columns, busy, "left_semi")
+            versions = rows_matching(versions, matching, busy)
         return self._reconciled(versions, len(commits))
 
     def read_split(self, value: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fairlead.analytics.behaviour import actions
 from fairlead.config import Settings
 from fairlead.functions.times import duration, instant, time_slot
 from fairlead.operators.frames import union_all
-from fairlead.operators.skew import busy_keys, salted_join
+from fairlead.operators.skew import busy_keys, rows_matching, salted_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.sources.filters import in_season
@@ -46,9 +46,10 @@ class ClickAlerts(StreamJob):
         contactable = folders.checkpoint(self._contactable)
 
         def raise_alerts(days: DataFrame, batch: int) -> None:
-            # Joined with no accounts, the batch would be optimised away and its state left unsaved.
-            alerts = folders.checkpoint(days).join(contactable, "member_id")
-            self._alerts.upsert(alerts.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+            days = folders.checkpoint(days)
+            clickers = rows_matching(contactable, days.select("member_id").distinct())
+            alerts = clickers.join(days, "member_id").withColumn("batch", F.lit(batch))
+            self._alerts.upsert(alerts, batch)
 
         clicks = actions({"messages": in_season(streams["messages"], self._season)}, "click")
         click_days = new_rows(clicks.select("member_id", F.to_date("acted_at").alias("click_day")))

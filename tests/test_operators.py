@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fairlead.operators import components
+from fairlead.operators import components, skew
 from fairlead.operators.frames import literal_frame, select_available, union_all
 from fairlead.operators.ranking import number_rows, top_k
 from fairlead.operators.skew import busy_members, look_back, salted_join
@@ -61,6 +61,20 @@ def test_a_salted_join_spreads_exact_copies_and_nulls(spark, key):
     assert largest_share(salted_join(copies, one, ["key"], [1], "left")) < 0.3
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    matches = skew.rows_matching(spark.range(10), spark.range(8, 11), busy=[9])
+    assert ("BroadcastHashJoin" in physical_plan(matches)) == broadcast
+    assert bag(matches) == bag([(8,), (9,)])
+
+
+@pytest.mark.parametrize(("size", "broadcast"), [(100, True), (10**8, False)])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, size, broadcast):
+    joined = spark.range(5).join(skew.broadcast_if_small(spark.range(size)), "id", "left")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
+
+
 @pytest.mark.parametrize("busy", [[], ["absent"], ["busy"], ["busy", "calm"]])
 @pytest.mark.parametrize("pace", [timedelta(minutes=30), timedelta(microseconds=1)], ids=str)
 def test_looking_back_equals_a_plain_loop(spark, busy, pace):
