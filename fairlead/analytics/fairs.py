@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import answered, entries, entry_label, flag
 from fairlead.operators.ranking import top_k
-from fairlead.operators.skew import busy_keys, busy_members, salted_join
+from fairlead.operators.skew import busy_members, lookup_join, salted_join
 from fairlead.sources.filters import keyed
 
 
@@ -30,7 +32,7 @@ def at_held_fairs(visits: DataFrame, attended: str = "attended") -> DataFrame:
         attended: The condition under which a row shows attendance.
     """
     held = visits.where(attended).select("event_code").distinct()
-    return salted_join(visits, held, ["event_code"], busy_keys(visits, "event_code"), "left_semi")
+    return lookup_join(visits, held, ["event_code"], "left_semi")
 
 
 def interest_demand(registrations: DataFrame, k: int = 5) -> DataFrame:
@@ -90,7 +92,7 @@ def _shared_members(visits: DataFrame) -> DataFrame:
     anyone else. A member's list is at most as long as the calendar of fairs.
     """
 
-    def intersect(batches):
+    def intersect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fairs = batch["fairs"].flatten().dictionary_encode()
             member = batch["fairs"].value_parent_indices().to_numpy().astype(np.uint64)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairlead.functions.text import folded, non_empty
 from fairlead.operators.components import connected_components
 from fairlead.operators.ranking import top_k
-from fairlead.operators.skew import busy_keys, salted_join
+from fairlead.operators.skew import lookup_join
 from fairlead.storage.folders import checkpoint
 
 # A contact that more accounts hold than this is a placeholder, and links nobody.
@@ -30,7 +30,7 @@ def shared_contact_groups(accounts: DataFrame, max_holders: int = MAX_HOLDERS) -
     grouped = contacts.join(joined, "member_id", "left").selectExpr(
         "member_id", "coalesce(group_id, member_id) AS group_id"
     )
-    sized = salted_join(grouped, sizes, ["group_id"], busy_keys(joined, "group_id"), "left")
+    sized = lookup_join(grouped, sizes, ["group_id"], "left")
     return sized.selectExpr("member_id", "group_id", "coalesce(group_size, 1) AS group_size")
 
 

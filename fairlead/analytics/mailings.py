@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from fairlead.functions.text import flag
 from fairlead.functions.times import duration
 from fairlead.operators.frames import union_all
-from fairlead.operators.skew import busy_members, look_back, salted_join
+from fairlead.operators.skew import busy_members, look_back, lookup_join
 from fairlead.reports.activity import typed_campaigns
 from fairlead.sources.filters import in_season, keyed, with_member_key
 from fairlead.sources.schemas import MESSAGE_REACTIONS
+from fairlead.storage.folders import checkpoint
 
 PRESSURE_WINDOW = timedelta(days=7)
 
@@ -92,11 +93,11 @@ def first_unsubscribes(messages: DataFrame) -> DataFrame:
 def unsubscribed_leads(leads: DataFrame, messages: DataFrame) -> DataFrame:
     """Leads who unsubscribed from a message: since when, and how many messages followed."""
     unsubscribed = first_unsubscribes(messages).drop("unsubscribes")
-    affected = leads.select("member_id", "lead_class").join(unsubscribed, "member_id")
+    affected = checkpoint(leads.select("member_id", "lead_class").join(unsubscribed, "member_id"))
     mail = keyed(messages.select("member_id", "message_id", "sent_at"))
     later = F.expr("IF(sent_at > unsubscribed_at, message_id, NULL)")
     return (
-        salted_join(mail, affected, ["member_id"], busy_members(messages))
+        lookup_join(mail, affected, ["member_id"])
         .groupBy(*affected.columns)
         .agg(F.count_distinct(later).alias("later_messages"))
     )

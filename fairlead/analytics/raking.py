@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.operators.skew import busy_keys, salted_join
+from fairlead.operators.skew import lookup_join
 from fairlead.storage.folders import checkpoint
 
 TRAITS = ("region", "level_label", "acquisition_source")
@@ -37,12 +37,8 @@ def raking_weights(
         )
     )
     leads = profiles.where("eligible").select("member_id", cell)
-    if cells.count() <= max_array_cells:
-        weighted = leads.join(F.broadcast(_fit_as_arrays(cells, traits, sweeps)), "cell")
-    else:
-        weights = _fit_by_joins(cells, traits, sweeps)
-        weighted = salted_join(leads, weights, ["cell"], busy_keys(leads, "cell"))
-    return weighted.select("member_id", "weight")
+    fit = _fit_as_arrays if cells.count() <= max_array_cells else _fit_by_joins
+    return lookup_join(leads, fit(cells, traits, sweeps), ["cell"]).select("member_id", "weight")
 
 
 def _fit_as_arrays(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
@@ -85,4 +81,4 @@ def _with_total(cells: DataFrame, amount: Column, trait: str, name: str) -> Data
     """Add the sum over the cells that share the trait's value. In an array, null joins null."""
     by_value = checkpoint(cells.drop(name)).withColumn("value", F.array(trait))
     totals = by_value.groupBy("value").agg(F.sum(amount).alias(name))
-    return by_value.join(totals, "value").drop("value")
+    return lookup_join(by_value, totals, ["value"]).drop("value")

@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         parameters = inspect.signature(job).parameters
         _add_source_options(command, streaming=name in plans.jobs(plans.streams))
-        _add_rule_options(command)
+        _add_rule_options(command, scoring="settings" in parameters)
         if "selections" in parameters:
             _add_facet_options(command)
         for parameter, option in _JOB_OPTIONS.items():
@@ -119,11 +119,14 @@ def _add_source_options(command: argparse.ArgumentParser, streaming: bool) -> No
     group.add_argument("--sample", choices=_SAMPLERS, help="run on a repeatable sample")
 
 
-def _add_rule_options(command: argparse.ArgumentParser) -> None:
+def _add_rule_options(command: argparse.ArgumentParser, scoring: bool) -> None:
     group = command.add_argument_group("rules")
     now = datetime.now(timezone.utc).isoformat(timespec="seconds")
     group.add_argument("--as-of", type=utc_time, default=now, help="the clock (default: now)")
     group.add_argument("--season", help="such as 25/26 (default: that of the clock)")
+    if not scoring:
+        command.set_defaults(weights=None, require_age=False, require_status=False)
+        return
     group.add_argument("--weights", type=folder, help="the --out of calibrated_score_weights")
     group.add_argument("--require-age", action="store_true", help="exclude unknown birth dates")
     group.add_argument("--require-status", action="store_true", help="exclude unknown statuses")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairlead.config import ContactRules
 from fairlead.functions.text import clean_key, strip
 from fairlead.operators.frames import stack
-from fairlead.operators.skew import busy_keys, salted_join
+from fairlead.operators.skew import lookup_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.session import concurrently
 from fairlead.sources.readers import Tables
@@ -73,9 +73,7 @@ class WorkingCopies:
             return self.read(table).withColumn("member_key", clean_key("member_id"))
 
         def survivors() -> DataFrame:
-            rows = with_keys()
-            busy = busy_keys(rows, "member_key")
-            return salted_join(rows, erased, ["member_key"], busy, "left_anti").drop("member_key")
+            return lookup_join(with_keys(), erased, ["member_key"], "left_anti").drop("member_key")
 
         tally_folder, kept_folder = folders.child(step, "tally"), folders.child(step, "kept")
         tally = self._once(tally_folder, _TALLY_SCHEMA, lambda: _tally(with_keys(), erased))

@@ -14,7 +14,7 @@ from fairlead.functions.text import clean_key, flag
 from fairlead.functions.times import instant
 from fairlead.models import classifier
 from fairlead.operators.frames import union_all
-from fairlead.operators.skew import busy_keys, salted_join
+from fairlead.operators.skew import lookup_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.sources.filters import keyed
@@ -109,7 +109,7 @@ def _daily_activity(tables: Tables, as_of: datetime) -> DataFrame:
         .agg(F.max("arrived_at").alias("acted_at"))
     )
     absent = fair_visits(registrations).where("NOT attended")
-    misses = salted_join(absent, fair_ends, ["event_code"], busy_keys(registrations, "event_code"))
+    misses = lookup_join(absent, fair_ends, ["event_code"])
     sends = keyed(tables["messages"]).withColumnRenamed("sent_at", "acted_at")
     events = [
         actions(tables),

@@ -31,7 +31,7 @@ PIECES_PER_PARTITION = 16
 MAX_PIECES = 4_096
 
 MAX_BROADCAST_BYTES = 8 * 2**20
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def busy_keys(rows: DataFrame, key: Column | str) -> list:
@@ -89,11 +89,17 @@ def salted_join(
     )
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame, busy: Sequence = ()) -> DataFrame:
-    """The rows that have one of the distinct keys. For few keys they are scanned, not shuffled."""
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return salted_join(rows, keys, keys.columns, busy, "left_semi")
+def lookup_join(
+    many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a narrow table with one row per key, which may turn out small or large.
+
+    If its count allows, it is broadcast and ``many`` is not shuffled at all. Otherwise the join is
+    salted. Either side may be read twice, so an expensive one is best a checkpoint.
+    """
+    if one.count() <= MAX_BROADCAST_ROWS:
+        return many.join(F.broadcast(one), list(on), how)
+    return salted_join(many, one, on, busy_keys(many, on[0]), how)
 
 
 def look_back(

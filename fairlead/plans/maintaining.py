@@ -36,8 +36,8 @@ def weekly_score_history(
 ) -> DataFrame:
     """Backfill the weekly lead rankings, each from what the warehouse held at the time.
 
-    Later loads never change a past week. Weeks that are already stored are kept, so the same
-    command adds each new week or resumes after a stop.
+    Later loads never change a past week. Weeks that are already stored are kept, so a rerun resumes
+    after a stop, and a clock exactly one week on adds just that week.
     """
     tables = scoring_tables(spark, source)
     clocks = weekly_clocks(settings.as_of, weeks)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import clean_key, flag
 from fairlead.functions.times import parse_time
-from fairlead.operators.skew import busy_keys, salted_join
+from fairlead.operators.skew import lookup_join
 from fairlead.session import concurrently
 from fairlead.sources.csv_files import null_if_missing
 from fairlead.storage import folders
@@ -35,8 +35,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     and is null in all registration columns.
     """
     body = _with_fields(records.where("record_no != 0"))
-    busy = busy_keys(records, "file_name")
-    paired = salted_join(body, _headers(records), ["file_name"], busy, "left")
+    paired = lookup_join(body, _headers(records), ["file_name"], "left")
 
     file_fault = F.when(F.isnull("has_header"), "no header").otherwise(F.col("header_fault"))
     record_fault = F.when(~F.col("well_formed"), "broken quoting").when(

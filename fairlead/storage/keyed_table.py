@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from fairlead.functions.text import folder_label
 from fairlead.operators.frames import literal_frame, union_all
-from fairlead.operators.skew import rows_matching
+from fairlead.operators.skew import lookup_join
 from fairlead.storage import folders
 
 _FULL = "full"
@@ -74,18 +74,14 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, matching: DataFrame | None = None, busy: Sequence = ()) -> DataFrame:
-        """The current rows; if ``matching`` holds some key columns, only rows with those values.
-
-        Args:
-            busy: Values of the first of those columns that have many rows in the table.
-        """
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match the distinct values of some key columns."""
         commits = self._current_commits()
         if not commits:
             return literal_frame(self.spark, [], self.schema)
         versions = self._versions(commits)
         if matching is not None:
-            versions = rows_matching(versions, matching, busy)
+            versions = lookup_join(versions, matching, matching.columns, "left_semi")
         return self._reconciled(versions, len(commits))
 
     def read_split(self, value: str) -> DataFrame:

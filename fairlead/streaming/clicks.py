@@ -12,7 +12,7 @@ from fairlead.analytics.behaviour import actions
 from fairlead.config import Settings
 from fairlead.functions.times import duration, instant, time_slot
 from fairlead.operators.frames import union_all
-from fairlead.operators.skew import busy_keys, rows_matching, salted_join
+from fairlead.operators.skew import busy_keys, lookup_join, salted_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.sources.filters import in_season
@@ -47,7 +47,8 @@ class ClickAlerts(StreamJob):
 
         def raise_alerts(days: DataFrame, batch: int) -> None:
             days = folders.checkpoint(days)
-            clickers = rows_matching(contactable, days.select("member_id").distinct())
+            members = days.select("member_id").distinct()
+            clickers = lookup_join(contactable, members, ["member_id"], "left_semi")
             alerts = clickers.join(days, "member_id").withColumn("batch", F.lit(batch))
             self._alerts.upsert(alerts, batch)
 
@@ -116,13 +117,12 @@ class UnconvertedClicks(StreamJob):
 
     def _judge_clicks(self, clicks: DataFrame, touched: DataFrame, batch: int) -> None:
         """Check the new clicks, and the open ones in slots that a registration has touched."""
-        busy = busy_keys(clicks, "member_id")
         new = clicks.select(*_SLOT, F.col("acted_at").alias("sent_at"))
-        pending = union_all([self._open_clicks.read(touched, busy), new]).distinct()
+        pending = union_all([self._open_clicks.read(touched), new]).distinct()
         bounds = self._slots.read(union_all([touched, new.select(*_SLOT)]).distinct())
         in_next_slot = F.expr("first_after - sent_at") <= duration(_CONVERSION_WINDOW)
         self._open_clicks.upsert(
-            salted_join(pending, bounds, _SLOT, busy, "left"),
+            salted_join(pending, bounds, _SLOT, busy_keys(clicks, "member_id"), "left"),
             batch,
             delete_if=F.expr("last_within >= sent_at") | in_next_slot,
         )

@@ -1,4 +1,4 @@
-"""The analyses that have no SQL, against brute force. All addresses are made up."""
+"""Analyses on their large-table paths, and against brute force. All addresses are made up."""
 
 import itertools
 import random
@@ -6,22 +6,24 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fairlead.analytics import attribution
 from fairlead.analytics.identity import near_duplicate_emails, shared_contact_groups
 from fairlead.analytics.raking import TRAITS, raking_weights
 from fairlead.operators import skew
 from fairlead.operators.frames import literal_frame
-from fairlead.plans import analysing
+from fairlead.plans import analysing, jobs
 from tests.odd_tables import BUSY_MEMBER
 from tests.support import bag, stated
 
 
 @pytest.fixture
-def busy_member(monkeypatch):
-    """Treat some members of the small tables as busy ones are treated in large tables."""
-    monkeypatch.setattr(skew, "busy_keys", lambda *_: [BUSY_MEMBER, *map(str, range(10, 40))])
+def as_if_large(monkeypatch):
+    """Take the paths of large tables: split some members and fairs, and broadcast no lookup."""
+    monkeypatch.setattr(skew, "busy_keys", lambda *_: [BUSY_MEMBER, "F1", *map(str, range(10, 40))])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
 
 
-@pytest.mark.usefixtures("busy_member", "no_shortcuts")
+@pytest.mark.usefixtures("as_if_large", "no_shortcuts")
 @pytest.mark.parametrize(
     "job",
     [
@@ -30,10 +32,14 @@ def busy_member(monkeypatch):
         "registration_attribution",
         "contact_pressure",
         "unsubscribe_suppression",
+        "interest_demand",
+        "shared_contact_groups",
+        "fair_no_show_report",
+        "purge_closed_accounts",
     ],
 )
-def test_splitting_busy_members_changes_no_result(spark, odd_folder, job):
-    assert bag(getattr(analysing, job)(spark, odd_folder)) == bag(stated(job, odd_folder))
+def test_splitting_busy_keys_changes_no_result(spark, odd_folder, job):
+    assert bag(jobs()[job](spark, odd_folder)) == bag(stated(job, odd_folder))
 
 
 def one_edit_apart(a, b):
@@ -98,7 +104,7 @@ def test_raking_by_joins_equals_a_loop_over_leads(spark, odd_folder):
     assert dict(weights.collect()) == pytest.approx(raked(profiles, sweeps=6))
 
 
-@pytest.mark.usefixtures("busy_member")
+@pytest.mark.usefixtures("as_if_large")
 def test_removal_effects_equal_a_walk_over_the_paths(spark, odd_folder):
     signups, touches = defaultdict(list), defaultdict(set)
     for row in stated("registration_rows", odd_folder):
@@ -124,3 +130,9 @@ def test_removal_effects_equal_a_walk_over_the_paths(spark, odd_folder):
     expected = [(topic, chance(), chance(topic), 1 - chance(topic) / chance()) for topic in topics]
     assert len(expected) == 4
     assert bag(analysing.topic_removal_effects(spark, odd_folder)) == bag(expected)
+
+
+def test_too_many_topics_fail_rather_than_being_cut(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(attribution, "MAX_TOPICS", 3)
+    with pytest.raises(ValueError, match="more than 3 mailing topics"):
+        analysing.topic_removal_effects(spark, odd_folder)

@@ -160,6 +160,7 @@ def test_a_past_turnout_forecast_came_close(spark, medium_folder):
 
 @pytest.mark.parametrize("effect", [0.0, 0.3])
 def test_uplift_recovers_a_planted_effect_despite_biased_follow_ups(spark, tmp_path, effect):
+    # Made-up no-shows. The keen ones both get more follow-ups and return more often anyway.
     rng, fair = random.Random(0), datetime(2025, 3, 1, 10)
     came = {"showed_up": "true", "event_code": "later", "arrived_at": fair + timedelta(days=60)}
     registrations = [{"member_id": "host", **came, "event_code": "missed", "arrived_at": fair}]

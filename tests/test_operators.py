@@ -63,8 +63,8 @@ def test_a_salted_join_spreads_exact_copies_and_nulls(spark, key):
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
 def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
-    matches = skew.rows_matching(spark.range(10), spark.range(8, 11), busy=[9])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    matches = skew.lookup_join(spark.range(10), spark.range(8, 11), ["id"], "left_semi")
     assert ("BroadcastHashJoin" in physical_plan(matches)) == broadcast
     assert bag(matches) == bag([(8,), (9,)])
 

@@ -12,6 +12,7 @@ from fairlead.products import files
 from fairlead.products.audiences import read_audiences
 from fairlead.products.feeds import WeeklyFeed
 from fairlead.products.scoring_run import run_scoring
+from fairlead.reports import dashboard
 from fairlead.reports.selections import Selection
 from fairlead.sources.readers import SourceError, load_tables
 from tests.support import bag, csv_records, physical_plan, stated
@@ -90,6 +91,12 @@ def test_only_selections_with_leads_are_exported(spark, odd_folder, tmp_path):
         assert_best_first(csv_records(export))
 
 
+def test_an_overlong_filter_list_fails_rather_than_being_cut(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(dashboard, "MAX_FILTER_VALUES", 5)
+    with pytest.raises(Exception, match="too many values for the dashboard filter"):
+        publishing.dashboard_report(spark, odd_folder)
+
+
 def test_export_names_neither_clash_nor_leave_the_folder(spark, tmp_path):
     day = date(2026, 5, 4)
     assert "/" not in files.selection_file(files.export_name(Selection(region="../x"), day)).name
