@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairlead.functions.text import flag
 from fairlead.functions.times import duration, month_start, seconds_between
 from fairlead.operators.frames import stack
-from fairlead.operators.skew import busy_members, look_back, salted_join
+from fairlead.operators.skew import BusyKeys, busy_members, look_back, salted_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Tables
@@ -118,5 +118,5 @@ def cohort_retention(tables: Tables) -> DataFrame:
     )
 
 
-def _busiest(tables: Tables) -> list[str]:
+def _busiest(tables: Tables) -> BusyKeys:
     return busy_members(*(tables[name] for name in ACTIVITY_TABLES))

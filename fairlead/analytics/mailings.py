@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairlead.functions.text import flag
 from fairlead.functions.times import duration
 from fairlead.operators.frames import union_all
-from fairlead.operators.skew import busy_members, look_back, lookup_join
+from fairlead.operators.skew import BusyKeys, busy_members, look_back, lookup_join
 from fairlead.reports.activity import typed_campaigns
 from fairlead.sources.filters import in_season, keyed, with_member_key
 from fairlead.sources.schemas import MESSAGE_REACTIONS
@@ -56,13 +56,16 @@ def contact_pressure(messages: DataFrame, window: timedelta = PRESSURE_WINDOW) -
     """
     sends = keyed(messages.select("member_id", "message_id", "sent_at").dropna())
     busy = busy_members(messages)
-    is_busy = F.col("member_id").isin(busy)
     # All steps for an ordinary member fit in one task, and so need a single shuffle.
-    peaks = _peak_loads(sends.where(~is_busy).repartition("member_id"), window, busy=[])
-    return peaks.unionByName(_peak_loads(sends.where(is_busy), window, busy)) if busy else peaks
+    if busy is None:
+        return _peak_loads(sends.repartition("member_id"), window)
+    listed = busy.toDF("member_id")
+    calm, crowded = (sends.join(listed, "member_id", how) for how in ("left_anti", "left_semi"))
+    peaks = _peak_loads(calm.repartition("member_id"), window)
+    return peaks.unionByName(_peak_loads(crowded, window, busy))
 
 
-def _peak_loads(sends: DataFrame, window: timedelta, busy: list[str]) -> DataFrame:
+def _peak_loads(sends: DataFrame, window: timedelta, busy: BusyKeys = None) -> DataFrame:
     bursts = sends.distinct().groupBy("member_id", "sent_at").agg(F.count("*").alias("sent"))
     changes = bursts.withColumn("expires_at", F.col("sent_at") + duration(window)).selectExpr(
         "member_id", "stack(2, sent_at, sent, expires_at, -sent) AS (changed_at, change)"

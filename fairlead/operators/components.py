@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.operators.skew import MIN_BUSY_ROWS, busy_keys, salted_join
+from fairlead.operators.skew import MIN_BUSY_ROWS, BusyKeys, busy_keys, salted_join
 from fairlead.storage.folders import checkpoint
 
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled, highest_degree = _progress(edges)
         if not unsettled:
             return edges.withColumnRenamed("other", "component")
-        busy = busy_keys(_both_ways(edges), "node") if highest_degree >= MIN_BUSY_ROWS else []
+        busy = busy_keys(_both_ways(edges), "node") if highest_degree >= MIN_BUSY_ROWS else None
         edges = checkpoint(_small_star(_large_star(edges, busy), busy))
 
 
@@ -48,18 +48,18 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
     )
 
 
-def _with_smallest_neighbour(edges: DataFrame, busy: list) -> DataFrame:
+def _with_smallest_neighbour(edges: DataFrame, busy: BusyKeys) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("smallest"))
     return salted_join(edges, smallest, ["node"], busy)
 
 
-def _large_star(edges: DataFrame, busy: list) -> DataFrame:
+def _large_star(edges: DataFrame, busy: BusyKeys) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node around it."""
     around = _with_smallest_neighbour(_both_ways(edges), busy)
     return around.where("other > node").selectExpr("other AS node", "smallest AS other")
 
 
-def _small_star(edges: DataFrame, busy: list) -> DataFrame:
+def _small_star(edges: DataFrame, busy: BusyKeys) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     return (
         _with_smallest_neighbour(edges, busy)

@@ -19,32 +19,37 @@ from fairlead.functions.text import clean_key
 from fairlead.functions.times import instant, seconds_between
 from fairlead.operators.frames import union_all
 from fairlead.session import shuffle_partitions
-from fairlead.storage.folders import checkpoint
+from fairlead.storage.folders import checkpoint, is_checkpoint
 
 # A key is busy from this many rows on, as judged by a probe of this share of the table.
 MIN_BUSY_ROWS = 50_000
 PROBE_SHARE = 0.001
-MAX_BUSY_KEYS = 1_000
 
 # How finely a busy key is cut.
 PIECES_PER_PARTITION = 16
 MAX_PIECES = 4_096
 
-MAX_BROADCAST_BYTES = 8 * 2**20
+# A table is broadcast up to this size of its compressed files, or these measures of its rows.
+MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
+#: A table whose one column lists busy keys, or None where there is no such key.
+BusyKeys = DataFrame | None
 
-def busy_keys(rows: DataFrame, key: Column | str) -> list:
-    """The keys with enough rows to hold up a task, estimated in one scan of the key column.
 
-    There are at most ``MAX_BUSY_KEYS``; a key beyond these has under a thousandth of the rows.
-    """
+def busy_keys(rows: DataFrame, key: Column | str) -> BusyKeys:
+    """All keys with enough rows to hold up a task, estimated in one scan of the key column."""
     probe = rows.sample(PROBE_SHARE, seed=0).select(key).toDF("key").dropna()
-    busy = probe.groupBy("key").count().where(F.col("count") >= MIN_BUSY_ROWS * PROBE_SHARE)
-    return [row.key for row in busy.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)]
+    often = probe.groupBy("key").count().where(F.col("count") >= MIN_BUSY_ROWS * PROBE_SHARE)
+    busy = checkpoint(often.select("key"))
+    count, is_small = _measure(busy)
+    if not count:
+        return None
+    return F.broadcast(busy) if is_small else busy
 
 
-def busy_members(*tables: DataFrame) -> list[str]:
+def busy_members(*tables: DataFrame) -> BusyKeys:
     """The busy member keys of some raw source tables, taken together."""
     return busy_keys(union_all(rows.select("member_id") for rows in tables), clean_key("member_id"))
 
@@ -56,11 +61,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     into a broadcast or splits once it has measured both sides.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, on: Sequence[str], busy: Sequence, how: str = "inner"
+    many: DataFrame, one: DataFrame, on: Sequence[str], busy: BusyKeys, how: str = "inner"
 ) -> DataFrame:
     """Join a table with many rows per key to a table with one.
 
@@ -73,20 +78,17 @@ def salted_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``right``, a busy row of
             ``one`` also comes back unmatched for each unused salt, so aggregate afterwards.
     """
-    key = F.col(on[0])
-    is_busy = key.isin(list(busy))
     keeps_unkeyed = how in ("left", "left_anti")
-    if not busy and not keeps_unkeyed:
+    if busy is None and not keeps_unkeyed:
         return many.join(one, list(on), how)
+    is_busy = F.col("_is_busy")
     pieces = _pieces(many)
     spread = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(pieces))
-    salt = F.when(is_busy | key.isNull(), spread).otherwise(0)
+    salt = F.when(is_busy | F.isnull(on[0]), spread).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_busy, pieces - 1).otherwise(0))
-    return (
-        many.withColumn("_salt", salt)
-        .join(one.withColumn("_salt", F.explode(salts)), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    many = _mark_busy(many, on[0], busy).withColumn("_salt", salt)
+    one = _mark_busy(one, on[0], busy).withColumn("_salt", F.explode(salts))
+    return many.join(one, [*on, "_salt"], how).drop("_salt", "_is_busy")
 
 
 def lookup_join(
@@ -94,10 +96,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join to a narrow table with one row per key, which may turn out small or large.
 
-    If its count allows, it is broadcast and ``many`` is not shuffled at all. Otherwise the join is
-    salted. Either side may be read twice, so an expensive one is best a checkpoint.
+    That table is computed once and measured. If its rows and bytes allow, it is broadcast and
+    ``many`` is not shuffled at all. Otherwise the join is salted, after a probe of ``many``.
     """
-    if one.count() <= MAX_BROADCAST_ROWS:
+    if not one.is_cached and not is_checkpoint(one):
+        one = checkpoint(one)
+    _, is_small = _measure(one)
+    if is_small:
         return many.join(F.broadcast(one), list(on), how)
     return salted_join(many, one, on, busy_keys(many, on[0]), how)
 
@@ -106,7 +111,7 @@ def look_back(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    busy: Sequence,
+    busy: BusyKeys,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -131,11 +136,11 @@ def look_back(
         }
 
     rows = rows.withColumns({**sums, **maxima})
-    if not busy:
+    if busy is None:
         return rows.withColumns(earlier(Window.partitionBy(key).orderBy(*order)))
 
-    is_busy = F.col(key).isin(list(busy))
-    rows = _with_periods(checkpoint(rows), order[0], is_busy)
+    is_busy = F.col("_is_busy")
+    rows = _with_periods(checkpoint(_mark_busy(rows, key, busy)), order[0], is_busy)
     carried = (
         rows.where(is_busy)
         .groupBy(key, "_period")
@@ -153,10 +158,25 @@ def look_back(
                 **{name: F.greatest(F.col(name), start[name]) for name in maxima},
             }
         )
-        .drop("_period", "_carried")
+        .drop("_period", "_carried", "_is_busy")
     )
 
 
+def _measure(rows: DataFrame) -> tuple[int, bool]:
+    """The number of rows, and whether they are few and short enough to be broadcast."""
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    count, size = rows.agg(F.count("*"), size).first()
+    return count, count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+
+
+def _mark_busy(rows: DataFrame, key: str, busy: BusyKeys) -> DataFrame:
+    """Add ``_is_busy``, which is true for the listed keys and false or null for the others."""
+    if busy is None:
+        return rows.withColumn("_is_busy", F.lit(False))
+    marks = busy.toDF("_busy_key").withColumn("_is_busy", F.lit(True))
+    return rows.join(marks, F.col(key) == F.col("_busy_key"), "left").drop("_busy_key")
+
+
 def _pieces(rows: DataFrame) -> int:
     """How many pieces to cut a busy key into: enough for hashing to spread them evenly."""
     return min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))

@@ -25,7 +25,8 @@ def glob_escape(path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session, where every task sees the same disk, falls back to a temporary folder.
+    Only a local session, where every task sees the same disk, falls back to a temporary folder,
+    which is removed again when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -33,6 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fairlead-")
+        system, path = _locate(spark, folder)
+        system.deleteOnExit(path)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -44,6 +47,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_checkpoint(rows: DataFrame) -> bool:
+    """Whether these are the rows of a checkpoint, with no further step on top."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one, which is removed again when the application ends."""
     folder = child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
@@ -65,6 +74,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Claim and make an output folder that tasks fill themselves, and return its absolute URI."""
+    system, path = _locate(spark, claim(spark, folder))
+    system.mkdirs(path)
+    return qualified(spark, folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write to this folder ran to its end."""
     return exists(spark, child(folder, COMPLETE_MARKER))

@@ -38,6 +38,11 @@ def frame(spark: SparkSession, table: str, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, records), SCHEMAS[table].ddl)
 
 
+def key_table(spark: SparkSession, keys: list) -> DataFrame | None:
+    """The keys in the form in which busy keys are passed around."""
+    return spark.createDataFrame(pa.table({"key": keys})).hint("broadcast") if keys else None
+
+
 def write_tables(folder: Path, tables: Mapping[str, list[dict]], part: str = "part-0") -> str:
     """Add one file to every source table in a Parquet folder; an empty one if none is given."""
     for table in SCHEMAS:

@@ -13,13 +13,14 @@ from fairlead.operators import skew
 from fairlead.operators.frames import literal_frame
 from fairlead.plans import analysing, jobs
 from tests.odd_tables import BUSY_MEMBER
-from tests.support import bag, stated
+from tests.support import bag, key_table, stated
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
+def as_if_large(spark, monkeypatch):
     """Take the paths of large tables: split some members and fairs, and broadcast no lookup."""
-    monkeypatch.setattr(skew, "busy_keys", lambda *_: [BUSY_MEMBER, "F1", *map(str, range(10, 40))])
+    busy = key_table(spark, [BUSY_MEMBER, "F1", *map(str, range(10, 40))])
+    monkeypatch.setattr(skew, "busy_keys", lambda *_: busy)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
 
 

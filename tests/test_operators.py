@@ -11,7 +11,7 @@ from fairlead.operators import components, skew
 from fairlead.operators.frames import literal_frame, select_available, union_all
 from fairlead.operators.ranking import number_rows, top_k
 from fairlead.operators.skew import busy_members, look_back, salted_join
-from tests.support import bag, physical_plan
+from tests.support import bag, key_table, physical_plan
 
 pytestmark = pytest.mark.usefixtures("no_shortcuts")
 
@@ -43,7 +43,16 @@ def test_top_k_cuts_groups_before_the_shuffle(spark):
 
 def test_busy_members_are_found_under_any_spelling(spark):
     spelling = "coalesce(get(array('7', ' 7.0', 'nan'), int(id % 6)), string(id))"
-    assert busy_members(spark.range(900_000).selectExpr(f"{spelling} AS member_id")) == ["7"]
+    busy = busy_members(spark.range(900_000).selectExpr(f"{spelling} AS member_id"))
+    assert bag(busy) == bag([("7",)])
+
+
+def test_any_number_of_busy_keys_is_found(spark, monkeypatch):
+    rows = spark.range(4_500).selectExpr("id % 3000 AS key")
+    assert skew.busy_keys(rows, "key") is None
+    monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_BUSY_ROWS", 2)
+    assert bag(skew.busy_keys(rows, "key")) == bag(zip(range(1_500)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -51,14 +60,15 @@ def test_busy_members_are_found_under_any_spelling(spark):
 def test_a_salted_join_equals_a_plain_one(spark, how, busy):
     many = spark.range(300).selectExpr("nullif(id % 5, 4) AS key", "id % 2 AS value")
     one = spark.range(1, 7).selectExpr("id AS key", "-id AS label")
-    assert bag(salted_join(many, one, ["key"], busy, how)) == bag(many.join(one, "key", how))
+    salted = salted_join(many, one, ["key"], key_table(spark, busy), how)
+    assert bag(salted) == bag(many.join(one, "key", how))
 
 
 @pytest.mark.parametrize("key", ["1L", "nullif(id, id)"])
 def test_a_salted_join_spreads_exact_copies_and_nulls(spark, key):
     copies = spark.range(0, 6_400, numPartitions=64).selectExpr(f"{key} AS key").checkpoint()
     one = spark.range(3).selectExpr("id AS key", "-id AS label")
-    assert largest_share(salted_join(copies, one, ["key"], [1], "left")) < 0.3
+    assert largest_share(salted_join(copies, one, ["key"], key_table(spark, [1]), "left")) < 0.3
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
@@ -69,6 +79,12 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit, b
     assert bag(matches) == bag([(8,), (9,)])
 
 
+def test_a_few_long_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    notes = spark.range(3).selectExpr("id", "repeat('x', 400) AS note")
+    assert "BroadcastHashJoin" not in physical_plan(skew.lookup_join(spark.range(9), notes, ["id"]))
+
+
 @pytest.mark.parametrize(("size", "broadcast"), [(100, True), (10**8, False)])
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, size, broadcast):
     joined = spark.range(5).join(skew.broadcast_if_small(spark.range(size)), "id", "left")
@@ -90,8 +106,8 @@ def test_looking_back_equals_a_plain_loop(spark, busy, pace):
         expected.append((*event, sum(earlier), max(earlier, default=None)))
 
     rows = literal_frame(spark, events, "key string, time timestamp_ntz, tie int, value int")
-    value = F.col("value")
-    result = look_back(rows, "key", ["time", "tie"], busy, {"total": value}, {"top": value})
+    value, busy_table = F.col("value"), key_table(spark, busy)
+    result = look_back(rows, "key", ["time", "tie"], busy_table, {"total": value}, {"top": value})
     assert bag(result) == bag(expected)
     assert (largest_share(result) < 0.3) == ("busy" in busy)
 
@@ -103,7 +119,7 @@ def test_components_of_a_long_chain_a_ring_and_a_hub(spark, monkeypatch, salted)
     groups[10] = [(40, leaf) for leaf in range(10, 40)]
     if salted:
         monkeypatch.setattr(components, "MIN_BUSY_ROWS", 0)
-        monkeypatch.setattr(components, "busy_keys", lambda *_: [10, 40, 100])
+        monkeypatch.setattr(components, "busy_keys", lambda *_: key_table(spark, [10, 40, 100]))
     links = literal_frame(spark, [*sum(groups.values(), []), (5, 5)], "a int, b int")
     expected = {(n, root) for root, own in groups.items() for link in own for n in link}
     assert bag(components.connected_components(links)) == bag(expected - set(zip(groups, groups)))
