@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlead.functions.text import flag
 from fairlead.functions.times import duration
-from fairlead.operators.frames import literal_frame, union_all
+from fairlead.operators.frames import union_all
 from fairlead.operators.skew import busy_members, look_back
 from fairlead.sources.filters import keyed
+from fairlead.storage.folders import checkpoint
 
 CREDIT_WINDOW = timedelta(days=7)
 
-# Topics are an editorial list. The chain is solved as one matrix with a row per topic.
-MAX_TOPICS = 2_000
+# Paths are followed until the chance that any is still going is lost in the rounding of a double.
+_NEGLIGIBLE = 1e-16
 
 
 def last_click(
@@ -58,21 +58,28 @@ def topic_removal_effects(registrations: DataFrame, messages: DataFrame) -> Data
     """How much of the chance of a first registration is lost without each mailing topic.
 
     The clicked topics of all members form a Markov chain that ends in a registration or in none.
-    Spark counts the chain's transitions; only these counts are collected.
-
-    Raises:
-        ValueError: If the paths hold more than ``MAX_TOPICS`` topics.
+    Removing a topic loses the paths that reach it and would have converted from there, so the
+    expected visits between all states give the effect of every topic at once.
     """
-    transitions = topic_transitions(registrations, messages).take((MAX_TOPICS + 1) ** 2)
-    topics = sorted({topic for step in transitions for topic in step[:2]} - {None})
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"more than {MAX_TOPICS} mailing topics; is the column free text?")
-    effects = literal_frame(
-        messages.sparkSession,
-        _chances(topics, transitions) if topics else [],
-        "topic string, base_chance double, chance_without double",
+    visits = _expected_visits(_chain(checkpoint(topic_transitions(registrations, messages))))
+    won_from_start = visits.where("origin = 'start' AND target = 'won'")
+    base_chance = F.lit(won_from_start.agg(F.sum("visits")).first()[0] or 0.0)
+    lost = F.expr("from_start / from_itself * zeroifnull(to_won)")
+    return (
+        visits.groupBy(F.expr("IF(origin = 'start', target, origin) AS state"))
+        .agg(
+            F.expr("sum(visits) FILTER (WHERE origin = 'start') AS from_start"),
+            F.expr("sum(visits) FILTER (WHERE origin = target) AS from_itself"),
+            F.expr("sum(visits) FILTER (WHERE target = 'won') AS to_won"),
+        )
+        .where("state NOT IN ('start', 'won')")
+        .select(
+            F.expr("substr(state, 2) AS topic"),
+            base_chance.alias("base_chance"),
+            F.greatest(base_chance - lost, F.lit(0.0)).alias("chance_without"),
+        )
+        .selectExpr("*", "1 - try_divide(chance_without, base_chance) AS removal_effect")
     )
-    return effects.selectExpr("*", "1 - try_divide(chance_without, base_chance) AS removal_effect")
 
 
 def topic_transitions(registrations: DataFrame, messages: DataFrame) -> DataFrame:
@@ -102,24 +109,35 @@ def topic_transitions(registrations: DataFrame, messages: DataFrame) -> DataFram
     )
 
 
-def _chances(topics: list[str], transitions: list[Row]) -> list[tuple[str, float, float]]:
-    """Each topic with the chance of reaching a registration, and that chance without the topic.
+def _chain(transitions: DataFrame) -> DataFrame:
+    """The ``chance`` of each step. A state is ``start``, ``won`` or a topic behind a ``#``."""
+    steps = transitions.selectExpr(
+        "nvl('#' || origin, 'start') AS origin", "nvl('#' || target, 'won') AS target", "steps"
+    )
+    # Every visit to a topic is followed by one step, if only the end of the path.
+    visited = F.explode(F.expr("IF(origin = 'start', array(origin, target), array(target))"))
+    departures = steps.withColumn("origin", visited).groupBy("origin").agg(F.expr("sum(steps) n"))
+    return steps.join(departures, "origin").selectExpr("origin", "target", "steps / n AS chance")
 
-    Removing a topic loses the paths that reach it and would have converted from there. One matrix
-    inverse gives this for all topics.
+
+def _expected_visits(chain: DataFrame) -> DataFrame:
+    """How often a path from ``origin`` ``visits`` each ``target``, by repeated squaring.
+
+    Each row holds the visits within n steps and the ``chance`` of being there after exactly n.
+    One join doubles n, so paths of a million steps take twenty joins.
     """
-    state = {topic: index for index, topic in enumerate([None, *topics])}
-    steps = np.zeros((len(state), len(state)))
-    for origin, target, count in transitions:
-        steps[state[origin], state[target]] = count
-    conversions = steps[:, 0].copy()
-    steps[:, 0] = 0
-    # Every visit to a topic is followed by one step, if only the end of the path.
-    departures = steps.sum(axis=0)
-    departures[0] = steps[0].sum()
-
-    visits = np.linalg.inv(np.eye(len(state)) - steps / departures[:, None])
-    converts = visits @ (conversions / departures)
-    reached = visits[0] / visits.diagonal()
-    without = np.clip(converts[0] - reached * converts, 0, converts[0])
-    return [(topic, float(converts[0]), float(without[state[topic]])) for topic in topics]
+    stays = chain.selectExpr("target AS origin", "target", "1D AS visits").distinct()
+    terms = union_all([chain, stays])
+    while True:
+        paths = checkpoint(
+            terms.groupBy("origin", "target").agg(
+                F.expr("sum(chance) AS chance"), F.expr("sum(visits) AS visits")
+            )
+        )
+        if (paths.agg(F.sum("chance")).first()[0] or 0) < _NEGLIGIBLE:
+            return paths
+        first_half = paths.where("chance > 0").selectExpr("origin", "target via", "chance reach")
+        both_halves = first_half.join(paths.withColumnRenamed("origin", "via"), "via").selectExpr(
+            "origin", "target", "reach * chance AS chance", "reach * visits AS visits"
+        )
+        terms = union_all([both_halves, paths.drop("chance")])

@@ -39,8 +39,8 @@ def near_duplicate_emails(accounts: DataFrame) -> DataFrame:
 
     Every address is hashed once whole and once without each of its characters. A replacement
     shows as the same hash at the same gap, and a deletion as a hash equal to a whole address.
-    Addresses are distinct, so the alphabet and their length bound how many can share a hash. The
-    join passes only true matches and hash collisions, and the edit distance settles those.
+    Either join passes only true matches, each once, and hash collisions, which the edit distance
+    settles.
     """
     addresses = checkpoint(
         accounts.select("member_id", folded("email").alias("email"))
@@ -49,17 +49,21 @@ def near_duplicate_emails(accounts: DataFrame) -> DataFrame:
         .agg(F.min("member_id").alias("member_id"))
         .withColumn("address", F.monotonically_increasing_id())
     )
-    variant = "xxhash64(IF(gap = 0, email, overlay(email, '', gap, 1))) AS variant"
-    variants = (
-        addresses.selectExpr("*", "explode(sequence(0, length(email))) AS gap")
-        .selectExpr(variant, "address", "gap")
-        .hint("merge")
+    gaps = addresses.selectExpr("*", "explode(sequence(1, length(email))) AS gap")
+    variant = F.expr("xxhash64(overlay(email, '', gap, 1)) AS variant")
+    variants = gaps.select(variant, "gap", "address").hint("merge")
+    replacements = (
+        variants.toDF("variant", "gap", "a")
+        .join(variants.toDF("variant", "gap", "b"), ["variant", "gap"])
+        .where("a < b")
     )
-    candidates = (
-        variants.toDF("variant", "a", "gap_a")
-        .join(variants.toDF("variant", "b", "gap_b"), "variant")
-        .where("IF(gap_a = gap_b, a < b, gap_a = 0)")
+    # Every character of a run leaves the same text behind, so only the last is taken out.
+    deletions = (
+        gaps.where("substr(email, gap, 1) != substr(email, gap + 1, 1)")
+        .select(variant, F.col("address").alias("a"))
+        .join(addresses.selectExpr("xxhash64(email) AS variant", "address AS b"), "variant")
     )
+    candidates = replacements.select("a", "b").union(deletions.select("a", "b"))
     return (
         candidates.join(addresses.toDF("email_a", "id_a", "a"), "a")
         .join(addresses.toDF("email_b", "id_b", "b"), "b")

@@ -4,81 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.operators.skew import lookup_join
+from fairlead.operators.skew import lookup_join, plan_lookup
 from fairlead.storage.folders import checkpoint
 
 TRAITS = ("region", "level_label", "acquisition_source")
 SWEEPS = 20
 
-# Up to this many combinations of traits, fitting them as arrays beats 60 shuffles.
-MAX_ARRAY_CELLS = 200_000
-
 
 def raking_weights(
-    scored: DataFrame,
-    traits: Sequence[str] = TRAITS,
-    sweeps: int = SWEEPS,
-    max_array_cells: int = MAX_ARRAY_CELLS,
+    scored: DataFrame, traits: Sequence[str] = TRAITS, sweeps: int = SWEEPS
 ) -> DataFrame:
     """A weight per lead such that each trait is spread among leads as among all profiles.
 
-    Leads with equal traits get equal weights, so the fit runs on one row per combination. Profiles
-    with a trait value that no lead has can't be stood for, and don't count towards the targets.
+    A weight is the product of one factor per trait value. The fit reads a table with one row per
+    combination of values, which never changes, and only rewrites the factors of one trait at a
+    time. Profiles with a value that no lead has can't be stood for, and don't count in the targets.
     """
-    cell = F.to_json(F.struct(*traits)).alias("cell")
-    profiles = checkpoint(scored.select("member_id", "eligible", *traits))
+    # Inside an array, null is a value that joins like any other.
+    values = [F.array(trait).alias(trait) for trait in traits]
+    profiles = checkpoint(scored.select("member_id", "eligible", *values))
     cells = checkpoint(
         profiles.groupBy(*traits).agg(
-            cell, F.count("*").alias("profiles"), F.count_if("eligible").alias("leads")
+            F.count("*").alias("profiles"), F.count_if("eligible").alias("leads")
         )
     )
-    leads = profiles.where("eligible").select("member_id", cell)
-    fit = _fit_as_arrays if cells.count() <= max_array_cells else _fit_by_joins
-    return lookup_join(leads, fit(cells, traits, sweeps), ["cell"]).select("member_id", "weight")
-
-
-def _fit_as_arrays(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
-    table = cells.toArrow()
-    leads, profiles = table["leads"].to_numpy(), table["profiles"].to_numpy()
-    codes = [
-        table[trait].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    among_leads = cells.where("leads > 0")
+    factors = {
+        trait: checkpoint(among_leads.selectExpr(trait, f"1D AS {trait}_factor").distinct())
         for trait in traits
-    ]
-
-    def total(amounts: np.ndarray, code: np.ndarray) -> np.ndarray:
-        return np.bincount(code, amounts)[code]
-
-    covered = np.all([total(leads, code) > 0 for code in codes], axis=0)
-    targets = [total(profiles * covered, code) for code in codes]
-    weight, has_leads = np.ones(len(table)), leads > 0
-    for _ in range(sweeps):
-        for code, target in zip(codes, targets):
-            weight[has_leads] *= target[has_leads] / total(weight * leads, code)[has_leads]
-    return cells.sparkSession.createDataFrame(
-        table.select(["cell"]).append_column("weight", [weight])
-    )
-
-
-def _fit_by_joins(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
-    covered = cells
-    for trait in traits:
-        covered = _with_total(covered, F.col("leads"), trait, "total").where("total > 0")
-    for trait in traits:
-        covered = _with_total(covered, F.col("profiles"), trait, f"target_{trait}")
-    fitted = covered.where("leads > 0").withColumn("weight", F.lit(1.0))
-    for _ in range(sweeps):
-        for trait in traits:
-            fitted = _with_total(fitted, F.expr("weight * leads"), trait, "total")
-            fitted = fitted.withColumn("weight", F.expr(f"weight * target_{trait} / total"))
-    return fitted.select("cell", "weight")
-
-
-def _with_total(cells: DataFrame, amount: Column, trait: str, name: str) -> DataFrame:
-    """Add the sum over the cells that share the trait's value. In an array, null joins null."""
-    by_value = checkpoint(cells.drop(name)).withColumn("value", F.array(trait))
-    totals = by_value.groupBy("value").agg(F.sum(amount).alias(name))
-    return lookup_join(by_value, totals, ["value"]).drop("value")
+    }
+    joins = {trait: plan_lookup(profiles, factors[trait], [trait]) for trait in traits}
+
+    def weighted(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        for trait in by:
+            rows = joins[trait](rows, factors[trait])
+        return rows.selectExpr("*", " * ".join(["1D", *(f"{t}_factor" for t in by)]) + " AS weight")
+
+    for trait in list(traits) * sweeps:
+        factors[trait] = checkpoint(
+            weighted(cells, [other for other in traits if other != trait])
+            .groupBy(trait)
+            .agg(F.expr(f"try_divide(sum(profiles), sum(leads * weight)) AS {trait}_factor"))
+            .dropna()
+        )
+    return weighted(profiles.where("eligible"), traits).select("member_id", "weight")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +29,21 @@ def select_available(rows: DataFrame, allowed: Iterable[str]) -> DataFrame:
     return rows.select(*(name for name in allowed if name in present))
 
 
+def row_fingerprint(rows: DataFrame) -> Column:
+    """A 64-bit hash of the whole row. Spark's hash skips nulls, so their places are added."""
+    names = [f"`{name}`" for name in rows.columns]
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})")
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached for the length of a block. Unlike a checkpoint, this leaves no files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
 ) -> DataFrame:

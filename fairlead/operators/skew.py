@@ -8,8 +8,9 @@ split; results are exact and the same for any choice.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -101,10 +102,17 @@ def lookup_join(
     """
     if not one.is_cached and not is_checkpoint(one):
         one = checkpoint(one)
+    return plan_lookup(many, one, on, how)(many, one)
+
+
+def plan_lookup(
+    many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The join that ``lookup_join`` picks, for use on any tables with these sizes and keys."""
     _, is_small = _measure(one)
     if is_small:
-        return many.join(F.broadcast(one), list(on), how)
-    return salted_join(many, one, on, busy_keys(many, on[0]), how)
+        return lambda rows, lookup: rows.join(F.broadcast(lookup), list(on), how)
+    return partial(salted_join, on=on, busy=busy_keys(many, on[0]), how=how)
 
 
 def look_back(
@@ -114,8 +122,9 @@ def look_back(
     busy: BusyKeys,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the earlier rows of each key's timeline.
+    """Add sums, maxima and minima over the earlier rows of each key's timeline.
 
     The timelines of busy keys are cut into periods with about equally many rows. Each period is a
     window of its own, and starts from the totals of those before it, which take one row each.
@@ -125,26 +134,29 @@ def look_back(
         sums: New column names with the values to add up; 0 where no row comes earlier.
         maxima: New column names with the values to take the largest of; null if there is none.
             The maximum of a struct that starts with the time is the latest such struct.
+        minima: Likewise, with the values to take the smallest of.
     """
-    sums, maxima = sums or {}, maxima or {}
+    sums, maxima, minima = sums or {}, maxima or {}, minima or {}
+    extremes = dict.fromkeys(maxima, F.max) | dict.fromkeys(minima, F.min)
 
     def earlier(window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {
             **{name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums},
-            **{name: F.max(name).over(before) for name in maxima},
+            **{name: extreme(name).over(before) for name, extreme in extremes.items()},
         }
 
-    rows = rows.withColumns({**sums, **maxima})
+    rows = rows.withColumns({**sums, **maxima, **minima})
     if busy is None:
         return rows.withColumns(earlier(Window.partitionBy(key).orderBy(*order)))
 
     is_busy = F.col("_is_busy")
     rows = _with_periods(checkpoint(_mark_busy(rows, key, busy)), order[0], is_busy)
+    totals = dict.fromkeys(sums, F.sum) | extremes
     carried = (
         rows.where(is_busy)
         .groupBy(key, "_period")
-        .agg(*(F.sum(n).alias(n) for n in sums), *(F.max(n).alias(n) for n in maxima))
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
         .withColumns(earlier(Window.partitionBy(key).orderBy("_period")))
         .select(key, "_period", F.struct(*sums, *maxima).alias("_carried"))
     )
@@ -156,6 +168,7 @@ def look_back(
             {
                 **{name: F.col(name) + F.coalesce(start[name], F.lit(0)) for name in sums},
                 **{name: F.greatest(F.col(name), start[name]) for name in maxima},
+                **{name: F.least(F.col(name), start[name]) for name in minima},
             }
         )
         .drop("_period", "_carried", "_is_busy")

@@ -21,10 +21,6 @@ DOCUMENT = "dashboard.json"
 TOP_LEADS = 20
 FILTERS = ("regions", "life_moments", "recency_buckets", "classes", "levels")
 
-# The filter lists are the only part of the document whose length the data decides. A longer one
-# means that a source column is corrupt, and stops the job before it is gathered into one row.
-MAX_FILTER_VALUES = 1_000_000
-
 DOCUMENT_SCHEMA = f"""
     kpis struct<total_leads: bigint, class_a: bigint, class_b: bigint, class_c: bigint,
                 median_score: double, total_scored: bigint, no_show_leads: bigint>,
@@ -63,11 +59,9 @@ def build_document(
 
     Args:
         scored: All assessed profiles.
-        leads: The ranked leads, with ``lead_order`` and the display columns.
+        leads: The leads with their class and the other display columns, in any order.
     """
-    best = leads.where(F.col("lead_order") <= TOP_LEADS).select(
-        F.col("lead_order").alias("position"), *DISPLAY_COLUMNS
-    )
+    best = lead_reports.top_leads(leads.select(*DISPLAY_COLUMNS), TOP_LEADS)
     kpis = population.global_kpis(scored, settings.scoring)
     click_rates = activity.campaign_click_rate(tables["campaigns"], settings.season)
     sections = {
@@ -141,9 +135,5 @@ def _as_map(report: DataFrame) -> Column:
 
 
 def _filter_options(facet_values: DataFrame) -> Column:
-    too_long = F.concat(F.lit("too many values for the dashboard filter "), "facet")
-    checked = facet_values.where(
-        F.assert_true(F.col("position") <= MAX_FILTER_VALUES, too_long).isNull()
-    )
     lists = [_in_position_order(F.col("value"), F.col("facet") == f).alias(f) for f in FILTERS]
-    return checked.agg(F.struct(*lists)).scalar()
+    return facet_values.agg(F.struct(*lists)).scalar()

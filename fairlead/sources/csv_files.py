@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,7 +24,11 @@ MISSING_CELLS = (
 
 # A file whose cells may hold line breaks can't be split between readers, so keep files small.
 RECORDS_PER_FILE = 1_000_000
-MAX_HEADER_BYTES = 16_384
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Spark's parser needs to know the most fields that a record may have beyond those of its header.
+_SURPLUS_FIELDS = 20_480
 
 _DIALECT = {
     "header": True,
@@ -50,8 +54,17 @@ def null_if_missing(column: str) -> Column:
     return F.expr(f"IF(`{column}` IN ({spellings}), NULL, `{column}`)")
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write an output folder anew. Part files in name order keep the order of the rows."""
+def write_csv(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), byte_order_mark: bool = False
+) -> None:
+    """Write an output folder anew. Part files in name order keep the order of the rows.
+
+    Args:
+        byte_order_mark: Start each file with the mark by which spreadsheets know UTF-8.
+    """
+    if byte_order_mark:
+        first = next(name for name in rows.columns if name not in partition_by)
+        rows = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
     rows.write.partitionBy(*partition_by).options(
         **_DIALECT,
         lineSep="\n",
@@ -70,13 +83,33 @@ def write_csv_folder(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def files_by_layout(spark: SparkSession, location: str) -> dict[Layout, list[str]]:
-    """The CSV file at a location, or the files in the folder there, grouped by their header."""
-    files = _data_files(spark, location)
-    grouped = defaultdict(list)
-    for file, layout in zip(files, concurrently(spark, lambda f: _layout(spark, f), files)):
-        if layout.header:
-            grouped[layout].append(file)
-    return dict(grouped)
+    """The CSV file at a location, or the files in the folder there, grouped by their header.
+
+    Each file gets a task, which reads to the end of its header and no further.
+    """
+    one_task_per_file = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        one_task_per_file.conf.set(f"spark.sql.files.{setting}", "1t")
+    lines = one_task_per_file.read.text(
+        folders.glob_escape(location), lineSep="\n", recursiveFileLookup=True
+    )
+
+    def read_header(rows: Iterable[Row]) -> Iterator[tuple[tuple, str]]:
+        file = line = ""
+
+        def text() -> Iterator[str]:
+            nonlocal file, line
+            for file, value in rows:
+                for line in io.StringIO(value + "\n", newline=""):
+                    yield line
+
+        csv.field_size_limit(sys.maxsize)
+        if names := next(csv.reader(text()), None):
+            yield (tuple(names), line[len(line.rstrip("\r\n")) :]), unquote(file)
+
+    headers = lines.select("_metadata.file_path", "value").rdd.mapPartitions(read_header)
+    grouped = headers.groupByKey(numPartitions=1).mapValues(sorted).collect()
+    return {Layout(*layout): files for layout, files in sorted(grouped)}
 
 
 def read_cells(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
@@ -84,14 +117,15 @@ def read_cells(spark: SparkSession, layout: Layout, locations: Sequence[str]) ->
 
     Of columns with the same name only the first keeps it.
     """
-    folded = [name.lower() for name in layout.header]
+    first_with = {name.lower(): at for at, name in reversed(list(enumerate(layout.header)))}
     names = tuple(
-        name if name and folded.index(name.lower()) == index else f"{name}_{index}"
+        name if name and first_with[name.lower()] == index else f"{name}_{index}"
         for index, name in enumerate(layout.header)
     )
     return (
         spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
         .options(**_DIALECT, multiLine=True, lineSep=layout.line_end)
+        .option("maxColumns", len(names) + _SURPLUS_FIELDS)
         .csv([folders.glob_escape(location) for location in locations])
     )
 
@@ -101,23 +135,12 @@ def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
     All parts of one output have the same header, so only the first is looked at.
     """
-    files = _data_files(spark, location)
-    if not files:
+    lines = spark.read.text(folders.glob_escape(location), recursiveFileLookup=True)
+    if not (first := lines.first()):
         raise FileNotFoundError(f"no CSV file at {location}")
+    layout = Layout(tuple(next(csv.reader(first))), "\n")
     typed = [
         f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
         for field in StructType.fromDDL(schema)
     ]
-    return read_cells(spark, _layout(spark, files[0]), [location]).selectExpr(*typed)
-
-
-def _data_files(spark: SparkSession, location: str) -> list[str]:
-    listing = spark.read.option("recursiveFileLookup", True).text(folders.glob_escape(location))
-    return sorted(unquote(uri) for uri in listing.inputFiles())
-
-
-def _layout(spark: SparkSession, file: str) -> Layout:
-    start = folders.read_start(spark, file, MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
-    line = io.StringIO(start, newline="").readline()
-    names = line.rstrip("\r\n")
-    return Layout(tuple(next(csv.reader([names]), ())), line[len(names) :] or "\n")
+    return read_cells(spark, layout, [location]).selectExpr(*typed)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlead.functions.text import clean_key
-from fairlead.operators.frames import stack
+from fairlead.operators.frames import row_fingerprint, select_available, stack
+from fairlead.operators.skew import lookup_join
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Source, Tables, conform, table_problems
 from fairlead.sources.schemas import KEYED_TABLES
+from fairlead.storage.folders import checkpoint
 
 SEED = 42
 
@@ -62,7 +63,8 @@ class Sampled(Source):
         parts = self.source.open(spark, table)
         if table_problems(table, parts):
             return parts
-        return [self.sampler({table: conform(part, table)})[table] for part in parts]
+        drawn = (self.sampler({table: conform(part, table)})[table] for part in parts)
+        return [select_available(rows, part.columns) for rows, part in zip(drawn, parts)]
 
 
 def rows_per_member(tables: Tables) -> DataFrame:
@@ -77,14 +79,21 @@ def rows_per_member(tables: Tables) -> DataFrame:
 
 
 def _draw(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Draw by a row's place in its file where the format tells it.
+    """Draw by the rows' values, so that no format, order or split of the files changes the sample.
 
-    ``sample`` seeds each partition, so its rows change with the way the files are split.
+    Equal rows would all share one lot, so of n copies the fraction of n is drawn, rounded by lot.
+    Only fingerprints are shuffled to find them.
     """
-    place = F.xxhash64(
-        F.lit(seed), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index"
+    marked = rows.withColumn("_row", row_fingerprint(rows))
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_row"), 11) / 2**53
+    repeated = checkpoint(marked.groupBy("_row").count().where("count > 1"))
+    singles = lookup_join(marked.where(lot < fraction), repeated, ["_row"], "left_anti")
+    draws = repeated.select("_row", F.ceil(F.col("count") * fraction - lot).alias("_draws"))
+    # Counting in two steps keeps the arrays short however many copies there are.
+    copies = (
+        lookup_join(marked, draws.where("_draws > 0"), ["_row"])
+        .distinct()
+        .withColumn("_from", F.expr("explode(sequence(1, _draws, 10000))"))
+        .withColumn("_copy", F.expr("explode(sequence(_from, least(_from + 9999, _draws)))"))
     )
-    try:
-        return rows.where(F.shiftrightunsigned(place, 11) < fraction * 2**53)
-    except AnalysisException:
-        return rows.sample(fraction, seed=seed)
+    return singles.select(*rows.columns).union(copies.select(*rows.columns))

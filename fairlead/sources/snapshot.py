@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlead.functions.text import clean_key
-from fairlead.operators.frames import literal_frame, stack
+from fairlead.operators.frames import literal_frame, row_fingerprint, stack
+from fairlead.operators.skew import lookup_join
 from fairlead.session import concurrently
 from fairlead.sources.csv_files import write_csv_folder
 from fairlead.sources.readers import CsvFolder, Source, load_tables
@@ -16,6 +17,9 @@ from fairlead.storage import folders
 
 DEFAULT_CAP = 10_000
 
+# A member's rows are kept or left together, unless they would fill more than this share of a cap.
+MEMBER_SHARE = 0.02
+
 # Per table, the id that is hashed and the percentage of its values that is kept.
 HASH_SAMPLES = {
     "registrations": ("registration_id", 30),
@@ -54,17 +58,17 @@ def write_snapshot(
 def _extract(name: str, rows: DataFrame, season: str, cap: int) -> tuple[str, DataFrame, int, int]:
     """A table's name, its rows to write, and the numbers of its rows and of its candidates."""
     is_candidate = _is_candidate(name, season)
-    priority = _priority(rows) if name in KEYED_TABLES else F.lit(0)
-    digits = F.length(F.bin(priority))
+    ranked = _with_priority(rows, cap) if name in KEYED_TABLES else rows
+    digits = F.length(F.bin("_priority")) if name in KEYED_TABLES else F.lit(1)
     # At most 64 rows: how many candidates have a priority of each number of binary digits.
-    counts = dict(rows.groupBy(F.when(is_candidate, digits)).count().collect())
+    counts = dict(ranked.groupBy(F.when(is_candidate, digits)).count().collect())
     total = sum(counts.values())
     candidates = total - counts.pop(None, 0)
     kept = rows.where(is_candidate)
     if name in KEYED_TABLES and candidates > cap:
         # Without this cut, every task would send its best ``cap`` rows to the one that sorts.
         enough = min(d for d in counts if sum(n for e, n in counts.items() if e <= d) >= cap)
-        shortlist = rows.where((digits <= enough) & is_candidate).withColumn("_priority", priority)
+        shortlist = ranked.where((digits <= enough) & is_candidate)
         kept = shortlist.orderBy("_priority", *rows.columns).limit(cap).drop("_priority")
     return name, kept, total, candidates
 
@@ -81,7 +85,15 @@ def _is_candidate(name: str, season: str) -> Column:
     return wanted
 
 
-def _priority(rows: DataFrame) -> Column:
-    """Lowest first. All tables favour the same members, so the snapshot still joins."""
-    owner = F.coalesce(clean_key("member_id"), rows.columns[0], F.lit(""))
-    return F.shiftrightunsigned(F.xxhash64(owner), 1)
+def _with_priority(rows: DataFrame, cap: int) -> DataFrame:
+    """Add ``_priority``, lowest first. All tables favour the same members, so that they still join.
+
+    The rows of a busy member, and those without one, each take their own chance.
+    """
+    owned = rows.withColumn("_owner", clean_key("member_id"))
+    sizes = owned.dropna(subset="_owner").groupBy("_owner").count()
+    busy = sizes.where(F.col("count") > cap * MEMBER_SHARE)
+    marked = lookup_join(owned, busy, ["_owner"], "left")
+    is_ordinary = F.isnotnull("_owner") & F.isnull("count")
+    lot = F.when(is_ordinary, F.xxhash64("_owner")).otherwise(row_fingerprint(rows))
+    return marked.select(*rows.columns, F.shiftrightunsigned(lot, 1).alias("_priority"))

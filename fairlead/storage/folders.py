@@ -47,6 +47,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def columnar_checkpoint(rows: DataFrame) -> DataFrame:
+    """Keep wide rows as Parquet, so that each of many readers pays only for its own columns."""
+    return store(rows, child(scratch_folder(rows.sparkSession, "columns"), "rows"))
+
+
 def is_checkpoint(rows: DataFrame) -> bool:
     """Whether these are the rows of a checkpoint, with no further step on top."""
     plan = rows._jdf.queryExecution().analyzed()
@@ -116,6 +121,11 @@ def claim(spark: SparkSession, location: str) -> str:
     return location
 
 
+def is_output(spark: SparkSession, location: str) -> bool:
+    """Whether this library has written an output to the location."""
+    return exists(spark, _receipt(location)) and exists(spark, location)
+
+
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write an output folder, in place of an earlier attempt, and mark it complete."""
     spark = rows.sparkSession
@@ -129,20 +139,6 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(folder))
 
 
-def read_start(spark: SparkSession, file: str, size: int) -> bytes:
-    """Up to ``size`` bytes from the start of a file, decompressed if its name asks for it."""
-    system, path = _locate(spark, file)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec = codecs.getCodec(path)
-    stream = system.open(path)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        return bytes(stream.readNBytes(size))
-    finally:
-        stream.close()
-
-
 class OwnFolders:
     """The folders that one object has made in this run, and the only ones that it may remove."""
 
