@@ -28,7 +28,7 @@ def at_held_fairs(visits: DataFrame, attended: str = "attended") -> DataFrame:
     """Leave out the fairs that nobody has attended, which are still to come.
 
     Args:
-        visits: Rows with an ``event_code``. They are read three times and are best a checkpoint.
+        visits: Rows with an ``event_code``. They are read twice and are best a checkpoint.
         attended: The condition under which a row shows attendance.
     """
     held = visits.where(attended).select("event_code").distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.operators.skew import lookup_join, plan_lookup
+from fairlead.operators.skew import plan_lookup
 from fairlead.storage.folders import checkpoint
 
 TRAITS = ("region", "level_label", "acquisition_source")

@@ -25,6 +25,7 @@ from fairlead.session import build_session
 from fairlead.sources.demo import DemoData
 from fairlead.sources.readers import Catalog, CsvFolder, ParquetFolder, Source, SourceError
 from fairlead.sources.sampling import Sampled, sample_members, sample_rows
+from fairlead.sources.schemas import SCHEMAS
 
 _SAMPLERS = {"rows": sample_rows, "members": sample_members}
 
@@ -84,6 +85,12 @@ _JOB_OPTIONS = {
     "boundaries": {"type": utc_time, "nargs": "+", "help": "the load times that end each batch"},
     "training_season": {"help": "the season to learn from"},
     "train_before": {"type": utc_time, "help": "learn from the messages sent before this time"},
+    "order_by": {"metavar": "COLUMN", "help": "the column that orders a member's registrations"},
+    "notations": {"nargs": "+", "help": "the date notations to try, such as d.M.yyyy"},
+    "byte_order_mark": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "start CSV files with the mark by which spreadsheets know UTF-8",
+    },
 }
 
 
@@ -124,12 +131,25 @@ def _add_rule_options(command: argparse.ArgumentParser, scoring: bool) -> None:
     now = datetime.now(timezone.utc).isoformat(timespec="seconds")
     group.add_argument("--as-of", type=utc_time, default=now, help="the clock (default: now)")
     group.add_argument("--season", help="such as 25/26 (default: that of the clock)")
+    command.set_defaults(
+        weights=None,
+        require_age=False,
+        require_status=False,
+        birth_notations=ContactRules.birth_notations,
+        first_values_by=Settings.first_values_by,
+    )
     if not scoring:
-        command.set_defaults(weights=None, require_age=False, require_status=False)
         return
     group.add_argument("--weights", type=folder, help="the --out of calibrated_score_weights")
     group.add_argument("--require-age", action="store_true", help="exclude unknown birth dates")
     group.add_argument("--require-status", action="store_true", help="exclude unknown statuses")
+    group.add_argument("--birth-notations", nargs="+", help="how to read them, such as d.M.yyyy")
+    group.add_argument(
+        "--first-values-by",
+        choices=SCHEMAS["registrations"].required(),
+        metavar="COLUMN",
+        help="the column that says which registration is a member's first",
+    )
 
 
 def _add_facet_options(command: argparse.ArgumentParser) -> None:
@@ -150,7 +170,9 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
         contact=ContactRules(
             allow_unknown_age=not options.require_age,
             allow_unknown_status=not options.require_status,
+            birth_notations=tuple(options.birth_notations),
         ),
+        first_values_by=options.first_values_by,
     )
 
 

@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from fairlead.functions.times import TIME_NOTATIONS
+from fairlead.sources.schemas import SCHEMAS
+
 # Raw intent points per registration, attendance and chat, and for ever clicking or opening.
 INTENT_POINTS = {
     "event_registrations": 20,
@@ -75,6 +78,7 @@ class ContactRules:
         adult_days: The minimum age in whole days: 18 years of 365.25 days, rounded up.
         allow_unknown_age: Let accounts without a readable birth date pass. This can admit minors.
         allow_unknown_status: Let accounts without a status pass.
+        birth_notations: The ways to read a birth date, in order of preference; see ``parse_time``.
     """
 
     adult_days: int = 6575
@@ -82,6 +86,7 @@ class ContactRules:
     allow_unknown_status: bool = True
     active_status: str = "Toujours inscrit"
     closed_status: str = "Compte clos"
+    birth_notations: tuple[str, ...] = TIME_NOTATIONS
 
 
 @dataclass(frozen=True)
@@ -92,16 +97,21 @@ class Settings:
         as_of: The clock, in UTC without a zone. Ages and recency count back from it, never from
             the wall clock, so that a run can be repeated.
         season: The season whose messages and campaigns count, such as ``25/26``.
+        first_values_by: The column that orders a member's registrations, for the level, interests
+            and city of the profile. It must be one that every source has.
     """
 
     as_of: datetime
     season: str
     scoring: ScoreRules = ScoreRules()
     contact: ContactRules = ContactRules()
+    first_values_by: str = "registration_id"
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:
             raise ValueError(f"as_of must be a UTC time without a zone, got {self.as_of}")
+        if self.first_values_by not in SCHEMAS["registrations"].required():
+            raise ValueError(f"{self.first_values_by} is no required column of registrations")
 
 
 def season_of(time: datetime) -> str:

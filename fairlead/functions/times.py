@@ -5,6 +5,8 @@ All times are UTC held as ``timestamp_ntz``. Nothing here depends on the session
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -17,18 +19,18 @@ Clock = datetime | str
 
 SECONDS_PER_DAY = 86_400
 
+#: The notations of time text, in order of preference.
+TIME_NOTATIONS = ("yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy", "yyyy/M/d")
+
+# The letters of a notation, from year to second, and how ISO text puts the fields together.
+_FIELDS = "yMdHms"
+_ISO_LAYOUT = "{y}-{M}-{d} {H}:{m}:{s}"
+
 _YEAR = "(?!0000)[0-9]{4}"
 _OFFSET = "[+-][0-9]{2}:[0-9]{2}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _ISO_TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?" + f"(?:Z| UTC|{_OFFSET})?"
 
-# Date notations with slashes in order of preference, each with its rewrite to year-month-day.
-_SLASH_NOTATIONS = {
-    f"(0?[1-9]|1[0-2])/([0-9][0-9]?)/({_YEAR})": "$3-$1-$2",
-    f"([0-9][0-9]?)/([0-9][0-9]?)/({_YEAR})": "$3-$2-$1",
-    f"({_YEAR})/([0-9][0-9]?)/([0-9][0-9]?)": "$1-$2-$3",
-}
-
 
 def instant(clock: Clock) -> Column:
     """The clock as a column. Unlike ``lit``, this gives a fixed time no zone."""
@@ -42,21 +44,26 @@ def duration(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: Column | str, notations: Sequence[str] = TIME_NOTATIONS) -> Column:
     """Read time text as UTC; null if it is unreadable.
 
-    The notations are ``yyyy-MM-dd`` with an optional time and zone, ``M/d/yyyy``, ``d/M/yyyy``
-    and ``yyyy/M/d``. The first that gives a real date wins, so ``03/04/2026`` is 4 March.
+    The first notation that gives a real time wins, so by default ``03/04/2026`` is 4 March.
+    """
+    return F.coalesce(*time_readings(text, notations))
+
+
+def time_readings(text: Column | str, notations: Sequence[str]) -> list[Column]:
+    """The time that the stripped text is in each notation; null where it doesn't fit as a whole.
+
+    In a notation ``yyyy`` is a year of four digits, and ``M``, ``d``, ``H``, ``m`` and ``s`` are
+    numbers of one or two digits, or of exactly two if doubled. All else stands for itself.
+    ``yyyy-MM-dd`` may go on with a time to the second, a fraction and a zone.
+
+    Raises:
+        ValueError: If a notation lacks the year, month or day, or has a field twice.
     """
     raw = as_column(text)
-    notations = "|".join([f"{_ISO_DATE}(?:{_ISO_TIME})?", *_SLASH_NOTATIONS])
-    iso = F.regexp_extract(raw, rf"(?U)^\s*+({notations})\s*+\z", 1)
-    for notation, rewrite in _SLASH_NOTATIONS.items():
-        iso = F.regexp_replace(iso, f"^{notation}$", rewrite)
-    zone = F.concat(F.lit("UTC"), F.regexp_extract(raw, _OFFSET, 0))
-    in_utc = F.convert_timezone(zone, F.lit("UTC"), iso.try_cast("timestamp_ntz"))
-    # Most values are bare dates, which need none of the rewriting.
-    return F.when(raw.rlike(rf"^{_ISO_DATE}\z"), raw.try_cast("timestamp_ntz")).otherwise(in_utc)
+    return [_read_iso(raw) if one == "yyyy-MM-dd" else _read_as(raw, one) for one in notations]
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -89,3 +96,28 @@ def time_slot(time: Column | str, hours: int) -> Column:
     """The number of the slot that holds the time, when all time is cut into equal slots."""
     hour = F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
     return F.floor(hour / hours)
+
+
+def _read_iso(raw: Column) -> Column:
+    iso = F.regexp_extract(raw, rf"(?U)^\s*+({_ISO_DATE}(?:{_ISO_TIME})?)\s*+\z", 1)
+    zone = F.concat(F.lit("UTC"), F.regexp_extract(raw, _OFFSET, 0))
+    in_utc = F.convert_timezone(zone, F.lit("UTC"), iso.try_cast("timestamp_ntz"))
+    # Most values are bare dates, which need none of that.
+    return F.when(raw.rlike(rf"^{_ISO_DATE}\z"), raw.try_cast("timestamp_ntz")).otherwise(in_utc)
+
+
+def _read_as(raw: Column, notation: str) -> Column:
+    """Rewrite text to ISO and cast that: Spark's own patterns raise on some malformed dates."""
+    pattern, fields = "", []
+    for part in re.split("(yyyy|MM?|dd?|HH?|mm?|ss?)", notation):
+        if part == "yyyy" or part[:1] in tuple(_FIELDS[1:]):
+            fields.append(part[0])
+            pattern += f"({_YEAR})" if part == "yyyy" else f"([0-9]{{{len(part)},2}})"
+        else:
+            pattern += re.escape(part)
+    if len(set(fields)) < len(fields) or not set("yMd") <= set(fields):
+        raise ValueError(f"{notation!r} must have yyyy, M and d, and no field twice")
+    groups = {field: f"${number}" for number, field in enumerate(fields, 1)}
+    iso = _ISO_LAYOUT.format_map(dict.fromkeys(_FIELDS, "0") | groups)
+    whole_or_nothing = rf"(?Us)^(?:\s*+{pattern}\s*+\z|.*)"
+    return F.regexp_replace(raw, whole_or_nothing, iso).try_cast("timestamp_ntz")

@@ -1,24 +1,113 @@
-"""Cutting a source table into the batches in which it reached the warehouse."""
+"""Cutting source tables into batches, and knowing which of their rows a store has had already."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlead.functions.times import instant
+from fairlead.operators.frames import row_fingerprint, stack, union_all
+from fairlead.operators.skew import lookup_join
+from fairlead.session import concurrently
+from fairlead.sources.readers import Tables
+from fairlead.storage import folders
 
+_LEDGER_SCHEMA = "table_name string, load_day int, fingerprint bigint, batch int"
 
-def load_batches(boundaries: Sequence[datetime]) -> dict[int, Column]:
-    """A filter on ``loaded_at`` for each batch, numbered from 1, that reaches the scan.
 
-    A batch ends just before each boundary. The last takes the rest, rows without a time included.
+class Batch(NamedTuple):
+    """Rows to merge under one batch number, all from one load period."""
+
+    number: int
+    period: int
+    tables: Tables
+
+
+def load_periods(boundaries: Sequence[datetime]) -> dict[int, Column]:
+    """A filter on ``loaded_at`` for each period, numbered from 1, that reaches the scan.
+
+    A period ends just before each boundary. The last takes the rest, rows without a time included.
     """
     loaded_at = F.col("loaded_at")
-    batches, after_previous = [], F.lit(True)
+    periods, after_previous = [], F.lit(True)
     for boundary in sorted(boundaries):
-        batches.append(after_previous & (loaded_at < instant(boundary)))
+        periods.append(after_previous & (loaded_at < instant(boundary)))
         after_previous = loaded_at >= instant(boundary)
-    return dict(enumerate([*batches, after_previous | loaded_at.isNull()], 1))
+    return dict(enumerate([*periods, after_previous | loaded_at.isNull()], 1))
+
+
+class LoadLedger:
+    """The load day and a fingerprint of every source row in each batch of one store.
+
+    A watermark would miss rows that turn up with an old load time or with none. The ledger finds
+    them: it compares the number of rows per load day, and the rows of only those days that differ.
+    Sources are taken to grow; a row that is changed in place is not noticed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def next_batches(
+        self, tables: Tables, boundaries: Sequence[datetime], applied: int | None
+    ) -> list[Batch]:
+        """Record and return the rows beyond the ``applied`` batch, as a batch per load period."""
+        periods = load_periods(boundaries)
+        if applied:
+            covered = self._covered(applied)
+            unseen = concurrently(self.spark, lambda n: _unseen(tables[n], n, covered), tables)
+            tables = dict(zip(tables, unseen))
+            times = union_all(rows.select("loaded_at") for rows in unseen)
+            periods = {at: rule for at, rule in periods.items() if not times.where(rule).isEmpty()}
+        batches = [
+            Batch(number, period, {name: rows.where(rule) for name, rows in tables.items()})
+            for number, (period, rule) in enumerate(periods.items(), (applied or 0) + 1)
+        ]
+        if batches:
+            number = F.coalesce(*(F.when(periods[one.period], one.number) for one in batches))
+            entries = {
+                name: rows.select(_load_day(), _fingerprint(rows), number.alias("batch"))
+                for name, rows in tables.items()
+            }
+            folders.write_parquet(stack(entries, "table_name"), self._page(batches[0].number))
+        return batches
+
+    def _covered(self, applied: int) -> DataFrame:
+        """The entries of applied batches. A page replaces what a stopped run planned before it."""
+        starts = [int(name) for name in folders.complete_subfolders(self.spark, self.folder)]
+        starts = [start for start in starts if start <= applied]
+        if not starts:
+            raise FileNotFoundError(f"{self.folder} doesn't say which rows the store has merged")
+        return union_all(
+            self.spark.read.schema(_LEDGER_SCHEMA)
+            .parquet(folders.glob_escape(self._page(start)))
+            .where(F.col("batch") < end)
+            for start, end in zip(starts, [*starts[1:], applied + 1])
+        )
+
+    def _page(self, first_batch: int) -> str:
+        return folders.child(self.folder, f"{first_batch:012d}")
+
+
+def _load_day() -> Column:
+    """Rows without a time get a day of their own, which no date has."""
+    return F.coalesce(F.unix_date(F.to_date("loaded_at")), F.lit(-(2**31))).alias("load_day")
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    return row_fingerprint(rows).alias("fingerprint")
+
+
+def _unseen(rows: DataFrame, table: str, covered: DataFrame) -> DataFrame:
+    """The rows beyond those in the ledger; of a repeated row, the further copies."""
+    covered = covered.where(F.col("table_name") == table)
+    marked = rows.select("*", _load_day(), _fingerprint(rows))
+    present, recorded = (side.groupBy("load_day").count() for side in (marked, covered))
+    days = folders.checkpoint(present.subtract(recorded).select("load_day"))
+    marked, covered = (lookup_join(side, days, ["load_day"]) for side in (marked, covered))
+    new = marked.select("fingerprint").exceptAll(covered.select("fingerprint"))
+    return folders.checkpoint(new.join(marked.distinct(), "fingerprint").select(*rows.columns))

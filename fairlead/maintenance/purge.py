@@ -1,108 +1,105 @@
-"""Erasing every row of members who closed their account from working copies of the tables."""
+"""Working copies of the tables, from which members who closed their account are erased."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlead.config import ContactRules
 from fairlead.functions.text import clean_key, strip
-from fairlead.operators.frames import stack
+from fairlead.operators.frames import literal_frame
 from fairlead.operators.skew import lookup_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.session import concurrently
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import KEYED_TABLES, SCHEMAS
 from fairlead.storage import folders
+from fairlead.storage.keyed_table import KeyedTable
 
-_TALLY_SCHEMA = "rows_before bigint, rows_deleted bigint, members_deleted bigint"
+_TALLY_SCHEMA = """
+    table_name string, rows_before bigint, rows_deleted bigint, members_deleted bigint,
+    rows_after bigint"""
 
 
 class WorkingCopies:
-    """Parquet copies of the four keyed tables, and a journal of the purges run on them.
+    """Parquet copies of the four keyed tables, and the record of the keys erased from them.
 
-    A purge really rewrites a copy, since a deletion marker would leave the data on disk. Each
-    step is saved in the journal before the next begins, so a rerun carries on where it stopped.
+    A copy is its source without the rows of any recorded key. A purge first records its keys, and
+    then rewrites a copy from the source, since a deletion marker would leave the data on disk. So
+    new source rows come in, erased ones never return, each table is written once, and a stopped
+    purge leaves no staging copy behind. A copy that neither gains nor loses rows is not touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.tables_folder = folders.child(folder, "working_copies")
-        self.journal_folder = folders.child(folder, "purges")
-
-    def create(self, tables: Tables) -> None:
-        """Copy the source tables, unless that was done: it would bring erased rows back."""
-        if folders.is_complete(self.spark, self.tables_folder):
-            return
-
-        def copy(table: str) -> None:
-            folders.write_parquet(tables[table], self._location(table))
-
-        concurrently(self.spark, copy, KEYED_TABLES)
-        folders.mark_complete(self.spark, self.tables_folder)
+        self._erased = KeyedTable(
+            spark,
+            folders.child(folder, "erased_keys"),
+            "member_key string, purge_id string",
+            keys=["member_key"],
+        )
 
     def read(self, table: str) -> DataFrame:
-        """One copy as it stands."""
-        return self._read(self._location(table), SCHEMAS[table].ddl)
+        """One copy as it stands.
 
-    def purge_closed_accounts(self, purge_id: str, rules: ContactRules) -> DataFrame:
+        Raises:
+            FileNotFoundError: If there is none, or a purge was stopped while writing it.
+        """
+        location = self._location(table)
+        if not folders.is_complete(self.spark, location):
+            raise FileNotFoundError(f"{location} is not a whole copy; run the purge to its end")
+        return self.spark.read.schema(SCHEMAS[table].ddl).parquet(folders.glob_escape(location))
+
+    def erased_keys(self) -> DataFrame:
+        """Every erased ``member_key``, with the ``purge_id`` that erased it."""
+        return self._erased.read()
+
+    def purge_closed_accounts(
+        self, sources: Tables, purge_id: str, rules: ContactRules
+    ) -> DataFrame:
         """Erase the members whose current account version is closed, and account for the rows.
 
         Args:
-            purge_id: Names this purge in the journal. Use the same id to finish a stopped one.
+            purge_id: Names this purge in the record. Use the same id to finish a stopped one.
         """
-        journal = folders.child(self.journal_folder, purge_id)
-
-        def closed_keys() -> DataFrame:
-            accounts = current_accounts(self.read("members"))
-            closed = accounts.where(strip("status") == rules.closed_status)
-            return closed.selectExpr("member_id AS member_key")
+        accounts = current_accounts(sources["members"])
+        closed = accounts.where(strip("status") == rules.closed_status).select(
+            F.col("member_id").alias("member_key"), F.lit(purge_id).alias("purge_id")
+        )
+        newly_closed = closed.join(self.erased_keys(), "member_key", "left_anti")
+        self._erased.upsert(newly_closed, (self._erased.last_batch() or 0) + 1)
 
-        erased = self._once(folders.child(journal, "erased_keys"), "member_key string", closed_keys)
+        is_new = (F.col("purge_id") == purge_id).alias("erased_now")
+        erased = folders.checkpoint(self.erased_keys().select("member_key", is_new))
         tallies = concurrently(
-            self.spark, lambda table: self._purge(table, erased, journal), KEYED_TABLES
+            self.spark, lambda table: self._refresh(table, sources[table], erased), KEYED_TABLES
         )
-        return stack(dict(zip(KEYED_TABLES, tallies)), "table_name")
-
-    def _purge(self, table: str, erased: DataFrame, journal: str) -> DataFrame:
-        step = folders.child(journal, table)
-
-        def with_keys() -> DataFrame:
-            return self.read(table).withColumn("member_key", clean_key("member_id"))
-
-        def survivors() -> DataFrame:
-            return lookup_join(with_keys(), erased, ["member_key"], "left_anti").drop("member_key")
-
-        tally_folder, kept_folder = folders.child(step, "tally"), folders.child(step, "kept")
-        tally = self._once(tally_folder, _TALLY_SCHEMA, lambda: _tally(with_keys(), erased))
-        if not folders.is_complete(self.spark, step):
-            staging = folders.OwnFolders(self.spark)
-            staging.make(kept_folder)
-            kept = self._once(kept_folder, SCHEMAS[table].ddl, survivors)
-            folders.write_parquet(kept, self._location(table))
-            folders.mark_complete(self.spark, step)
-            staging.remove_all_but(set())
-        return tally.withColumn("rows_after", F.lit(self.read(table).count()).cast("bigint"))
-
-    def _once(self, folder: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The result of a step, which is computed and saved unless an earlier attempt did so."""
-        if not folders.is_complete(self.spark, folder):
-            folders.write_parquet(compute(), folder)
-        return self._read(folder, schema)
-
-    def _read(self, folder: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folders.glob_escape(folder))
+        return literal_frame(self.spark, tallies, _TALLY_SCHEMA)
+
+    def _refresh(self, table: str, source: DataFrame, erased: DataFrame) -> tuple:
+        rows = _marked(source, erased)
+        kept, deleted, members = rows.selectExpr(
+            "count_if(erased_now IS NULL)",
+            "count_if(erased_now)",
+            "count(DISTINCT IF(erased_now, member_key, NULL))",
+        ).first()
+        if not self._is_current(table, kept, erased):
+            survivors = rows.where("erased_now IS NULL").select(*source.columns)
+            folders.write_parquet(survivors, self._location(table))
+        return table, kept + deleted, deleted, members, self.read(table).count()
+
+    def _is_current(self, table: str, kept: int, erased: DataFrame) -> bool:
+        if not folders.is_complete(self.spark, self._location(table)):
+            return False
+        stored = _marked(self.read(table), erased)
+        return stored.selectExpr("count(*)", "count(erased_now)").first() == (kept, 0)
 
     def _location(self, table: str) -> str:
         return folders.child(self.tables_folder, f"{table}.parquet")
 
 
-def _tally(rows: DataFrame, erased: DataFrame) -> DataFrame:
-    per_key = rows.groupBy("member_key").agg(F.count("*").alias("rows"))
-    return per_key.join(erased.withColumn("erased", F.lit(True)), "member_key", "left").selectExpr(
-        "zeroifnull(sum(rows)) AS rows_before",
-        "zeroifnull(sum(rows) FILTER (WHERE erased)) AS rows_deleted",
-        "count(erased) AS members_deleted",
-    )
+def _marked(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """Add ``erased_now``: false for the members of earlier purges, and null for those who stay."""
+    keyed = rows.withColumn("member_key", clean_key("member_id"))
+    return lookup_join(keyed, erased, ["member_key"], "left")

@@ -1,25 +1,25 @@
 """Stored tables of accounts, messages and per-member totals, into which batches are merged.
 
-Each merge reduces its batch to one row per key and writes only the keys that change. A replayed
-batch is ignored, and a stop leaves the previous table readable.
+Each merge reduces its batch to one row per key, looks up only those keys and writes only the ones
+that change. A replayed batch is ignored, and a stop leaves the previous table readable.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlead.config import Settings
 from fairlead.functions.text import flag, has_key
-from fairlead.scoring.accounts import (
-    ACCOUNT_TYPE,
-    account_versions,
-    labelled_accounts,
-    with_account_columns,
-)
+from fairlead.maintenance.batches import Batch, LoadLedger
+from fairlead.scoring.accounts import ACCOUNT_TYPE, account_versions, with_account_columns
 from fairlead.scoring.leads import assess
 from fairlead.scoring.profiles import finish_profiles, side_by_side
-from fairlead.scoring.totals import ACTIVITY_TOTALS_SCHEMA, merge_totals, merged_activity
+from fairlead.scoring.totals import activity_totals_schema, merge_totals, merged_activity
 from fairlead.sources.filters import with_member_key
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import MESSAGE_REACTIONS
@@ -29,40 +29,75 @@ from fairlead.storage.keyed_table import KeyedTable
 MESSAGE_FACTS = ("member_id", "journey_id", "season", "sent_at")
 
 
-class AccountStore:
-    """The winning version of every account. A late, older version overwrites nothing."""
+class Store(ABC):
+    """A keyed table that can be brought up to date from whole source tables."""
+
+    def __init__(self, table: KeyedTable) -> None:
+        self._table = table
+        self._ledger = LoadLedger(table.spark, f"{table.folder}_ledger")
+
+    def catch_up(self, sources: Tables, boundaries: Sequence[datetime]) -> None:
+        """Merge the rows that no earlier call has merged, one batch per period of load times."""
+        for batch in self._ledger.next_batches(sources, boundaries, self._table.last_batch()):
+            self._apply(batch)
+
+    @abstractmethod
+    def _apply(self, batch: Batch) -> None:
+        """Merge one batch."""
+
+
+class AccountStore(Store):
+    """The winning version of every account. A late, older version overwrites nothing.
+
+    An account's row holds its ``winners``: each version that was the best at the end of some load
+    period. So the result is the same in whatever order the periods' rows are merged.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.unkeyed_folder = folders.child(folder, "accounts_without_key")
-        self._table = KeyedTable(
-            spark,
-            folders.child(folder, "accounts"),
-            f"member_id string, account {ACCOUNT_TYPE}, first_batch int, ever_consented boolean",
-            keys=["member_id"],
-        )
+        schema = f"member_id string, winners array<struct<period: int, account: {ACCOUNT_TYPE}>>"
+        location = folders.child(folder, "accounts")
+        super().__init__(KeyedTable(spark, location, schema, keys=["member_id"]))
+
+    def merge(self, members: DataFrame, batch: int, period: int | None = None) -> None:
+        """Merge a batch of member rows, setting those without a key aside.
 
-    def merge(self, members: DataFrame, batch: int) -> None:
-        """Merge a batch of member rows, setting those without a key aside."""
+        Args:
+            period: The load period of the rows. By default each batch is a period of its own.
+        """
         if self._table.has_applied(batch):
             return
         _set_aside(members.where(~has_key("member_id")), self.unkeyed_folder, batch)
+        arrived = folders.checkpoint(merge_totals(account_versions(members)))
+        stored = self._table.read(matching=arrived.select("member_id"))
+        entrant = F.struct(F.lit(period or batch).alias("period"), "account")
+        versions = F.sort_array(F.array_append(F.coalesce("stored.winners", F.array()), entrant))
+        beats_earlier = "forall(slice(versions, 1, at), old -> version.account < old.account)"
         changes = (
-            _beside(merge_totals(account_versions(members)), self._table.read(), "member_id")
-            .where("stored IS NULL OR account < stored.account")
-            .withColumns(
-                {
-                    "first_batch": F.coalesce("stored.first_batch", F.lit(batch)),
-                    "ever_consented": F.expr("account.consents OR stored.ever_consented IS TRUE"),
-                }
-            )
+            _beside(arrived, stored, "member_id")
+            .withColumn("versions", versions)
+            .withColumn("winners", F.expr(f"filter(versions, (version, at) -> {beats_earlier})"))
+            .where("NOT winners <=> stored.winners")
         )
         self._table.upsert(changes, batch)
 
     def read(self) -> DataFrame:
-        """The current accounts. ``consent_withdrawn`` marks those that had consent earlier."""
-        accounts = with_account_columns(self._table.read())
+        """The current accounts, each with the period of its ``first_batch``.
+
+        ``consent_withdrawn`` marks those without consent that had it at the end of some period.
+        """
+        accounts = self._table.read().selectExpr(
+            "member_id",
+            "element_at(winners, -1).account AS account",
+            "winners[0].period AS first_batch",
+            "array_contains(winners.account.consents, true) AS ever_consented",
+        )
         withdrawn = F.expr("ever_consented AND NOT consent")
-        return accounts.withColumn("consent_withdrawn", withdrawn).drop("ever_consented")
+        accounts = with_account_columns(accounts).withColumn("consent_withdrawn", withdrawn)
+        return accounts.drop("ever_consented")
+
+    def _apply(self, batch: Batch) -> None:
+        self.merge(batch.tables["members"], batch.number, batch.period)
 
 
 def merge_message_rows(messages: DataFrame, facts: tuple[str, ...] = MESSAGE_FACTS) -> DataFrame:
@@ -78,12 +113,12 @@ def merge_message_rows(messages: DataFrame, facts: tuple[str, ...] = MESSAGE_FAC
     )
 
 
-class MessageStore:
+class MessageStore(Store):
     """One row per message, however often it was delivered or revised, stored by season."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.unkeyed_folder = folders.child(folder, "messages_without_id")
-        self._table = KeyedTable(
+        table = KeyedTable(
             spark,
             folders.child(folder, "messages"),
             """message_id string, member_id string, journey_id bigint, season string,
@@ -92,16 +127,16 @@ class MessageStore:
             keys=["message_id"],
             split_by="season",
         )
+        super().__init__(table)
 
     def merge(self, messages: DataFrame, batch: int) -> None:
         """Merge a batch of message rows, setting those without an id aside."""
         if self._table.has_applied(batch):
             return
         _set_aside(messages.where("message_id IS NULL"), self.unkeyed_folder, batch)
-        # Ids tend to rise with time, so the batch's range keeps most of history out of the shuffle.
-        id_range = messages.agg(F.min("message_id"), F.max("message_id")).first()
-        stored = self._table.read().where(F.col("message_id").between(*id_range))
-        merged = _beside(merge_message_rows(messages), stored, "message_id").withColumns(
+        arrived = folders.checkpoint(merge_message_rows(messages))
+        stored = self._table.read(matching=arrived.select("message_id"))
+        merged = _beside(arrived, stored, "message_id").withColumns(
             {
                 **{name: F.least(name, f"stored.{name}") for name in MESSAGE_FACTS},
                 **{name: F.greatest(name, f"stored.{name}") for name in MESSAGE_REACTIONS},
@@ -123,8 +158,11 @@ class MessageStore:
         """All messages, or those of one season from its own files alone."""
         return self._table.read() if season is None else self._table.read_split(season)
 
+    def _apply(self, batch: Batch) -> None:
+        self.merge(batch.tables["messages"], batch.number)
 
-class TotalsStore:
+
+class TotalsStore(Store):
     """Per-member activity totals, from which profiles are scored without rereading history.
 
     Members who have not registered yet are kept too: their messages and chats count once they do.
@@ -134,26 +172,29 @@ class TotalsStore:
         self, spark: SparkSession, folder: str, settings: Settings, name: str = "member_totals"
     ) -> None:
         self.settings = settings
-        self._table = KeyedTable(
+        table = KeyedTable(
             spark,
             folders.child(folder, name),
-            ACTIVITY_TOTALS_SCHEMA,
+            activity_totals_schema(settings),
             keys=["member_id"],
             combine=merge_totals,
         )
+        super().__init__(table)
 
     def merge(self, activity: Tables, batch: int) -> None:
         """Fold in a batch of registrations, messages and chats."""
-        self.add(merged_activity(activity, self.settings.season), batch)
+        self._table.upsert(merged_activity(activity, self.settings), batch)
 
     def add(self, arrived: DataFrame, batch: int) -> None:
         """Fold in a batch that is already in the form of totals, merged or not."""
         self._table.upsert(merge_totals(arrived), batch)
 
-    def scored_profiles(self, tables: Tables) -> DataFrame:
-        """The assessed profiles, given the members and the dimensions in ``tables``."""
-        members = side_by_side(self._table.read(), labelled_accounts(tables))
-        return assess(finish_profiles(members), self.settings)
+    def scored_profiles(self, accounts: DataFrame) -> DataFrame:
+        """The assessed profiles, given the labelled accounts."""
+        return assess(finish_profiles(side_by_side(self._table.read(), accounts)), self.settings)
+
+    def _apply(self, batch: Batch) -> None:
+        self.merge(batch.tables, batch.number)
 
 
 def _beside(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -16,9 +16,9 @@ from fairlead.storage.folders import checkpoint
 
 MODEL_NAME = "no_show_model"
 
-_TICKET_FEATURES = ("category", "registration_type", "visitor_profile", "level")
+TICKET_FEATURES = ("category", "registration_type", "visitor_profile", "level")
 _ACCOUNT_FEATURES = ("acquisition_source", "level_id", "has_phone")
-FEATURES = (*_TICKET_FEATURES, *_ACCOUNT_FEATURES, "missed_before", "came_before")
+FEATURES = (*TICKET_FEATURES, *_ACCOUNT_FEATURES, "missed_before", "came_before")
 
 # Added to a member's number of past fairs, so that one or two of them weigh little.
 _HISTORY_DAMPING = 3
@@ -38,7 +38,7 @@ def visit_cases(tables: Tables, training_season: str) -> DataFrame:
         .agg(
             F.bool_and(~flag("showed_up")).alias("missed"),
             F.bool_or(F.col("season").eqNullSafe(training_season)).alias("for_training"),
-            *(F.min(name).alias(name) for name in _TICKET_FEATURES),
+            *(F.min(name).alias(name) for name in TICKET_FEATURES),
         )
     )
     missed, came = _other_training_cases(F.col("missed")), _other_training_cases(~F.col("missed"))
@@ -61,10 +61,11 @@ def train_and_predict(tables: Tables, training_season: str, folder: str) -> Data
     cases = checkpoint(visit_cases(tables, training_season))
     model = classifier.fit(cases.where("for_training"), "missed", FEATURES)
     saved = classifier.keep(cases.sparkSession, model, folder, MODEL_NAME)
-    settled = at_held_fairs(cases, attended="NOT missed").where("NOT for_training")
-    classifier.report_quality(MODEL_NAME, classifier.predict(saved, settled), "missed")
-    predictions = classifier.predict(saved, cases.where("NOT for_training"))
-    return predictions.select("member_id", "event_code", "missed", "probability")
+    scored = classifier.predict(saved, cases.where("NOT for_training"))
+    predictions = checkpoint(scored.select("member_id", "event_code", "missed", "probability"))
+    settled = at_held_fairs(predictions, attended="NOT missed")
+    classifier.report_quality(MODEL_NAME, settled, "missed")
+    return predictions
 
 
 def _other_training_cases(outcome: Column) -> Column:

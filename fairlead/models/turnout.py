@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairlead.config import season_of
 from fairlead.functions.text import flag, non_empty
 from fairlead.functions.times import instant
 from fairlead.storage.folders import checkpoint
@@ -17,11 +18,16 @@ CYCLE = timedelta(weeks=52)
 # A city's show rate is pulled towards the overall one by this many registrations' worth.
 SHOW_RATE_DAMPING = 50
 
+# A fair of the running season for which nobody has signed up for longer is taken to be over.
+MAX_QUIET_DAYS = 90
+
 
 def forecast_turnout(registrations: DataFrame, as_of: datetime) -> DataFrame:
-    """One forecast per fair that has registrations but no arrivals by ``as_of``.
+    """One forecast per coming fair: one with registrations but no arrivals by ``as_of``.
+
+    A fair that nobody attended is not coming once its season has passed or its sign-ups have ended.
 
-    The source has no fair dates. A city's coming fairs are therefore matched, in the order in which
+    Registrations hold no fair dates, so a city's coming fairs are matched, in the order in which
     they opened, with those that it held over the past year. A matched fair is expected to gain what
     its predecessor gained from the same point on (``basis`` is ``previous edition``). Any other is
     expected to grow like all held fairs did from the same age (``all fairs``), or to stay as it is
@@ -34,7 +40,7 @@ def forecast_turnout(registrations: DataFrame, as_of: datetime) -> DataFrame:
     fairs = _fairs(curves, gain_after=a_year_ago)
     held = fairs.where("held_on IS NOT NULL")
     age = F.datediff(F.lit(as_of.date()), "opened_on")
-    coming = _in_turn(fairs.where("held_on IS NULL"), "opened_on").select(
+    coming = _in_turn(fairs.where(_is_coming(as_of)), "opened_on").select(
         "event_code", "city", "turn", "registrations", age.alias("age")
     )
     predecessors = _in_turn(held.where(F.col("held_on") > a_year_ago), "held_on").select(
@@ -62,6 +68,13 @@ def forecast_turnout(registrations: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def _is_coming(as_of: datetime) -> Column:
+    running = season_of(as_of)
+    season = F.coalesce("season", F.lit(running))
+    still_open = F.datediff(F.lit(as_of.date()), "last_signup_on") <= MAX_QUIET_DAYS
+    return F.isnull("held_on") & ((season > running) | ((season == running) & still_open))
+
+
 def _signup_curves(registrations: DataFrame, as_of: datetime) -> DataFrame:
     """Per fair and day: the distinct registrations made, and how many of them have arrived."""
     clock = instant(as_of)
@@ -74,13 +87,14 @@ def _signup_curves(registrations: DataFrame, as_of: datetime) -> DataFrame:
             F.to_date(F.min("registered_at")).alias("day"),
             F.min(arrival).alias("arrived_on"),
             F.min(non_empty("city")).alias("city"),
+            F.min(F.regexp_substr("season", F.lit(r"^\d\d/\d\d\z"))).alias("season"),
         )
         .groupBy("event_code", "day")
         .agg(
             F.count("*").alias("signups"),
             F.count("arrived_on").alias("arrivals"),
             F.min("arrived_on").alias("held_on"),
-            F.mode("city", deterministic=True).alias("city"),
+            *_most_common("city", "season"),
         )
     )
 
@@ -88,8 +102,9 @@ def _signup_curves(registrations: DataFrame, as_of: datetime) -> DataFrame:
 def _fairs(curves: DataFrame, gain_after: date) -> DataFrame:
     """One row per fair; ``gain`` counts the registrations made after the given day."""
     return curves.groupBy("event_code").agg(
-        F.mode("city", deterministic=True).alias("city"),
+        *_most_common("city", "season"),
         F.min("day").alias("opened_on"),
+        F.max("day").alias("last_signup_on"),
         F.min("held_on").alias("held_on"),
         F.sum("signups").alias("registrations"),
         F.sum("arrivals").alias("arrivals"),
@@ -97,6 +112,10 @@ def _fairs(curves: DataFrame, gain_after: date) -> DataFrame:
     )
 
 
+def _most_common(*columns: str) -> list[Column]:
+    return [F.mode(name, deterministic=True).alias(name) for name in columns]
+
+
 def _in_turn(fairs: DataFrame, day: str) -> DataFrame:
     order = Window.partitionBy("city").orderBy(day, "event_code")
     return fairs.withColumn("turn", F.row_number().over(order))

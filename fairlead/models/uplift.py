@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,15 +14,20 @@ from fairlead.config import Settings
 from fairlead.functions.text import clean_key, flag
 from fairlead.functions.times import instant
 from fairlead.models import classifier
-from fairlead.operators.frames import union_all
+from fairlead.operators.frames import literal_frame, union_all
 from fairlead.operators.skew import lookup_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Tables
-from fairlead.storage.folders import checkpoint
+from fairlead.sources.sampling import hash_bucket
+from fairlead.storage.folders import checkpoint, child, write_parquet
+
+log = logging.getLogger(__name__)
 
 MODEL_NAME = "uplift_model"
+QUALITY_REPORT = "uplift_quality"
+HELD_OUT_PERCENT = 25
 
 # A message within these days after the missed fair is a follow-up.
 FOLLOW_UP_DAYS = 14
@@ -41,26 +47,51 @@ def reengagement_uplift(tables: Tables, settings: Settings, folder: str) -> Data
     The model learns from misses old enough for their outcome to be known, with the follow-up as a
     feature beside the member's behaviour up to the miss. Follow-ups were not sent at random, so
     ``uplift`` is causal only as far as that behaviour explains who got one.
+
+    A quarter of the members is held out of training, and the model's quality on their misses is
+    logged and saved beside it. ``in_training`` marks the cases that it has learnt from.
+    ``actionable`` marks those for which a follow-up can still be chosen: the member may be
+    contacted, has had none, has not come back, and missed the fair within the follow-up period.
     """
-    cases = checkpoint(miss_cases(tables, settings))
-    training = _with_treatment(cases.where("returned IS NOT NULL"), F.col("followed_up"))
-    fitted = classifier.fit(training, "returned", FEATURES)
+    is_settled, held_out = F.isnotnull("returned"), hash_bucket("member_id") < HELD_OUT_PERCENT
+    cases = miss_cases(tables, settings).withColumn("in_training", is_settled & ~held_out)
+    cases = checkpoint(cases)
+    as_treated = _with_treatment(cases, F.col("followed_up"))
+    fitted = classifier.fit(as_treated.where("in_training"), "returned", FEATURES)
     model = classifier.keep(cases.sparkSession, fitted, folder, MODEL_NAME)
+    _report_quality(classifier.predict(model, as_treated.where(is_settled & held_out)), folder)
 
     latest = cases.where("is_latest")
     for name, treated in {"chance_with": True, "chance_without": False}.items():
         latest = classifier.predict(model, _with_treatment(latest, F.lit(treated)), name)
+    is_recent = F.datediff(F.lit(settings.as_of.date()), "missed_on") <= FOLLOW_UP_DAYS
+    is_open = F.expr("contactable AND NOT followed_up AND NOT came_back")
     return latest.select(
         "member_id",
         "missed_on",
         "contactable",
         "followed_up",
+        "came_back",
+        "in_training",
+        (is_recent & is_open).alias("actionable"),
         "chance_with",
         "chance_without",
         F.expr("chance_with - chance_without AS uplift"),
     )
 
 
+def _report_quality(held_out: DataFrame, folder: str) -> None:
+    """An uplift is a difference of two chances, so each of the two is checked on its own cases."""
+    arms = [
+        (treated, *classifier.quality(held_out.where(F.col("followed_up") == treated), "returned"))
+        for treated in (True, False)
+    ]
+    schema = "followed_up boolean, cases bigint, observed double, expected double, auc double"
+    report = literal_frame(held_out.sparkSession, arms, schema)
+    log.info("%s on held-out cases: %s", MODEL_NAME, [arm.asDict() for arm in report.collect()])
+    write_parquet(report, child(folder, QUALITY_REPORT))
+
+
 def miss_cases(tables: Tables, settings: Settings) -> DataFrame:
     """One case per member and day of a missed fair. ``returned`` is null while it is too early."""
     days = Window.partitionBy("member_id").orderBy("day_number")
@@ -72,8 +103,10 @@ def miss_cases(tables: Tables, settings: Settings) -> DataFrame:
     def magnitude_so_far(kind: str) -> Column:
         return F.floor(F.log2(F.sum(kind).over(days) + 1))
 
+    def latest(kind: str) -> Column:
+        return F.max(F.expr(f"IF({kind} > 0, day, NULL)")).over(Window.partitionBy("member_id"))
+
     is_settled = F.date_add("day", horizon) < F.lit(settings.as_of.date())
-    latest_miss = F.max(F.expr("IF(miss > 0, day, NULL)")).over(Window.partitionBy("member_id"))
     misses = (
         _daily_activity(tables, settings.as_of)
         .withColumn("day_number", F.unix_date("day"))
@@ -82,7 +115,8 @@ def miss_cases(tables: Tables, settings: Settings) -> DataFrame:
                 **{f"past_{kind}": magnitude_so_far(kind) for kind in _KINDS},
                 "followed_up": occurs("message", 1, FOLLOW_UP_DAYS),
                 "returned": F.when(is_settled, occurs("attendance", FOLLOW_UP_DAYS + 1, horizon)),
-                "is_latest": F.col("day") == latest_miss,
+                "came_back": F.coalesce(latest("attendance") > F.col("day"), F.lit(False)),
+                "is_latest": F.col("day") == latest("miss"),
                 "month": F.monthname("day"),
             }
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from fairlead.operators.frames import literal_frame
 from fairlead.storage.folders import checkpoint
 
+# About how many values each pass of a selection looks at in one place.
+SELECTION_SAMPLE = 10_000
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
@@ -51,6 +55,27 @@ def number_rows(
     )
 
 
+def kth_smallest(values: DataFrame, k: int, count: int) -> object:
+    """The value of rank ``k``, from 1, in a column of ``count`` distinct values, without a shuffle.
+
+    This is the selection of Floyd and Rivest (1975): a sample gives two values that most likely
+    enclose the wanted one, and counting tells for sure. Each pass leaves about a 25th of the rest.
+    """
+    value = F.col(values.columns[0])
+    while count > SELECTION_SAMPLE:
+        sample = sorted(values.sample(SELECTION_SAMPLE / count, seed=count).collect())
+        expected, margin = k * len(sample) // count, 2 * math.isqrt(len(sample))
+        (low,), *_, (high,) = sample[max(expected - margin, 0) : expected + margin]
+        below, up_to_high = values.agg(F.count_if(value < low), F.count_if(value <= high)).first()
+        if k <= below:
+            values, count = values.where(value < low), below
+        elif k <= up_to_high:
+            values, k, count = values.where(value.between(low, high)), k - below, up_to_high - below
+        else:
+            values, k, count = values.where(value > high), k - up_to_high, count - up_to_high
+    return sorted(values.collect())[k - 1][0]
+
+
 def top_k(
     rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,10 +10,10 @@ from fairlead.analytics import attribution, behaviour, fairs, identity, mailings
 from fairlead.analytics.raking import raking_weights
 from fairlead.config import Settings, Weights
 from fairlead.plans.defaults import HISTORY_WEEKS, SETTINGS, WEIGHT_SCENARIOS
-from fairlead.plans.inputs import Origin, ranked_leads, scored, scoring_tables
+from fairlead.plans.inputs import Origin, classed_leads, scored, scoring_tables
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.history import leads_at, weekly_clocks
-from fairlead.scoring.leads import rank_leads, scored_profiles
+from fairlead.scoring.leads import class_leads, scored_profiles
 from fairlead.scoring.scores import SUB_SCORES
 from fairlead.sources.readers import load_table, load_tables
 from fairlead.sources.schemas import ACTIVITY_TABLES, KEYED_TABLES
@@ -25,7 +25,8 @@ def member_actions(spark: SparkSession, source: Origin) -> DataFrame:
     An action is a registration, an attendance, a click or a chat. Each comes with the seconds since
     the one before.
     """
-    return behaviour.member_timelines(load_tables(spark, source, ACTIVITY_TABLES))
+    tables = load_tables(spark, source, ACTIVITY_TABLES, needs=["arrived_at"])
+    return behaviour.member_timelines(tables)
 
 
 def signup_funnel(spark: SparkSession, source: Origin) -> DataFrame:
@@ -34,7 +35,7 @@ def signup_funnel(spark: SparkSession, source: Origin) -> DataFrame:
     The stages must come in that order; staying engaged is a click or chat within 30 days of
     attending. It shows which sources bring members worth having.
     """
-    return behaviour.signup_funnel(load_tables(spark, source, KEYED_TABLES))
+    return behaviour.signup_funnel(load_tables(spark, source, KEYED_TABLES, needs=["arrived_at"]))
 
 
 def cohort_retention(spark: SparkSession, source: Origin) -> DataFrame:
@@ -43,7 +44,8 @@ def cohort_retention(spark: SparkSession, source: Origin) -> DataFrame:
     One row per cohort and month since, with the share of its accounts that did anything in that
     month.
     """
-    return behaviour.cohort_retention(load_tables(spark, source, KEYED_TABLES))
+    tables = load_tables(spark, source, KEYED_TABLES, needs=["arrived_at"])
+    return behaviour.cohort_retention(tables)
 
 
 def registration_attribution(spark: SparkSession, source: Origin) -> DataFrame:
@@ -51,7 +53,8 @@ def registration_attribution(spark: SparkSession, source: Origin) -> DataFrame:
 
     One row per member and registration time. The journey is null where no click qualifies.
     """
-    return attribution.last_click(**load_tables(spark, source, ["registrations", "messages"]))
+    tables = load_tables(spark, source, ["registrations", "messages"], needs=["journey_id"])
+    return attribution.last_click(**tables)
 
 
 def topic_removal_effects(spark: SparkSession, source: Origin) -> DataFrame:
@@ -60,7 +63,7 @@ def topic_removal_effects(spark: SparkSession, source: Origin) -> DataFrame:
     Unlike last-click credit, it also values topics that come early in a member's path. One row per
     topic.
     """
-    tables = load_tables(spark, source, ["registrations", "messages"])
+    tables = load_tables(spark, source, ["registrations", "messages"], needs=["topic"])
     return attribution.topic_removal_effects(**tables)
 
 
@@ -72,7 +75,7 @@ def journey_performance(
     A message counts once however often it was delivered. A journey known to only one of the two
     systems is listed too.
     """
-    tables = load_tables(spark, source, ["messages", "campaigns"])
+    tables = load_tables(spark, source, ["messages", "campaigns"], needs=["journey_id"])
     return mailings.journey_performance(**tables, season=settings.season)
 
 
@@ -92,7 +95,7 @@ def unsubscribe_suppression(
     Their accounts still show consent, so the contact rules let them through.
     """
     tables = scoring_tables(spark, source)
-    leads = rank_leads(scored_profiles(tables, settings), settings, ["member_id", "lead_class"])
+    leads = class_leads(scored_profiles(tables, settings), settings, ["member_id", "lead_class"])
     return mailings.unsubscribed_leads(leads, tables["messages"])
 
 
@@ -138,7 +141,7 @@ def score_backtest(
     A lead responds by registering, clicking or chatting. Lift above 1 means that a class did better
     than all leads together.
     """
-    tables = scoring_tables(spark, source)
+    tables = scoring_tables(spark, source, needs=["loaded_at"])
     clocks = weekly_clocks(settings.as_of - score_checks.RESPONSE_WINDOW, weeks)
     responses = score_checks.with_response(leads_at(tables, clocks, settings), tables, clocks)
     return score_checks.response_by_class(responses)
@@ -152,7 +155,7 @@ def class_transitions(
     A null class stands for not being a lead in that week.
     """
     clocks = weekly_clocks(settings.as_of, weeks)
-    history = leads_at(scoring_tables(spark, source), clocks, settings)
+    history = leads_at(scoring_tables(spark, source, needs=["loaded_at"]), clocks, settings)
     return score_checks.class_transitions(history, clocks)
 
 
@@ -167,7 +170,7 @@ def weight_sensitivity(
     One row per scenario, old class and new class. Few moves mean that the exact weights matter
     little.
     """
-    leads = ranked_leads(spark, source, settings, ["member_id", "lead_class", *SUB_SCORES])
+    leads = classed_leads(spark, source, settings, ["member_id", "lead_class", *SUB_SCORES])
     return score_checks.class_moves(leads, scenarios, settings.scoring)
 
 

@@ -32,7 +32,7 @@ def approx_journey_reach(spark: SparkSession, source: Origin, out: str | None =
     Distinct counts can't be added up, but sketches can. A null journey or month stands for all of
     them.
     """
-    summaries = sketches.reach_sketches(load_table(spark, source, "messages"))
+    summaries = sketches.reach_sketches(load_table(spark, source, "messages", needs=["journey_id"]))
     stored = store(summaries, child(output_folder(spark, out), "reach_sketches"))
     return sketches.journey_reach(stored)
 
@@ -44,7 +44,8 @@ def approx_topic_overlap(
 
     Partners can so be quoted the size of a combined audience without rereading the messages.
     """
-    summaries = sketches.audience_sketches(load_table(spark, source, "messages"), settings.season)
+    messages = load_table(spark, source, "messages", needs=["topic"])
+    summaries = sketches.audience_sketches(messages, settings.season)
     stored = store(summaries, child(output_folder(spark, out), "audience_sketches"))
     return sketches.topic_overlap(stored)
 
@@ -64,4 +65,5 @@ def approx_chat_quantiles(spark: SparkSession, source: Origin) -> DataFrame:
 
     Gives the median and the 90th and 99th percentile. Negative and missing values are left out.
     """
-    return sketches.chat_quantiles(load_table(spark, source, "chats"))
+    chats = load_table(spark, source, "chats", needs=["input_tokens", "output_tokens"])
+    return sketches.chat_quantiles(chats)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlead.config import Settings
 from fairlead.operators.frames import literal_frame
-from fairlead.scoring.leads import rank_leads, scored_profiles
+from fairlead.scoring.leads import class_leads, rank_leads, scored_profiles
 from fairlead.sources.readers import Source, Tables, load_tables
 from fairlead.sources.schemas import SCHEMAS, SCORING_TABLES
 from fairlead.storage.folders import scratch_folder
@@ -17,15 +17,18 @@ from fairlead.storage.folders import scratch_folder
 Origin = Source | str
 
 
-def scoring_tables(spark: SparkSession, source: Origin, unused: Sequence[str] = ()) -> Tables:
+def scoring_tables(
+    spark: SparkSession, source: Origin, unused: Sequence[str] = (), needs: Sequence[str] = ()
+) -> Tables:
     """The tables behind the scores.
 
     Args:
         unused: Tables on which the job's result doesn't depend. They stay empty and needn't exist.
+        needs: The on-demand columns that the job uses besides; see ``load_tables``.
     """
     needed = [name for name in SCORING_TABLES if name not in unused]
     empty = {name: literal_frame(spark, [], SCHEMAS[name].ddl) for name in unused}
-    return load_tables(spark, source, needed) | empty
+    return load_tables(spark, source, needed, needs) | empty
 
 
 def scored(
@@ -49,6 +52,13 @@ def ranked_leads(
     return rank_leads(scored(spark, source, settings), settings, columns)
 
 
+def classed_leads(
+    spark: SparkSession, source: Origin, settings: Settings, columns: Sequence[str]
+) -> DataFrame:
+    """These columns of the leads in any order, for jobs that need their class but no ranking."""
+    return class_leads(scored(spark, source, settings), settings, columns)
+
+
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """The given folder, or else a new one that lasts as long as the application."""
     return str(out) if out else scratch_folder(spark, "fairlead")

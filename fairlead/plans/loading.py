@@ -14,7 +14,7 @@ from fairlead.sources import registration_files, sampling, snapshot
 from fairlead.sources.csv_files import write_csv_folder
 from fairlead.sources.filters import apply_source_filters
 from fairlead.sources.readers import CsvFolder, in_catalog, load_table, load_tables
-from fairlead.sources.schemas import KEYED_TABLES
+from fairlead.sources.schemas import EVERY_COLUMN, KEYED_TABLES
 from fairlead.storage.folders import child
 
 
@@ -25,7 +25,7 @@ def warehouse_load(spark: SparkSession, source: Origin, settings: Settings = SET
     is registered as temporary views first.
     """
     with in_catalog(spark, source) as catalog:
-        tables = load_tables(spark, catalog)
+        tables = load_tables(spark, catalog, needs=EVERY_COLUMN)
         return quality.load_account(tables, apply_source_filters(tables, settings.season))
 
 
@@ -35,8 +35,9 @@ def csv_folder_load(spark: SparkSession, source: Origin, out: str | None = None)
     The counts of rows, nulls, distinct values and characters show whether text came through intact.
     Cells such as NA and nan count as missing.
     """
+    tables = load_tables(spark, source, needs=EVERY_COLUMN)
     folder = child(output_folder(spark, out), "csv_export")
-    write_csv_folder(load_tables(spark, source), folder)
+    write_csv_folder(tables, folder)
     return quality.text_fingerprints(load_tables(spark, CsvFolder(folder)))
 
 
@@ -75,7 +76,7 @@ def sample_fraction(spark: SparkSession, source: Origin) -> DataFrame:
     """List the rows that the seeded trial sample draws from the four large tables.
 
     The sample takes 5% of registrations, 10% of members and of messages, and 1% of campaigns. The
-    same files always give the same rows.
+    same tables always give the same rows, whatever their format and order.
     """
     tables = load_tables(spark, source, list(sampling.TRIAL_FRACTIONS))
     drawn = {}
@@ -110,4 +111,5 @@ def source_quality_audit(
     One row per table, to be read before scoring. A key dangles if no account has it, and a row is
     late if it was loaded over 48 hours after its last change.
     """
-    return quality.audit_sources(load_tables(spark, source, KEYED_TABLES), settings.as_of)
+    tables = load_tables(spark, source, KEYED_TABLES, needs=["arrived_at", "loaded_at"])
+    return quality.audit_sources(tables, settings.as_of)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from fairlead.config import Settings
 from fairlead.functions.times import instant
-from fairlead.maintenance.batches import load_batches
 from fairlead.maintenance.purge import WorkingCopies
 from fairlead.maintenance.stores import AccountStore, MessageStore, TotalsStore
 from fairlead.plans.defaults import BATCH_BOUNDARIES, HISTORY_WEEKS, SETTINGS
 from fairlead.plans.inputs import Origin, output_folder, scoring_tables
 from fairlead.products.feeds import WeeklyFeed
+from fairlead.scoring.accounts import labelled_accounts
 from fairlead.scoring.history import ScoreHistory, leads_at, weekly_clocks
-from fairlead.sources.readers import load_table, load_tables
+from fairlead.sources.readers import load_tables
 from fairlead.sources.schemas import ACTIVITY_TABLES, KEYED_TABLES
 
 _REFRESHED_COLUMNS = (
@@ -39,7 +39,7 @@ def weekly_score_history(
     Later loads never change a past week. Weeks that are already stored are kept, so a rerun resumes
     after a stop, and a clock exactly one week on adds just that week.
     """
-    tables = scoring_tables(spark, source)
+    tables = scoring_tables(spark, source, needs=["loaded_at"])
     clocks = weekly_clocks(settings.as_of, weeks)
     history = ScoreHistory(spark, output_folder(spark, out))
     history.backfill(tables, clocks, settings)
@@ -47,7 +47,11 @@ def weekly_score_history(
 
 
 def weekly_feed_changes(
-    spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
+    spark: SparkSession,
+    source: Origin,
+    settings: Settings = SETTINGS,
+    out: str | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Bring last week's class A feed up to date, and list who entered, stayed and left.
 
@@ -55,9 +59,9 @@ def weekly_feed_changes(
     Applying a week twice changes nothing.
     """
     last_week, this_week = clocks = weekly_clocks(settings.as_of, 2)
-    leads = leads_at(scoring_tables(spark, source), clocks, settings)
+    leads = leads_at(scoring_tables(spark, source, needs=["loaded_at"]), clocks, settings)
     old, new = (leads.where(F.col("as_of") == instant(clock)) for clock in clocks)
-    feed = WeeklyFeed(spark, output_folder(spark, out))
+    feed = WeeklyFeed(spark, output_folder(spark, out), byte_order_mark)
     feed.start(old, last_week.date())
     feed.advance(old, new, this_week.date())
     return feed.changes(this_week.date())
@@ -71,13 +75,12 @@ def member_upsert(
 ) -> DataFrame:
     """Merge account versions, batch by batch, into a table that also shows withdrawn consent.
 
-    This backfills an AccountStore from the batches in which the rows were loaded. Rows without a
-    key are set aside.
+    The boundaries cut the load times into batches. A rerun merges only the rows that have arrived
+    since, and gives what a first run would. Rows without a key are set aside.
     """
-    members = load_table(spark, source, "members")
+    sources = load_tables(spark, source, ["members"], needs=["loaded_at"])
     store = AccountStore(spark, output_folder(spark, out))
-    for batch, in_batch in load_batches(boundaries).items():
-        store.merge(members.where(in_batch), batch)
+    store.catch_up(sources, boundaries)
     return store.read().select(
         "member_id", "created_at", "region", "status", "consent", "first_batch", "consent_withdrawn"
     )
@@ -91,13 +94,12 @@ def message_upsert(
 ) -> DataFrame:
     """Merge redelivered and revised rows, batch by batch, into a table of one row per message.
 
-    This backfills a MessageStore. A reaction once seen stays, so an outdated row that arrives late
-    undoes nothing.
+    A reaction once seen stays, so an outdated row that arrives late undoes nothing. A rerun merges
+    only the rows that have arrived since.
     """
-    messages = load_table(spark, source, "messages")
+    sources = load_tables(spark, source, ["messages"], needs=["loaded_at", "journey_id"])
     store = MessageStore(spark, output_folder(spark, out))
-    for batch, in_batch in load_batches(boundaries).items():
-        store.merge(messages.where(in_batch), batch)
+    store.catch_up(sources, boundaries)
     return store.read()
 
 
@@ -110,14 +112,14 @@ def incremental_profile_refresh(
 ) -> DataFrame:
     """Fold activity, batch by batch, into per-member totals, and score profiles from these.
 
-    This backfills a TotalsStore. The result equals a full rebuild, but each batch reads only its
-    own rows.
+    The result equals a full rebuild, but each batch reads only its own rows, and a rerun folds in
+    only those that have arrived since.
     """
-    tables = scoring_tables(spark, source)
+    needs = [f"{name}.loaded_at" for name in ACTIVITY_TABLES]
+    tables = scoring_tables(spark, source, needs=needs)
     store = TotalsStore(spark, output_folder(spark, out), settings)
-    for batch, in_batch in load_batches(boundaries).items():
-        store.merge({name: tables[name].where(in_batch) for name in ACTIVITY_TABLES}, batch)
-    return store.scored_profiles(tables).select(*_REFRESHED_COLUMNS)
+    store.catch_up({name: tables[name] for name in ACTIVITY_TABLES}, boundaries)
+    return store.scored_profiles(labelled_accounts(tables)).select(*_REFRESHED_COLUMNS)
 
 
 def purge_closed_accounts(
@@ -125,10 +127,9 @@ def purge_closed_accounts(
 ) -> DataFrame:
     """Erase members who closed their account from working copies, and account for the rows.
 
-    The source is copied once and never changed. The erased keys are recorded, and a stopped purge
-    is finished by running it again with the same clock.
+    Each purge also takes in the source's new rows; the source itself is never changed. The erased
+    keys are recorded, and a stopped purge is finished by running it again with the same clock.
     """
     tables = load_tables(spark, source, KEYED_TABLES)
     copies = WorkingCopies(spark, output_folder(spark, out))
-    copies.create(tables)
-    return copies.purge_closed_accounts(settings.as_of.date().isoformat(), settings.contact)
+    return copies.purge_closed_accounts(tables, settings.as_of.date().isoformat(), settings.contact)

@@ -37,7 +37,7 @@ def calibrated_score_weights(
     Returns the intercept and the three slopes of a logistic model. Later runs can score with
     weights in proportion to the slopes.
     """
-    tables = scoring_tables(spark, source)
+    tables = scoring_tables(spark, source, needs=["loaded_at"])
     clocks = [settings.as_of - RESPONSE_WINDOW]
     leads = scored_at(tables, clocks, settings).where("eligible")
     coefficients = calibration.fit_coefficients(with_response(leads, tables, clocks))
@@ -55,7 +55,7 @@ def no_show_model(
     One row per member and fair, with the chance of missing it, for choosing whom to remind. Quality
     on fairs already held is logged.
     """
-    tables = load_tables(spark, source, ["registrations", "members"])
+    tables = load_tables(spark, source, ["registrations", "members"], no_shows.TICKET_FEATURES)
     return no_shows.train_and_predict(tables, training_season, output_folder(spark, out))
 
 
@@ -71,7 +71,7 @@ def click_propensity_model(
     It learns from the journey, the topic and the member's earlier reactions. Quality on the recent
     messages is logged.
     """
-    tables = load_tables(spark, source, ["messages", "members"])
+    tables = load_tables(spark, source, ["messages", "members"], ["journey_id", "service", "topic"])
     return clicks.train_and_predict(tables, train_before, settings.as_of, output_folder(spark, out))
 
 
@@ -120,7 +120,8 @@ def fair_turnout_forecast(
     Each fair is compared with its edition of the year before at the same distance from its date. An
     earlier clock gives a backtest.
     """
-    return turnout.forecast_turnout(load_table(spark, source, "registrations"), settings.as_of)
+    registrations = load_table(spark, source, "registrations", needs=["arrived_at"])
+    return turnout.forecast_turnout(registrations, settings.as_of)
 
 
 def reengagement_uplift(
@@ -128,8 +129,9 @@ def reengagement_uplift(
 ) -> DataFrame:
     """Estimate for each no-show how much a follow-up raises the chance of a later attendance.
 
-    It is for choosing whom to follow up. Past follow-ups were not sent at random, so the estimate
-    is only as good as the behaviour that it controls for.
+    It is for choosing whom to follow up, among the rows marked as actionable. Past follow-ups were
+    not sent at random, so the estimate is only as good as the behaviour that it controls for. Its
+    quality on held-out members is logged and saved.
     """
-    tables = load_tables(spark, source, KEYED_TABLES)
+    tables = load_tables(spark, source, KEYED_TABLES, needs=["arrived_at"])
     return uplift.reengagement_uplift(tables, settings, output_folder(spark, out))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlead.analytics.identity import shared_contact_groups
 from fairlead.config import Settings
 from fairlead.plans.defaults import EXPORTED_SELECTIONS, SETTINGS
-from fairlead.plans.inputs import Origin, output_folder, ranked_leads, scoring_tables
+from fairlead.plans.inputs import Origin, classed_leads, output_folder, ranked_leads, scoring_tables
 from fairlead.products import audiences, feeds, files, sales_lists
 from fairlead.products.fair_reports import publish_fair_reports
 from fairlead.products.files import LEAD_FILE, SCORED_FILE
@@ -16,15 +16,19 @@ from fairlead.reports import dashboard
 from fairlead.reports.leads import DISPLAY_COLUMNS
 from fairlead.reports.selections import Selections
 from fairlead.scoring.accounts import current_accounts
-from fairlead.scoring.classes import with_classes
+from fairlead.scoring.classes import lead_class
 from fairlead.scoring.leads import rank_leads, rank_profiles, scored_profiles
 from fairlead.sources.readers import load_tables
 from fairlead.sources.schemas import PROFILE_TABLES, SCORING_TABLES
-from fairlead.storage.folders import checkpoint
+from fairlead.storage.folders import columnar_checkpoint
 
 
 def lead_scoring_run(
-    spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
+    spark: SparkSession,
+    source: Origin,
+    settings: Settings = SETTINGS,
+    out: str | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Publish the scored profiles, the lead file and the dashboard; return the lead file.
 
@@ -33,12 +37,16 @@ def lead_scoring_run(
     """
     tables = load_tables(spark, source)
     folder = output_folder(spark, out)
-    run_scoring(tables, settings, folder)
+    run_scoring(tables, settings, folder, byte_order_mark)
     return LEAD_FILE.read(spark, folder)
 
 
 def scored_profiles_export(
-    spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
+    spark: SparkSession,
+    source: Origin,
+    settings: Settings = SETTINGS,
+    out: str | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Publish every scored profile for analysts, eligible or not, without contact data.
 
@@ -47,7 +55,7 @@ def scored_profiles_export(
     """
     scored = scored_profiles(load_tables(spark, source, PROFILE_TABLES), settings)
     folder = output_folder(spark, out)
-    SCORED_FILE.write(rank_profiles(scored, settings, SCORED_FILE.columns), folder)
+    SCORED_FILE.write(rank_profiles(scored, settings, SCORED_FILE.columns), folder, byte_order_mark)
     return SCORED_FILE.read(spark, folder)
 
 
@@ -61,8 +69,9 @@ def dashboard_report(
     """
     tables = load_tables(spark, source, [*SCORING_TABLES, "campaigns"])
     unranked = [name for name in DISPLAY_COLUMNS if name != "lead_class"]
-    scored = checkpoint(scored_profiles(tables, settings).select(*unranked, "eligible"))
-    leads = with_classes(scored.where("eligible"), settings.scoring)
+    scored = columnar_checkpoint(scored_profiles(tables, settings).select(*unranked, "eligible"))
+    leads = scored.where("eligible")
+    leads = leads.withColumn("lead_class", lead_class(leads, settings.scoring))
     folder = output_folder(spark, out)
     dashboard.write_document(dashboard.build_document(tables, scored, leads, settings), folder)
     return dashboard.figures(dashboard.read_document(spark, folder))
@@ -74,20 +83,25 @@ def selection_export(
     settings: Settings = SETTINGS,
     out: str | None = None,
     selections: Selections = EXPORTED_SELECTIONS,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Export each lead selection as a named CSV file for its buyer, and return the exports.
 
     A file is named after the class and region that it selects and the day. A selection without
-    leads gets no file.
+    leads gets no file, and one that it got earlier that day is emptied.
     """
     leads = ranked_leads(spark, source, settings, files.SELECTION_FILE.columns)
-    folder = output_folder(spark, out)
-    names = files.export_selections(leads, selections, settings.as_of.date(), folder)
+    folder, day = output_folder(spark, out), settings.as_of.date()
+    names = files.export_selections(leads, selections, day, folder, byte_order_mark)
     return files.read_exports(spark, folder, names)
 
 
 def high_intent_feed(
-    spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
+    spark: SparkSession,
+    source: Origin,
+    settings: Settings = SETTINGS,
+    out: str | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Publish the lead file, and serve the 15 best class A leads from it.
 
@@ -95,7 +109,7 @@ def high_intent_feed(
     """
     leads = ranked_leads(spark, source, settings, LEAD_FILE.columns)
     folder = output_folder(spark, out)
-    LEAD_FILE.write(leads, folder)
+    LEAD_FILE.write(leads, folder, byte_order_mark)
     return feeds.high_intent_feed(LEAD_FILE.read(spark, folder))
 
 
@@ -107,7 +121,7 @@ def no_show_recovery(
     They have shown interest and are still to be won. They keep the class that they have among all
     leads.
     """
-    return feeds.no_show_recovery(ranked_leads(spark, source, settings, feeds.FEED_COLUMNS))
+    return feeds.no_show_recovery(classed_leads(spark, source, settings, feeds.FEED_COLUMNS))
 
 
 def sellable_leads(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:
@@ -138,7 +152,11 @@ def coming_of_age(
 
 
 def fair_no_show_report(
-    spark: SparkSession, source: Origin, settings: Settings = SETTINGS, out: str | None = None
+    spark: SparkSession,
+    source: Origin,
+    settings: Settings = SETTINGS,
+    out: str | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Publish, for each fair that was held, its no-shows by level and those to re-engage.
 
@@ -147,7 +165,8 @@ def fair_no_show_report(
     """
     tables = scoring_tables(spark, source, unused=["dim_domain"])
     scored = scored_profiles(tables, settings)
-    return publish_fair_reports(tables["registrations"], scored, output_folder(spark, out))
+    folder = output_folder(spark, out)
+    return publish_fair_reports(tables["registrations"], scored, folder, byte_order_mark)
 
 
 def segment_audiences(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlead.config import Settings
 from fairlead.plans.defaults import SETTINGS
-from fairlead.plans.inputs import Origin, ranked_leads, scored, unranked_leads
+from fairlead.plans.inputs import Origin, classed_leads, ranked_leads, scored, unranked_leads
 from fairlead.reports import activity, leads, population
 from fairlead.sources.readers import load_table
 
@@ -114,7 +114,7 @@ def facet_cube(spark: SparkSession, source: Origin, settings: Settings = SETTING
     With it a dashboard can answer any filter by a lookup, without holding the leads.
     """
     columns = [*leads.FACETS, "composite_score"]
-    return leads.facet_cube(ranked_leads(spark, source, settings, columns))
+    return leads.facet_cube(classed_leads(spark, source, settings, columns))
 
 
 def display_records(
@@ -142,7 +142,8 @@ def typed_campaigns(
 
     No row is dropped: an unreadable date becomes null and an unreadable count 0.
     """
-    return activity.typed_campaigns(load_table(spark, source, "campaigns"), settings.season)
+    campaigns = load_table(spark, source, "campaigns", needs=["total_clicks", "unsubscribes"])
+    return activity.typed_campaigns(campaigns, settings.season)
 
 
 def campaign_click_rate(

@@ -48,14 +48,16 @@ def resolve_members(spark: SparkSession, source: Origin) -> DataFrame:
     return accounts.labelled_accounts(tables).select(*_ACCOUNT_COLUMNS)
 
 
-def registration_rollup(spark: SparkSession, source: Origin) -> DataFrame:
+def registration_rollup(
+    spark: SparkSession, source: Origin, settings: Settings = SETTINGS
+) -> DataFrame:
     """Sum up each member's fair registrations over all seasons.
 
     Gives the counts of registrations and attendances, the seasons, and the first level, interests
     and city that the member gave. A no-show has registered but never attended.
     """
-    rows = totals.registration_totals(load_table(spark, source, "registrations"))
-    merged = totals.merge_totals(rows)
+    rows = load_table(spark, source, "registrations")
+    merged = totals.merge_totals(totals.registration_totals(rows, settings.first_values_by))
     return totals.with_registration_columns(merged).select(*_REGISTRATION_COLUMNS)
 
 
@@ -82,7 +84,7 @@ def build_profiles(spark: SparkSession, source: Origin, settings: Settings = SET
     Registrants without an account get a profile too. Members who never registered for a fair don't.
     """
     tables = load_tables(spark, source, PROFILE_TABLES)
-    return profiles.build_profiles(tables, settings.season).select(*profiles.PROFILE_COLUMNS)
+    return profiles.build_profiles(tables, settings).select(*profiles.PROFILE_COLUMNS)
 
 
 def score_profiles(spark: SparkSession, source: Origin, settings: Settings = SETTINGS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlead.config import Settings
 from fairlead.plans.defaults import SELECTIONS, SETTINGS
-from fairlead.plans.inputs import Origin, ranked_leads
+from fairlead.plans.inputs import Origin, classed_leads, ranked_leads
 from fairlead.reports import selections as views
 from fairlead.reports.selections import Selections
 from fairlead.scoring.scores import SUB_SCORES
@@ -42,7 +42,7 @@ def selection_kpis(
     One row per selection, even an empty one: its size, its shares of class A and of no-shows, and
     its mean score.
     """
-    leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
+    leads = classed_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.kpis(leads, selections)
 
 
@@ -56,7 +56,7 @@ def selection_distributions(
 
     Each of the three charts adds up to the size of the selection.
     """
-    leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS, "life_moment"])
+    leads = classed_leads(spark, source, settings, [*_LEAD, *_TRAITS, "life_moment"])
     return views.distributions(leads, selections)
 
 
@@ -70,7 +70,7 @@ def selection_region_scores(
 
     Placeholder regions are left out, and so are regions with a single lead.
     """
-    leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
+    leads = classed_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.region_scores(leads, selections)
 
 
@@ -84,7 +84,7 @@ def selection_noshow_by_level(
 
     It counts people rather than registrations.
     """
-    leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
+    leads = classed_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.noshow_by_level(leads, selections)
 
 
@@ -98,7 +98,7 @@ def selection_insights(
 
     One row per selection that has leads, for the captions above its charts.
     """
-    leads = ranked_leads(spark, source, settings, [*_LEAD, *_TRAITS])
+    leads = classed_leads(spark, source, settings, [*_LEAD, *_TRAITS])
     return views.insights(leads, selections)
 
 
@@ -112,5 +112,5 @@ def selection_top_leads(
 
     These are the rows of the dashboard's table, with the three sub-scores.
     """
-    leads = ranked_leads(spark, source, settings, [*_LEAD, *SUB_SCORES, *_TRAITS])
+    leads = classed_leads(spark, source, settings, [*_LEAD, *SUB_SCORES, *_TRAITS])
     return views.top_leads(leads, selections)

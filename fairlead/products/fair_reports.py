@@ -40,7 +40,9 @@ def no_show_report(visits: DataFrame) -> DataFrame:
     )
 
 
-def publish_fair_reports(registrations: DataFrame, scored: DataFrame, folder: str) -> DataFrame:
+def publish_fair_reports(
+    registrations: DataFrame, scored: DataFrame, folder: str, byte_order_mark: bool = False
+) -> DataFrame:
     """Write the report and the re-engageable ids, one folder per fair, and return the report."""
     visits = at_held_fairs(folders.checkpoint(judge_visits(registrations, scored)))
     report = folders.checkpoint(no_show_report(visits))
@@ -55,7 +57,7 @@ def publish_fair_reports(registrations: DataFrame, scored: DataFrame, folder: st
         # Ranges keep a small fair in one file and spread a large one over several tasks.
         spread = rows.repartitionByRange(writers, *rows.columns[:2])
         by_fair = spread.withColumn("fair", folder_label("event_code"))
-        write_csv(by_fair, folders.child(folder, name), partition_by=["fair"])
+        write_csv(by_fair, folders.child(folder, name), ["fair"], byte_order_mark)
 
     concurrently(visits.sparkSession, deliver, deliveries)
     return report

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairlead.operators.frames import union_all
 from fairlead.products.files import PublishedFile
 from fairlead.reports.leads import top_leads
 from fairlead.storage import folders
@@ -61,9 +62,10 @@ def feed_changes(old_leads: DataFrame, new_leads: DataFrame) -> DataFrame:
 class WeeklyFeed:
     """The table of class A leads that buyers subscribe to, and a change list for each week."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, byte_order_mark: bool = False) -> None:
         self.spark = spark
         self.folder = folder
+        self._byte_order_mark = byte_order_mark
         self._table = KeyedTable(
             spark,
             folders.child(folder, "feed"),
@@ -79,13 +81,19 @@ class WeeklyFeed:
     def advance(self, old_leads: DataFrame, new_leads: DataFrame, day: date) -> None:
         """Write the day's change list and merge the new ranking in. Repeating it does nothing.
 
-        Deletions are taken from the stored feed, so no one lingers in it after a skipped week.
+        Who was in the feed is taken from the stored table, which is what buyers hold, so after a
+        skipped week no one lingers and every leaver is reported. ``old_leads`` only gives the
+        former order and score of those who enter.
         """
         if self._table.has_applied(day.toordinal()):
             return
-        _change_list(day).write(feed_changes(old_leads, new_leads), self.folder)
-        published = self.read().select("member_id")
-        updates = new_leads.where("lead_class = 'A'").join(published, "member_id", "full")
+        published = self.read()
+        others = old_leads.join(published, "member_id", "left_anti").select(*published.columns)
+        as_known = union_all([published.withColumn("lead_class", F.lit("A")), others])
+        changes = feed_changes(as_known, new_leads)
+        _change_list(day).write(changes, self.folder, self._byte_order_mark)
+        entrants = new_leads.where("lead_class = 'A'")
+        updates = entrants.join(published.select("member_id"), "member_id", "full")
         self._table.upsert(updates, day.toordinal(), delete_if=F.isnull("lead_order"))
 
     def read(self) -> DataFrame:

@@ -27,9 +27,10 @@ class PublishedFile:
         """The column names in file order."""
         return [column.split()[0] for column in self.schema.split(",")]
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str, byte_order_mark: bool = False) -> None:
         """Replace the file with these rows, in their order."""
-        write_csv(rows.selectExpr(*self.columns), folders.child(folder, self.name))
+        location = folders.child(folder, self.name)
+        write_csv(rows.selectExpr(*self.columns), location, byte_order_mark=byte_order_mark)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The file by column name, with its types. Empty text comes back as null."""
@@ -79,10 +80,13 @@ def selection_file(name: str) -> PublishedFile:
 
 
 def export_selections(
-    leads: DataFrame, selections: Selections, day: date, folder: str
+    leads: DataFrame, selections: Selections, day: date, folder: str, byte_order_mark: bool = False
 ) -> list[str]:
     """Write each selection that has leads as a file of its own, and return the export names.
 
+    An earlier export of a selection that is now empty is replaced by its bare header, so that it
+    no longer lists members who may have withdrawn.
+
     Raises:
         ValueError: If two selections would get the same name.
     """
@@ -93,9 +97,11 @@ def export_selections(
     names = sorted(row.selection for row in filled)
 
     def write(name: str) -> None:
-        selection_file(name).write(leads.where(exports[name].condition()), folder)
+        file = selection_file(name)
+        if name in names or folders.is_output(leads.sparkSession, folders.child(folder, file.name)):
+            file.write(leads.where(exports[name].condition()), folder, byte_order_mark)
 
-    concurrently(leads.sparkSession, write, names)
+    concurrently(leads.sparkSession, write, exports)
     return names
 
 

@@ -42,7 +42,8 @@ def coming_of_age(scored: DataFrame, settings: Settings, days: int = LOOK_AHEAD_
 
     This is supply that sales can plan on. It holds counts only, as these members are minors.
     """
-    adult_at = parse_time("birth_date") + duration(timedelta(days=settings.contact.adult_days))
+    born_at = parse_time("birth_date", settings.contact.birth_notations)
+    adult_at = born_at + duration(timedelta(days=settings.contact.adult_days))
     return (
         scored.where("consent AND active AND NOT adult")
         .where(adult_at <= instant(settings.as_of + timedelta(days=days)))

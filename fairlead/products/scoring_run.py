@@ -10,8 +10,8 @@ from fairlead.config import Settings
 from fairlead.products.files import LEAD_FILE, SCORED_FILE
 from fairlead.reports import dashboard, population
 from fairlead.reports.leads import activation_summary, top_leads
-from fairlead.scoring.classes import with_classes
-from fairlead.scoring.leads import rank_profiles, scored_profiles
+from fairlead.scoring.classes import best_first, lead_class
+from fairlead.scoring.leads import scored_profiles
 from fairlead.scoring.scores import SCORES
 from fairlead.session import concurrently
 from fairlead.sources.filters import apply_source_filters
@@ -23,11 +23,17 @@ log = logging.getLogger(__name__)
 BEST_LEADS_SHOWN = 5
 
 
-def run_scoring(tables: Tables, settings: Settings, folder: str) -> dict[str, list[Row]]:
-    """Score, rank and publish; a rerun replaces all three outputs.
+def run_scoring(
+    tables: Tables, settings: Settings, folder: str, byte_order_mark: bool = False
+) -> dict[str, list[Row]]:
+    """Score, class and publish; a rerun replaces all three outputs.
 
-    Profiles are built once. The three outputs all come from the checkpoint that ranking them
-    leaves, so they agree with each other even if executors are lost on the way.
+    Profiles are built and stored once, by column. All outputs and reports come from that copy, so
+    they agree with each other even if executors are lost on the way. Classes need no sort, and
+    each file is sorted on its way out.
+
+    Args:
+        byte_order_mark: Start the CSV files with the mark by which spreadsheets know UTF-8.
 
     Returns:
         The run's short reports by name, which are also logged.
@@ -39,23 +45,26 @@ def run_scoring(tables: Tables, settings: Settings, folder: str) -> dict[str, li
     for output in (SCORED_FILE.name, LEAD_FILE.name, dashboard.DOCUMENT):
         folders.claim(spark, folders.child(folder, output))
 
-    columns = sorted({*SCORED_FILE.columns, *LEAD_FILE.columns, "adult", "active", "eligible"})
+    columns = {*SCORED_FILE.columns, *LEAD_FILE.columns, "adult", "active", "eligible"}
     profiles = scored_profiles(apply_source_filters(tables, settings.season), settings)
-    scored = rank_profiles(profiles, settings, columns)
-    leads = with_classes(scored.where("eligible").selectExpr(*LEAD_FILE.columns), settings.scoring)
+    stored = folders.columnar_checkpoint(profiles.selectExpr(*sorted(columns - {"lead_class"})))
+    scored, leads = concurrently(
+        spark,
+        lambda rows: rows.withColumn("lead_class", lead_class(rows, settings.scoring)),
+        [stored, stored.where("eligible")],
+    )
 
     def publish_dashboard() -> None:
         dashboard.write_document(dashboard.build_document(tables, scored, leads, settings), folder)
 
-    publications = [
-        lambda: SCORED_FILE.write(scored, folder),
-        lambda: LEAD_FILE.write(leads, folder),
+    reports = _run_reports(scored, leads, settings)
+    steps = [
+        *(report.collect for report in reports.values()),
+        lambda: SCORED_FILE.write(scored.orderBy(*best_first()), folder, byte_order_mark),
+        lambda: LEAD_FILE.write(leads.orderBy(*best_first()), folder, byte_order_mark),
         publish_dashboard,
     ]
-    concurrently(spark, lambda publish: publish(), publications)
-
-    reports = _run_reports(scored, leads, settings)
-    results = dict(zip(reports, concurrently(spark, lambda rows: rows.collect(), reports.values())))
+    results = dict(zip(reports, concurrently(spark, lambda step: step(), steps)))
     for name, rows in results.items():
         log.info("%s: %s", name, [row.asDict() for row in rows])
     return results

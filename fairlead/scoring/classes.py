@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlead.config import ScoreRules
 from fairlead.functions.reuse import reusable
-from fairlead.operators.ranking import number_rows
+from fairlead.operators.ranking import kth_smallest, number_rows
+from fairlead.session import concurrently
 
 CLASSES = ("A", "B", "C")
 
@@ -23,7 +26,7 @@ def with_classes(scored: DataFrame, rules: ScoreRules, by: Sequence[str] = ()) -
     """Rank the rows exactly and cut the ranking into classes. The result is sorted best first.
 
     Adds ``lead_order`` (1 is the best), ``score_rank`` (1 is the worst) and ``lead_class``. Equal
-    scores can land on both sides of a cut. The input is read twice and is best a checkpoint.
+    scores can land on both sides of a cut. Where the class is enough, ``lead_class`` is cheaper.
 
     Args:
         by: Columns that separate a handful of rankings, such as weeks or scenarios.
@@ -32,6 +35,31 @@ def with_classes(scored: DataFrame, rules: ScoreRules, by: Sequence[str] = ()) -
     return numbered.withColumns(_ranking_columns(rules)).drop("position", "population")
 
 
+def lead_class(scored: DataFrame, rules: ScoreRules) -> Column:
+    """The class that ``with_classes`` would give these rows, as an expression that needs no sort.
+
+    Scores take at most 10,001 values, and their histogram shows at which score each class ends.
+    Among the rows with that score, the key of the class's last member is then selected. The rows
+    are read several times, and so are best a checkpoint.
+    """
+    histogram = sorted(scored.groupBy("composite_score").count().collect())
+    if not histogram:
+        return F.lit(None).cast("string")
+    ranks = list(accumulate(count for _, count in histogram))
+    score = F.col("composite_score")
+
+    def is_within(cut: int) -> Column:
+        last_rank = cut * (ranks[-1] - 1) // 100 + 1
+        at = bisect_left(ranks, last_rank)
+        last_score, tied = histogram[at]
+        keys = scored.where(score == last_score).select("member_id")
+        last_key = kth_smallest(keys, last_rank - ranks[at] + tied, tied)
+        return (score < last_score) | ((score == last_score) & (F.col("member_id") <= last_key))
+
+    in_c, in_c_or_b = concurrently(scored.sparkSession, is_within, rules.class_cuts)
+    return F.when(in_c, "C").when(in_c_or_b, "B").otherwise("A")
+
+
 def class_sizes(population: str, rules: ScoreRules) -> dict[str, Column]:
     """The size of each class, which follows from the size of the ranking without any sorting."""
     end_of_c, end_of_b = _last_ranks(population, rules)

@@ -25,15 +25,25 @@ def with_eligibility(accounts: DataFrame, as_of: Clock, rules: ContactRules) ->
     return accounts.withColumns(_verdicts(as_of, rules))
 
 
+def estimated_age(days_old: Column) -> Column:
+    """Whole years of average length, cut towards zero."""
+    return (days_old / DAYS_PER_YEAR).cast("bigint")
+
+
+def is_active(status: Column | str, rules: ContactRules) -> Column:
+    """Whether an account's status allows contact; never null."""
+    passing = (rules.active_status, *(UNKNOWN_STATUSES if rules.allow_unknown_status else ()))
+    return F.coalesce(strip(status), F.lit("")).isin(*passing)
+
+
 @reusable
 def _verdicts(as_of: Clock, rules: ContactRules) -> dict[str, Column]:
-    days_old = elapsed_days(parse_time("birth_date"), as_of)
+    days_old = elapsed_days(parse_time("birth_date", rules.birth_notations), as_of)
     adult = F.coalesce(days_old >= rules.adult_days, F.lit(rules.allow_unknown_age))
-    passing = (rules.active_status, *(UNKNOWN_STATUSES if rules.allow_unknown_status else ()))
-    active = F.coalesce(strip("status"), F.lit("")).isin(*passing)
+    active = is_active("status", rules)
     return {
         "adult": adult,
         "active": active,
         "eligible": F.col("consent").eqNullSafe(True) & active & adult,
-        "estimated_age": (days_old / DAYS_PER_YEAR).cast("bigint"),
+        "estimated_age": estimated_age(days_old),
     }

@@ -25,6 +25,8 @@ HISTORY_SCHEMA = """
     score_freshness double, score_intent double, score_completeness double,
     composite_score double"""
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def weekly_clocks(as_of: datetime, weeks: int) -> list[datetime]:
     """The clock and the same time in the weeks before it: ``weeks`` clocks, oldest first."""
@@ -47,7 +49,7 @@ def scored_at(tables: Tables, clocks: Sequence[datetime], settings: Settings) ->
         seen = totals.where(loaded <= instant(clocks[-1])).withColumn("first_clock", first_clock)
         return merge_totals(seen, per_change).repartition("member_id")
 
-    sources = [*activity_totals(tables, settings.season), account_versions(tables["members"])]
+    sources = [*activity_totals(tables, settings), account_versions(tables["members"])]
     changes = merge_totals(union_all(map(by_change, sources)), per_change)
     timeline = Window.partitionBy("member_id").orderBy("first_clock")
     last_clock = F.lead("first_clock", default=len(clocks)).over(timeline) - 1
@@ -87,17 +89,18 @@ class ScoreHistory:
     def replace(self, tables: Tables, clocks: Sequence[datetime], settings: Settings) -> None:
         """Work these clocks out anew, leaving all others as they are."""
         leads = leads_at(tables, clocks, settings)
-        filled = {row.as_of for row in leads.select("as_of").distinct().collect()}
+        folders.claim(self.spark, self.folder)
+        # The write below replaces only the clocks that have leads.
+        for partition in map(self._partition, clocks):
+            if folders.exists(self.spark, partition):
+                emptied = leads.where("false").write.option(_MARK_SUCCESS, False)
+                emptied.parquet(partition, mode="overwrite")
         labels = F.map_from_arrays(
             F.array(*map(instant, clocks)), F.lit([_label(clock) for clock in clocks])
         )
         writer = leads.withColumn("clock", labels[F.col("as_of")]).write.partitionBy("clock")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            folders.claim(self.spark, self.folder), mode="overwrite"
-        )
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
         for clock in clocks:
-            if clock not in filled:
-                leads.where("false").write.parquet(self._partition(clock), mode="overwrite")
             folders.mark_complete(self.spark, self._partition(clock))
 
     def read(self, clocks: Sequence[datetime]) -> DataFrame:

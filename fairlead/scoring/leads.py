@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fairlead.config import Settings
 from fairlead.functions.times import Clock
-from fairlead.scoring.classes import with_classes
+from fairlead.scoring.classes import lead_class, with_classes
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.scoring.profiles import build_profiles
 from fairlead.scoring.scores import with_scores
@@ -34,7 +34,7 @@ def assess(profiles: DataFrame, settings: Settings, as_of: Clock | None = None)
 
 def scored_profiles(tables: Tables, settings: Settings) -> DataFrame:
     """Every registrant's assessed profile. Lazy: tables and columns left unused are not read."""
-    return assess(build_profiles(tables, settings.season), settings)
+    return assess(build_profiles(tables, settings), settings)
 
 
 def rank_profiles(
@@ -44,10 +44,7 @@ def rank_profiles(
 
     ``columns`` may name ``lead_order``, ``score_rank`` and ``lead_class``. Rows come best first.
     """
-    needed = dict.fromkeys([*by, "member_id", "composite_score", *columns])
-    carried = [name for name in needed if name not in _RANKING_COLUMNS]
-    # A sort samples its input before reading it, which would run the profile joins twice.
-    unranked = checkpoint(scored.selectExpr(*carried))
+    unranked = _carried(scored, [*by, *columns])
     return with_classes(unranked, settings.scoring, by).selectExpr(*columns)
 
 
@@ -56,3 +53,14 @@ def rank_leads(
 ) -> DataFrame:
     """Keep the eligible profiles and rank them among themselves; see ``rank_profiles``."""
     return rank_profiles(scored.where("eligible"), settings, columns, by)
+
+
+def class_leads(scored: DataFrame, settings: Settings, columns: Sequence[str]) -> DataFrame:
+    """These columns of the eligible profiles, with ``lead_class`` but without any sort."""
+    leads = checkpoint(_carried(scored.where("eligible"), columns))
+    return leads.withColumn("lead_class", lead_class(leads, settings.scoring)).selectExpr(*columns)
+
+
+def _carried(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    needed = dict.fromkeys(["member_id", "composite_score", *columns])
+    return scored.selectExpr(*(name for name in needed if name not in _RANKING_COLUMNS))

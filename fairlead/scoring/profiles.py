@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlead.config import Settings
 from fairlead.functions.reuse import reusable
 from fairlead.functions.text import PRINTED_NULLS, UNANSWERED, entry_label, first_entry, non_empty
 from fairlead.scoring.accounts import labelled_accounts
@@ -22,13 +23,13 @@ PROFILE_COLUMNS = (
 )
 
 
-def build_profiles(tables: Tables, season: str) -> DataFrame:
+def build_profiles(tables: Tables, settings: Settings) -> DataFrame:
     """A profile for everyone with a keyed registration, with or without an account.
 
     Every table is reduced to one row per member before it is joined. That keeps repeated rows
     from multiplying counts, and the joins reuse the one shuffle that each table needs.
     """
-    registrations, messages, chats = map(merge_totals, activity_totals(tables, season))
+    registrations, messages, chats = map(merge_totals, activity_totals(tables, settings))
     return finish_profiles(side_by_side(registrations, labelled_accounts(tables), messages, chats))
 
 

@@ -12,24 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from fairlead.config import Settings
 from fairlead.functions.reuse import reusable
 from fairlead.functions.text import ENTRY_SEPARATOR, flag, non_empty
 from fairlead.operators.frames import union_all
 from fairlead.sources.filters import in_season, keyed
 from fairlead.sources.readers import Tables
+from fairlead.sources.schemas import SCHEMAS
 
 # Profile columns that take the value of a member's first registration that has one.
 FIRST_VALUES = ("field_interests", "channel_interests", "city", "registration_level")
 
-_FIRST_VALUE_TYPE = "struct<unnumbered: boolean, registration_id: string, value: string>"
-
-ACTIVITY_TOTALS_SCHEMA = f"""
-    member_id string, event_registrations bigint, events_attended bigint,
-    last_registration_at timestamp_ntz, seasons array<string>,
-    {", ".join(f"{name} {_FIRST_VALUE_TYPE}" for name in FIRST_VALUES)},
-    emails_received bigint, email_opened boolean, email_clicked boolean, last_sent_at timestamp_ntz,
-    chatbot_sessions bigint, last_chat_at timestamp_ntz"""
-
 # The aggregate that merges each total. An account's versions sort best first; see accounts.py.
 _MERGE: dict[str, Callable[[str], Column]] = {
     "event_registrations": F.sum,
@@ -47,6 +40,18 @@ _MERGE: dict[str, Callable[[str], Column]] = {
 }
 
 
+def activity_totals_schema(settings: Settings) -> str:
+    """The columns of ``activity_totals``, taken together, as DDL."""
+    position = SCHEMAS["registrations"].types[settings.first_values_by]
+    first_value = f"struct<unplaced: boolean, position: {position}, value: string>"
+    return f"""
+        member_id string, event_registrations bigint, events_attended bigint,
+        last_registration_at timestamp_ntz, seasons array<string>,
+        {", ".join(f"{name} {first_value}" for name in FIRST_VALUES)},
+        emails_received bigint, email_opened boolean, email_clicked boolean,
+        last_sent_at timestamp_ntz, chatbot_sessions bigint, last_chat_at timestamp_ntz"""
+
+
 def merge_totals(totals: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
     """Merge whichever totals the rows hold into one row per member, or per group of ``by``."""
     merged = [_merged(name) for name in totals.columns if name in _MERGE]
@@ -59,12 +64,20 @@ def running_totals(totals: DataFrame, window: WindowSpec) -> DataFrame:
     return _flatten_seasons(totals.withColumns(so_far))
 
 
-def registration_totals(registrations: DataFrame) -> DataFrame:
-    """The totals of each keyed registration, of any season."""
-    level = F.coalesce(non_empty("level"), non_empty("group_level"))
+def registration_level() -> Column:
+    """The study level that a registration gives: the visitor's own, or else their group's."""
+    return F.coalesce(non_empty("level"), non_empty("group_level"))
+
+
+def registration_totals(registrations: DataFrame, order_by: str = "registration_id") -> DataFrame:
+    """The totals of each keyed registration, of any season.
+
+    Args:
+        order_by: The column that decides which of a member's values is the first.
+    """
     return (
         keyed(registrations)
-        .withColumns({"registration_level": level, "showed_up": flag("showed_up")})
+        .withColumns({"registration_level": registration_level(), "showed_up": flag("showed_up")})
         .selectExpr(
             "member_id",
             "loaded_at",
@@ -72,7 +85,7 @@ def registration_totals(registrations: DataFrame) -> DataFrame:
             "bigint(showed_up) AS events_attended",
             "registered_at AS last_registration_at",
             "array(season) AS seasons",
-            *map(_in_registration_order, FIRST_VALUES),
+            *(_in_order(name, order_by) for name in FIRST_VALUES),
         )
     )
 
@@ -103,18 +116,18 @@ def chat_totals(chats: DataFrame) -> DataFrame:
     )
 
 
-def activity_totals(tables: Tables, season: str) -> list[DataFrame]:
+def activity_totals(tables: Tables, settings: Settings) -> list[DataFrame]:
     """The unmerged totals of registrations, of messages and of chats."""
     return [
-        registration_totals(tables["registrations"]),
-        message_totals(tables["messages"], season),
+        registration_totals(tables["registrations"], settings.first_values_by),
+        message_totals(tables["messages"], settings.season),
         chat_totals(tables["chats"]),
     ]
 
 
-def merged_activity(tables: Tables, season: str) -> DataFrame:
+def merged_activity(tables: Tables, settings: Settings) -> DataFrame:
     """Up to three rows per member, one for each table in which the member is active."""
-    return union_all(merge_totals(totals) for totals in activity_totals(tables, season))
+    return union_all(merge_totals(totals) for totals in activity_totals(tables, settings))
 
 
 def with_registration_columns(totals: DataFrame) -> DataFrame:
@@ -142,7 +155,7 @@ def _flatten_seasons(merged: DataFrame) -> DataFrame:
     return merged.withColumn("seasons", F.array_distinct(F.flatten("seasons")))
 
 
-def _in_registration_order(name: str) -> str:
-    """The column as a struct whose minimum is its first value; rows without an id come last."""
-    ordered = f"struct(registration_id IS NULL AS unnumbered, registration_id, {name} AS value)"
+def _in_order(name: str, order_by: str) -> str:
+    """The column as a struct whose minimum is its first value; rows without a place come last."""
+    ordered = f"struct({order_by} IS NULL AS unplaced, {order_by} AS position, {name} AS value)"
     return f"IF({name} IS NULL, NULL, {ordered}) AS {name}"

@@ -5,18 +5,19 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairlead.functions.text import entries
 from fairlead.functions.times import parse_time
 from fairlead.operators.frames import select_available, union_all
 from fairlead.session import concurrently
 from fairlead.sources import csv_files
-from fairlead.sources.schemas import SCHEMAS, TIME, WAREHOUSE_TABLES
+from fairlead.sources.schemas import EVERY_COLUMN, SCHEMAS, TIME, WAREHOUSE_TABLES
 from fairlead.storage import folders
 
 log = logging.getLogger(__name__)
@@ -106,27 +107,34 @@ class Catalog(Source):
 
 
 def load_tables(
-    spark: SparkSession, source: Source | str, names: Sequence[str] = WAREHOUSE_TABLES
+    spark: SparkSession,
+    source: Source | str,
+    names: Sequence[str] = WAREHOUSE_TABLES,
+    needs: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Open tables with exactly their declared columns and types. No row is filtered.
 
     Args:
         source: A source, or the path of a Parquet folder.
+        needs: The on-demand columns that the caller uses: ``table.column``, or a bare name for
+            every table that declares it.
 
     Raises:
         SourceError: With all missing tables and required columns, before any data is read.
     """
     origin = source if isinstance(source, Source) else ParquetFolder(str(source))
     opened = dict(zip(names, concurrently(spark, lambda name: origin.open(spark, name), names)))
-    problems = [problem for name in names for problem in table_problems(name, opened[name])]
+    problems = [found for name in names for found in table_problems(name, opened[name], needs)]
     if problems:
         raise SourceError(problems)
     return {name: union_all(conform(part, name) for part in opened[name]) for name in names}
 
 
-def load_table(spark: SparkSession, source: Source | str, name: str) -> DataFrame:
+def load_table(
+    spark: SparkSession, source: Source | str, name: str, needs: Collection[str] = ()
+) -> DataFrame:
     """Open one table; see ``load_tables``."""
-    return load_tables(spark, source, [name])[name]
+    return load_tables(spark, source, [name], needs)[name]
 
 
 @contextmanager
@@ -135,7 +143,7 @@ def in_catalog(spark: SparkSession, source: Source | str) -> Iterator[Catalog]:
     if isinstance(source, Catalog):
         yield source
         return
-    tables = load_tables(spark, source)
+    tables = load_tables(spark, source, needs=EVERY_COLUMN)
     views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
     try:
         for name, view in views.items():
@@ -158,12 +166,12 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def table_problems(table: str, parts: list[DataFrame]) -> list[str]:
+def table_problems(table: str, parts: list[DataFrame], needs: Collection[str] = ()) -> list[str]:
     """What keeps the parts of a table from being loaded, in words."""
     if not parts:
         return [f"table {table} is missing"]
     everywhere = set.intersection(*(set(part.columns) for part in parts))
-    required = SCHEMAS[table].required
+    required = SCHEMAS[table].required([name.removeprefix(f"{table}.") for name in needs])
     return [f"table {table} lacks column {name}" for name in required if name not in everywhere]
 
 
@@ -178,8 +186,12 @@ def _converted(name: str, found: str | None, declared: str) -> Column:
         in_utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
         return F.expr(in_utc).cast(declared)
     if found == "string":
-        if declared == TIME:
-            return parse_time(value)
+        if declared in (TIME, "date"):
+            return parse_time(value).cast(declared)
+        if declared == "boolean":
+            return value.try_cast(declared)
+        if declared == "array<string>":
+            return entries(value)
         return F.regexp_extract(value, r"^\s*([+-]?\d+)(\.0*)?\s*$", 1).try_cast(declared)
     if found in ("float", "double") and name.split("_")[-1] == "id":
         # Spark would print the id 15943398.0 as 1.5943398E7.

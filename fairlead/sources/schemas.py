@@ -6,7 +6,7 @@ Ids, flags and birth dates are text because that is how they arrive; the functio
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 TIME = "timestamp_ntz"
@@ -14,30 +14,37 @@ TIME = "timestamp_ntz"
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Column types in table order, and the columns that a source may lack."""
+    """A table's columns, and which of them a source may lack.
+
+    Attributes:
+        types: The type of each column, in table order.
+        optional: The columns that are read as nulls where they are absent.
+        on_demand: The columns that only those jobs require which use them.
+    """
 
     types: Mapping[str, str]
     optional: frozenset[str]
+    on_demand: frozenset[str]
 
     @property
     def ddl(self) -> str:
         """The columns in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
-    @property
-    def required(self) -> list[str]:
-        """The columns without which a load fails."""
-        return [name for name in self.types if name not in self.optional]
+    def required(self, needs: Collection[str] = ()) -> list[str]:
+        """The columns without which a load fails, for a job that needs these on-demand ones."""
+        waived = self.optional | self.on_demand.difference(needs)
+        return [name for name in self.types if name not in waived]
 
     def columns_of_type(self, kind: str) -> list[str]:
         """The names of the columns of one type, in table order."""
         return [name for name, declared in self.types.items() if declared == kind]
 
 
-def _declare(columns: str, optional: str = "", **types: str) -> TableSchema:
+def _declare(columns: str, optional: str = "", on_demand: str = "", **types: str) -> TableSchema:
     """Columns are text unless a type is given for them."""
     declared = {name: types.get(name, "string") for name in columns.split()}
-    return TableSchema(declared, frozenset(optional.split()))
+    return TableSchema(declared, frozenset(optional.split()), frozenset(on_demand.split()))
 
 
 # Each dimension table with the profile column that it fills; members hold the id in <column>_id.
@@ -53,8 +60,9 @@ SCHEMAS = {
         """registration_id member_id season event_id event_code city registration_type category
         group_size visitor_profile level group_level field_interests channel_interests
         registered_at showed_up arrived_at loaded_at""",
-        optional="""event_id registration_type category group_size visitor_profile group_level
-        arrived_at loaded_at""",
+        optional="group_level",
+        on_demand="""event_id registration_type category group_size visitor_profile arrived_at
+        loaded_at""",
         event_id="bigint",
         group_size="int",
         registered_at=TIME,
@@ -65,14 +73,15 @@ SCHEMAS = {
         """member_id created_at birth_date gender acquisition_source email phone profile_id
         level_id domain_id track_id postal_code region department country consent optin_publisher
         optin_finance optin_housing optin_coaching optin_health status loaded_at""",
-        optional="gender postal_code department country optin_publisher optin_health loaded_at",
+        optional="gender department country optin_publisher",
+        on_demand="postal_code optin_health loaded_at",
         created_at=TIME,
         loaded_at=TIME,
     ),
     "messages": _declare(
         """message_id member_id journey_id journey_name service message_type topic subtopic season
         sent_at interaction_type opened clicked unsubscribed unique_clicks loaded_at""",
-        optional="""journey_id journey_name service message_type topic subtopic interaction_type
+        on_demand="""journey_id journey_name service message_type topic subtopic interaction_type
         unique_clicks loaded_at""",
         journey_id="bigint",
         sent_at=TIME,
@@ -82,7 +91,7 @@ SCHEMAS = {
     "chats": _declare(
         """chat_id member_id status created_at last_message_at input_tokens output_tokens feedback
         loaded_at""",
-        optional="input_tokens output_tokens feedback loaded_at",
+        on_demand="input_tokens output_tokens feedback loaded_at",
         created_at=TIME,
         last_message_at=TIME,
         input_tokens="bigint",
@@ -92,14 +101,37 @@ SCHEMAS = {
     "campaigns": _declare(
         """journey_id journey_name service message_type topic subtopic season sent_on status target
         target_detail sends unique_clicks total_clicks unsubscribes""",
-        optional="""journey_name message_type topic subtopic status target target_detail sends
+        optional="sends",
+        on_demand="""journey_name message_type topic subtopic status target target_detail
         total_clicks unsubscribes""",
         journey_id="bigint",
     ),
     **{name: _declare("id label") for name in DIMENSIONS},
     "registration_csv": _declare("file_name record_no record_text", record_no="bigint"),
+    "buyers": _declare("buyer_id name exclusive", buyer_id="bigint", exclusive="boolean"),
+    "buyer_orders": _declare(
+        "order_id buyer_id regions quota starts_on ends_on",
+        order_id="bigint",
+        buyer_id="bigint",
+        regions="array<string>",
+        quota="int",
+        starts_on="date",
+        ends_on="date",
+    ),
+    "lead_deliveries": _declare(
+        "delivery_id buyer_id member_id delivered_at exclusive price_cents",
+        on_demand="price_cents",
+        delivery_id="bigint",
+        buyer_id="bigint",
+        delivered_at=TIME,
+        exclusive="boolean",
+        price_cents="int",
+    ),
 }
 
+#: What a job needs that hands whole tables on.
+EVERY_COLUMN = frozenset(name for schema in SCHEMAS.values() for name in schema.on_demand)
+
 MESSAGE_REACTIONS = ("opened", "clicked", "unsubscribed")
 
 ACTIVITY_TABLES = ("registrations", "messages", "chats")
@@ -107,3 +139,4 @@ KEYED_TABLES = ("registrations", "members", "messages", "chats")
 SCORING_TABLES = (*KEYED_TABLES, "dim_level", "dim_domain")
 PROFILE_TABLES = (*KEYED_TABLES, *DIMENSIONS)
 WAREHOUSE_TABLES = (*KEYED_TABLES, "campaigns", *DIMENSIONS)
+SALES_TABLES = ("buyers", "buyer_orders", "lead_deliveries")

@@ -12,7 +12,7 @@ from fairlead.session import concurrently
 from fairlead.sources.csv_files import write_csv_folder
 from fairlead.sources.readers import CsvFolder, Source, load_tables
 from fairlead.sources.sampling import hash_bucket
-from fairlead.sources.schemas import KEYED_TABLES
+from fairlead.sources.schemas import EVERY_COLUMN, KEYED_TABLES
 from fairlead.storage import folders
 
 DEFAULT_CAP = 10_000
@@ -39,7 +39,7 @@ def write_snapshot(
     if isinstance(source, CsvFolder):
         if folders.qualified(spark, source.folder) == folders.qualified(spark, folder):
             raise ValueError(f"a snapshot in {folder} would replace its own source")
-    tables = load_tables(spark, source)
+    tables = load_tables(spark, source, needs=EVERY_COLUMN)
     extracts = concurrently(spark, lambda name: _extract(name, tables[name], season, cap), tables)
     write_csv_folder({name: rows for name, rows, _, _ in extracts}, folder)
 

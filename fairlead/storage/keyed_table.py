@@ -39,8 +39,8 @@ class KeyedTable:
         keys: The columns that identify a row. Null is a key value like any other.
         split_by: A text column each of whose values can be read alone. A batch that moves a row
             to another value must also delete it under the old one.
-        combine: Merges all rows of each key into one. With it a batch's row adds to the stored one
-            instead of replacing it, and nothing can be deleted.
+        combine: Merges all rows of each key into one. With it a batch may have several rows per
+            key, which add to the stored one instead of replacing it, and nothing can be deleted.
     """
 
     def __init__(
@@ -149,7 +149,7 @@ class KeyedTable:
         )
 
     def _reconciled(self, versions: DataFrame, batches: int) -> DataFrame:
-        if batches > 1 and self._combine:
+        if self._combine:
             return self._combine(versions.selectExpr(*self.columns))
         if batches > 1:
             history = Window.partitionBy(*self.keys).orderBy("_batch", F.desc("_deleted"))

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fairlead.analytics.behaviour import actions
 from fairlead.functions.times import duration, time_slot
+from fairlead.operators.frames import persisted
 from fairlead.sources.readers import Tables
-from fairlead.storage.folders import checkpoint
 from fairlead.streaming.job import StreamJob, for_each_update
 from fairlead.streaming.sightings import new_rows
 
@@ -53,9 +53,14 @@ class ActivityBursts(StreamJob):
         return self._bursts.read()
 
     def _apply(self, spans: DataFrame, batch: int) -> None:
-        additions = checkpoint(_join_spans(spans))
-        self._slots.upsert(additions, batch)
-        members = additions.select("member_id").distinct()
+        with (
+            persisted(_join_spans(spans)) as additions,
+            persisted(additions.select("member_id").distinct()) as members,
+        ):
+            self._slots.upsert(additions, batch)
+            self._chain_anew(members, batch)
+
+    def _chain_anew(self, members: DataFrame, batch: int) -> None:
         current = _chain(self._slots.read(members))
         stored = self._bursts.read(members).selectExpr(*self._bursts.keys, "actions AS stored")
         # A burst only ever gains actions, so an equal count means that nothing changed.

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fairlead.analytics.behaviour import actions
 from fairlead.config import Settings
 from fairlead.functions.times import duration, instant, time_slot
-from fairlead.operators.frames import union_all
-from fairlead.operators.skew import busy_keys, lookup_join, salted_join
+from fairlead.operators.frames import persisted, union_all
+from fairlead.operators.skew import lookup_join
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.eligibility import with_eligibility
 from fairlead.sources.filters import in_season
@@ -46,11 +46,10 @@ class ClickAlerts(StreamJob):
         contactable = folders.checkpoint(self._contactable)
 
         def raise_alerts(days: DataFrame, batch: int) -> None:
-            days = folders.checkpoint(days)
-            members = days.select("member_id").distinct()
-            clickers = lookup_join(contactable, members, ["member_id"], "left_semi")
-            alerts = clickers.join(days, "member_id").withColumn("batch", F.lit(batch))
-            self._alerts.upsert(alerts, batch)
+            with persisted(days), persisted(days.select("member_id").distinct()) as members:
+                clickers = lookup_join(contactable, members, ["member_id"], "left_semi")
+                alerts = clickers.join(days, "member_id").withColumn("batch", F.lit(batch))
+                self._alerts.upsert(alerts, batch)
 
         clicks = actions({"messages": in_season(streams["messages"], self._season)}, "click")
         click_days = new_rows(clicks.select("member_id", F.to_date("acted_at").alias("click_day")))
@@ -95,34 +94,33 @@ class UnconvertedClicks(StreamJob):
         return self._open_clicks.read().where(expired).select("member_id", "sent_at")
 
     def _apply(self, events: DataFrame, batch: int) -> None:
-        events = folders.checkpoint(events.distinct())
-        touched = self._record_signups(events.where("kind = 'registration'"), batch)
-        self._judge_clicks(events.where("kind = 'click'"), touched, batch)
-
-    def _record_signups(self, signups: DataFrame, batch: int) -> DataFrame:
-        """Note each registration in its slot and the one before, and return these slots."""
-        bounds = signups.selectExpr(
-            "member_id",
-            """stack(2, slot, acted_at, NULL, slot - 1, NULL, acted_at)
-               AS (slot, last_within, first_after)""",
-        )
-        touched = bounds.select(*_SLOT).distinct()
+        with persisted(events.distinct()) as arrived:
+            # A registration bounds its own slot and the one before.
+            bounds = arrived.where("kind = 'registration'").selectExpr(
+                "member_id",
+                """stack(2, slot, acted_at, NULL, slot - 1, NULL, acted_at)
+                   AS (slot, last_within, first_after)""",
+            )
+            clicks = arrived.where("kind = 'click'").selectExpr(*_SLOT, "acted_at AS sent_at")
+            with persisted(union_all([bounds, clicks]).select(*_SLOT).distinct()) as touched:
+                self._record_bounds(bounds, touched, batch)
+                self._judge_clicks(clicks, touched, batch)
+
+    def _record_bounds(self, bounds: DataFrame, touched: DataFrame, batch: int) -> None:
         merged = (
             union_all([self._slots.read(touched), bounds])
             .groupBy(*_SLOT)
             .agg(F.expr("max(last_within) last_within"), F.expr("min(first_after) first_after"))
         )
         self._slots.upsert(merged, batch)
-        return touched
 
     def _judge_clicks(self, clicks: DataFrame, touched: DataFrame, batch: int) -> None:
-        """Check the new clicks, and the open ones in slots that a registration has touched."""
-        new = clicks.select(*_SLOT, F.col("acted_at").alias("sent_at"))
-        pending = union_all([self._open_clicks.read(touched), new]).distinct()
-        bounds = self._slots.read(union_all([touched, new.select(*_SLOT)]).distinct())
+        """Check the new clicks, and the open ones in the slots that the batch has touched."""
+        pending = union_all([self._open_clicks.read(touched), clicks]).distinct()
         in_next_slot = F.expr("first_after - sent_at") <= duration(_CONVERSION_WINDOW)
-        self._open_clicks.upsert(
-            salted_join(pending, bounds, _SLOT, busy_keys(clicks, "member_id"), "left"),
-            batch,
-            delete_if=F.expr("last_within >= sent_at") | in_next_slot,
-        )
+        with persisted(self._slots.read(touched)) as bounds:
+            self._open_clicks.upsert(
+                lookup_join(pending, bounds, _SLOT, "left"),
+                batch,
+                delete_if=F.expr("last_within >= sent_at") | in_next_slot,
+            )

@@ -80,6 +80,7 @@ class DailyEngagement(LiveCounts):
     """
 
     streamed = ("messages",)
+    needs = ("service",)
     name = "daily_engagement"
     groups = {"sent_day": "date", "service": "string"}
     counts = ("sent", *MESSAGE_REACTIONS)
@@ -103,6 +104,7 @@ class FairArrivals(LiveCounts):
     """Footfall at each fair: the arrivals in every hour that starts on a quarter."""
 
     streamed = ("registrations",)
+    needs = ("arrived_at",)
     name = "fair_arrivals"
     groups = {"event_code": "string", "window_start": "timestamp_ntz"}
     counts = ("arrivals",)

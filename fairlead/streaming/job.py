@@ -28,14 +28,18 @@ _STATE_SETTINGS = {
 
 
 def read_streams(
-    spark: SparkSession, folder: str, names: tuple[str, ...], bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    names: tuple[str, ...],
+    needs: tuple[str, ...] = (),
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> dict[str, DataFrame]:
     """The tables of a Parquet folder as streams, which pick up files as they are added.
 
     Raises:
         SourceError: If a table or a required column is missing, rather than streaming nulls.
     """
-    load_tables(spark, folder, names)
+    load_tables(spark, folder, names, needs)
     # The braces make the path a pattern, which may match a single file as well as a folder.
     return {
         name: spark.readStream.schema(SCHEMAS[name].ddl)
@@ -50,6 +54,8 @@ class StreamJob(ABC):
 
     #: The tables that the job reads as streams.
     streamed: tuple[str, ...]
+    #: The on-demand columns of those tables that it uses.
+    needs: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -75,7 +81,8 @@ class StreamJob(ABC):
 
     def catch_up(self, source: str) -> DataFrame:
         """Consume all that a Parquet folder holds beyond the checkpoint, and return the result."""
-        queries = self.start(read_streams(self.spark, source, self.streamed), availableNow=True)
+        streams = read_streams(self.spark, source, self.streamed, self.needs)
+        queries = self.start(streams, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

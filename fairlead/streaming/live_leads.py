@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fairlead.config import Settings
 from fairlead.maintenance.stores import TotalsStore
-from fairlead.operators.frames import union_all
+from fairlead.operators.frames import persisted, union_all
 from fairlead.reports.population import global_kpis
-from fairlead.scoring.classes import with_classes
+from fairlead.scoring.accounts import labelled_accounts
+from fairlead.scoring.classes import lead_class
 from fairlead.scoring.totals import activity_totals
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import ACTIVITY_TABLES
-from fairlead.storage.folders import checkpoint
+from fairlead.storage.folders import columnar_checkpoint
 from fairlead.streaming.job import StreamJob
 
 
 class LiveLeads(StreamJob):
-    """Folds each batch into per-member totals, then scores and ranks from the totals.
+    """Folds each batch into per-member totals, then scores and classes from the totals.
 
     One new row can move the class of any other member, so every batch publishes a whole table. Its
     cost follows the number of members, not the length of their history.
@@ -49,8 +52,10 @@ class LiveLeads(StreamJob):
         )
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
-        arrivals = union_all(activity_totals(streams, self._settings.season))
-        return {"live_leads": arrivals.writeStream.foreachBatch(self._apply)}
+        # Resolved once at the start, or every batch would do it again.
+        accounts = columnar_checkpoint(labelled_accounts(self._static))
+        arrivals = union_all(activity_totals(streams, self._settings))
+        return {"live_leads": arrivals.writeStream.foreachBatch(partial(self._apply, accounts))}
 
     def read(self) -> DataFrame:
         return self._leads.read()
@@ -59,9 +64,11 @@ class LiveLeads(StreamJob):
         """The headline figures as of the latest finished batch."""
         return self._kpis.read()
 
-    def _apply(self, arrivals: DataFrame, batch: int) -> None:
+    def _apply(self, accounts: DataFrame, arrivals: DataFrame, batch: int) -> None:
         self._totals.add(arrivals, batch)
         needed = [*(name for name in self._leads.columns if name != "lead_class"), "eligible"]
-        scored = checkpoint(self._totals.scored_profiles(self._static).select(*needed))
-        self._leads.replace(with_classes(scored.where("eligible"), self._settings.scoring), batch)
-        self._kpis.replace(global_kpis(scored, self._settings.scoring), batch)
+        rules = self._settings.scoring
+        with persisted(self._totals.scored_profiles(accounts).select(*needed)) as scored:
+            leads = scored.where("eligible")
+            self._leads.replace(leads.withColumn("lead_class", lead_class(leads, rules)), batch)
+            self._kpis.replace(global_kpis(scored, rules), batch)
