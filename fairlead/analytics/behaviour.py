@@ -12,6 +12,7 @@ from fairlead.functions.times import duration, month_start, seconds_between
 from fairlead.operators.frames import stack
 from fairlead.operators.skew import BusyKeys, busy_members, look_back, salted_join
 from fairlead.scoring.accounts import current_accounts
+from fairlead.scoring.totals import FIRST_VALUES, registration_level
 from fairlead.sources.filters import keyed
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import ACTIVITY_TABLES
@@ -118,5 +119,32 @@ def cohort_retention(tables: Tables) -> DataFrame:
     )
 
 
+def declared_changes(registrations: DataFrame, order_by: str = "registered_at") -> DataFrame:
+    """Per member, each attribute whose latest value differs from the first, with when both were.
+
+    Rows without a place in the order are ignored, and of simultaneous values the smallest counts.
+    """
+    declared = keyed(registrations.where(F.isnotnull(order_by))).withColumns(
+        {"registration_level": registration_level(), "given_at": F.col(order_by)}
+    )
+    moments = declared.groupBy("member_id", "given_at").agg(
+        *(F.min(name).alias(name) for name in FIRST_VALUES)
+    )
+    dated = F.struct("given_at", "value")
+    return (
+        moments.unpivot(["member_id", "given_at"], list(FIRST_VALUES), "attribute", "value")
+        .where("value IS NOT NULL")
+        .groupBy("member_id", "attribute")
+        .agg(F.min(dated).alias("first"), F.max(dated).alias("latest"))
+        .where("first.value != latest.value")
+        .selectExpr(
+            "member_id",
+            "attribute",
+            *(f"{end}.value AS {end}_value" for end in ("first", "latest")),
+            *(f"{end}.given_at AS {end}_at" for end in ("first", "latest")),
+        )
+    )
+
+
 def _busiest(tables: Tables) -> BusyKeys:
     return busy_members(*(tables[name] for name in ACTIVITY_TABLES))

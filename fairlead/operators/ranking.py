@@ -29,7 +29,7 @@ def number_rows(
 
     Args:
         order: Must tell all rows of a ranking apart.
-        by: Non-null columns that separate a fixed handful of rankings, such as weeks.
+        by: Non-null columns that separate rankings of a bounded number, such as weeks or regions.
     """
     ordered = checkpoint(
         rows.orderBy(*by, *order).withColumns(

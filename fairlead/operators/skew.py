@@ -158,7 +158,7 @@ def look_back(
         .groupBy(key, "_period")
         .agg(*(total(name).alias(name) for name, total in totals.items()))
         .withColumns(earlier(Window.partitionBy(key).orderBy("_period")))
-        .select(key, "_period", F.struct(*sums, *maxima).alias("_carried"))
+        .select(key, "_period", F.struct(*totals).alias("_carried"))
     )
     start = F.col("_carried")
     return (

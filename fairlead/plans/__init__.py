@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from fairlead.plans import (
     analysing,
+    auditing,
     estimating,
     loading,
     maintaining,
@@ -34,6 +35,7 @@ FAMILIES = (
     reporting,
     selecting,
     maintaining,
+    auditing,
     analysing,
     estimating,
     modelling,

@@ -48,6 +48,17 @@ def cohort_retention(spark: SparkSession, source: Origin) -> DataFrame:
     return behaviour.cohort_retention(tables)
 
 
+def declared_changes(
+    spark: SparkSession, source: Origin, order_by: str = "registered_at"
+) -> DataFrame:
+    """Find registrants whose level, interests or fair city changed since their first registration.
+
+    Profiles keep only first values, so these are the profiles that may be out of date.
+    """
+    registrations = load_table(spark, source, "registrations", needs=[order_by])
+    return behaviour.declared_changes(registrations, order_by)
+
+
 def registration_attribution(spark: SparkSession, source: Origin) -> DataFrame:
     """Credit each registration to the last message that its member clicked in the week before.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlead.analytics.identity import shared_contact_groups
 from fairlead.config import Settings
+from fairlead.operators.frames import union_all
 from fairlead.plans.defaults import EXPORTED_SELECTIONS, SETTINGS
 from fairlead.plans.inputs import Origin, classed_leads, output_folder, ranked_leads, scoring_tables
-from fairlead.products import audiences, feeds, files, sales_lists
+from fairlead.products import allocation, audiences, feeds, files, sales_lists
 from fairlead.products.fair_reports import publish_fair_reports
 from fairlead.products.files import LEAD_FILE, SCORED_FILE
 from fairlead.products.scoring_run import run_scoring
@@ -18,9 +19,10 @@ from fairlead.reports.selections import Selections
 from fairlead.scoring.accounts import current_accounts
 from fairlead.scoring.classes import lead_class
 from fairlead.scoring.leads import rank_leads, rank_profiles, scored_profiles
+from fairlead.sources.filters import keyed
 from fairlead.sources.readers import load_tables
-from fairlead.sources.schemas import PROFILE_TABLES, SCORING_TABLES
-from fairlead.storage.folders import columnar_checkpoint
+from fairlead.sources.schemas import PROFILE_TABLES, SALES_TABLES, SCORING_TABLES
+from fairlead.storage.folders import checkpoint, columnar_checkpoint
 
 
 def lead_scoring_run(
@@ -136,6 +138,29 @@ def sellable_leads(spark: SparkSession, source: Origin, settings: Settings = SET
     return sales_lists.sellable_leads(leads, groups, tables["messages"])
 
 
+def lead_allocation(
+    spark: SparkSession,
+    source: Origin,
+    settings: Settings = SETTINGS,
+    out: str | None = None,
+    byte_order_mark: bool = True,
+) -> DataFrame:
+    """Share the class A leads among buyers by their orders, and write each buyer's list.
+
+    Exclusive buyers are served first, in turns. The deliveries are recorded in the output folder,
+    where later days find them and a rerun replaces them. unfilled_quota.csv lists the shortfalls.
+    """
+    tables = load_tables(spark, source, [*SCORING_TABLES, *SALES_TABLES])
+    day, deliveries = settings.as_of.date(), allocation.Deliveries(spark, output_folder(spark, out))
+    columns = [*allocation.LEAD_COLUMNS, "lead_class"]
+    leads = rank_leads(scored_profiles(tables, settings), settings, columns)
+    quotas = checkpoint(allocation.regional_quotas(tables["buyers"], tables["buyer_orders"], day))
+    past = union_all([keyed(tables["lead_deliveries"]), deliveries.recorded_before(day)])
+    given = checkpoint(allocation.allocate(leads.where("lead_class = 'A'"), quotas, past))
+    deliveries.publish(given, quotas, settings.as_of, byte_order_mark)
+    return given
+
+
 def coming_of_age(
     spark: SparkSession,
     source: Origin,
@@ -177,7 +202,7 @@ def segment_audiences(
     Finance, housing and coaching audiences hold only members who opted in to that topic. Every row
     carries the consent flags and the time at which they were checked.
     """
-    leads = ranked_leads(spark, source, settings, audiences.AUDIENCE_COLUMNS)
+    leads = classed_leads(spark, source, settings, audiences.AUDIENCE_COLUMNS)
     folder = output_folder(spark, out)
     audiences.write_audiences(audiences.segment_audiences(leads, settings.as_of), folder)
     return audiences.read_audiences(spark, folder)

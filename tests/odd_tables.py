@@ -65,6 +65,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         rng.shuffle(rows)
         return rows
 
+    def numbered(key: str, size: int, **columns: object) -> list[dict]:
+        """A table in which rows with the same key are copies."""
+        rows = [{**row, key: number} for number, row in enumerate(table(size, **columns))]
+        return rows + rows[:5]
+
     def dimension(labels: list[str]) -> list[dict]:
         rows = [{"id": spelling(key), "label": label} for key, label in enumerate(labels)]
         return [*rows, *rows, {"id": "1.0", "label": None}, {"id": "nan", "label": "lost"}, {}]
@@ -146,4 +151,22 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "dim_domain": [*dimension(FIELDS * 2), {"id": "2", "label": "Zoologie"}],
         "dim_track": dimension(["one", "two"]),
         "registration_csv": [{"file_name": "lost.csv", "record_no": 1, "record_text": "a,b"}],
+        "buyers": [{"buyer_id": n, "exclusive": [True, False, None][n % 3]} for n in range(9)],
+        "buyer_orders": numbered(
+            "order_id",
+            40,
+            buyer_id=range(10),
+            regions=lambda: rng.choices([*REGIONS, None], k=rng.randrange(5)),
+            quota=[-1, 0, 1, 1, 1, 2, 2**31 - 1],
+            starts_on=[AS_OF.date() - timedelta(days=days) for days in (-1, 0, 9, 9)],
+            ends_on=[AS_OF.date() + timedelta(days=days) for days in (-1, 0, 9, 9)],
+        ),
+        "lead_deliveries": numbered(
+            "delivery_id",
+            150,
+            buyer_id=range(10),
+            member_id=owner,
+            delivered_at=time,
+            exclusive=[True, *[False] * 5],
+        ),
     }

@@ -21,6 +21,9 @@ ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "timestamp_ntz": pa.timestamp("us"),
+    "date": pa.date32(),
+    "boolean": pa.bool_(),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
@@ -82,11 +85,11 @@ def stated(name: str, folder: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def csv_records(folder: Path) -> list[dict]:
+def csv_records(folder: Path, encoding: str = "utf-8") -> list[dict]:
     """The records of all part files in name order, read without Spark."""
     found = []
     for file in sorted(folder.glob("part-*")):
-        with file.open(encoding="utf-8", newline="") as lines:
+        with file.open(encoding=encoding, newline="") as lines:
             found.extend(csv.DictReader(lines))
     return found
 
