@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from fairlead.operators import skew
 from fairlead.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -47,6 +48,14 @@ def no_shortcuts(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Take the paths of large tables: split every key with a few rows, and broadcast no lookup."""
+    monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_BUSY_ROWS", 4)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,19 +10,9 @@ import pytest
 from fairlead.analytics import attribution
 from fairlead.analytics.identity import near_duplicate_emails, shared_contact_groups
 from fairlead.analytics.raking import TRAITS, raking_weights
-from fairlead.operators import skew
 from fairlead.operators.frames import literal_frame
 from fairlead.plans import analysing, jobs
-from tests.odd_tables import BUSY_MEMBER
-from tests.support import bag, key_table, stated
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths of large tables: split some members and fairs, and broadcast no lookup."""
-    busy = key_table(spark, [BUSY_MEMBER, "F1", *map(str, range(10, 40))])
-    monkeypatch.setattr(skew, "busy_keys", lambda *_: busy)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+from tests.support import bag, physical_plan, stated
 
 
 @pytest.mark.usefixtures("as_if_large", "no_shortcuts")
@@ -37,6 +28,10 @@ def as_if_large(spark, monkeypatch):
         "shared_contact_groups",
         "fair_no_show_report",
         "purge_closed_accounts",
+        "consent_history",
+        "delivery_audit",
+        "lead_allocation",
+        "stream_unconverted_clicks",
     ],
 )
 def test_splitting_busy_keys_changes_no_result(spark, odd_folder, job):
@@ -68,6 +63,14 @@ def test_every_typing_slip_is_found(spark):
     assert bag(found) == bag(expected)
 
 
+def test_a_long_run_of_one_character_is_not_paired_with_itself(spark):
+    run = "x" * 20_000
+    accounts = [("a", f"{run}@t"), ("b", f"{run}x@t"), ("c", f"{run}@u")]
+    found = near_duplicate_emails(literal_frame(spark, accounts, "member_id string, email string"))
+    assert re.search(r"Join \[variant#\d+L, gap#\d+\]", physical_plan(found))
+    assert bag(found) == bag([("a", "b", False), ("a", "c", True)])
+
+
 def test_a_contact_links_up_to_twenty_accounts_and_only_within_its_channel(spark):
     accounts = [(f"a{n:02d}", " Shared@x.test", None) for n in range(20)]
     accounts += [(f"b{n:02d}", "placeholder@x.test", "") for n in range(21)]
@@ -96,13 +99,14 @@ def test_raking_equals_a_loop_over_leads(spark, odd_folder):
     assert weights == pytest.approx(raked(stated("profiles", odd_folder), sweeps=20))
 
 
-def test_raking_by_joins_equals_a_loop_over_leads(spark, odd_folder):
+@pytest.mark.usefixtures("as_if_large")
+def test_raking_without_broadcasts_equals_a_loop_over_leads(spark, odd_folder):
     profiles = stated("profiles", odd_folder)
     texts = ("member_id", *TRAITS)
     rows = [(bool(p["eligible"]), *(p[name] for name in texts)) for p in profiles]
     schema = ", ".join(["eligible boolean", *(f"{name} string" for name in texts)])
-    weights = raking_weights(literal_frame(spark, rows, schema), sweeps=6, max_array_cells=0)
-    assert dict(weights.collect()) == pytest.approx(raked(profiles, sweeps=6))
+    weights = raking_weights(literal_frame(spark, rows, schema), sweeps=2)
+    assert dict(weights.collect()) == pytest.approx(raked(profiles, sweeps=2))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -133,7 +137,12 @@ def test_removal_effects_equal_a_walk_over_the_paths(spark, odd_folder):
     assert bag(analysing.topic_removal_effects(spark, odd_folder)) == bag(expected)
 
 
-def test_too_many_topics_fail_rather_than_being_cut(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(attribution, "MAX_TOPICS", 3)
-    with pytest.raises(ValueError, match="more than 3 mailing topics"):
-        analysing.topic_removal_effects(spark, odd_folder)
+def test_thousands_of_topics_each_get_their_effect(spark):
+    # Every member clicks one topic of their own, and every second one then registers.
+    members = spark.range(2_500).selectExpr("string(id) AS member_id", "id")
+    day = "TIMESTAMP_NTZ '2026-01-0{}'".format
+    clicks = members.selectExpr("*", "member_id topic", "'true' clicked", f"{day(1)} sent_at")
+    signups = members.where("id % 2 = 0").selectExpr("*", f"{day(2)} AS registered_at")
+    assert bag(attribution.topic_removal_effects(signups, clicks)) == bag(
+        (str(n), 0.5, 0.5, 0.0) if n % 2 else (str(n), 0.5, 0.4996, 0.0008) for n in range(2_500)
+    )

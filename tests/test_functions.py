@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from fairlead.functions import numbers, text, times
@@ -72,6 +73,21 @@ def test_time_text(spark):
     check(spark, times.parse_time("x"), {**readable, **dict.fromkeys(unreadable)})
 
 
+def test_time_text_in_other_notations(spark):
+    expected = {
+        "2010-04-03 10:00": datetime(2010, 4, 3, 10),
+        "3.4.2010": datetime(2010, 4, 3),
+        "3/4/2010": datetime(2010, 4, 3),
+        "4/13/2010": datetime(2010, 4, 13),
+        "20100403": datetime(2010, 4, 3),
+        **dict.fromkeys(["2010-04-03", "2010-04-03 24:00", "2010-4-3 10:00", "3,4,2010", "1.1.10"]),
+    }
+    notations = ["yyyy-MM-dd HH:mm", "d.M.yyyy", "d/M/yyyy", "M/d/yyyy", "yyyyMMdd"]
+    check(spark, times.parse_time("x", notations), expected)
+    with pytest.raises(ValueError, match="must have yyyy"):
+        times.parse_time("x", ["d.M.yy"])
+
+
 def test_number_text(spark):
     readable = {"12": 12, " 12.0\t": 12, "-1": -1, "+.5": 0.5, "3.": 3, "1.2e+01": 12}
     unreadable = [None, "", "12,0", "12 env.", "NaN", "Infinity", "1e999", "0x10", "1d"]

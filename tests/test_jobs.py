@@ -1,5 +1,6 @@
 """Every job runs on ordinary, awkward and empty tables, and equals its SQL where it has one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from fairlead.plans.statements import has_statement
 from tests.support import bag, physical_plan, records, stated
 
 JOBS = plans.jobs()
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module", params=["odd_folder", "small_folder", "empty_folder"])
@@ -17,7 +19,26 @@ def folder(request):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, folder, request):
+def checked_plans(spark):
+    """Fail on a slow operator in any plan that a job runs, not only in that of its result."""
+
+    def checked(action):
+        def run(rows, *args, **kwargs):
+            assert not SLOW_OPERATORS.findall(physical_plan(rows))
+            return action(rows, *args, **kwargs)
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame, name, checked(getattr(frame, name)))
+        patch.setattr(frame, "write", property(checked(frame.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, folder, checked_plans, request):
     """The selected jobs, started a few at a time: on small tables each leaves most cores idle."""
 
     def run(name):
@@ -32,10 +53,9 @@ def outcomes(spark, folder, request):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job(outcomes, folder, name):
+def test_job(outcomes, folder, empty_folder, name):
     result, rows = outcomes[name].result()
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in physical_plan(result)
+    assert rows or folder == empty_folder
     if has_statement(name):
         expected = stated(name, folder)
         assert bag(rows) == bag(expected)

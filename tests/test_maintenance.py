@@ -1,6 +1,7 @@
 """Stored tables under replays, late rows and stops."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -13,9 +14,14 @@ from fairlead.plans import maintaining
 from fairlead.plans.defaults import SETTINGS
 from fairlead.scoring.history import ScoreHistory, weekly_clocks
 from fairlead.sources.readers import load_tables
+from fairlead.sources.schemas import KEYED_TABLES
 from fairlead.storage import folders
+from tests.odd_tables import odd_tables
 from tests.support import Stop, bag, frame, physical_plan, stated, write_tables
 
+# Two deliveries with load times of all periods and none. The second repeats rows of the first.
+HALVES = slice(None, 120), slice(100, None)
+
 
 def stop_while_writing(monkeypatch, name):
     """Let the write of a folder with this name end with half a table and no marker."""
@@ -78,6 +84,29 @@ def test_a_merge_resumes_after_a_stop(spark, odd_folder, tmp_path, monkeypatch,
     assert bag(resumed) == bag(stated(job, odd_folder))
 
 
+@pytest.mark.parametrize("job", ["member_upsert", "message_upsert", "incremental_profile_refresh"])
+def test_a_rerun_merges_the_rows_that_have_arrived_since(spark, tmp_path, job):
+    consenting = {"member_id": "leaver", "consent": "true", "loaded_at": datetime(2025, 6, 1)}
+    withdrawal = {"member_id": "leaver", "created_at": SETTINGS.as_of}
+    first, later = ({name: rows[part] for name, rows in odd_tables().items()} for part in HALVES)
+    first["members"].append(consenting)
+    later["members"].append(withdrawal)
+    out = tmp_path / "out"
+
+    def run(source):
+        return bag(getattr(maintaining, job)(spark, source, out=str(out)))
+
+    run(write_tables(tmp_path / "in", first))
+    source = write_tables(tmp_path / "in", later, "part-1")
+    merged = run(source)
+    assert merged == bag(stated(job, source))
+    if job == "member_upsert":
+        assert ("leaver", SETTINGS.as_of, None, None, False, 1, True) in merged
+    files = set(out.rglob("*"))
+    assert run(source) == merged
+    assert set(out.rglob("*")) == files
+
+
 def test_history_resumes_with_the_missing_weeks(spark, odd_folder, tmp_path, monkeypatch):
     tables, history = load_tables(spark, odd_folder), ScoreHistory(spark, str(tmp_path))
     clocks = weekly_clocks(SETTINGS.as_of, 3)
@@ -103,7 +132,7 @@ def test_history_resumes_with_the_missing_weeks(spark, odd_folder, tmp_path, mon
     assert bag(history.read(clocks)) == bag(row for row in expected if row["as_of"] in clocks[1:])
 
 
-@pytest.mark.parametrize("step", ["erased_keys", "chats/kept", "chats.parquet", "members.parquet"])
+@pytest.mark.parametrize("step", ["1.full", "chats.parquet", "members.parquet"])
 def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, tmp_path, monkeypatch, step):
     closed = {"member_id": "1", "status": "Compte clos ", "created_at": datetime(2026, 1, 2)}
     reopened = [{**closed, "member_id": "2"}, {"member_id": "2", "created_at": SETTINGS.as_of}]
@@ -113,7 +142,8 @@ def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, tmp_path, monkey
     before = {file: file.read_bytes() for file in Path(source).rglob("part-*")}
     out = tmp_path / "out"
 
-    WorkingCopies(spark, str(out)).create(load_tables(spark, source))
+    for table, rows in load_tables(spark, source, KEYED_TABLES).items():
+        folders.write_parquet(rows, str(out / "working_copies" / f"{table}.parquet"))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_while_writing(patch, step)
         maintaining.purge_closed_accounts(spark, source, out=str(out))
@@ -122,6 +152,27 @@ def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, tmp_path, monkey
         assert bag(account) == bag(stated("purge_closed_accounts", source))
 
     assert not any("erase me" in str(pq.read_table(f).to_pylist()) for f in out.rglob("part-*"))
-    erased = spark.read.parquet(str(out / "purges" / "2026-05-04" / "erased_keys"))
-    assert bag(erased) == {("1",): 1}
+    assert sorted(folder.name for folder in out.iterdir()) == ["erased_keys", "working_copies"]
+    assert bag(WorkingCopies(spark, str(out)).erased_keys()) == {("1", "2026-05-04"): 1}
     assert all(file.read_bytes() == content for file, content in before.items())
+
+
+def test_a_later_purge_takes_in_new_rows_and_erases_accounts_closed_since(spark, tmp_path):
+    def version(member, month, status=None):
+        return {"member_id": member, "created_at": datetime(2026, month, 1), "status": status}
+
+    def purge(day, **arrivals):
+        source = write_tables(tmp_path / "in", arrivals, f"part-{day}")
+        settings = replace(SETTINGS, as_of=datetime(2026, 5, day))
+        account = maintaining.purge_closed_accounts(spark, source, settings, str(tmp_path))
+        return {table: tuple(counts) for table, *counts in account.collect()}
+
+    members = [version("1", 1, "Compte clos"), version("2", 1), version("3", 1)]
+    assert purge(4, members=members, chats=members, messages=members[2:])["chats"] == (3, 1, 1, 2)
+    untouched = set(tmp_path.glob("working_copies/messages.parquet/*"))
+    changes = [version("1", 5), version("2", 5, "Compte clos")]
+    assert purge(11, members=changes, chats=members)["chats"] == (4, 2, 1, 2)
+    copies = WorkingCopies(spark, str(tmp_path))
+    assert bag(copies.read("members").select("member_id")) == {("3",): 1}
+    assert bag(copies.read("chats").select("member_id")) == {("3",): 2}
+    assert set(tmp_path.glob("working_copies/messages.parquet/*")) == untouched

@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from fairlead.plans import modelling
 from fairlead.plans.defaults import CLICK_TRAINING_END, SETTINGS
 from fairlead.scoring.scores import SUB_SCORES
 from fairlead.sources.readers import load_tables
-from tests.support import bag, stated, write_tables
+from tests.support import bag, physical_plan, stated, write_tables
 
 
 def auc(cases, label, chance):
@@ -73,6 +73,15 @@ def test_click_features_ignore_the_reactions_to_predict(spark, odd_folder):
     assert features("true") == features("false")
 
 
+def test_click_features_are_the_same_when_busy_members_are_split(spark, odd_folder, request):
+    arguments = load_tables(spark, odd_folder), CLICK_TRAINING_END, SETTINGS.as_of
+    plain = bag(clicks.message_cases(*arguments))
+    request.getfixturevalue("as_if_large")
+    split = clicks.message_cases(*arguments)
+    assert "_salt" in physical_plan(split)
+    assert bag(split) == plain
+
+
 def test_lookalikes_are_recognised(spark, medium_folder):
     accounts = modelling.lookalike_audience(spark, medium_folder).toPandas()
     assert auc(accounts, "optin_finance", "affinity") > 0.65
@@ -158,6 +167,43 @@ def test_a_past_turnout_forecast_came_close(spark, medium_folder):
     assert days_off <= 1
 
 
+def test_a_fair_that_nobody_attended_is_not_coming_for_ever(spark, tmp_path):
+    def fair(code, season, *signups, **more):
+        common = {"event_code": code, "season": season, "city": "Lyon", **more}
+        return [{**common, "registration_id": str(day), "registered_at": day} for day in signups]
+
+    came = {"showed_up": "true", "arrived_at": datetime(2025, 6, 7)}
+    registrations = [
+        *fair("last year", "24/25", datetime(2025, 4, 1), datetime(2025, 6, 1), **came),
+        *fair("past season", "24/25", datetime(2024, 9, 9)),
+        *fair("fizzled out", "25/26", datetime(2025, 10, 1)),
+        *fair("coming", "25/26", datetime(2026, 4, 1)),
+    ]
+    source = write_tables(tmp_path, {"registrations": registrations})
+    assert bag(modelling.fair_turnout_forecast(spark, source)) == bag(
+        [("coming", "Lyon", date(2026, 6, 6), 1, 2, 2, "previous edition")]
+    )
+
+
+def test_only_recent_open_misses_of_contactable_members_are_actionable(spark, tmp_path):
+    def attends(member, days_ago):
+        at = SETTINGS.as_of - timedelta(days=days_ago)
+        return {"member_id": member, "event_code": str(days_ago), "arrived_at": at, **came}
+
+    came = {"showed_up": "true"}
+    missed = {"open": 14, "too late": 15, "returned": 14, "mailed": 14, "no consent": 14}
+    registrations = [{"member_id": who, "event_code": str(fair)} for who, fair in missed.items()]
+    registrations += [attends("host", 14), attends("host", 15), attends("returned", 2)]
+    tables = {
+        "registrations": registrations,
+        "members": [{"member_id": member, "consent": "true"} for member in list(missed)[:4]],
+        "messages": [{"member_id": "mailed", "sent_at": SETTINGS.as_of}],
+    }
+    estimates = modelling.reengagement_uplift(spark, write_tables(tmp_path, tables))
+    actionable = dict(estimates.select("member_id", "actionable").collect())
+    assert actionable == {member: member == "open" for member in missed}
+
+
 @pytest.mark.parametrize("effect", [0.0, 0.3])
 def test_uplift_recovers_a_planted_effect_despite_biased_follow_ups(spark, tmp_path, effect):
     # Made-up no-shows. The keen ones both get more follow-ups and return more often anyway.
@@ -176,6 +222,10 @@ def test_uplift_recovers_a_planted_effect_despite_biased_follow_ups(spark, tmp_p
         if rng.random() < 0.15 + 0.4 * keen + effect * followed_up:
             registrations.append({"member_id": member, **came})
     tables = {"registrations": registrations, "messages": messages, "chats": chats}
-    estimates = modelling.reengagement_uplift(spark, write_tables(tmp_path, tables)).toPandas()
+    source = write_tables(tmp_path / "in", tables)
+    estimates = modelling.reengagement_uplift(spark, source, out=str(tmp_path)).toPandas()
     assert len(estimates) == 4_000
     assert estimates.uplift.mean() == pytest.approx(effect, abs=0.06)
+    arms = spark.read.parquet(str(tmp_path / "uplift_quality")).collect()
+    assert sum(arm.cases for arm in arms) == (~estimates.in_training).sum() > 900
+    assert all(arm.expected == pytest.approx(arm.observed, abs=0.06) for arm in arms)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fairlead.operators import components, skew
+from fairlead.operators import components, ranking, skew
 from fairlead.operators.frames import literal_frame, select_available, union_all
 from fairlead.operators.ranking import number_rows, top_k
 from fairlead.operators.skew import busy_members, look_back, salted_join
@@ -35,6 +35,13 @@ def test_a_crowd_of_equal_scores_is_numbered_in_order_by_many_tasks(spark):
     assert largest_share(numbered) < 0.25
 
 
+@pytest.mark.parametrize("k", [1, 1_234, 5_000])
+def test_selection_narrows_down_to_the_exact_value(spark, monkeypatch, k):
+    monkeypatch.setattr(ranking, "SELECTION_SAMPLE", 200)
+    keys = spark.range(5_000).selectExpr("string(id) AS key")
+    assert ranking.kth_smallest(keys, k, 5_000) == sorted(map(str, range(5_000)))[k - 1]
+
+
 def test_top_k_cuts_groups_before_the_shuffle(spark):
     best = top_k(spark.range(100).selectExpr("id % 2 AS half", "id"), 2, [F.desc("id")], ["half"])
     assert bag(best) == bag([(0, 1, 98), (0, 2, 96), (1, 1, 99), (1, 2, 97)])

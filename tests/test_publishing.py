@@ -12,10 +12,9 @@ from fairlead.products import files
 from fairlead.products.audiences import read_audiences
 from fairlead.products.feeds import WeeklyFeed
 from fairlead.products.scoring_run import run_scoring
-from fairlead.reports import dashboard
 from fairlead.reports.selections import Selection
 from fairlead.sources.readers import SourceError, load_tables
-from tests.support import bag, csv_records, physical_plan, stated
+from tests.support import bag, csv_records, physical_plan, stated, write_tables
 
 SECTIONS = [
     "kpis", "abc_distribution", "life_moments", "region_scores", "recency_buckets",
@@ -91,10 +90,27 @@ def test_only_selections_with_leads_are_exported(spark, odd_folder, tmp_path):
         assert_best_first(csv_records(export))
 
 
-def test_an_overlong_filter_list_fails_rather_than_being_cut(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(dashboard, "MAX_FILTER_VALUES", 5)
-    with pytest.raises(Exception, match="too many values for the dashboard filter"):
-        publishing.dashboard_report(spark, odd_folder)
+def test_the_dashboard_lists_every_filter_value(spark, tmp_path):
+    regions = sorted(f"region {number}" for number in range(3_000))
+    members = [{"member_id": region, "region": region, "consent": "true"} for region in regions]
+    source = write_tables(tmp_path / "in", {"members": members, "registrations": members})
+    publishing.dashboard_report(spark, source, out=str(tmp_path))
+    assert document(tmp_path)["filter_options"]["regions"] == regions
+
+
+def test_an_export_that_has_lost_its_last_lead_lists_nobody(spark, tmp_path):
+    member = {"member_id": "1", "consent": "true", "region": "Île"}
+    export, selections = tmp_path / "leads_all_2026-05-04.csv", {"all": Selection()}
+    source = write_tables(tmp_path / "in", {"members": [member], "registrations": [member]})
+    options = {"out": str(tmp_path), "selections": selections, "byte_order_mark": True}
+    exported = publishing.selection_export(spark, source, **options)
+    assert bag(exported.select("member_id", "region")) == bag([("1", "Île")])
+    for file in export.glob("part-*"):
+        assert file.read_bytes().startswith("member_id,".encode("utf-8-sig"))
+
+    write_tables(tmp_path / "in", {"members": [{**member, "consent": "false"}]}, "part-1")
+    assert publishing.selection_export(spark, source, **options).count() == 0
+    assert csv_records(export) == []
 
 
 def test_export_names_neither_clash_nor_leave_the_folder(spark, tmp_path):
@@ -125,12 +141,26 @@ def test_one_audience_can_be_read_alone(spark, odd_folder, tmp_path):
     assert set(bag(finance.select("consent", "optin_finance"))) == {(True, True)}
 
 
-def test_the_feed_follows_the_ranking_and_ignores_a_repeated_week(spark, tmp_path):
-    def ranking(**classes):
+@pytest.fixture
+def ranking(spark):
+    def of(**classes):
         leads = [(m, c, order, 9.0 - order) for order, (m, c) in enumerate(classes.items(), 1)]
         schema = "member_id string, lead_class string, lead_order bigint, composite_score double"
         return literal_frame(spark, leads, schema)
 
+    return of
+
+
+def test_buyers_hear_of_every_change_after_a_skipped_week(spark, tmp_path, ranking):
+    feed, day = WeeklyFeed(spark, str(tmp_path)), date(2026, 5, 4)
+    feed.start(ranking(gone="A", stays="A", late="B"), date(2026, 4, 20))
+    feed.advance(ranking(late="A", brief="A", stays="B"), ranking(stays="A", late="A"), day)
+    assert bag(feed.changes(day).select("member_id", "change", "old_order")) == bag(
+        [("gone", "withdrawn", 1), ("stays", "stayed", 2), ("late", "entered", 1)]
+    )
+
+
+def test_the_feed_follows_the_ranking_and_ignores_a_repeated_week(spark, tmp_path, ranking):
     old, new = ranking(s="A", d="A", w="A", e="B", c="C"), ranking(e="A", s="A", d="B", c="C")
     feed, day = WeeklyFeed(spark, str(tmp_path)), date(2026, 5, 4)
     for _ in range(2):

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from fairlead import plans
 from fairlead.config import ContactRules, ScoreRules, Settings, Weights, season_of
+from fairlead.operators import ranking
 from fairlead.operators.frames import literal_frame
 from fairlead.plans.defaults import SETTINGS
 from fairlead.scoring import classes, scores, segments
@@ -15,7 +17,7 @@ from fairlead.scoring.eligibility import with_eligibility
 from fairlead.scoring.leads import rank_leads, scored_profiles
 from fairlead.scoring.profiles import level_label
 from fairlead.sources.readers import load_tables
-from tests.support import bag, evaluate, frame, records, stated, write_tables
+from tests.support import bag, evaluate, frame, physical_plan, records, stated, write_tables
 
 AS_OF = SETTINGS.as_of
 RULES = ScoreRules()
@@ -142,6 +144,32 @@ def test_class_sizes_by_ranking_and_by_arithmetic(spark):
     assert evaluate(spark, by_arithmetic, [0, *sizes], "bigint") == {0: (0, 0, 0), **sizes}
 
 
+@pytest.mark.parametrize(("size", "distinct_scores"), [(1, 1), (21, 21), (3_000, 2), (3_000, 700)])
+def test_classes_without_a_sort_equal_those_of_a_ranking(spark, monkeypatch, size, distinct_scores):
+    monkeypatch.setattr(ranking, "SELECTION_SAMPLE", 200)
+    score = f"id % {distinct_scores} / 100D AS composite_score"
+    scored = spark.range(size).selectExpr("string(id) AS member_id", score)
+    unsorted = scored.select("member_id", classes.lead_class(scored, RULES))
+    ranked = classes.with_classes(scored, RULES).select("member_id", "lead_class")
+    assert bag(unsorted) == bag(ranked)
+    assert "Exchange" not in physical_plan(unsorted)
+
+
+@pytest.mark.parametrize(
+    ("column", "first"), [("registration_id", "BTS"), ("registered_at", "CAP")]
+)
+def test_the_caller_says_which_registration_is_the_first(spark, tmp_path, column, first):
+    registrations = [
+        {"member_id": "1", "registration_id": "R1", "level": "BTS"},
+        {"member_id": "1", "registration_id": "R2", "level": "DUT", "registered_at": days_ago(1)},
+        {"member_id": "1", "level": "CAP", "registered_at": days_ago(2)},
+    ]
+    source = write_tables(tmp_path, {"registrations": registrations})
+    for job in ("build_profiles", "incremental_profile_refresh"):
+        profiles = plans.jobs()[job](spark, source, replace(SETTINGS, first_values_by=column))
+        assert profiles.first().level_label == first
+
+
 @pytest.mark.usefixtures("no_shortcuts")
 def test_leads_are_in_order_whatever_the_partitioning(spark, odd_folder):
     tables = {name: rows.repartition(5) for name, rows in load_tables(spark, odd_folder).items()}

@@ -6,8 +6,11 @@ from collections import Counter
 from datetime import datetime
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fairlead import plans
 from fairlead.operators.frames import literal_frame
 from fairlead.plans import loading, reporting, scoring
 from fairlead.plans.defaults import SETTINGS
@@ -25,8 +28,9 @@ from fairlead.sources.readers import (
 )
 from fairlead.sources.schemas import KEYED_TABLES, SCHEMAS, WAREHOUSE_TABLES
 from fairlead.sources.snapshot import write_snapshot
+from fairlead.storage import folders
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, bag, frame, records, write_tables
+from tests.support import arrow_table, bag, frame, records, stated, write_tables
 
 
 def as_loaded_from_csv(table):
@@ -48,6 +52,61 @@ def test_one_error_names_all_missing_tables_and_columns(spark, tmp_path):
     ]
 
 
+@pytest.fixture(scope="module")
+def bare_folder(tmp_path_factory):
+    """The awkward tables with only the columns that every job requires."""
+    folder = tmp_path_factory.mktemp("bare")
+    for table, rows in odd_tables().items():
+        bare = arrow_table(table, rows).select(SCHEMAS[table].required())
+        pq.write_table(bare, folder / f"{table}.parquet")
+    return str(folder)
+
+
+def test_a_warehouse_may_lack_just_six_columns(spark, bare_folder):
+    with pytest.raises(SourceError) as error:
+        loading.warehouse_load(spark, bare_folder)
+    tolerated = {
+        name
+        for table in WAREHOUSE_TABLES
+        for name in SCHEMAS[table].types.keys() - SCHEMAS[table].required()
+        if f"table {table} lacks column {name}" not in error.value.problems
+    }
+    assert tolerated == set("group_level gender department country optin_publisher sends".split())
+
+
+@pytest.mark.parametrize(
+    ("column", "jobs"),
+    {
+        "loaded_at": """weekly_score_history weekly_feed_changes member_upsert message_upsert
+            incremental_profile_refresh score_backtest class_transitions calibrated_score_weights
+            source_quality_audit consent_history delivery_audit""",
+        "arrived_at": """stream_fair_arrivals stream_activity_bursts member_actions signup_funnel
+            cohort_retention fair_turnout_forecast reengagement_uplift""",
+        "journey_id": """message_upsert registration_attribution journey_performance
+            approx_journey_reach click_propensity_model""",
+        "topic": "topic_removal_effects approx_topic_overlap",
+        "service": "stream_daily_engagement",
+        "category": "no_show_model",
+        "input_tokens": "approx_chat_quantiles",
+        "total_clicks": "typed_campaigns",
+    }.items(),
+    ids=lambda value: value.split()[0],
+)
+def test_jobs_name_the_columns_that_they_need_before_writing(
+    spark, bare_folder, monkeypatch, column, jobs
+):
+    monkeypatch.delattr(folders, "claim")
+    for job in jobs.split():
+        with pytest.raises(SourceError, match=f"lacks column {column}"):
+            plans.jobs()[job](spark, bare_folder)
+
+
+def test_scoring_needs_no_further_column(spark, bare_folder, odd_folder):
+    expected = stated("message_rollup", odd_folder)
+    assert bag(scoring.message_rollup(spark, bare_folder)) == bag(expected)
+    assert scoring.activate_leads(spark, bare_folder).count() > 0
+
+
 def test_a_catalog_table_without_sends_gives_no_click_rates(spark):
     campaigns = frame(spark, "campaigns", [{"service": "A", "season": "25/26", "sends": "9"}])
     spark.sql("CREATE DATABASE crm")
@@ -82,6 +141,14 @@ def test_files_of_one_table_are_appended_by_header_name(spark, tmp_path):
     )
 
 
+def test_a_header_of_any_length_is_read_to_its_end(spark, tmp_path):
+    others = [f"some_other_long_column_{number}" for number in range(900)] + ['"two\nlines"']
+    header, record = ",".join(["id", *others, "label"]), "7," + "x," * len(others) + "last"
+    (tmp_path / "dim_level.csv").write_text(f"{header}\n" + f"{record}\n" * 5_000)
+    assert len(header) > 20_000
+    assert bag(load_table(spark, CsvFolder(str(tmp_path)), "dim_level")) == {("7", "last"): 5_000}
+
+
 def test_every_mix_of_troublesome_characters_survives_a_csv_round_trip(spark, tmp_path):
     characters = 'ab ,"\\\r\n\t#é\0\N{BYTE ORDER MARK}'
     texts = ["".join(mix) for size in range(6) for mix in product(characters, repeat=size)]
@@ -116,6 +183,18 @@ def test_a_snapshot_is_capped_repeatable_and_replaced(spark, odd_folder, tmp_pat
     assert all(rows <= bag(as_loaded_from_csv(table)) for table, rows in contents[0].items())
 
 
+def test_no_busy_member_fills_a_snapshot(spark, tmp_path):
+    members = spark.range(900).selectExpr("string(id) AS key")
+    favourite = members.orderBy(F.expr("shiftrightunsigned(xxhash64(key), 1)")).first().key
+    owners = [*map(str, range(900)), *[favourite] * 100]
+    chats = [{"chat_id": str(n), "member_id": owner} for n, owner in enumerate(owners * 2)]
+    source, target = write_tables(tmp_path / "in", {"chats": chats}), str(tmp_path / "snapshot")
+    write_snapshot(spark, source, target, SETTINGS.season, cap=200)
+    kept = bag(load_table(spark, CsvFolder(target), "chats").select("member_id"))
+    assert kept.total() == 200
+    assert 5 < kept[favourite,] < 40
+
+
 def test_a_snapshot_never_replaces_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="its own source"):
         write_snapshot(spark, CsvFolder(f"{tmp_path}/"), f"file:{tmp_path}", SETTINGS.season)
@@ -137,6 +216,15 @@ def test_rows_that_come_from_no_file_are_sampled_too(spark):
     assert 850 < drawn["copies"].count() < 1_150
 
 
+def test_a_sample_depends_on_neither_format_nor_partitioning(spark, tmp_path):
+    rows = spark.range(5_000).selectExpr("string(id % 4000) AS id", "'x' AS label")
+    write_csv(rows.repartition(3), str(tmp_path / "dim_level.csv"))
+    loaded = load_table(spark, CsvFolder(str(tmp_path)), "dim_level")
+    drawn = sampling.sample_rows({"a": rows, "b": loaded}, {"a": 0.2, "b": 0.2})
+    assert bag(drawn["a"]) == bag(drawn["b"]) <= bag(rows)
+    assert 900 < drawn["a"].count() < 1_100
+
+
 def test_a_member_sample_leaves_the_scores_of_its_members_unchanged(spark, odd_folder):
     sample = sampling.Sampled(ParquetFolder(odd_folder), sampling.sample_members)
     sampled, whole = (bag(scoring.score_profiles(spark, source)) for source in (sample, odd_folder))

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, across restarts and replays."""
 
+import threading
 from datetime import datetime, timedelta
 
 import pytest
@@ -60,6 +61,18 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
     assert bag(job.read()) == bag(stated("stream_weekly_chats", source))
 
 
+@pytest.mark.parametrize(
+    "name", ["live_leads", "click_alerts", "unconverted_clicks", "activity_bursts"]
+)
+def test_no_batch_leaves_a_checkpoint_behind(spark, odd_folder, monkeypatch, name):
+    def only_at_the_start(session, shared_folder=folders.shared_folder):
+        assert threading.current_thread() is threading.main_thread()
+        return shared_folder(session)
+
+    monkeypatch.setattr(folders, "shared_folder", only_at_the_start)
+    assert getattr(streams, f"stream_{name}")(spark, odd_folder).count() > 0
+
+
 def test_headline_figures_are_published_with_the_leads(spark, odd_folder, tmp_path):
     job = LiveLeads(spark, str(tmp_path), load_tables(spark, odd_folder), SETTINGS)
     job.catch_up(odd_folder)
