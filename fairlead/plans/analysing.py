@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlead.analytics import attribution, behaviour, fairs, identity, mailings, score_checks
 from fairlead.analytics.raking import raking_weights
+from fairlead.analytics.trials import followup_effect
 from fairlead.config import Settings, Weights
 from fairlead.plans.defaults import HISTORY_WEEKS, SETTINGS, WEIGHT_SCENARIOS
 from fairlead.plans.inputs import Origin, classed_leads, scored, scoring_tables
@@ -110,6 +111,17 @@ def unsubscribe_suppression(
     return mailings.unsubscribed_leads(leads, tables["messages"])
 
 
+def followup_trial_effect(
+    spark: SparkSession, source: Origin, settings: Settings = SETTINGS
+) -> DataFrame:
+    """Measure, in the randomised trial, how many more no-shows return after a follow-up.
+
+    One row overall and one per ticket category, each with a 95% margin. It is the yardstick for
+    reengagement_uplift, which estimates per member from follow-ups that were not random.
+    """
+    return followup_effect(load_table(spark, source, "followup_trial"), settings.as_of)
+
+
 def interest_demand(spark: SparkSession, source: Origin) -> DataFrame:
     """Tell exhibitors the five study fields most asked for at each fair.
 

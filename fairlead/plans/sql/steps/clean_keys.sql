@@ -11,6 +11,7 @@ FROM (
         UNION SELECT member_id FROM messages
         UNION SELECT member_id FROM chats
         UNION SELECT member_id FROM lead_deliveries
+        UNION SELECT member_id FROM followup_trial
         UNION SELECT id FROM dim_level
         UNION SELECT id FROM dim_profile
         UNION SELECT id FROM dim_domain

@@ -108,6 +108,15 @@ SCHEMAS = {
     ),
     **{name: _declare("id label") for name in DIMENSIONS},
     "registration_csv": _declare("file_name record_no record_text", record_no="bigint"),
+    "followup_trial": _declare(
+        "ticket_id member_id event_code category holdout sent_at reused_at loaded_at",
+        on_demand="loaded_at",
+        ticket_id="bigint",
+        holdout="boolean",
+        sent_at=TIME,
+        reused_at=TIME,
+        loaded_at=TIME,
+    ),
     "buyers": _declare("buyer_id name exclusive", buyer_id="bigint", exclusive="boolean"),
     "buyer_orders": _declare(
         "order_id buyer_id regions quota starts_on ends_on",

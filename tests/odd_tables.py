@@ -169,4 +169,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             delivered_at=time,
             exclusive=[True, *[False] * 5],
         ),
+        "followup_trial": numbered(
+            "ticket_id",
+            200,
+            member_id=owner,
+            event_code=["F1", "F2", ""],
+            category=["day", "weekend", ""],
+            holdout=[True, False],
+            **dict.fromkeys(("sent_at", "reused_at"), lambda: pick([None, time()])),
+        ),
     }

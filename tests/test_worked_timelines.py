@@ -112,3 +112,18 @@ def test_only_the_first_and_the_latest_declared_value_count(result):
             ("1", "registration_level", "BTS", "Master", START, START + DAY),
         ]
     )
+
+
+def test_trial_arms_are_compared_as_drawn_and_count_a_person_once_per_fair(result):
+    too_late = datetime(2026, 5, 4, 12) + TICK
+    treated = [(START, START), (START, START), (None, None), (too_late, too_late)]
+    held_out = [(None, None)] * 4
+    tickets = [
+        {"member_id": str(n), "event_code": "F", "holdout": n > 3, "sent_at": sent, "reused_at": at}
+        for n, (sent, at) in enumerate(treated + held_out)
+    ]
+    tickets.append({**tickets[0], "member_id": "0.0", "reused_at": None})
+    figures = (None, 4, 4, 0.5, 0.0, 0.5, 0.49, 1.0)
+    assert result(analysing.followup_trial_effect, followup_trial=tickets) == bag(
+        [(True, *figures), (False, *figures)]
+    )
