@@ -6,6 +6,8 @@
    texts travel once or twice instead of once per band.
 4. A cell is cut into blocks of bounded size, and one task verifies one pair of blocks on the full
    n-gram sets. It reports per node, not per pair: its number of links and whom it is connected to.
+5. In a cell of several blocks, texts close to a common centre are known to be linked, and their
+   blocks are not paired. A crowd of close copies so costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlead.llm.cliques import clique_members
 from fairlead.llm.documents import WORD, distinct_documents, document_key
 from fairlead.llm.groups import spread_left_join, with_group_totals
 from fairlead.llm.shingles import band_hashes, connected_roots, similarities
 from fairlead.llm.tokens import text_batches
 from fairlead.operators.components import connected_components
+from fairlead.operators.skew import lookup_join
 from fairlead.session import shuffle_partitions
 from fairlead.storage.folders import checkpoint
 
@@ -105,9 +109,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    cells = checkpoint(_cells(nodes, similarity))
-    texts = distinct_documents(docs).select("document", "row.text")
-    findings = checkpoint(_verify(cells.join(texts, "document"), similarity))
+    findings = checkpoint(_findings(checkpoint(_candidates(nodes, similarity)), docs, similarity))
 
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = checkpoint(
@@ -140,7 +142,7 @@ def _bands(text: str, similarity: Similarity) -> Column:
     return hash_bands(text)
 
 
-def _cells(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share a bucket, with their ``hubs`` by band and the ``cells`` they are in."""
     shared = with_group_totals(
         nodes.select("node", F.posexplode("bands").alias("band", "bucket")),
@@ -154,39 +156,89 @@ def _cells(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.sequence(F.lit(0), F.lit(similarity.banding()[0] - 1)),
         lambda band: F.coalesce(F.try_element_at("met", band), "node"),
     )
-    least_size = math.ceil(similarity.block_bytes / similarity.block_texts)
-    candidates = checkpoint(
+    cells = F.array_distinct(F.map_values("met"))
+    return (
         shared.groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "hub"))).alias("met"))
         .join(nodes, "node")
-        .select("node", "document", "copies", "size", "met", hubs.alias("hubs"))
+        .select("node", "document", "copies", "size", hubs.alias("hubs"), cells.alias("cells"))
     )
-    members = candidates.select(
-        "node", "size", F.explode(F.array_distinct(F.map_values("met"))).alias("hub")
+
+
+def _findings(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of a ``node``, a number of copies that it ``links`` to, and a connected ``root``."""
+    texts = distinct_documents(docs).select("document", "row.text")
+    texts = checkpoint(candidates.join(texts, "document").drop("document", "size"))
+
+    load = F.greatest("size", F.lit(math.ceil(similarity.block_bytes / similarity.block_texts)))
+    members = candidates.select("node", load.alias("load"), F.explode("cells").alias("hub"))
+    too_large = f"cell_load > {similarity.block_bytes}"
+    crowded = with_group_totals(members, "hub", "node", {"cell_load": (F.sum, "load")}, too_large)
+    crowded = checkpoint(crowded)
+    largest_cell = crowded.groupBy("node").agg(F.expr("max(struct(cell_load, hub)).hub AS clique"))
+    proposed = lookup_join(texts, largest_cell, ["node"])
+    cliques = clique_members(proposed, similarity.threshold, similarity.ngram)
+    cliques = checkpoint(cliques.select("node", "clique", "copies"))
+
+    totals = {"root": (F.min, "node"), "together": (F.sum, "copies")}
+    known = with_group_totals(cliques, "clique", "node", totals)
+    marked = lookup_join(texts, cliques.drop("copies"), ["node"], "left")
+    tiles = _tiles(marked, _layouts(crowded.join(cliques, "node", "left"), similarity.block_bytes))
+    return _verify(tiles, similarity).union(known.selectExpr("node", "root", "together - copies"))
+
+
+def _layouts(crowded: DataFrame, block_bytes: int) -> DataFrame:
+    """Per cell: its largest clique as the ``core``, and the blocks for that and for the rest."""
+    return (
+        crowded.groupBy("hub", "cell_load", "clique")
+        .agg(F.expr("IF(clique IS NULL, 0, sum(load)) AS load"))
+        .groupBy("hub", "cell_load")
+        .agg(F.expr("max(struct(load, clique)) AS core"))
+        .selectExpr(
+            "hub",
+            "core.clique AS core",
+            f"ceil(core.load / {block_bytes}) AS core_blocks",
+            f"ceil((cell_load - core.load) / {block_bytes}) AS rim_blocks",
+        )
     )
-    load = (F.sum, F.greatest("size", F.lit(least_size)))
-    blocks = F.ceil(F.col("load") / similarity.block_bytes).alias("blocks")
+
+
+def _tiles(texts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each text once for every pair of blocks, ``low`` and ``high``, that its ``block`` is in.
+
+    A cell's rim comes first and its core last, and two blocks of the core make no pair.
+    """
+    block = """IF(clique = core, rim_blocks + pmod(xxhash64(node), core_blocks),
+                                 pmod(xxhash64(node), rim_blocks))"""
+    partners = "rim_blocks + IF(clique = core, 0, core_blocks)"
     return (
-        with_group_totals(members, "hub", "node", {"load": load})
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("hub", blocks)).alias("cells"))
-        .join(candidates.drop("size", "met"), "node")
+        lookup_join(texts.withColumn("hub", F.explode("cells")), layouts, ["hub"], "left")
+        .fillna({"rim_blocks": 1, "core_blocks": 0})
+        .where(f"{partners} > 0")
+        .selectExpr("*", f"{block} AS block", f"explode(sequence(0, {partners} - 1)) AS other")
+        .selectExpr(
+            *("hub", "least(block, other) AS low", "greatest(block, other) AS high", "block"),
+            *("node", "copies", "hubs", "nvl(clique, -1 - node) AS clique", "text"),
+        )
     )
 
 
-def _verify(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Per node and pair of blocks: the copies it ``links`` to there, and its smallest ``root``."""
     threshold, ngram = similarity.threshold, similarity.ngram
 
     def verify(tile: pa.Table) -> pa.Table:
         hub, low, high = (tile[name][0].as_py() for name in ("hub", "low", "high"))
-        node, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
+        node, block, copies, clique = (
+            tile[name].to_numpy() for name in ("node", "block", "copies", "clique")
+        )
         hubs = tile["hubs"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
         # A pair may meet in several cells, and counts in that of the first band that it shares.
         meets = hubs[left, None] == hubs[right]
         due = meets.any(axis=2) & (hubs[left[:, None], meets.argmax(axis=2)] == hub)
+        due &= clique[left, None] != clique[right]
         if low == high:
             due = np.triu(due, 1)
         if due.any():
@@ -199,14 +251,10 @@ def _verify(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         roots = connected_roots(node, ends, others)
         return pa.table({"node": node, "root": roots, "links": links}).filter(links > 0)
 
+    # Ranges give each task about as many rows, whereas hashing may put several full tiles in one.
     tile = ["hub", "low", "high"]
     return (
-        candidates.select("node", "copies", "hubs", "text", F.inline("cells"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .repartition(shuffle_partitions(candidates.sparkSession), *tile)
+        tiles.repartitionByRange(shuffle_partitions(tiles.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(verify, "node long, root long, links long")
     )

@@ -42,7 +42,7 @@ class ShardDirectory:
         return union_all(self.levels.values()).select("entry.*").distinct()
 
     def locate(self, docs: DataFrame) -> DataFrame:
-        """Each input ``row`` as a struct, with its shard's ``entry`` in the directory."""
+        """Each input ``row`` as a struct, with its ``address`` and its shard's ``entry``."""
         located = docs.select(
             F.struct("*").alias("row"), _address().alias("address"), F.lit(None).alias("found")
         )
@@ -50,7 +50,7 @@ class ShardDirectory:
             open_slot = F.when(F.isnull("found"), _prefix("address", depth))
             located = lookup_join(located.withColumn("slot", open_slot), slots, ["slot"], "left")
             located = located.selectExpr("row", "address", "coalesce(found, entry) AS found")
-        return located.selectExpr("row", "found AS entry")
+        return located.selectExpr("row", "address", "found AS entry")
 
 
 def build_directory(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> ShardDirectory:
@@ -91,11 +91,14 @@ def write_shards(docs: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -
     """
     spark = docs.sparkSession
     directory = build_directory(docs, shard_bytes)
-    writer = F.when(F.col("entry.oversized"), F.spark_partition_id()).otherwise(0)
+    # Each task takes an equal part of the address space, and so about equally many bytes.
+    tasks = shuffle_partitions(spark)
+    start = F.expr(f"shiftright(address, {ADDRESS_BITS} - entry.depth) / pow(2, entry.depth)")
+    spread = F.when(F.col("entry.oversized"), F.spark_partition_id()).otherwise(0)
     sharded = (
         directory.locate(docs.drop("shard"))
-        .select("row", "entry.shard", writer.alias("writer"))
-        .repartition(shuffle_partitions(spark), "shard", "writer")
+        .select("row", "entry.shard", (start * tasks + spread).cast("int").alias("writer"))
+        .repartitionById(tasks, "writer")
         .select("row.*", "shard")
     )
     write_parquet(sharded, child(folder, "rows"), "shard")

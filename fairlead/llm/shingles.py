@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
-from fairlead.llm.tokens import Tokens, hash_tuples, ngrams, permutations, tokenize
+from fairlead.llm.tokens import Tokens, hash_tuples, ngrams, permutations, text_batches, tokenize
 
 # How many n-grams of a block are compared in one matrix product.
 PRODUCT_COLUMNS = 4096
@@ -16,6 +19,13 @@ def shingles(texts: list[bytes], n: int) -> Tokens:
     return ngrams(tokenize(filled), range(n))
 
 
+def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The distinct word n-grams of each text, as signed numbers."""
+    for batch in text_batches(texts):
+        hashes, owners = shingles(batch, n)
+        yield from map(np.unique, np.split(hashes.view(np.int64), np.diff(owners).nonzero()[0] + 1))
+
+
 def band_hashes(texts: list[bytes], n: int, bands: int, rows: int) -> np.ndarray:
     """For each text and band, one hash of the band's number and its MinHash values."""
     hashes, owners = shingles(texts, n)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fairlead.llm.documents import bind
 from fairlead.llm.json_schema import Schema, canonical_value, violations
-from fairlead.operators.frames import union_all
 from fairlead.storage.folders import checkpoint
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -23,6 +22,12 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_
 # A long conversation is numbered in stretches of this many turns, each by a task of its own.
 STRETCH_TURNS = 1024
 
+# The turn of a message that has none, and the depth of a call that can't be ordered.
+_NO_TURN = 2**63 - 1
+_STUCK = 2**31 - 1
+
+_EVENT = ["conversation", "place"]
+
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per message, call and result, in an order in which nothing precedes what it needs.
@@ -41,59 +46,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     The two tool columns may be missing, others are ignored, and no rows give no rows.
 
     Args:
+        messages: Read twice: once for the ids, on which all linking and ordering is done, and once
+            for the texts, which are so shuffled only once.
         tools: The JSON Schema of each tool's arguments.
 
     Returns:
         ``conv_id``, ``position`` from 0, ``kind`` (``message``, ``call`` or ``result``),
         ``call_id``, ``faults`` and the event's canonical ``json``.
     """
-    log = checkpoint(_normalise(messages))
-    calls = checkpoint(_calls(log, tools))
-    results = log.where("call_id IS NOT NULL").withColumn("link", _link("call_id"))
-    first_calls, first_results = (
-        checkpoint(rows.dropna(subset="call_id").groupBy("link").agg(F.min("place").alias(name)))
-        .hint("shuffle_hash")
-        for rows, name in ((calls, "first_call"), (results, "first_result"))
-    )
-
-    def linked(rows: DataFrame) -> DataFrame:
-        return rows.join(first_calls, "link", "left").join(first_results, "link", "left")
-
-    needs = (
-        calls.select("conversation", "place", F.explode("depends_on").alias("needed"))
-        .withColumn("link", _link("needed"))
-        .join(first_calls, "link", "left")
-        .groupBy("conversation", "place")
-        .agg(
-            F.expr("bool_or(first_call IS NULL) AS needs_unknown"),
-            F.expr("bool_or(first_call.message > place.message) AS needs_later"),
-        )
-    )
-    call_events = linked(calls).join(needs, ["conversation", "place"], "left")
-    call_faults = _faults(
-        cyclic_dependency="place.depth IS NULL OR needs_later",
-        missing_result="first_result IS NULL",
-        repeated_call_id="place != first_call",
-        unknown_dependency="needs_unknown",
-    )
-    result_faults = _faults(
-        orphan_result="first_call IS NULL", repeated_result="place != first_result"
+    events = _events(messages)
+    outline = checkpoint(events.select(*_EVENT, "kind", "call_id", "depends_on").distinct())
+    contents = _contents(events, tools).dropDuplicates(_EVENT)
+    return contents.join(_numbered(checkpoint(_linked(outline))), _EVENT).select(
+        *("conversation.conv_id", "position", "kind", "call_id"),
+        F.concat("argument_faults", "link_faults").alias("faults"),
+        "json",
     )
-    after_call = F.when(F.expr("place = first_result"), F.col("first_call"))
-    result_place = F.coalesce(after_call.withField("is_result", F.lit(True)), "place")
-    spoken = log.where("call_id IS NULL AND (content != '' OR size(calls) = 0)")
-    events = [
-        _events(spoken, "message", _faults(), F.to_json(F.struct("content", "role"))),
-        _events(call_events, "call", F.concat("faults", call_faults), F.col("json")),
-        _events(
-            linked(results),
-            "result",
-            result_faults,
-            F.expr("to_json(struct(content, 'tool' AS role, call_id AS tool_call_id))"),
-            result_place,
-        ),
-    ]
-    return _numbered(checkpoint(union_all(events)))
 
 
 def transcripts(events: DataFrame, part_events: int = 512) -> DataFrame:
@@ -113,71 +81,107 @@ def transcripts(events: DataFrame, part_events: int = 512) -> DataFrame:
     )
 
 
-def _normalise(messages: DataFrame) -> DataFrame:
-    """The distinct messages without nulls, each with the ``place`` that sorts it."""
+def _events(messages: DataFrame) -> DataFrame:
+    """A row for each message and each of its calls, with the ``place`` at which it was logged."""
     present = {name.lower() for name in messages.columns}
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
-    complete = messages.withColumns(
+    log = messages.withColumns(
         {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in present}
-    )
-    log = complete.select(
+    ).select(
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_NO_TURN)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("content"),
         F.coalesce("tool_calls", F.array()).alias("calls"),
-        F.col("tool_call_id").alias("call_id"),
-    ).distinct()
-    lot = F.xxhash64("role", "content", F.to_json(F.struct("calls", "call_id")))
-    message = F.struct("turn", lot.alias("lot"))
-    return log.withColumn("place", _place(message, F.lit(-1), F.lit(0))).drop("turn")
-
-
-def _place(message: Column, depth: Column, index: Column) -> Column:
-    """The sort key of an event. Calls that can't be ordered have no depth, and come last."""
-    return F.struct(
-        message.alias("message"),
-        F.isnull(depth).alias("is_stuck"),
-        depth.alias("depth"),
-        index.alias("index"),
-        F.lit(False).alias("is_result"),
+        "tool_call_id",
+    )
+    layered = F.arrays_zip(F.col("calls").alias("call"), _depths(F.col("calls")).alias("depth"))
+    lot = F.xxhash64("role", "content", F.to_json(F.struct("calls", "tool_call_id")))
+    return (
+        log.withColumn("lot", lot)
+        .select("*", F.posexplode(F.array_prepend(layered, None)).alias("index", "part"))
+        .where("index > 0 OR content != '' OR size(calls) = 0 OR tool_call_id IS NOT NULL")
+        .selectExpr(
+            *("conversation", "role", "content", "part.call.name", "part.call.arguments"),
+            f"struct(turn, lot, IF(index = 0, -1, nvl(part.depth, {_STUCK})) depth, index) place",
+            "IF(index > 0, 'call', IF(tool_call_id IS NULL, 'message', 'result')) AS kind",
+            "IF(index > 0, part.call.id, tool_call_id) AS call_id",
+            "array_compact(part.call.depends_on) AS depends_on",
+        )
     )
 
 
-def _link(call_id: str) -> Column:
-    """The key that joins calls and results. An event without an id gets one that is its own."""
-    own = F.when(F.isnull(call_id), F.xxhash64("place"))
-    return F.struct("conversation", F.col(call_id).alias("id"), own.alias("own"))
+def _contents(events: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Each event's ``json`` and ``argument_faults``. Malformed arguments are kept as a string."""
+    broken = F.array(F.lit("unknown_tool"))
+    for tool, schema in tools.items():
+        broken = F.when(F.col("name") == tool, violations(F.col("value"), schema)).otherwise(broken)
+    faults = F.concat(_faults(malformed_arguments="value IS NULL"), broken)
+    call = "struct(nvl(value, CAST(arguments AS VARIANT)) AS arguments, call_id AS id, name)"
+    fields = {
+        "message": "content, role",
+        "call": f"'assistant' AS role, {call} AS tool_call",
+        "result": "content, 'tool' AS role, call_id AS tool_call_id",
+    }
+    kind, with_nulls = F.col("kind"), {"ignoreNullFields": "false"}
+    documents = (
+        F.when(kind == name, F.to_json(F.expr(f"struct({sorted_fields})"), with_nulls))
+        for name, sorted_fields in fields.items()
+    )
+    return events.withColumn("value", canonical_value(F.col("arguments"))).select(
+        *_EVENT,
+        F.when(kind == "call", faults).otherwise(_faults()).alias("argument_faults"),
+        F.coalesce(*documents).alias("json"),
+    )
 
 
-def _calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row per call, with its place, its JSON and the ``faults`` of its arguments."""
-    name, arguments = F.col("call.name"), F.col("arguments")
-    faults = F.array(F.lit("unknown_tool"))
-    for tool, schema in tools.items():
-        faults = F.when(name == tool, violations(arguments, schema)).otherwise(faults)
-    # Arguments that are no JSON are kept, as a JSON string.
-    kept = F.coalesce(arguments, F.col("call.arguments").cast("variant"))
-    call = F.struct(kept.alias("arguments"), "call.id", "call.name")
-    document = F.struct(F.lit("assistant").alias("role"), call.alias("tool_call"))
-    layered = F.arrays_zip(F.col("calls").alias("call"), _depths(F.col("calls")).alias("depth"))
+def _linked(outline: DataFrame) -> DataFrame:
+    """Each event's ``link_faults``, and the ``order`` that puts a result right after its call."""
+    events = outline.withColumn("link", _link("call_id"))
+    calls, results = (
+        events.where(f"kind = '{kind}' AND call_id IS NOT NULL")
+        .groupBy("link")
+        .agg(F.min("place").alias(f"first_{kind}"))
+        for kind in ("call", "result")
+    )
+    pairs = checkpoint(calls.join(results.hint("shuffle_hash"), "link", "full"))
+    is_later = F.expr("(first_call.turn, first_call.lot) > (place.turn, place.lot)")
+    needs = (
+        outline.select(*_EVENT, F.explode("depends_on").alias("needed"))
+        .withColumn("link", _link("needed"))
+        .join(pairs, "link", "left")
+        .groupBy(*_EVENT)
+        .agg(
+            F.expr("bool_or(first_call IS NULL) AS needs_unknown"),
+            F.bool_or(is_later).alias("needs_later"),
+        )
+    )
+    faults = _faults(
+        cyclic_dependency=f"place.depth = {_STUCK} OR needs_later",
+        missing_result="kind = 'call' AND first_result IS NULL",
+        repeated_call_id="kind = 'call' AND place != first_call",
+        unknown_dependency="needs_unknown",
+        orphan_result="kind = 'result' AND first_call IS NULL",
+        repeated_result="kind = 'result' AND place != first_result",
+    )
+    anchor = "IF(place = first_result, nvl(first_call, place), place)"
     return (
-        log.where("size(calls) > 0")
-        .select("conversation", "place", F.posexplode(layered).alias("index", "pair"))
-        .select("*", "pair.call", "pair.depth")
-        .withColumn("arguments", canonical_value(F.col("call.arguments")))
+        events.join(needs, _EVENT, "left")
+        .join(pairs, "link", "left")
         .select(
-            "conversation",
-            _place(F.col("place.message"), F.col("depth"), F.col("index")).alias("place"),
-            F.col("call.id").alias("call_id"),
-            F.array_compact("call.depends_on").alias("depends_on"),
-            F.concat(_faults(malformed_arguments="arguments IS NULL"), faults).alias("faults"),
-            F.to_json(document, {"ignoreNullFields": "false"}).alias("json"),
+            *(*_EVENT, "kind", "call_id"),
+            faults.alias("link_faults"),
+            F.expr(f"struct({anchor} AS anchor, kind = 'result' AS follows) AS order"),
         )
-        .withColumn("link", _link("call_id"))
     )
 
 
+def _link(call_id: str) -> Column:
+    """The key that joins calls and results. An event without an id gets one that is its own."""
+    own = F.when(F.isnull(call_id), F.xxhash64("place"))
+    return F.struct("conversation.conv_id", F.col(call_id).alias("id"), own.alias("own"))
+
+
 def _depths(calls: Column) -> Column:
     """Kahn's layering of one message's calls: for each, the longest chain of calls that it awaits.
 
@@ -214,28 +218,13 @@ def _faults(**conditions: str) -> Column:
     return F.array_compact(F.array(*named).cast("array<string>"))
 
 
-def _events(
-    rows: DataFrame, kind: str, faults: Column, json: Column, place: Column | None = None
-) -> DataFrame:
-    return rows.select(
-        "conversation",
-        "place" if place is None else place.alias("place"),
-        F.lit(kind).alias("kind"),
-        "call_id",
-        faults.alias("faults"),
-        json.alias("json"),
-    )
-
-
 def _numbered(events: DataFrame) -> DataFrame:
     """Number each conversation's events: within a stretch, plus the events of earlier stretches."""
     stretch = ["conversation", "stretch"]
-    events = events.withColumn("stretch", F.expr(f"place.message.turn DIV {STRETCH_TURNS}"))
+    # Messages without a turn are in the order of their lots, and are cut into stretches by those.
+    by_lot = f"IF(order.anchor.turn = {_NO_TURN}, shiftright(order.anchor.lot, 54), 0)"
+    events = events.selectExpr("*", f"(order.anchor.turn DIV {STRETCH_TURNS}, {by_lot}) AS stretch")
     through = F.sum("count").over(Window.partitionBy("conversation").orderBy("stretch"))
     offsets = events.groupBy(*stretch).count().withColumn("earlier", through - F.col("count"))
-    within = F.row_number().over(Window.partitionBy(*stretch).orderBy("place")) - 1
-    return events.join(offsets, stretch).select(
-        "conversation.conv_id",
-        (F.col("earlier") + within).alias("position"),
-        *("kind", "call_id", "faults", "json"),
-    )
+    within = F.row_number().over(Window.partitionBy(*stretch).orderBy("order")) - 1
+    return events.join(offsets, stretch).withColumn("position", F.col("earlier") + within)

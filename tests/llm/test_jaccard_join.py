@@ -5,8 +5,9 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from fairlead.llm import jobs
+from fairlead.llm import jaccard_join, jobs
 from fairlead.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.support import bag
@@ -63,6 +64,22 @@ def test_a_crowd_a_chain_and_copies(spark, block_texts):
     assert bag(found) == bag(all_pairs(rows))
 
 
+def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared = random.Random(1), []
+
+    def counting(tiles, similarity, verify=jaccard_join._verify):
+        compared.append(tiles.count())
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    popular = prose(rng, 200)
+    crowd = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(popular), "id").alias("text")
+    )
+    assert bag(similarity_classes(crowd).drop("doc_id")) == {(0, 19_999): 20_000}
+    assert sum(compared) < 20_000
+
+
 def test_the_threshold_itself_links(spark):
     rows = [
         (10 * group + place, " ".join(f"w{group}-{at}" for at in range(ngrams + 4)))
