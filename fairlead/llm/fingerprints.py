@@ -7,6 +7,9 @@ hash function picks the smallest few numbered k-mers, and these are hashed in th
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,6 +23,9 @@ SLOT_DIGITS = 8
 # How many k-mers are hashed for all slots at once, which bounds the memory for a long text.
 BLOCK_KMERS = 4096
 
+# How many texts a task remembers, so that one that soon comes again is not hashed again.
+RECENT_TEXTS = 16
+
 
 def order_fingerprint(text: Column | str, k: int = 8, picks: int = 2, slots: int = 64) -> Column:
     """The fingerprint of a whole text, as eight hex digits per slot.
@@ -31,6 +37,15 @@ def order_fingerprint(text: Column | str, k: int = 8, picks: int = 2, slots: int
         k: The length of a k-mer in UTF-8 bytes, from 1 to 8.
         picks: The k-mers per slot. With 1 their order doesn't count; more punish edits harder.
     """
+    return order_fingerprints(text, k=k, picks=picks, slots=slots)[0]
+
+
+def order_fingerprints(*texts: Column | str, k: int = 8, picks: int = 2, slots: int = 64) -> Column:
+    """An array with the ``order_fingerprint`` of each of several columns.
+
+    A text that nearby rows share is hashed once, in whichever columns it stands. That suits pairs
+    of revisions or neighbours, where one row's second text is the next row's first.
+    """
     if not 1 <= k <= 8 or not 1 <= picks < BLOCK_KMERS:
         raise ValueError(f"k must be from 1 to 8, and picks from 1 to {BLOCK_KMERS - 1}")
     orders = permutations(slots)[:, None]
@@ -40,12 +55,13 @@ def order_fingerprint(text: Column | str, k: int = 8, picks: int = 2, slots: int
         tuples = hash_tuples(kmers[_smallest_positions(numbered, orders, picks)].T)
         return tuples.astype(">u4").tobytes().hex()
 
-    @F.arrow_udf("string")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        found = [of_text(data) for batch in text_batches(texts) for data in batch]
-        return pa.array(found, pa.string())
+    @F.arrow_udf("array<string>")
+    def fingerprints(*columns: pa.Array) -> pa.Array:
+        remembered = lru_cache(RECENT_TEXTS)(of_text)
+        rows = zip(*(chain.from_iterable(text_batches(column)) for column in columns))
+        return pa.array([[remembered(data) for data in row] for row in rows], pa.list_(pa.string()))
 
-    return fingerprint(text)
+    return fingerprints(*texts)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

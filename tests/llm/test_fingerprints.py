@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fairlead.llm.fingerprints import BLOCK_KMERS, likeness, order_fingerprint
+from fairlead.llm.fingerprints import BLOCK_KMERS, likeness, order_fingerprint, order_fingerprints
 from fairlead.llm.tokens import GOLDEN_GAMMA, hash_tuples, mix, permutations
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import bag, evaluate
@@ -47,6 +47,14 @@ def test_fingerprints_equal_a_plain_loop(spark, k, picks):
     assert evaluate(spark, order_fingerprint("x", k, picks, slots=8), texts) == expected
 
 
+def test_several_columns_with_shared_texts(spark):
+    texts = [None, "", *(prose(random.Random(seed), 30) for seed in range(40))]
+    pairs = list(zip(texts, texts[1:])) * 2
+    rows = spark.createDataFrame(pairs, "old string, new string").coalesce(1)
+    found = [row[0] for row in rows.select(order_fingerprints("old", "new", slots=8)).collect()]
+    assert found == [[plain_fingerprint(text, 8, 2, 8) for text in pair] for pair in pairs]
+
+
 def test_likeness_falls_with_the_number_of_edits(spark):
     rng = random.Random(1)
     text = prose(rng, 2_000)
