@@ -170,7 +170,9 @@ def _findings(candidates: DataFrame, docs: DataFrame, similarity: Similarity) ->
     texts = distinct_documents(docs).select("document", "row.text")
     texts = checkpoint(candidates.join(texts, "document").drop("document", "size"))
 
-    load = F.greatest("size", F.lit(math.ceil(similarity.block_bytes / similarity.block_texts)))
+    # A text is sent to each block of its cell, so a very long one must not count as many blocks.
+    lightest = math.ceil(similarity.block_bytes / similarity.block_texts)
+    load = F.least(F.greatest("size", F.lit(lightest)), F.lit(similarity.block_bytes))
     members = candidates.select("node", load.alias("load"), F.explode("cells").alias("hub"))
     too_large = f"cell_load > {similarity.block_bytes}"
     crowded = with_group_totals(members, "hub", "node", {"cell_load": (F.sum, "load")}, too_large)

@@ -64,15 +64,30 @@ def test_a_crowd_a_chain_and_copies(spark, block_texts):
     assert bag(found) == bag(all_pairs(rows))
 
 
-def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    rng, compared = random.Random(1), []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many texts each join sends to be verified."""
+    counts = []
 
     def counting(tiles, similarity, verify=jaccard_join._verify):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, similarity)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
-    popular = prose(rng, 200)
+    return counts
+
+
+def test_a_text_longer_than_many_blocks_travels_at_most_once_per_text_of_its_cell(spark, compared):
+    rng = random.Random(2)
+    long = prose(rng, 20_000)
+    rows = [(1, long), (2, long[: len(long) * 82 // 100])]
+    found = similarity_classes(documents(spark, rows), Similarity(block_bytes=1_000))
+    assert bag(found) == bag([(1, 1, 1), (2, 1, 1)])
+    assert 0 < sum(compared) <= 4
+
+
+def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, compared):
+    popular = prose(random.Random(1), 200)
     crowd = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(popular), "id").alias("text")
     )
