@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.llm.documents import word_count
+from fairlead.llm.documents import WORD, word_count
+from fairlead.operators.skew import busy_keys, salted_join
 from fairlead.session import shuffle_partitions
 from fairlead.storage.folders import checkpoint
 
 #: A sequence costs a fixed overhead, its tokens, and attention that grows with their square.
 SEQUENCE_COSTS = {size: 64 + size + size**2 / 2**16 for size in (512, 1024, 2048, 4096, 8192)}
 
+POOL_PIECES = 20_000
+
 _PIECE = ("doc_id", "copy", "start", "length")
 _PLACEMENT = ("sequence_id", "position", "capacity", "filled")
 
@@ -32,7 +35,7 @@ def pack_sequences(
     docs: DataFrame,
     costs: Mapping[int, float] = SEQUENCE_COSTS,
     length: Column | None = None,
-    pool_pieces: int = 20_000,
+    pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
     """Place every token of every row in exactly one sequence.
 
@@ -86,6 +89,45 @@ def pack_sequences(
     return dealt.groupBy("pool").applyInArrow(pack, ", ".join(map(" ".join, placed.dtypes)))
 
 
+def fill_sequences(
+    docs: DataFrame,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    tokens: Column | None = None,
+    pool_pieces: int = POOL_PIECES,
+) -> DataFrame:
+    """Pack the rows as ``pack_sequences`` does, and put their tokens into the sequences.
+
+    The packing sees lengths only. The tokens of repeated rows travel once until they meet their
+    pieces, and a row that is repeated very often meets them in many tasks.
+
+    Args:
+        tokens: The tokens of a row as an array, such as a tokenizer's ids; by default the words of
+            ``text``. It is evaluated twice, so store one that is expensive.
+
+    Returns:
+        One row per sequence: ``sequence_id``, ``capacity``, its ``tokens`` without padding, and
+        its ``pieces`` in order, each with ``position``, ``doc_id``, ``start`` and ``length``, from
+        which attention masks follow. Rows with null or no tokens are in no sequence. Repeated rows
+        and rows with the same or a null id are all packed. Other columns are ignored, and no rows
+        give no rows.
+    """
+    tokens = F.regexp_extract_all("text", F.lit(WORD), 0) if tokens is None else tokens
+    key = F.to_json(F.struct("doc_id", F.xxhash64("tokens").alias("hash")))
+    rows = docs.select("doc_id", tokens.alias("tokens")).withColumn("key", key)
+    keyed = rows.selectExpr("key AS doc_id", "tokens")
+    placed = pack_sequences(keyed, costs, F.array_size("tokens"), pool_pieces)
+    placed = checkpoint(placed.where("length > 0").withColumnRenamed("doc_id", "key"))
+
+    piece = F.struct("position", "doc_id", "start", "length").alias("piece")
+    part = F.struct(piece, F.expr("slice(tokens, int(start) + 1, int(length)) AS tokens"))
+    return (
+        salted_join(placed, rows.dropDuplicates(["key"]), ["key"], busy_keys(placed, "key"))
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .selectExpr("sequence_id", "capacity", "flatten(parts.tokens) tokens", "parts.piece pieces")
+    )
+
+
 def _best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> np.ndarray:
     """The rows named in ``_PLACEMENT``, with a column for each of the falling lengths."""
     sizes = sorted(costs)

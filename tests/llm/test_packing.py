@@ -6,9 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fairlead.llm.packing import SEQUENCE_COSTS, pack_sequences
+from fairlead.llm.packing import SEQUENCE_COSTS, fill_sequences, pack_sequences
 from fairlead.operators.frames import literal_frame
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.support import bag, records
 
 
@@ -60,6 +60,36 @@ def test_every_token_is_placed_once_and_little_is_padding(spark, pool_pieces):
     assert bag(packed(spark, rows[::-1], 5, pool_pieces=pool_pieces)) == bag(pieces)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_filled_sequences_give_every_text_back(spark):
+    rng = random.Random(1)
+    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 40)) for _ in range(60)), prose(rng, 5_000)]
+    rows = [*enumerate(texts), *[(0, "often the same")] * 30, (None, "a b"), (None, "c d")]
+    docs = with_clashing_columns(documents(spark, rows))
+
+    found = []
+    for sequence in fill_sequences(docs, {16: 17, 64: 65}).collect():
+        assert tiled(sequence.pieces, "position") == len(sequence.tokens) <= sequence.capacity
+        found += [
+            (doc_id, start, " ".join(sequence.tokens[position : position + length]))
+            for position, doc_id, start, length in sequence.pieces
+        ]
+    assert bag(found) == bag(
+        (doc_id, start, " ".join(words(text)[start : start + 64]))
+        for doc_id, text in rows
+        for start in range(0, len(words(text)), 64)
+    )
+
+
+def test_sequences_are_filled_with_any_tokens(spark):
+    rows = [(1, [7, 8, 9]), (2, [5]), (3, None), (4, [])]
+    docs = literal_frame(spark, rows, "doc_id long, ids array<int>")
+    assert fill_sequences(docs, {4: 1}, F.col("ids")).collect() == [
+        (0, 4, [7, 8, 9, 5], [(0, 1, 0, 3), (3, 2, 0, 1)])
+    ]
+    assert fill_sequences(docs.limit(0), tokens=F.col("ids")).count() == 0
+
+
 def test_odd_tables(spark):
     docs = with_clashing_columns(documents(spark, [(None, "a b"), (1, None), (2, " "), (2, " ")]))
     unplaced = (0, 0, None, None, None, None)
