@@ -1,10 +1,10 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py TABLES OUT
+    spark-submit corpus_pipeline.py TABLES OUT [--resume]
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. Its result is written as Parquet and read again, so that a lost executor never costs more
-than a part of one stage.
+than a part of one stage, and a stopped run can go on after the last stage that it finished.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from fairlead.llm.line_chunks import remove_repeated_chunks
 from fairlead.llm.mixing import mix_sources, weights_in_turn
 from fairlead.llm.packing import pack_sequences
 from fairlead.session import build_session
-from fairlead.storage.folders import child, scratch_folder, store
+from fairlead.storage.folders import child, glob_escape, is_complete, scratch_folder, store
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,16 +67,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to ``documents``, and return the packed sequences.
 
     Args:
         out: Gets a folder for each stage. By default it lasts only as long as the application.
+        resume: Keep the first stages, as far as a run on the same tables finished them in ``out``.
     """
     out = out or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), child(out, name))
+        folder = child(out, name)
+        resume = resume and is_complete(spark, folder)
+        if resume:
+            docs = spark.read.parquet(glob_escape(folder))
+        else:
+            docs = store(stage(spark, docs, sf_dir), folder)
     return docs
 
 
@@ -84,5 +92,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("out", help="the folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on with a run that was stopped")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.out)
+    run(build_session(), arguments.tables, arguments.out, arguments.resume)

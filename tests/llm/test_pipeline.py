@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -64,5 +65,28 @@ def test_every_stage_takes_odd_rows_directly(spark, tmp_path):
     assert kept == dict(quality_rules=2, line_dedup=3, jaccard_join=3, mixing=2, packing=4)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = corpus(spark, tmp_path, [(number, "text", "a") for number in range(4)], [])
+    out, started = str(tmp_path / "out"), []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, out)
+    resumed = corpus_pipeline.run(spark, folder, out, resume=True)
+    assert resumed.select("doc_id").collect() == [(3,)]
+    assert started == [0, 1, 1, 2]
+    corpus_pipeline.run(spark, folder, out)
+    assert started[4:] == [0, 1, 2]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path, [], [])).count() == 0
