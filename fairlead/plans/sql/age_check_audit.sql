@@ -10,10 +10,14 @@ readings AS (
     SELECT DISTINCT member_id, text, born, floor((epoch_us(as_of) - epoch_us(born)) / 864e8) AS days
     FROM stripped, unnest([
         first_reading,
-        if(text ~ '\d\d?/\d\d?/\d{4}', try_strptime(text, '%d/%m/%Y'), NULL),
-        if(text ~ '\d{4}-\d\d-\d\d \d\d:\d\d', try_strptime(text, '%Y-%m-%d %H:%M'), NULL),
-        if(text ~ '\d\d?\.\d\d?\.\d{4}', try_strptime(text, '%d.%m.%Y'), NULL),
-        if(text ~ '\d\d?-\d\d?-\d{4}', try_strptime(text, '%d-%m-%Y'), NULL)
+        if(regexp_full_match(text, '\d\d?/\d\d?/\d{4}'),
+           try_strptime(text, '%d/%m/%Y'), NULL),
+        if(regexp_full_match(text, '\d{4}-\d\d-\d\d \d\d:\d\d'),
+           try_strptime(text, '%Y-%m-%d %H:%M'), NULL),
+        if(regexp_full_match(text, '\d\d?\.\d\d?\.\d{4}'),
+           try_strptime(text, '%d.%m.%Y'), NULL),
+        if(regexp_full_match(text, '\d\d?-\d\d?-\d{4}'),
+           try_strptime(text, '%d-%m-%Y'), NULL)
     ]) AS each_reading (born)
 )
 SELECT

@@ -8,7 +8,7 @@ states AS (
             coalesce(lower(optin_finance) = 'true', false),
             coalesce(lower(optin_housing) = 'true', false),
             coalesce(lower(optin_coaching) = 'true', false),
-            coalesce(status ~ '[\pZ\t-\r\x85]*(Toujours inscrit|nan)?[\pZ\t-\r\x85]*', true)
+            active
         ] AS state
     FROM moments JOIN account_versions USING (key)
     WHERE loaded_at IS NULL OR loaded_at <= moment

@@ -1,6 +1,6 @@
 -- uses: delivery_rows, account_versions, accounts, clean_times
 WITH known AS (
-    SELECT delivery_id, consents, status, value AS born_at
+    SELECT delivery_id, consents, active, value AS born_at
     FROM delivery_rows JOIN account_versions USING (key) LEFT JOIN clean_times ON raw = birth_date
     WHERE loaded_at IS NULL OR loaded_at <= delivered_at
     QUALIFY preference = min(preference) OVER (PARTITION BY delivery_id)
@@ -12,7 +12,7 @@ SELECT
         WHEN consents IS NULL THEN 'no_account'
         WHEN NOT consents THEN 'no_consent'
         WHEN born_at + INTERVAL 6575 DAYS > delivered_at THEN 'minor'
-        WHEN status !~ '[\pZ\t-\r\x85]*(Toujours inscrit|nan)?[\pZ\t-\r\x85]*' THEN 'inactive'
+        WHEN NOT active THEN 'inactive'
         ELSE 'ok'
     END AS finding,
     key IS NOT NULL AND key NOT IN (SELECT member_id FROM accounts WHERE eligible) AS recall,

@@ -16,11 +16,10 @@ SELECT
     coalesce(lower(optin_finance) = 'true', false) AS optin_finance,
     coalesce(lower(optin_housing) = 'true', false) AS optin_housing,
     coalesce(lower(optin_coaching) = 'true', false) AS optin_coaching,
-    status,
-    regexp_replace(status, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS plain_status,
+    status, plain_status,
     floor((epoch_us(as_of) - epoch_us(born.value)) / 864e8) AS days_old,
     coalesce(days_old >= 6575, true) AS adult,
-    coalesce(plain_status IN ('Toujours inscrit', 'nan', ''), true) AS active,
+    active,
     consents AND adult AND active AS eligible,
     trunc(days_old / 365.25)::BIGINT AS estimated_age
 FROM winners LEFT JOIN clean_times AS born ON born.raw = birth_date
