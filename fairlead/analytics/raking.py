@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlead.operators.skew import plan_lookup
-from fairlead.storage.folders import checkpoint
+from fairlead.storage.folders import checkpoint, columnar_checkpoint
 
 TRAITS = ("region", "level_label", "acquisition_source")
 SWEEPS = 20
@@ -44,7 +44,7 @@ def raking_weights(
         return rows.selectExpr("*", " * ".join(["1D", *(f"{t}_factor" for t in by)]) + " AS weight")
 
     for trait in list(traits) * sweeps:
-        factors[trait] = checkpoint(
+        factors[trait] = columnar_checkpoint(
             weighted(cells, [other for other in traits if other != trait])
             .groupBy(trait)
             .agg(F.expr(f"try_divide(sum(profiles), sum(leads * weight)) AS {trait}_factor"))

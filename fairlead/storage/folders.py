@@ -48,7 +48,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def columnar_checkpoint(rows: DataFrame) -> DataFrame:
-    """Keep wide rows as Parquet, so that each of many readers pays only for its own columns."""
+    """Keep the rows as Parquet, so that each of many readers pays only for its own columns.
+
+    A loop that joins its own results needs this too. A plain checkpoint inherits its plan's size
+    estimate and joins multiply those, until the planner does nothing but multiply huge numbers.
+    """
     return store(rows, child(scratch_folder(rows.sparkSession, "columns"), "rows"))
 
 
