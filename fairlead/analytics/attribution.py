@@ -12,7 +12,7 @@ from fairlead.functions.times import duration
 from fairlead.operators.frames import union_all
 from fairlead.operators.skew import busy_members, look_back
 from fairlead.sources.filters import keyed
-from fairlead.storage.folders import checkpoint
+from fairlead.storage.folders import checkpoint, columnar_checkpoint
 
 CREDIT_WINDOW = timedelta(days=7)
 
@@ -129,7 +129,7 @@ def _expected_visits(chain: DataFrame) -> DataFrame:
     stays = chain.selectExpr("target AS origin", "target", "1D AS visits").distinct()
     terms = union_all([chain, stays])
     while True:
-        paths = checkpoint(
+        paths = columnar_checkpoint(
             terms.groupBy("origin", "target").agg(
                 F.expr("sum(chance) AS chance"), F.expr("sum(visits) AS visits")
             )

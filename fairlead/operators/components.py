@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlead.operators.skew import MIN_BUSY_ROWS, BusyKeys, busy_keys, salted_join
-from fairlead.storage.folders import checkpoint
+from fairlead.storage.folders import checkpoint, columnar_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not unsettled:
             return edges.withColumnRenamed("other", "component")
         busy = busy_keys(_both_ways(edges), "node") if highest_degree >= MIN_BUSY_ROWS else None
-        edges = checkpoint(_small_star(_large_star(edges, busy), busy))
+        edges = columnar_checkpoint(_small_star(_large_star(edges, busy), busy))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
