@@ -1,8 +1,8 @@
 """Removing runs of lines that a corpus repeats, wherever in a document they stand.
 
-A rolling hash runs over the hashes of the lines, and a chunk ends where it has a local maximum.
-As that depends on the neighbouring lines only, a passage is cut at the same places in every
-document, however far it is shifted. Hashes only nominate repeats; their bytes decide.
+A rolling hash runs over the hashes of the lines, and a chunk starts at every line. As the chunks
+overlap, a repeated passage is covered by chunks of its own from its first line to its last,
+whatever stands around it. Hashes only nominate repeats; their bytes decide.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from fairlead.storage.folders import checkpoint
 def line_chunks(text: Column | str, window: int = 2) -> Column:
     """The chunks of a text as an array of ``start`` and ``stop`` line (from 0) and ``hash``.
 
-    A chunk has at least two lines with a word, and three on average. Blank lines move no boundary,
-    and belong to a chunk only if they are inside it. A text with fewer than two such lines has no
-    chunk.
+    Every ``window`` successive lines with a word are a chunk. Blank lines don't count, and belong
+    to a chunk only if they are inside it. A text with fewer such lines has no chunk.
 
     Args:
         window: The number of lines that the rolling hash covers.
@@ -36,29 +35,17 @@ def line_chunks(text: Column | str, window: int = 2) -> Column:
     )
 
     def chunks_of(lines: Column) -> Column:
-        count = F.size(lines)
-
         def rolling(last: Column) -> Column:
             covered = (F.get(lines, last - age)["hash"] for age in range(window))
-            turned = (_rotate(F.coalesce(line, F.lit(0)), age) for age, line in enumerate(covered))
+            turned = (_rotate(line, age) for age, line in enumerate(covered))
             return reduce(Column.bitwiseXOR, turned)
 
-        def is_boundary(line: Column) -> Column:
-            after_peak = rolling(line - 1) > F.greatest(rolling(line - 2), rolling(line))
-            return (line == 0) | (line == count) | (line.between(2, count - 2) & after_peak)
-
-        def chunk(first: Column, after: Column) -> Column:
-            return F.struct(
-                lines[first]["at"].alias("start"),
-                (lines[after - 1]["at"] + 1).alias("stop"),
-                F.xxhash64(F.slice(lines, first + 1, after - first)["hash"]).alias("hash"),
-            )
+        def chunk(last: Column) -> Column:
+            return _chunk(lines[last - (window - 1)], lines[last], rolling(last))
 
-        def between(cuts: Column) -> Column:
-            chunks = F.size(cuts) - 1
-            return F.zip_with(F.slice(cuts, 1, chunks), F.slice(cuts, 2, chunks), chunk)
-
-        return F.when(count > 1, bind(F.filter(F.sequence(F.lit(0), count), is_boundary), between))
+        count = F.size(lines)
+        lasts = F.when(count >= window, F.sequence(F.lit(window - 1), count - 1))
+        return F.transform(lasts, chunk)
 
     return F.coalesce(bind(F.array_compact(numbered), chunks_of), F.array())
 
@@ -68,14 +55,15 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Keep the first occurrence of each chunk, by ``doc_id`` and then position, and cut the others.
 
-    A line that repeats on its own stays, and so may a passage's first and last lines, where they
-    share a chunk with other text. The texts are shuffled once; only nominated chunks move again.
+    A repeated passage of ``window`` lines or more goes whole, and a line that repeats on its own
+    stays. The texts are shuffled once; only nominated chunks move again.
 
     Returns:
         ``doc_id``, the remaining ``text``, the ``carry`` columns and ``removed``: the ``start`` and
-        ``stop`` lines of the cut chunks. Other input columns are ignored. A text without a cut,
-        null and empty ones included, is unchanged, and a full copy ends up empty. Rows equal in id
-        and text come back once, null ids count as the last, and no rows give no rows.
+        ``stop`` lines of the cuts, with chunks that overlap or touch merged. Other input columns
+        are ignored. A text without a cut, null and empty ones included, is unchanged, and a full
+        copy ends up empty. Rows equal in id and text come back once, null ids count as the last,
+        and no rows give no rows.
     """
     chunks = docs.select(document_key().alias("document"), F.inline(line_chunks("text", window)))
     chunks = checkpoint(chunks.select(F.struct("document", "start", "stop").alias("place"), "hash"))
@@ -97,8 +85,9 @@ def remove_repeated_chunks(
         .agg(F.min("place").alias("place"))
     )
     repeats = nominated.join(firsts, "place", "left_anti")
+    cuts = _spans_by_document(repeats).withColumn("spans", bind(spans, _merged))
     remainder = bind(F.split("row.text", "\n"), lambda lines: _without(lines, spans))
-    return documents.join(_spans_by_document(repeats), "document", "left").select(
+    return documents.join(cuts, "document", "left").select(
         "document.doc_id",
         F.when(spans.isNull(), F.col("row.text")).otherwise(remainder).alias("text"),
         *(F.col("row")[name].alias(name) for name in carry),
@@ -106,6 +95,11 @@ def remove_repeated_chunks(
     )
 
 
+def _chunk(first: Column, last: Column, hashed: Column) -> Column:
+    start, stop = first["at"], last["at"] + 1
+    return F.struct(start.alias("start"), stop.alias("stop"), hashed.alias("hash"))
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
@@ -115,11 +109,24 @@ def _spans_by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("place.document").agg(spans.alias("spans"))
 
 
+def _merged(spans: Column) -> Column:
+    """Join the spans that overlap or touch. Neither their starts nor their stops may fall."""
+    firsts = F.filter(spans, lambda span, at: _apart(F.get(spans, at - 1), span))
+    lasts = F.filter(spans, lambda span, at: _apart(span, F.get(spans, at + 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last["stop"]))
+
+
+def _apart(earlier: Column, later: Column) -> Column:
+    return F.coalesce(earlier["stop"] < later["start"], F.lit(True))
+
+
 def _placed_content(lines: Column, span: Column) -> Column:
     start, stop = span["start"], span["stop"]
+    # A slice would copy all lines of the text for each chunk.
+    covered = F.transform(F.sequence(start, stop - 1), lambda at: lines[at])
     return F.struct(
         F.struct("document", start.alias("start"), stop.alias("stop")).alias("place"),
-        F.array_join(F.slice(lines, start + 1, stop - start), "\n").cast("binary").alias("content"),
+        F.array_join(covered, "\n").cast("binary").alias("content"),
     )
 
 

@@ -40,10 +40,9 @@ def test_chunks_cover_all_lines_and_survive_shifts_and_blank_lines(spark):
     texts = ["\n".join(lines), "\n".join(["one more", *lines]), "\n \n".join(lines)]
     found = evaluate(spark, line_chunks("x"), texts)
     plain, shifted, spaced = ([chunk.hash for chunk in found[text]] for text in texts)
-    assert [at for start, stop, _ in found[texts[0]] for at in range(start, stop)] == [*range(300)]
-    assert min(stop - start for start, stop, _ in found[texts[0]]) == 2
-    assert 80 < len(plain) < 120
-    assert set(plain[2:]) <= set(shifted)
+    assert [chunk[:2] for chunk in found[texts[0]]] == [(at, at + 2) for at in range(299)]
+    assert len(set(plain)) == 299
+    assert shifted[1:] == plain
     assert spaced == plain
 
 
@@ -71,7 +70,19 @@ def test_a_shared_passage_goes_wherever_it_stands_and_a_shared_line_stays(spark)
     assert (first, copy) == (texts[0], "")
     for text, rest in zip(later, own[1:]):
         assert [line for line in text.split("\n") if line not in passage] == ["menu", *rest]
-        assert len(set(text.split("\n")) & set(passage)) <= 8
+        assert not set(text.split("\n")) & set(passage)
+
+
+def test_passages_of_two_to_eight_lines_go_whole_amid_different_text(spark):
+    rng, texts, expected = random.Random(3), [], []
+    for size in [*range(2, 9)] * 10:
+        passage = [prose(rng, 26) for _ in range(size)]
+        own, at = lines_of(rng.random(), 6), rng.randint(0, 6)
+        first = "\n".join([prose(rng, 6), *passage, prose(rng, 6)])
+        texts += [first, "\n".join([*own[:at], *passage, *own[at:]])]
+        expected += [(first, []), ("\n".join(own), [(at, at + size)])]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert [(row.text, row.removed) for row in sorted(cleaned.collect())] == expected
 
 
 def test_a_very_long_text_loses_its_own_second_half(spark):
