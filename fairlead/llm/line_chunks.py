@@ -13,26 +13,32 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.llm.documents import WORD, bind, distinct_documents, document_key
+from fairlead.llm.documents import WORD, bind, distinct_documents, document_key, word_count
 from fairlead.llm.groups import with_group_totals
 from fairlead.storage.folders import checkpoint
 
+# A line with more words is a paragraph. Shorter ones, such as headings, may well repeat alone.
+SHORT_LINE_WORDS = 50
+
 
 def line_chunks(text: Column | str, window: int = 2) -> Column:
     """The chunks of a text as an array of ``start`` and ``stop`` line (from 0) and ``hash``.
 
-    Every ``window`` successive lines with a word are a chunk. Blank lines don't count, and belong
-    to a chunk only if they are inside it. A text with fewer such lines has no chunk.
+    Every ``window`` successive lines with a word are a chunk, and so is every single line of more
+    than ``SHORT_LINE_WORDS`` words. Blank lines don't count, and belong to a chunk only if they are
+    inside it.
 
     Args:
         window: The number of lines that the rolling hash covers.
     """
-    numbered = F.transform(
-        F.split(text, "\n"),
-        lambda line, at: F.when(
-            line.rlike(WORD), F.struct(at.alias("at"), F.xxhash64(line).alias("hash"))
-        ),
-    )
+
+    def described(line: Column, at: Column) -> Column:
+        is_long = (word_count(line) > SHORT_LINE_WORDS).alias("is_long")
+        return F.when(
+            line.rlike(WORD), F.struct(at.alias("at"), F.xxhash64(line).alias("hash"), is_long)
+        )
+
+    numbered = F.transform(F.split(text, "\n"), described)
 
     def chunks_of(lines: Column) -> Column:
         def rolling(last: Column) -> Column:
@@ -45,7 +51,11 @@ def line_chunks(text: Column | str, window: int = 2) -> Column:
 
         count = F.size(lines)
         lasts = F.when(count >= window, F.sequence(F.lit(window - 1), count - 1))
-        return F.transform(lasts, chunk)
+        paragraphs = F.filter(lines, lambda line: line["is_long"])
+        return F.concat(
+            F.coalesce(F.transform(lasts, chunk), F.array()),
+            F.transform(paragraphs, lambda line: _chunk(line, line, line["hash"])),
+        )
 
     return F.coalesce(bind(F.array_compact(numbered), chunks_of), F.array())
 
@@ -55,15 +65,16 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Keep the first occurrence of each chunk, by ``doc_id`` and then position, and cut the others.
 
-    A repeated passage of ``window`` lines or more goes whole, and a line that repeats on its own
-    stays. The texts are shuffled once; only nominated chunks move again.
+    A repeated passage of ``window`` lines or more goes whole. A line that repeats on its own goes
+    if it has more than ``SHORT_LINE_WORDS`` words, and else stays, even if it is a whole text. The
+    texts are shuffled once; only nominated chunks move again.
 
     Returns:
         ``doc_id``, the remaining ``text``, the ``carry`` columns and ``removed``: the ``start`` and
         ``stop`` lines of the cuts, with chunks that overlap or touch merged. Other input columns
         are ignored. A text without a cut, null and empty ones included, is unchanged, and a full
-        copy ends up empty. Rows equal in id and text come back once, null ids count as the last,
-        and no rows give no rows.
+        copy of a text with a chunk loses every word. Rows equal in id and text come back once, null
+        ids count as the last, and no rows give no rows.
     """
     chunks = docs.select(document_key().alias("document"), F.inline(line_chunks("text", window)))
     chunks = checkpoint(chunks.select(F.struct("document", "start", "stop").alias("place"), "hash"))

@@ -85,6 +85,20 @@ def test_passages_of_two_to_eight_lines_go_whole_amid_different_text(spark):
     assert [(row.text, row.removed) for row in sorted(cleaned.collect())] == expected
 
 
+def test_a_lone_line_goes_if_it_has_over_fifty_words(spark):
+    rng = random.Random(4)
+    long, other, short = prose(rng, 51), prose(rng, 51), prose(rng, 50)
+    expected = [
+        (f"a\n{long}\nb\n{short}\nc", f"a\n{long}\nb\n{short}\nc"),
+        (f"d\n{long}\ne\n{short}\nf", f"d\ne\n{short}\nf"),
+        (f"g\na\n{long}\nb\nh\n{long}", "g\nh"),
+        (f"{other}\ni\n{other}", f"{other}\ni"),
+        (long, ""),
+        (short, short),
+    ]
+    assert remaining(spark, [text for text, _ in expected]) == [rest for _, rest in expected]
+
+
 def test_a_very_long_text_loses_its_own_second_half(spark):
     half = "\n".join(lines_of(2, 30_000))
     (text,) = remaining(spark, [f"{half}\n{half}"])
