@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlead.llm.tokens import BARE_WORDS, ngrams, text_batches, tokenize
+from fairlead.llm.tokens import BARE_WORDS, Tokens, ngrams, text_batches, tokenize
 from fairlead.session import shuffle_partitions
 from fairlead.storage.folders import checkpoint
 
@@ -30,6 +30,10 @@ BIAS = len(SHAPES) << SHAPE_BITS
 # Longer texts are scaled down to the norm of a text with this many words.
 UNSCALED_WORDS = 100
 
+# That scaling would drown one toxic passage, so longer texts are also scored in windows of this
+# many words. They overlap by half, so any passage of half this length lies whole in one of them.
+WINDOW_WORDS = 200
+
 # The punctuation and spaces of Latin-1, General Punctuation and CJK Symbols.
 _WIDE_PUNCTUATION = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
@@ -105,7 +109,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, the chance that ``text`` is toxic, and ``predicted``: 1 from the threshold on.
 
-    A score depends on the whole text and on nothing else; a null or empty text gets that of the
+    The score is the highest among the whole text and the overlapping windows of ``WINDOW_WORDS``
+    words that cover it. It depends on nothing but the text; a null or empty one gets that of the
     bias alone. Repeated rows are each scored, no rows give no rows, and input columns with these
     two names are replaced.
     """
@@ -114,10 +119,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         weights = np.bincount(*sparse.value, BIAS + 1)
-        margins = [
-            np.add.reduceat(weights[features] * values, bounds[:-1])
-            for features, values, bounds in map(_features, text_batches(texts))
-        ]
+        margins = [_highest_margins(batch, weights) for batch in text_batches(texts)]
         return pa.array(_logistic(np.concatenate(margins)))
 
     return docs.withColumn("score", score.asNondeterministic()("text")).withColumn(
@@ -125,11 +127,42 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     )
 
 
-def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct features with the bias, their values, and where each text's begin."""
+def _highest_margins(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
+    def margins(words: Tokens, count: int) -> np.ndarray:
+        features, values, bounds = _features(words, count)
+        return np.add.reduceat(weights[features] * values, bounds[:-1])
+
+    words = _words(texts)
+    highest = margins(words, len(texts))
+    windows, owners = _windows(words)
+    np.maximum.at(highest, owners, margins(windows, len(owners)))
+    return highest
+
+
+def _words(texts: list[bytes]) -> Tokens:
     folded = [_WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()) for text in texts]
-    words = tokenize([text.encode() for text in folded], BARE_WORDS)
-    found = [np.arange(len(texts)) << 32 | BIAS]
+    return tokenize([text.encode() for text in folded], BARE_WORDS)
+
+
+def _windows(words: Tokens) -> tuple[Tokens, np.ndarray]:
+    """The windows of the long texts as texts of their own, and the text that each is from.
+
+    The last window of a text is moved back so that it is full and ends with the text.
+    """
+    lengths, step = np.bincount(words.rows), WINDOW_WORDS // 2
+    counts = np.where(lengths > WINDOW_WORDS, (lengths - WINDOW_WORDS - 1) // step + 2, 0)
+    owners = np.repeat(np.arange(len(lengths)), counts)
+    numbers = np.arange(len(owners))
+    offsets = (numbers - np.searchsorted(owners, owners)) * step
+    offsets = np.minimum(offsets, lengths[owners] - WINDOW_WORDS)
+    starts = np.searchsorted(words.rows, owners) + offsets
+    covered = np.add.outer(starts, np.arange(WINDOW_WORDS)).ravel()
+    return Tokens(words.hashes[covered], np.repeat(numbers, WINDOW_WORDS)), owners
+
+
+def _features(words: Tokens, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct features with the bias, their values, and where each text's begin."""
+    found = [np.arange(count) << 32 | BIAS]
     for number, shape in enumerate(SHAPES):
         hashes, rows = ngrams(words, shape)
         buckets = (hashes >> 64 - SHAPE_BITS).astype(np.int64)
@@ -137,17 +170,18 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs = np.sort(np.concatenate(found))
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     rows, features = pairs >> 32, pairs.astype(np.int32)
-    lengths = np.maximum(np.bincount(words.rows, minlength=len(texts)), UNSCALED_WORDS)
+    lengths = np.maximum(np.bincount(words.rows, minlength=count), UNSCALED_WORDS)
     values = np.array([*SHAPES.values(), 1.0])[features >> SHAPE_BITS]
     values *= np.sqrt(UNSCALED_WORDS / lengths)[rows]
     values[features == BIAS] = 1
-    return features, values.astype(np.float32), np.searchsorted(rows, np.arange(len(texts) + 1))
+    return features, values.astype(np.float32), np.searchsorted(rows, np.arange(count + 1))
 
 
 def _fit_ftrl(shard: pa.Table, training: Training) -> np.ndarray:
+    batches = (_features(_words(texts), len(texts)) for texts in text_batches(shard["text"]))
     examples = [
         (features[start:end], values[start:end])
-        for features, values, bounds in map(_features, text_batches(shard["text"]))
+        for features, values, bounds in batches
         for start, end in pairwise(bounds)
     ]
     labels = shard["toxic"].to_numpy()

@@ -59,6 +59,17 @@ def test_scores_read_whole_texts_in_any_case(spark):
     assert all(0 < score < 1 for score in scores)
 
 
+def test_one_toxic_passage_marks_a_long_text_and_long_clean_texts_pass(spark):
+    seen, rng, rows = labelled(spark, 1_000, insult), random.Random(5), []
+    for length in (197, 250, 2_000, 20_033):
+        clean = prose(rng, length).split()
+        rows.append((len(rows), " ".join(clean), 0))
+        for at in (0, 98, length // 2, length):
+            rows.append((len(rows), " ".join([*clean[:at], *INSULTS, *clean[at:]]), 1))
+    scored = score_toxicity(documents(spark, rows, ", toxic int"), train_toxicity(seen, seen))
+    assert bag(scored.select("doc_id", "predicted")) == bag(row[::2] for row in rows)
+
+
 def test_the_model_depends_on_neither_partitioning_nor_odd_rows(spark):
     seen, training = labelled(spark, 400, insult), Training(max_examples=300, shard_bytes=30_000)
     unusable = documents(spark, [(None, "blorg", False), (900, "blorg", None)], ", toxic boolean")
