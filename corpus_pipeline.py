@@ -19,7 +19,7 @@ from fairlead.llm.jaccard_join import drop_near_duplicates
 from fairlead.llm.jobs import SOURCE_WEIGHTS, judge_by_labels, read_table
 from fairlead.llm.line_chunks import remove_repeated_chunks
 from fairlead.llm.mixing import mix_sources, weights_in_turn
-from fairlead.llm.packing import pack_sequences
+from fairlead.llm.packing import fill_pieces
 from fairlead.session import build_session
 from fairlead.storage.folders import child, glob_escape, is_complete, scratch_folder, store
 
@@ -54,8 +54,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in a sequence; a text without words needs none."""
-    return pack_sequences(docs)
+    """Put the words of every copy of every document into sequences; a text without any needs none.
+
+    Each row is a piece with its ``tokens``. The pieces of a sequence stand together and in order.
+    """
+    pieces = fill_pieces(docs).repartition("sequence_id")
+    return pieces.sortWithinPartitions("sequence_id", "position")
 
 
 STAGES = [
@@ -70,7 +74,7 @@ STAGES = [
 def run(
     spark: SparkSession, sf_dir: str, out: str | None = None, resume: bool = False
 ) -> DataFrame:
-    """Apply all stages to ``documents``, and return the packed sequences.
+    """Apply all stages to ``documents``, and return the sequences' pieces with their tokens.
 
     Args:
         out: Gets a folder for each stage. By default it lasts only as long as the application.

@@ -89,17 +89,41 @@ def pack_sequences(
     return dealt.groupBy("pool").applyInArrow(pack, ", ".join(map(" ".join, placed.dtypes)))
 
 
-def fill_sequences(
+def fill_pieces(
     docs: DataFrame,
     costs: Mapping[int, float] = SEQUENCE_COSTS,
     tokens: Column | None = None,
     pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
-    """Pack the rows as ``pack_sequences`` does, and put their tokens into the sequences.
+    """The sequences of ``fill_sequences``, which takes the same arguments, with a row per piece.
 
     The packing sees lengths only. The tokens of repeated rows travel once until they meet their
     pieces, and a row that is repeated very often meets them in many tasks.
 
+    Returns:
+        The columns of ``pack_sequences`` and the piece's ``tokens``. ``copy`` numbers the rows that
+        are equal in id and tokens. A row with null or no tokens has length 0 and no sequence.
+    """
+    tokens = F.regexp_extract_all("text", F.lit(WORD), 0) if tokens is None else tokens
+    key = F.to_json(F.struct("doc_id", F.xxhash64("tokens").alias("hash")))
+    rows = docs.select("doc_id", tokens.alias("tokens")).withColumn("key", key)
+    keyed = rows.selectExpr("key AS doc_id", "tokens")
+    placed = pack_sequences(keyed, costs, F.array_size("tokens"), pool_pieces)
+    placed = checkpoint(placed.withColumnRenamed("doc_id", "key"))
+    joined = salted_join(placed, rows.dropDuplicates(["key"]), ["key"], busy_keys(placed, "key"))
+    return joined.selectExpr(
+        *_PIECE, *_PLACEMENT, "slice(tokens, int(start) + 1, int(length)) AS tokens"
+    )
+
+
+def fill_sequences(
+    docs: DataFrame,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    tokens: Column | None = None,
+    pool_pieces: int = POOL_PIECES,
+) -> DataFrame:
+    """Pack the rows as ``pack_sequences`` does, and put their tokens into the sequences.
+
     Args:
         tokens: The tokens of a row as an array, such as a tokenizer's ids; by default the words of
             ``text``. It is evaluated twice, so store one that is expensive.
@@ -111,17 +135,10 @@ def fill_sequences(
         and rows with the same or a null id are all packed. Other columns are ignored, and no rows
         give no rows.
     """
-    tokens = F.regexp_extract_all("text", F.lit(WORD), 0) if tokens is None else tokens
-    key = F.to_json(F.struct("doc_id", F.xxhash64("tokens").alias("hash")))
-    rows = docs.select("doc_id", tokens.alias("tokens")).withColumn("key", key)
-    keyed = rows.selectExpr("key AS doc_id", "tokens")
-    placed = pack_sequences(keyed, costs, F.array_size("tokens"), pool_pieces)
-    placed = checkpoint(placed.where("length > 0").withColumnRenamed("doc_id", "key"))
-
-    piece = F.struct("position", "doc_id", "start", "length").alias("piece")
-    part = F.struct(piece, F.expr("slice(tokens, int(start) + 1, int(length)) AS tokens"))
+    part = F.struct(F.struct("position", "doc_id", "start", "length").alias("piece"), "tokens")
     return (
-        salted_join(placed, rows.dropDuplicates(["key"]), ["key"], busy_keys(placed, "key"))
+        fill_pieces(docs, costs, tokens, pool_pieces)
+        .where("length > 0")
         .groupBy("sequence_id", "capacity")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .selectExpr("sequence_id", "capacity", "flatten(parts.tokens) tokens", "parts.piece pieces")

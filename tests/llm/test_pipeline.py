@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
 import random
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -56,6 +57,25 @@ def test_planted_cases_go_in_their_own_stage(spark, tmp_path):
     assert bag(packed.select("doc_id", "length")) == bag(row[:2] for row in sizes)
 
 
+def test_the_last_stage_writes_every_word_into_its_sequence(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [prose(rng, length) for length in (9_000, 3_000, 700, 700, 40, 1)]
+    rows, (_, stage) = [*enumerate(texts), (2, texts[2])], corpus_pipeline.STAGES[-1]
+    stage(spark, documents(spark, rows), "").write.parquet(str(tmp_path / "out"))
+    pieces = pq.read_table(tmp_path / "out").to_pylist()
+    for piece in pieces:
+        assert piece["tokens"] == words(texts[piece["doc_id"]])[piece["start"] :][: piece["length"]]
+    written = []
+    for _, members in groupby(pieces, lambda piece: piece["sequence_id"]):
+        sequence = []
+        for piece in members:
+            assert piece["position"] == len(sequence)
+            sequence += piece["tokens"]
+        assert len(sequence) == piece["filled"] <= piece["capacity"]
+        written += sequence
+    assert sorted(written) == sorted(word for _, text in rows for word in words(text))
+
+
 def test_every_stage_takes_odd_rows_directly(spark, tmp_path):
     text = prose(random.Random(1), 30)
     rows = [(None, None, None), (1, "", None), (2, text, None), (2, text, None)]
