@@ -9,6 +9,7 @@ from fairlead.functions.text import folded, non_empty
 from fairlead.operators.components import connected_components
 from fairlead.operators.ranking import top_k
 from fairlead.operators.skew import lookup_join
+from fairlead.session import tasks_for
 from fairlead.storage.folders import checkpoint
 
 # A contact that more accounts hold than this is a placeholder, and links nobody.
@@ -49,19 +50,20 @@ def near_duplicate_emails(accounts: DataFrame) -> DataFrame:
         .agg(F.min("member_id").alias("member_id"))
         .withColumn("address", F.monotonically_increasing_id())
     )
-    gaps = addresses.selectExpr("*", "explode(sequence(1, length(email))) AS gap")
-    variant = F.expr("xxhash64(overlay(email, '', gap, 1)) AS variant")
-    variants = gaps.select(variant, "gap", "address").hint("merge")
+    variants = checkpoint(_shared_variants(addresses))
+    # Spark estimates both tables from the compressed files and ignores that an address has a
+    # variant per character. Left to choose, it would broadcast them through the driver.
+    addresses, variants = addresses.hint("merge"), variants.hint("merge")
+    gaps = variants.where("gap > 0").select("variant", "gap", "address")
     replacements = (
-        variants.toDF("variant", "gap", "a")
-        .join(variants.toDF("variant", "gap", "b"), ["variant", "gap"])
+        gaps.toDF("variant", "gap", "a")
+        .join(gaps.toDF("variant", "gap", "b"), ["variant", "gap"])
         .where("a < b")
     )
-    # Every character of a run leaves the same text behind, so only the last is taken out.
     deletions = (
-        gaps.where("substr(email, gap, 1) != substr(email, gap + 1, 1)")
-        .select(variant, F.col("address").alias("a"))
-        .join(addresses.selectExpr("xxhash64(email) AS variant", "address AS b"), "variant")
+        variants.where("ends_run")
+        .selectExpr("variant", "address AS a")
+        .join(variants.where("gap = 0").selectExpr("variant", "address AS b"), "variant")
     )
     candidates = replacements.select("a", "b").union(deletions.select("a", "b"))
     return (
@@ -77,6 +79,28 @@ def near_duplicate_emails(accounts: DataFrame) -> DataFrame:
     )
 
 
+def _shared_variants(addresses: DataFrame) -> DataFrame:
+    """The hashes that several addresses have, whole (gap 0) or without the character at a gap."""
+    (count,) = addresses.selectExpr("zeroifnull(sum(length(email) + 1))").first()
+    tasks = tasks_for(addresses.sparkSession, count)
+    alike = Window.partitionBy("variant")
+    return (
+        addresses.repartition(tasks, "address")
+        .selectExpr("*", "explode(sequence(0, length(email))) AS gap")
+        .selectExpr(
+            "xxhash64(IF(gap = 0, email, overlay(email, '', gap, 1))) AS variant",
+            "gap",
+            "address",
+            # Every character of a run leaves the same text behind, so only the last is a deletion.
+            "gap > 0 AND substr(email, gap, 1) != substr(email, gap + 1, 1) AS ends_run",
+        )
+        .repartition(tasks, "variant")
+        .withColumn("is_shared", F.min("address").over(alike) < F.max("address").over(alike))
+        .where("is_shared")
+        .drop("is_shared")
+    )
+
+
 def _contact_links(contacts: DataFrame, max_holders: int) -> DataFrame:
     """Link each holder of a contact to its first holder: as connected as all pairs would be."""
     contact = ["channel", "value"]

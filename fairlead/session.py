@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,6 +15,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
+# A task sorts this many narrow rows in about 100 MB.
+ROWS_PER_TASK = 1_000_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The session's number of shuffle tasks, or more if each would get too many of the rows."""
+    return max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_TASK))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

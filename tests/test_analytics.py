@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from fairlead.analytics import attribution
+from fairlead import session
+from fairlead.analytics import attribution, identity
 from fairlead.analytics.identity import near_duplicate_emails, shared_contact_groups
 from fairlead.analytics.raking import TRAITS, raking_weights
 from fairlead.operators.frames import literal_frame
@@ -71,6 +72,22 @@ def test_a_long_run_of_one_character_is_not_paired_with_itself(spark):
     assert bag(found) == bag([("a", "b", False), ("a", "c", True)])
 
 
+def test_no_address_or_variant_is_broadcast_however_small_the_table_looks(spark):
+    accounts = [("a", "ann@x.test"), ("b", "anne@x.test"), ("c", "anna@x.test"), ("d", "z@y.test")]
+    found = near_duplicate_emails(literal_frame(spark, accounts, "member_id string, email string"))
+    assert bag(found) == bag([("a", "b", False), ("a", "c", False), ("b", "c", True)])
+    assert "Broadcast" not in physical_plan(found)
+
+
+def test_more_variants_get_more_tasks_and_only_shared_ones_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    emails = ["a@t", "b@t", "x" * 189 + "@t"]
+    addresses = literal_frame(spark, enumerate(emails), "address long, email string")
+    shared = identity._shared_variants(addresses)
+    assert shared.rdd.getNumPartitions() == 20
+    assert bag(shared.select("address", "gap")) == bag([(0, 1), (1, 1)])
+
+
 def test_a_contact_links_up_to_twenty_accounts_and_only_within_its_channel(spark):
     accounts = [(f"a{n:02d}", " Shared@x.test", None) for n in range(20)]
     accounts += [(f"b{n:02d}", "placeholder@x.test", "") for n in range(21)]
