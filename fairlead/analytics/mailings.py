@@ -12,6 +12,7 @@ from fairlead.functions.times import duration
 from fairlead.operators.frames import union_all
 from fairlead.operators.skew import BusyKeys, busy_members, look_back, lookup_join
 from fairlead.reports.activity import typed_campaigns
+from fairlead.session import tasks_for
 from fairlead.sources.filters import in_season, keyed, with_member_key
 from fairlead.sources.schemas import MESSAGE_REACTIONS
 from fairlead.storage.folders import checkpoint
@@ -51,21 +52,46 @@ def journey_performance(messages: DataFrame, campaigns: DataFrame, season: str)
 def contact_pressure(messages: DataFrame, window: timedelta = PRESSURE_WINDOW) -> DataFrame:
     """Per member: all sends, the most within any one window, and when that was first reached.
 
-    Each send raises the load when it goes out and lowers it one window later, so the load is a
-    running sum. A sliding frame would instead recount the whole window for every send.
+    The load is a running count of the sends, less those that have expired. A sliding frame would
+    instead recount the whole window for every send.
     """
     sends = keyed(messages.select("member_id", "message_id", "sent_at").dropna())
+    tasks = tasks_for(messages.sparkSession, messages.count())
     busy = busy_members(messages)
-    # All steps for an ordinary member fit in one task, and so need a single shuffle.
     if busy is None:
-        return _peak_loads(sends.repartition("member_id"), window)
+        return _calm_peaks(sends, window, tasks)
     listed = busy.toDF("member_id")
     calm, crowded = (sends.join(listed, "member_id", how) for how in ("left_anti", "left_semi"))
-    peaks = _peak_loads(calm.repartition("member_id"), window)
-    return peaks.unionByName(_peak_loads(crowded, window, busy))
+    return _calm_peaks(calm, window, tasks).unionByName(_crowded_peaks(crowded, window, busy))
 
 
-def _peak_loads(sends: DataFrame, window: timedelta, busy: BusyKeys = None) -> DataFrame:
+def _calm_peaks(sends: DataFrame, window: timedelta, tasks: int) -> DataFrame:
+    """The peaks of members who fit in one task, from one shuffle and one sort.
+
+    Repeats of a send get the same number, so no task has to keep a table of its distinct sends.
+    Of simultaneous sends, the last has their whole load.
+    """
+    timeline = "PARTITION BY member_id ORDER BY sent_at"
+    span = f"INTERVAL '{window.total_seconds():.6f}' SECOND"
+    expired = f"{timeline} RANGE BETWEEN UNBOUNDED PRECEDING AND {span} PRECEDING"
+    return (
+        sends.repartition(tasks, "member_id")
+        .withColumn("number", F.expr(f"bigint(dense_rank() OVER ({timeline}, message_id))"))
+        .withColumn("load", F.expr(f"number - coalesce(max(number) OVER ({expired}), 0)"))
+        .groupBy("member_id")
+        .agg(
+            F.expr("max(number) AS sends"),
+            F.expr("max(load) AS peak_sends"),
+            F.expr("min(struct(-load, sent_at)).sent_at AS peak_at"),
+        )
+    )
+
+
+def _crowded_peaks(sends: DataFrame, window: timedelta, busy: BusyKeys) -> DataFrame:
+    """The peaks of busy members, whose timelines are split over many tasks.
+
+    Each send raises the load when it goes out and lowers it one window later.
+    """
     bursts = sends.distinct().groupBy("member_id", "sent_at").agg(F.count("*").alias("sent"))
     changes = bursts.withColumn("expires_at", F.col("sent_at") + duration(window)).selectExpr(
         "member_id", "stack(2, sent_at, sent, expires_at, -sent) AS (changed_at, change)"

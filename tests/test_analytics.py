@@ -4,16 +4,18 @@ import itertools
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 
 from fairlead import session
 from fairlead.analytics import attribution, identity
 from fairlead.analytics.identity import near_duplicate_emails, shared_contact_groups
+from fairlead.analytics.mailings import contact_pressure
 from fairlead.analytics.raking import TRAITS, raking_weights
 from fairlead.operators.frames import literal_frame
 from fairlead.plans import analysing, jobs
-from tests.support import bag, physical_plan, stated
+from tests.support import bag, frame, physical_plan, stated
 
 
 @pytest.mark.usefixtures("as_if_large", "no_shortcuts")
@@ -39,6 +41,43 @@ def test_splitting_busy_keys_changes_no_result(spark, odd_folder, job):
     assert bag(jobs()[job](spark, odd_folder)) == bag(stated(job, odd_folder))
 
 
+def repeated_sends():
+    """Sends on whole hours or a microsecond off, around the start of summer time."""
+    rng = random.Random(0)
+    start = datetime(2026, 3, 22)
+    sends = [
+        {
+            "member_id": str(rng.randrange(5)),
+            "message_id": str(rng.randrange(3)),
+            "sent_at": start + timedelta(hours=rng.randrange(300), microseconds=rng.randrange(2)),
+        }
+        for _ in range(1_500)
+    ]
+    return sends + sends[:500]
+
+
+def test_more_sends_get_more_tasks_which_hold_their_rows_only_once(spark, monkeypatch):
+    messages = frame(spark, "messages", repeated_sends())
+    plan = physical_plan(contact_pressure(messages))
+    assert re.findall(r"HashAggregate|Sort |Exchange", plan) == ["Sort ", "Exchange"]
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    assert contact_pressure(messages).rdd.getNumPartitions() == 20
+    assert contact_pressure(messages.union(messages)).rdd.getNumPartitions() == 40
+
+
+@pytest.mark.parametrize("window", [timedelta(days=7), timedelta(hours=3), timedelta.resolution])
+def test_contact_pressure_equals_a_recount_at_every_send(spark, window):
+    sends = repeated_sends()
+    times = defaultdict(list)
+    for member, _, sent_at in bag(sends):
+        times[member].append(sent_at)
+    expected = []
+    for member, own in times.items():
+        loads = {at: sum(at - window < other <= at for other in own) for at in sorted(own)}
+        expected.append((member, len(own), max(loads.values()), max(loads, key=loads.get)))
+    assert bag(contact_pressure(frame(spark, "messages", sends), window)) == bag(expected)
+
+
 def one_edit_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
