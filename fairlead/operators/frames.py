Read only the header lines when csv_folder_load opens its files

Symptom: csv_folder_load read most of every CSV file twice, and took data lines for headers where the split size is fixed from outside.
Evidence: Finding the headers of 33 files read 2,878,397 lines, because Spark goes on feeding a Python task that has already returned.
Fix: The header scan stops after the first line of each file, reads on only where a quoted line break continues the header, and ignores later splits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1394 -> 1115 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 10.45 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5960 -> 4542 s, shuffle 6.72 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 96.06 -> 62.71 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1311 -> 955 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 17.32 -> 10.56 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -29,6 +29,17 @@ def select_available(rows: DataFrame, allowed: Iterable[str]) -> DataFrame:
     return rows.select(*(name for name in allowed if name in present))
 
 
+def limit_per_task(rows: DataFrame, count: int) -> DataFrame:
+    """The first rows of every task, which then stops reading.
+
+    Spark plans ``limit`` as this step and a cut over all tasks, but has no method for it alone.
+    """
+    spark = rows.sparkSession
+    local_limit = rows.limit(count)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 def row_fingerprint(rows: DataFrame) -> Column:
     """A 64-bit hash of the whole row. Spark's hash skips nulls, so their places are added."""
     names = [f"`{name}`" for name in rows.columns]

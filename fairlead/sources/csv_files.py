@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fairlead.operators.frames import limit_per_task
 from fairlead.session import concurrently
 from fairlead.storage import folders
 
@@ -85,31 +87,17 @@ def write_csv_folder(tables: Mapping[str, DataFrame], folder: str) -> None:
 def files_by_layout(spark: SparkSession, location: str) -> dict[Layout, list[str]]:
     """The CSV file at a location, or the files in the folder there, grouped by their header.
 
-    Each file gets a task, which reads to the end of its header and no further.
+    Tasks read only the first line of each file. Where a quoted line break carries the header on,
+    that file is read again, twice as far each time, until the header ends.
     """
-    one_task_per_file = spark.newSession()
-    for setting in ("maxPartitionBytes", "openCostInBytes"):
-        one_task_per_file.conf.set(f"spark.sql.files.{setting}", "1t")
-    lines = one_task_per_file.read.text(
-        folders.glob_escape(location), lineSep="\n", recursiveFileLookup=True
-    )
-
-    def read_header(rows: Iterable[Row]) -> Iterator[tuple[tuple, str]]:
-        file = line = ""
-
-        def text() -> Iterator[str]:
-            nonlocal file, line
-            for file, value in rows:
-                for line in io.StringIO(value + "\n", newline=""):
-                    yield line
-
-        csv.field_size_limit(sys.maxsize)
-        if names := next(csv.reader(text()), None):
-            yield (tuple(names), line[len(line.rstrip("\r\n")) :]), unquote(file)
-
-    headers = lines.select("_metadata.file_path", "value").rdd.mapPartitions(read_header)
-    grouped = headers.groupByKey(numPartitions=1).mapValues(sorted).collect()
-    return {Layout(*layout): files for layout, files in sorted(grouped)}
+    found = defaultdict(list)
+    locations, line_count = [location], 1
+    while locations:
+        headers = _read_headers(spark, locations, line_count)
+        locations, line_count = headers.pop(None, []), 2 * line_count
+        for layout, files in headers.items():
+            found[Layout(*layout)] += files
+    return {layout: sorted(files) for layout, files in sorted(found.items())}
 
 
 def read_cells(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
@@ -144,3 +132,39 @@ def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
         for field in StructType.fromDDL(schema)
     ]
     return read_cells(spark, layout, [location]).selectExpr(*typed)
+
+
+def _read_headers(
+    spark: SparkSession, locations: Sequence[str], line_count: int
+) -> dict[tuple | None, list[str]]:
+    """The files by their header and its line end, or under None if it takes more lines."""
+    one_task_per_file = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        one_task_per_file.conf.set(f"spark.sql.files.{setting}", "1t")
+    # Even where the split size is fixed from outside, no task may get a second file.
+    one_task_per_file.conf.set("spark.sql.files.minPartitionNum", 2**31 - 1)
+    lines = one_task_per_file.read.text(
+        [folders.glob_escape(location) for location in locations],
+        lineSep="\n",
+        recursiveFileLookup=True,
+    ).select("_metadata.file_path", "_metadata.file_block_start", "value")
+
+    def read_header(task: Iterable[Row]) -> Iterator[tuple[tuple | None, str]]:
+        rows, line, is_cut = list(task), "", False
+
+        def text() -> Iterator[str]:
+            nonlocal line, is_cut
+            for row in rows:
+                for line in io.StringIO(row.value + "\n", newline=""):
+                    yield line
+            is_cut = len(rows) == line_count
+
+        csv.field_size_limit(sys.maxsize)
+        if names := next(csv.reader(text()), None):
+            layout = tuple(names), line[len(line.rstrip("\r\n")) :]
+            yield None if is_cut else layout, unquote(rows[0].file_path)
+
+    # The scan must stop by itself: Spark goes on feeding a Python task that has already returned.
+    starts = limit_per_task(lines, line_count).where("file_block_start = 0")
+    headers = starts.rdd.mapPartitions(read_header)
+    return headers.groupByKey(numPartitions=1).mapValues(list).collectAsMap()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -96,3 +98,19 @@ def csv_records(folder: Path, encoding: str = "utf-8") -> list[dict]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds the metrics of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages.extend(scheduler.statusStore().lastStageAttempt(number) for number in numbers)

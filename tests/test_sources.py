@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import os
 from collections import Counter
 from datetime import datetime
 from itertools import product
@@ -15,7 +16,7 @@ from fairlead.operators.frames import literal_frame
 from fairlead.plans import loading, reporting, scoring
 from fairlead.plans.defaults import SETTINGS
 from fairlead.sources import sampling
-from fairlead.sources.csv_files import MISSING_CELLS, read_csv, write_csv
+from fairlead.sources.csv_files import MISSING_CELLS, Layout, files_by_layout, read_csv, write_csv
 from fairlead.sources.demo import DemoData
 from fairlead.sources.readers import (
     Catalog,
@@ -30,7 +31,7 @@ from fairlead.sources.schemas import KEYED_TABLES, SCHEMAS, WAREHOUSE_TABLES
 from fairlead.sources.snapshot import write_snapshot
 from fairlead.storage import folders
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, bag, frame, records, stated, write_tables
+from tests.support import arrow_table, bag, frame, records, stages_run, stated, write_tables
 
 
 def as_loaded_from_csv(table):
@@ -149,6 +150,54 @@ def test_a_header_of_any_length_is_read_to_its_end(spark, tmp_path):
     assert bag(load_table(spark, CsvFolder(str(tmp_path)), "dim_level")) == {("7", "last"): 5_000}
 
 
+def test_finding_the_headers_reads_one_line_of_each_file(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text("id,label\n" + "7,x\n" * 5_000)
+    with stages_run(spark) as stages:
+        (files,) = files_by_layout(spark, str(tmp_path)).values()
+    assert len(files) == sum(stage.inputRecords() for stage in stages) == 3
+
+
+def test_odd_headers_are_told_apart(spark, tmp_path):
+    contents = {
+        "bare": b"id,label",
+        "blank": b"\nid,label\n",
+        "broken": b'id,"a\n\nb\r\nc\nd",label\r\n' + b"7,,x\r\n" * 20,
+        "empty": b"",
+        "empty.gz": gzip.compress(b""),
+        "returns": b"id,label\r7,x\r",
+        "stray": b'id,5" disk\n7,x\n',
+        "unclosed": b'id,"label\n7,x\n',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    found = files_by_layout(spark, str(tmp_path))
+    assert {layout: [*map(os.path.basename, files)] for layout, files in found.items()} == {
+        Layout(("id", "label"), "\n"): ["bare"],
+        Layout(("id", "a\n\nb\r\nc\nd", "label"), "\r\n"): ["broken"],
+        Layout(("id", "label"), "\r"): ["returns"],
+        Layout(("id", '5" disk'), "\n"): ["stray"],
+        Layout(("id", "label\n7,x\n"), "\n"): ["unclosed"],
+    }
+
+
+def test_headers_are_found_where_the_split_size_is_fixed(spark, tmp_path, monkeypatch):
+    sizes = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "2k"}
+    settings = type(spark.conf)
+
+    def set_unless_fixed(conf, key, value, put=settings.set):
+        put(conf, key, sizes.get(key, value))
+
+    monkeypatch.setattr(settings, "set", set_unless_fixed)
+    table = tmp_path / "dim_level.csv"
+    table.mkdir()
+    (table / "large.csv").write_text("id,label\n" + "7,x\n" * 5_000)
+    for number in range(20):
+        (table / f"{number}.csv").write_text("label,id\ny,8\n")
+    loaded = load_table(spark, CsvFolder(str(tmp_path)), "dim_level")
+    assert bag(loaded) == {("7", "x"): 5_000, ("8", "y"): 20}
+
+
 def test_every_mix_of_troublesome_characters_survives_a_csv_round_trip(spark, tmp_path):
     characters = 'ab ,"\\\r\n\t#é\0\N{BYTE ORDER MARK}'
     texts = ["".join(mix) for size in range(6) for mix in product(characters, repeat=size)]
