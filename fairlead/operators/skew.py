Hold fewer whole rows per task in source_quality_audit

Symptom: source_quality_audit spilled to disk on large tables while counting repeated rows.
Evidence: Each scan task kept its whole split in a hash map (185 MB for messages on 0.09 GB of input) and still passed on 3,040,343 of 3,071,008 rows.
Fix: Rows are dealt over four tasks per input split before they are compared in full; only a row with very many copies is still combined where it is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 677 s, shuffle 5.51 -> 5.53 GB, spill 2.47 -> 0.00 GB, read 0.94 -> 1.05 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 805 -> 399 MB; at 6 GB of input CPU 2884 -> 2788 s, shuffle 33.27 -> 33.10 GB, spill 15.09 -> 0.00 GB, read 5.63 -> 5.92 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 1141 -> 839 MB; with hot keys, at 1 GB of input CPU 699 -> 644 s, shuffle 5.54 -> 5.55 GB, spill 2.56 -> 0.00 GB, read 0.92 -> 1.03 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 805 -> 399 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fairlead.functions.text import clean_key
 from fairlead.functions.times import instant, seconds_between
-from fairlead.operators.frames import union_all
+from fairlead.operators.frames import limit_per_task, row_fingerprint, union_all
 from fairlead.session import shuffle_partitions
 from fairlead.storage.folders import checkpoint, is_checkpoint
 
@@ -30,6 +30,10 @@ PROBE_SHARE = 0.001
 PIECES_PER_PARTITION = 16
 MAX_PIECES = 4_096
 
+# Whole rows are counted in this many tasks per input split, after a probe of its first rows.
+TASKS_PER_SPLIT = 4
+PROBE_ROWS_PER_SPLIT = 1_000
+
 # A table is broadcast up to this size of its compressed files, or these measures of its rows.
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 500_000
@@ -115,6 +119,24 @@ def plan_lookup(
     return partial(salted_join, on=on, busy=busy_keys(many, on[0]), how=how)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``, for a wide table in which few rows repeat.
+
+    A plain aggregation holds a whole input split in each task and combines next to nothing there.
+    So the rows are first dealt over several tasks per split. Only a busy row, whose copies would
+    fill one of those tasks, is combined where it is read.
+    """
+    fingerprint = row_fingerprint(rows)
+    probe = limit_per_task(rows, PROBE_ROWS_PER_SPLIT).groupBy(fingerprint.alias("row")).count()
+    busy = probe.where(F.col("count") >= PROBE_ROWS_PER_SPLIT / TASKS_PER_SPLIT).collect()
+    is_busy = fingerprint.isin([found.row for found in busy])
+    splits = rows.rdd.getNumPartitions()
+    tasks = max(shuffle_partitions(rows.sparkSession), TASKS_PER_SPLIT * splits)
+    parts = rows.where(~is_busy).repartition(tasks, *rows.columns), rows.where(is_busy)
+    copies = F.count("*").alias("copies")
+    return union_all(part.groupBy(*rows.columns).agg(copies) for part in parts)
+
+
 def look_back(
     rows: DataFrame,
     key: str,

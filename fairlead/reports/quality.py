@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairlead.functions.text import clean_key
 from fairlead.functions.times import duration, instant
 from fairlead.operators.frames import literal_frame, stack, union_all
+from fairlead.operators.skew import count_copies
 from fairlead.sources.readers import Tables
 from fairlead.sources.schemas import DIMENSIONS, KEYED_TABLES, SCHEMAS, TIME
 
@@ -109,8 +110,7 @@ def _audit_per_key(table: str, rows: DataFrame, as_of: datetime) -> DataFrame:
         "late_rows": F.col("loaded_at") - last_change > duration(LATE_AFTER),
     }
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
+        count_copies(rows)
         .withColumn("key", clean_key("member_id"))
         .groupBy("key")
         .agg(

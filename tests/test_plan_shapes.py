@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from fairlead.plans import reporting, scoring
-from tests.support import physical_plan
+from fairlead.plans import loading, reporting, scoring
+from tests.support import bag, physical_plan, stages_run, stated, write_tables
 
 
 @pytest.fixture
@@ -34,3 +34,23 @@ def test_the_season_and_the_column_list_reach_the_scan_of_messages(session, smal
 def test_a_report_reads_only_the_tables_that_it_needs(session, small_folder):
     plan = physical_plan(reporting.class_distribution(session, small_folder))
     assert set(re.findall(r"(\w+)\.parquet", plan)) == {"registrations", "members"}
+
+
+def test_the_audit_counts_whole_rows_in_more_tasks_than_read_them(session, tmp_path):
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    for part in range(5):
+        source = write_tables(tmp_path, {"messages": [{"message_id": str(part)}]}, f"part-{part}")
+    plan = physical_plan(loading.source_quality_audit(session, source))
+    assert plan.count("messages.parquet") == 1
+    exchange = r"Exchange hashpartitioning\(message_id.*, (\d+)\).*\n.*FileScan"
+    assert re.findall(exchange, plan) == ["20"]
+
+
+def test_the_audit_does_not_shuffle_every_copy_of_a_busy_row(spark, tmp_path):
+    lookalikes = [{"topic": "a"}, {"subtopic": "a"}, {"topic": ""}, {"member_id": " 1.0"}]
+    source = write_tables(tmp_path, {"messages": [*lookalikes * 2, *[{}] * 5_000]})
+    with stages_run(spark) as stages:
+        audit = bag(loading.source_quality_audit(spark, source))
+    assert audit == bag(stated("source_quality_audit", source))
+    assert ("messages", 5_008, 5_003, 5_006, 2, 2, 5_008, 0, 0) in audit
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
