@@ -27,6 +27,13 @@ class Batch(NamedTuple):
     tables: Tables
 
 
+class Backlog(NamedTuple):
+    """The batches to merge next, and all their rows together with their number in ``batch``."""
+
+    batches: list[Batch]
+    tables: Tables
+
+
 def load_periods(boundaries: Sequence[datetime]) -> dict[int, Column]:
     """A filter on ``loaded_at`` for each period, numbered from 1, that reaches the scan.
 
@@ -54,7 +61,7 @@ class LoadLedger:
 
     def next_batches(
         self, tables: Tables, boundaries: Sequence[datetime], applied: int | None
-    ) -> list[Batch]:
+    ) -> Backlog:
         """Record and return the rows beyond the ``applied`` batch, as a batch per load period."""
         periods = load_periods(boundaries)
         if applied:
@@ -67,14 +74,16 @@ class LoadLedger:
             Batch(number, period, {name: rows.where(rule) for name, rows in tables.items()})
             for number, (period, rule) in enumerate(periods.items(), (applied or 0) + 1)
         ]
-        if batches:
-            number = F.coalesce(*(F.when(periods[one.period], one.number) for one in batches))
-            entries = {
-                name: rows.select(_load_day(), _fingerprint(rows), number.alias("batch"))
-                for name, rows in tables.items()
-            }
-            folders.write_parquet(stack(entries, "table_name"), self._page(batches[0].number))
-        return batches
+        if not batches:
+            return Backlog([], {})
+        number = F.coalesce(*(F.when(periods[one.period], one.number) for one in batches))
+        entries = {
+            name: rows.select(_load_day(), _fingerprint(rows), number.alias("batch"))
+            for name, rows in tables.items()
+        }
+        folders.write_parquet(stack(entries, "table_name"), self._page(batches[0].number))
+        numbered = {name: rows.withColumn("batch", number) for name, rows in tables.items()}
+        return Backlog(batches, numbered)
 
     def _covered(self, applied: int) -> DataFrame:
         """The entries of applied batches. A page replaces what a stopped run planned before it."""

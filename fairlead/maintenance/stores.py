@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fairlead.config import Settings
 from fairlead.functions.text import flag, has_key
-from fairlead.maintenance.batches import Batch, LoadLedger
+from fairlead.maintenance.batches import Backlog, Batch, LoadLedger
 from fairlead.scoring.accounts import ACCOUNT_TYPE, account_versions, with_account_columns
 from fairlead.scoring.leads import assess
 from fairlead.scoring.profiles import finish_profiles, side_by_side
@@ -38,8 +38,14 @@ class Store(ABC):
 
     def catch_up(self, sources: Tables, boundaries: Sequence[datetime]) -> None:
         """Merge the rows that no earlier call has merged, one batch per period of load times."""
-        for batch in self._ledger.next_batches(sources, boundaries, self._table.last_batch()):
-            self._apply(batch)
+        backlog = self._ledger.next_batches(sources, boundaries, self._table.last_batch())
+        if backlog.batches:
+            for batch in self._prepare(backlog):
+                self._apply(batch)
+
+    def _prepare(self, backlog: Backlog) -> list[Batch]:
+        """The batches to apply, after any work that is cheaper for all of them at once."""
+        return backlog.batches
 
     @abstractmethod
     def _apply(self, batch: Batch) -> None:
@@ -129,11 +135,17 @@ class MessageStore(Store):
         )
         super().__init__(table)
 
-    def merge(self, messages: DataFrame, batch: int) -> None:
-        """Merge a batch of message rows, setting those without an id aside."""
+    def merge(self, messages: DataFrame, batch: int, unkeyed: DataFrame | None = None) -> None:
+        """Merge a batch of message rows, setting those without an id aside.
+
+        Args:
+            unkeyed: The batch's rows without an id, if they have been found already.
+        """
         if self._table.has_applied(batch):
             return
-        _set_aside(messages.where("message_id IS NULL"), self.unkeyed_folder, batch)
+        if unkeyed is None:
+            unkeyed = messages.where("message_id IS NULL")
+        _set_aside(unkeyed, self.unkeyed_folder, batch)
         arrived = folders.checkpoint(merge_message_rows(messages))
         stored = self._table.read(matching=arrived.select("message_id"))
         merged = _beside(arrived, stored, "message_id").withColumns(
@@ -158,8 +170,18 @@ class MessageStore(Store):
         """All messages, or those of one season from its own files alone."""
         return self._table.read() if season is None else self._table.read_split(season)
 
+    def _prepare(self, backlog: Backlog) -> list[Batch]:
+        """Find the rows without an id once: a filter on load times skips no Parquet rows."""
+        unkeyed = folders.checkpoint(backlog.tables["messages"].where("message_id IS NULL"))
+
+        def with_unkeyed(batch: Batch) -> Batch:
+            own = unkeyed.where(F.col("batch") == batch.number).drop("batch")
+            return batch._replace(tables={**batch.tables, "unkeyed": own})
+
+        return [with_unkeyed(batch) for batch in backlog.batches]
+
     def _apply(self, batch: Batch) -> None:
-        self.merge(batch.tables["messages"], batch.number)
+        self.merge(batch.tables["messages"], batch.number, batch.tables["unkeyed"])
 
 
 class TotalsStore(Store):

@@ -17,7 +17,7 @@ from fairlead.sources.readers import load_tables
 from fairlead.sources.schemas import KEYED_TABLES
 from fairlead.storage import folders
 from tests.odd_tables import odd_tables
-from tests.support import Stop, bag, frame, physical_plan, stated, write_tables
+from tests.support import Stop, bag, frame, physical_plan, stages_run, stated, write_tables
 
 # Two deliveries with load times of all periods and none. The second repeats rows of the first.
 HALVES = slice(None, 120), slice(100, None)
@@ -75,6 +75,28 @@ def test_a_revised_message_moves_to_its_new_season(spark, tmp_path):
     assert spark.read.parquet(store.unkeyed_folder).count() == 1
 
 
+def test_messages_without_an_id_are_found_in_one_scan_for_all_batches(spark, tmp_path):
+    months = [datetime(2026, month, 1) for month in range(1, 5)]
+    messages = [{"message_id": key, "loaded_at": at} for at in months for key in ("a", None)] * 50
+    source = write_tables(tmp_path, {"messages": messages})
+    with stages_run(spark) as stages:
+        merged = bag(maintaining.message_upsert(spark, source, boundaries=months[1:]))
+    assert merged == bag(stated("message_upsert", source))
+    # One scan fills the ledger, one finds the rows without an id, and each batch has its own.
+    assert sum(stage.inputRecords() >= len(messages) for stage in stages) == 2 + len(months)
+
+
+@pytest.mark.parametrize("keyed", [[], [{"message_id": ""}] * 2], ids=["no ids", "an empty id"])
+def test_messages_without_an_id_are_set_aside_whole_under_their_batch(spark, tmp_path, keyed):
+    early = {"member_id": " 1.0", "topic": "a", "loaded_at": datetime(2025, 1, 1)}
+    source = write_tables(tmp_path / "in", {"messages": [early, early, {}, *keyed]})
+    merged = maintaining.message_upsert(spark, source, out=str(tmp_path))
+    assert bag(merged) == bag(stated("message_upsert", source))
+    for batch, rows in {1: [early, early], 2: [], 3: [{}]}.items():
+        aside = spark.read.parquet(str(tmp_path / "messages_without_id" / f"batch={batch}"))
+        assert bag(aside) == bag(frame(spark, "messages", rows))
+
+
 @pytest.mark.parametrize("job", ["member_upsert", "message_upsert", "incremental_profile_refresh"])
 def test_a_merge_resumes_after_a_stop(spark, odd_folder, tmp_path, monkeypatch, job):
     with monkeypatch.context() as patch, pytest.raises(Stop):
